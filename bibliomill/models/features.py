@@ -1,0 +1,30 @@
+"""Numeric features of a publication. They are always finite, whatever is missing from it or wrong with it."""
+
+from collections.abc import Iterable
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def logged(value: str) -> list[str]:
+    """A count on a logarithmic scale, and a flag for when it is missing, negative or not a number."""
+    usable = f"({value}) BETWEEN 0 AND 1e9"
+    return [f"if({usable}, log1p({value}), 0D)", f"if({usable}, 0D, 1D)"]
+
+
+def flag(condition: str) -> str:
+    """1 where the condition holds, else 0."""
+    return f"if({condition}, 1D, 0D)"
+
+
+def article_features(latest_year: int) -> list[str]:
+    """What an article shows of itself: its age, its size, its team and its access."""
+    sizes = ("page_count", "figures_count", "tables_count", "array_size(authors)", "array_size(cited_dois)")
+    age = f"if(year > {latest_year:d}, 0, {latest_year:d}L - year)"
+    return [feature for value in (age, *sizes) for feature in logged(value)] + [flag("open_access")]
+
+
+def as_vector(features: Iterable[str]) -> Column:
+    """The features as one MLlib vector."""
+    return array_to_vector(F.expr(f"array({', '.join(features)})"))

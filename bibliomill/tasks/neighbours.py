@@ -1,0 +1,25 @@
+"""Nearest neighbours inside one block of text vectors."""
+
+import numpy as np
+import pyarrow as pa
+
+
+def best_in_block(block: pa.Table, k: int) -> pa.Table:
+    """Each row's ``k`` most similar others by exact cosine, from unit vectors given as ``words`` and ``weights``."""
+    ids, first_places = np.unique(block["ingest_seq"].to_numpy(), return_index=True)
+    words, weights = (block[name].take(first_places).combine_chunks() for name in ("words", "weights"))
+    _, word_index, holders = np.unique(words.flatten().to_numpy(), return_inverse=True, return_counts=True)
+
+    # A word that only one row has adds to no product, and most words are such.
+    is_shared = holders > 1
+    used = is_shared[word_index]
+    matrix = np.zeros((len(ids), is_shared.sum()))
+    rows, columns = words.value_parent_indices().to_numpy(), (is_shared.cumsum() - 1)[word_index]
+    matrix[rows[used], columns[used]] = weights.flatten().to_numpy()[used]
+
+    similarity = matrix @ matrix.T
+    np.fill_diagonal(similarity, 0)
+    best = np.argpartition(-similarity, min(k, len(ids)) - 1, axis=1)[:, :k]
+    scores = np.take_along_axis(similarity, best, axis=1)
+    row, place = np.nonzero(scores > 0)
+    return pa.table({"ingest_seq": ids[row], "related_seq": ids[best[row, place]], "similarity": scores[row, place]})

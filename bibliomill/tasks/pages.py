@@ -1,0 +1,67 @@
+"""What is picked out of each kind of page. The rules that make records of it are Spark expressions."""
+
+from bibliomill.tasks.markup import Element, read_html
+
+# Tags and classes by which the preprint site marks up a search result.
+RESULT = ("li", "arxiv-result")
+TITLE = ("p", "title", "is-5")
+DATE = ("p", "is-size-7")
+AUTHORS = ("p", "authors")
+FULL_ABSTRACT = ("span", "abstract-full")
+SHORT_ABSTRACT = ("span", "abstract-short")
+IDENTIFIER = ("p", "list-title")
+
+# The class around an article's title on the publisher's portal.
+DOCUMENT_TITLE = "document-title"
+
+LISTING_FIELDS = """results array<struct<
+    title_text string, full_title_text string, date_text string, full_date_text string, author_texts array<string>,
+    full_abstract_texts array<string>, short_abstract_texts array<string>, href string>>"""
+SEARCH_FIELDS = "heading_hrefs array<string>, hrefs array<string>"
+DETAIL_FIELDS = "heading_text string, document_title_text string"
+
+
+def _within(containers: list[Element], tag: str) -> list[Element]:
+    return list(dict.fromkeys(element for container in containers for element in container.find(tag)))
+
+
+def _hrefs(links: list[Element]) -> list[str]:
+    return [href for link in links if (href := link.attribute("href")) is not None]
+
+
+def _first(values: list[str]) -> str | None:
+    return values[0] if values else None
+
+
+def _search_result(item: Element) -> dict:
+    titles, dates = item.find(*TITLE), item.find(*DATE)
+    return {
+        "title_text": _first(item.own_texts(titles)),
+        "full_title_text": titles[0].full_text() if titles else None,
+        "date_text": _first(item.own_texts(dates)),
+        "full_date_text": dates[0].full_text() if dates else None,
+        "author_texts": item.own_texts(_within(item.find(*AUTHORS), "a")),
+        "full_abstract_texts": item.own_texts(item.find(*FULL_ABSTRACT)),
+        "short_abstract_texts": item.own_texts(item.find(*SHORT_ABSTRACT)),
+        "href": _first(_hrefs(_within(item.find(*IDENTIFIER), "a"))),
+    }
+
+
+def read_listing_page(html: str | None) -> dict:
+    """The untreated texts and link of every search result on a listing page."""
+    return {"results": [_search_result(item) for item in read_html(html).find(*RESULT)]}
+
+
+def read_search_page(html: str | None) -> dict:
+    """The links in the result headings of a portal search page, and all its links."""
+    page = read_html(html)
+    return {"heading_hrefs": _hrefs(_within(page.find("h2"), "a")), "hrefs": _hrefs(page.find("a"))}
+
+
+def read_detail_page(html: str | None) -> dict:
+    """The two places where a portal detail page may show its title."""
+    page = read_html(html)
+    return {
+        "heading_text": _first(page.own_texts(page.find("h1"))),
+        "document_title_text": _first(page.own_texts(_within(page.find(None, DOCUMENT_TITLE), "span"))),
+    }
