@@ -21,14 +21,14 @@ _OFFSET = r"(?:Z|[+-][0-9]{2}:?[0-9]{2})"
 def parse_whole(text: Column | str, data_type: str) -> Column:
     """The value of a text that is exactly one complete JSON value of the given type, else null.
 
-    The text is read inside an envelope that ends with the text's own hash. The hash comes out again only if the
-    reader consumed the text to its end and no further.
+    The text is read inside an envelope, between two keys made of its own hash. Exactly those keys come out again only
+    if the reader consumed the text to its end and no further.
     """
-    seal = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal, F.lit("}"))
-    parsed = F.from_json(envelope, f"value {data_type}, seal bigint, damage string", _STRICT)
-    intact = F.filter(F.array(parsed), lambda read: F.isnull(read["damage"]) & (read["seal"] == seal))
-    return F.get(intact, 0)["value"]
+    keys = [F.concat(F.lit(side), F.xxhash64(text)) for side in ("begin", "end")]
+    envelope = F.concat(F.lit('{"sealed":{"'), keys[0], F.lit('":'), text, F.lit(',"'), keys[1], F.lit('":null}}'))
+    parsed = F.from_json(envelope, f"sealed map<string, {data_type}>, damage string", _STRICT)
+    intact = F.filter(F.array(parsed), lambda read: F.isnull(read.damage) & (F.map_keys(read.sealed) == F.array(keys)))
+    return F.map_values(F.get(intact, 0).sealed)[0]
 
 
 def json_string_list(text: Column | str) -> Column:

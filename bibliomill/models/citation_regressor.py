@@ -24,8 +24,8 @@ def fit(training: DataFrame, model: Draft) -> None:
     if seen.low != seen.high:
         examples = training.select(_features(seen.year).alias("features"), F.log1p("citations").alias("label"))
         regression = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
-        regression.save(f"{model.version.root}/{model.part('regression')}")
-        model.version.notes["regression"] = model.part("regression")
+        model.version.notes["regression"] = part = model.new_part("regression")
+        regression.save(f"{model.version.root}/{part}")
 
 
 def predict(publications: DataFrame, model: Version) -> DataFrame:

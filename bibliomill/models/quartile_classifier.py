@@ -25,8 +25,8 @@ def fit(training: DataFrame, model: Draft) -> None:
         label = F.expr(f"array_position(array{QUARTILES}, quartile) - 1")
         examples = training.select(_features(seen.year).alias("features"), label.alias("label"))
         regression = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40, tol=1e-3).fit(examples)
-        regression.save(f"{model.version.root}/{model.part('regression')}")
-        model.version.notes["regression"] = model.part("regression")
+        model.version.notes["regression"] = part = model.new_part("regression")
+        regression.save(f"{model.version.root}/{part}")
 
 
 def predict(publications: DataFrame, model: Version) -> DataFrame:

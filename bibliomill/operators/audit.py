@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliomill.functions.records import LOCAL_ID_PREFIX, NO_ABSTRACT, UNKNOWN_AUTHOR, real_doi
+from bibliomill.functions.records import LOCAL_ID_PREFIX, NO_ABSTRACT, UNKNOWN_AUTHOR, is_local_id
 from bibliomill.operators.cleaning import clean_title
 from bibliomill.operators.pairs import pairs_in_row
 from bibliomill.operators.skew import lookup
@@ -43,7 +43,7 @@ def profile_fields(store: DataFrame, fields: Sequence[str] = PROFILED_FIELDS) ->
 
 def stored_duplicates(store: DataFrame) -> DataFrame:
     """The titles and real DOIs that several stored rows hold, as happens when collectors write at the same time."""
-    keys = store.withColumn("doi", real_doi()).selectExpr(
+    keys = store.withColumn("doi", F.when(~is_local_id(), F.col("doi"))).selectExpr(
         "ingest_seq", "source", "stack(2, 'title', title, 'doi', doi) AS (key_kind, key_value)"
     )
     return (

@@ -17,7 +17,7 @@ from bibliomill.functions.records import scraped_since
 from bibliomill.models import citation_regressor, quartile_classifier, topic_classifier
 from bibliomill.operators.reports import analysis_base
 from bibliomill.sources.scratch import stage
-from bibliomill.sources.store import read_publications
+from bibliomill.sources.store import PUBLICATIONS, appended_publications, read_publications
 from bibliomill.sources.tables import spread
 from bibliomill.sources.versions import Draft, Version, open_version
 
@@ -89,15 +89,17 @@ def train_citation_model(spark: SparkSession, store: str, model: str, held_out_f
 
 
 def update_author_sketches(spark: SparkSession, store: str, output: str) -> Version:
-    """Merge the publications that arrived since the last run into the author summaries per topic and year."""
-    draft = Draft(open_version(spark, output))
-    notes, arrived = draft.version.notes, read_publications(spark, store)
-    if notes.get("last_seq") is not None:
-        arrived = arrived.where(F.col("ingest_seq") > notes["last_seq"])
-    sketches = author_sketches(analysis_base(arrived))
-    if SKETCHES in draft.version.tables:
-        sketches = merge_author_sketches(draft.version.read(SKETCHES), sketches)
+    """Merge what a store has gained since the last run into the author summaries per topic and year.
+
+    Plain files have no versions to go by and are summarised anew.
+    """
+    draft, latest = Draft(open_version(spark, output)), open_version(spark, store).number
+    if summarised := draft.version.notes.get("store_version"):
+        gained = analysis_base(appended_publications(spark, store, range(summarised + 1, latest + 1)))
+        sketches = merge_author_sketches(draft.version.read(SKETCHES), author_sketches(gained))
+    else:
+        stored = open_version(spark, store, latest).read(PUBLICATIONS) if latest else read_publications(spark, store)
+        sketches = author_sketches(analysis_base(stored))
     draft.write(SKETCHES, sketches)
-    if (last_seq := arrived.agg(F.max("ingest_seq")).first()[0]) is not None:
-        notes["last_seq"] = last_seq
+    draft.version.notes["store_version"] = latest
     return draft.publish()

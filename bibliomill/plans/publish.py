@@ -20,8 +20,8 @@ GLOBAL_DATA = "global_data"
 SLIM_DATA = "global_data_slim"
 
 
-def _write_report(draft: Draft, name: str, base: DataFrame) -> None:
-    report, part = REPORTS[name](base), f"{draft.part('reports')}/{name}.json"
+def _write_report(draft: Draft, folder: str, name: str, base: DataFrame) -> None:
+    report, part = REPORTS[name](base), f"{folder}/{name}.json"
     write_json_records(report, f"{draft.version.root}/{part}")
     draft.version.tables[name] = Table(report.schema.jsonValue(), "json", JSON_ARRAY, parts=[part])
 
@@ -37,7 +37,8 @@ def write_reports(publications: DataFrame, output: str, notes: Mapping[str, Any]
     """
     spark, base = publications.sparkSession, analysis_base(publications)
     draft = Draft(open_version(spark, output))
-    actions = {name: partial(_write_report, draft, name, base) for name in REPORTS}
+    folder = draft.new_part("reports")
+    actions = {name: partial(_write_report, draft, folder, name, base) for name in REPORTS}
     actions[GLOBAL_DATA] = partial(_write_records, draft, GLOBAL_DATA, global_data(base))
     stats = run_together(spark, {**actions, "stats": global_stats(publications).first})["stats"].asDict()
     log.info("publishing the reports to %s: %s", output, stats)

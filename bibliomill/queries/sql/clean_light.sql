@@ -1,6 +1,6 @@
 WITH parsed AS (
     SELECT *,
-           CASE WHEN json_type(try_cast(authors AS JSON)) = 'ARRAY'
+           CASE WHEN json_type(try_cast(authors AS JSON)) = 'ARRAY' AND NOT regexp_matches(authors, ',\s*\]\s*$')
                  AND list_has_all(['VARCHAR', 'NULL'], json_type(try_cast(authors AS JSON), '$[*]'))
                 THEN json_extract_string(try_cast(authors AS JSON), '$[*]') END AS listed
     FROM raw_publications

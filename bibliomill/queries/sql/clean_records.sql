@@ -1,7 +1,7 @@
 WITH parsed AS (
     SELECT *,
            trim(regexp_replace(abstract, '[\x09-\x0D\x1C-\x1F\x85\pZ]+', ' ', 'g'), ' ') AS text,
-           CASE WHEN json_type(try_cast(authors AS JSON)) = 'ARRAY'
+           CASE WHEN json_type(try_cast(authors AS JSON)) = 'ARRAY' AND NOT regexp_matches(authors, ',\s*\]\s*$')
                  AND list_has_all(['VARCHAR', 'NULL'], json_type(try_cast(authors AS JSON), '$[*]'))
                 THEN json_extract_string(try_cast(authors AS JSON), '$[*]') END AS listed,
            try_cast(regexp_extract(

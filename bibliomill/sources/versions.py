@@ -78,11 +78,10 @@ class Draft:
             files.make_folder(base.spark, f"{base.root}/_versions")
         tables, notes = ({}, {}) if start_empty else (dict(base.tables), dict(base.notes))
         self.version = Version(base.spark, base.root, base.number + 1, tables, notes)
-        self._load = f"load={self.version.number:010d}-{uuid.uuid4().hex[:8]}"
 
-    def part(self, folder: str) -> str:
-        """This draft's own place in a folder, relative to the root."""
-        return f"{folder}/{self._load}"
+    def new_part(self, folder: str) -> str:
+        """An unused place in a folder, relative to the root."""
+        return f"{folder}/load={self.version.number:010d}-{uuid.uuid4().hex[:8]}"
 
     def write(
         self,
@@ -94,9 +93,9 @@ class Draft:
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Replace a table by the rows, or append them to it. Returns the rows as read back."""
-        spark, root, tables = self.version.spark, self.version.root, self.version.tables
-        written = Table(rows.schema.jsonValue(), format, dict(options or {}), partition_by, [self.part(name)])
-        rows.write.options(**written.options).save(f"{root}/{self.part(name)}", format, partitionBy=list(partition_by))
+        spark, root, tables, part = self.version.spark, self.version.root, self.version.tables, self.new_part(name)
+        written = Table(rows.schema.jsonValue(), format, dict(options or {}), partition_by, [part])
+        rows.write.options(**written.options).save(f"{root}/{part}", format, partitionBy=list(partition_by))
         earlier = tables.get(name) if append else None
         tables[name] = replace(earlier, parts=[*earlier.parts, *written.parts]) if earlier else written
         return Version(spark, root, tables={name: written}).read(name)
