@@ -6,57 +6,46 @@ equal size, and all cosines within a block come from one matrix product. The wor
 third of the rows are filed under just spans more blocks. Similarities are exact, but a true neighbour can be missed.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bibliomill.functions.records import title_and_abstract
-from bibliomill.functions.text import words
+from bibliomill.functions.text import hashed_words
 from bibliomill.operators.numbering import number_rows
 from bibliomill.operators.skew import lookup, top_per_group
 from bibliomill.sources.scratch import stage
-from bibliomill.tasks.neighbours import best_in_block
+from bibliomill.tasks.vectors import VECTORS, best_in_block, unit_vectors
 
 
 def text_vectors(publications: DataFrame) -> DataFrame:
-    """Each publication's hashed ``words``, heaviest first, and their ``weights`` in its TF-IDF vector of length 1.
-
-    Words that no other publication has count towards the length and are then left out, since they match nothing.
-    """
-    total = publications.count()
-    postings = (
-        publications.select("ingest_seq", F.explode(words(title_and_abstract())).alias("text"))
-        .groupBy("ingest_seq", F.xxhash64("text").alias("word"))
-        .count()
-    )
-    holders = postings.groupBy("word").agg(F.count("*").alias("holders")).where(f"holders < {total}")
+    """Each publication's hashed ``words``, heaviest first, and their ``weights`` in its TF-IDF vector of length 1."""
+    texts = stage(publications.select("ingest_seq", hashed_words(title_and_abstract()).alias("words")), "words")
+    holders = texts.df.selectExpr("explode(array_distinct(words)) AS word").groupBy("word").count()
+    # Whole texts are shuffled, not single words: with a vocabulary that can be broadcast, nothing moves after that.
+    tasks = int(publications.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    occurrences = texts.df.repartition(tasks, "ingest_seq").selectExpr("ingest_seq", "explode(words) AS word")
     return (
-        lookup(postings, holders, ["word"], "inner")
-        .selectExpr("*", f"count * ln({total} / holders) AS weight")
+        lookup(occurrences, stage(holders, "vocabulary").df, ["word"])
         .groupBy("ingest_seq")
-        .agg(F.expr("sort_array(collect_list(struct(weight, word, holders > 1 AS shared)), false) AS terms"))
-        .selectExpr(
-            "ingest_seq",
-            "sqrt(aggregate(terms, 0D, (sum, term) -> sum + term.weight * term.weight)) AS length",
-            "filter(terms, term -> term.shared) AS terms",
-        )
-        .selectExpr(
-            "ingest_seq",
-            "terms.word AS words",
-            "zip_with(terms.weight, array_repeat(length, size(terms)), (weight, by) -> weight / by) AS weights",
-        )
+        .agg(F.expr("collect_list(struct(word, count AS holders)) AS occurrences"))
+        .mapInArrow(partial(unit_vectors, texts.rows), VECTORS)
     )
 
 
 def related_publications(
-    publications: DataFrame, k: int = 5, filed_under: int = 8, block_rows: int = 256
+    publications: DataFrame, k: int = 5, filed_under: int = 5, block_rows: int = 256
 ) -> DataFrame:
     """Up to ``k`` similar publications for each, as ``related_seq``, ``rank`` and ``similarity``.
 
     Raising ``filed_under`` or ``block_rows`` misses fewer neighbours, at a cost in proportion.
     """
     vectors = stage(text_vectors(publications), "vectors").df
-    filings = vectors.selectExpr("*", f"explode(slice(words, 1, {filed_under:d})) AS word").selectExpr(
-        "word", "array_remove(slice(words, 1, 4), word) AS company", "ingest_seq"
+    filings = (
+        vectors.selectExpr("ingest_seq", f"slice(words, 1, {filed_under:d}) AS heaviest")
+        .selectExpr("*", "explode(heaviest) AS word")
+        .selectExpr("word", *(f"get(array_remove(heaviest, word), {n}) AS other_{n}" for n in range(3)), "ingest_seq")
     )
     blocks = number_rows(filings, filings.columns, "place").selectExpr("ingest_seq", f"place div {block_rows:d} block")
     tasks = int(publications.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -4,18 +4,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode's White_Space plus U+001C to U+001F. Neither SQL's trim nor Java's \s covers them all.
-WHITE_SPACE = r"[\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-_WHITE_SPACE_CHARACTERS = "".join(filter(str.isspace, map(chr, range(0x3001))))
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+
+# White space other than the plain space. The quick test for "not printable ASCII" comes first.
+_ODD_WHITE_SPACE = "[^ -~](?<=[" + "".join(rf"\x{{{ord(character):X}}}" for character in WHITE_SPACE) + "])"
 
 
 def strip(text: Column | str) -> Column:
     """Remove white space of any kind from both ends."""
-    return F.btrim(text, F.lit(_WHITE_SPACE_CHARACTERS))
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def squeeze(text: Column | str) -> Column:
-    """Turn each run of white space into one space and trim the ends."""
-    return F.trim(F.regexp_replace(text, f"{WHITE_SPACE}+", " "))
+    """Turn each run of white space into one space and trim the ends.
+
+    Most texts have only single spaces. Finding that out is several times cheaper than replacing each by itself.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    squeezed = F.regexp_replace(F.regexp_replace(text, _ODD_WHITE_SPACE, " "), "  +", " ")
+    return F.trim(F.when(text.contains("  ") | text.rlike(_ODD_WHITE_SPACE), squeezed).otherwise(text))
 
 
 def is_missing(text: Column | str) -> Column:
@@ -43,6 +50,11 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def hashed_words(text: Column | str) -> Column:
+    """The ``words`` as 64-bit numbers, which are cheaper to shuffle and to compare."""
+    return F.transform(words(text), lambda word: F.xxhash64(word))
+
+
 def absolute_url(href: Column | str, site_url: str) -> Column:
     """Put the site's address before a link that does not bring its own."""
     return F.concat(F.when(F.startswith(href, F.lit("http")), "").otherwise(site_url), href)

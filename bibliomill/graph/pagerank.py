@@ -1,34 +1,53 @@
-"""PageRank by a fixed number of iterations."""
+"""PageRank after a fixed number of iterations.
+
+In every iteration each node gets the same floor: the undamped share, and whatever the nodes without links gave away.
+A final score is therefore a sum over k of the floor that was handed out k iterations before the end, times the
+``weight`` with which walks of k links reach the node. Those weights do not depend on the floors. So several steps run
+in one job without stopping for a total, each step involves only the nodes that the step before reached, and the floors
+follow afterwards from the fact that the scores always sum to 1.
+"""
+
+from functools import reduce
+from itertools import batched
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bibliomill.sources.scratch import stage
 
+_STEPS_PER_JOB = 5
+
+
+def _step(reached: DataFrame, damping: float) -> DataFrame:
+    """Pass each node's weight on to its targets. What a much-cited target receives is summed map-side."""
+    shares = reached.selectExpr("targets", f"{damping!r}D * weight / size(targets) AS share")
+    # The next step's join implies this filter. Stating it lets that join and the write share one shuffle.
+    passed = shares.selectExpr("explode(targets) AS node", "share").where("node IS NOT NULL")
+    return passed.groupBy("node").agg(F.expr("sum(share) AS weight"))
+
 
 def pagerank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The ``score`` of each ``node``, given distinct links from ``source`` to ``target``. The scores sum to 1.
+    """The ``score`` of each ``node``, given distinct links from ``source`` to ``target``.
 
-    A node without outgoing links gives its score to all nodes alike. So a score is what the node received over links,
-    damped, plus a ``floor`` that is the same for all and follows from the total. Only receivers are written between
-    iterations. The links stay partitioned by source, and a much-cited target is summed map-side.
+    A source's links are those of one publication and are kept together as a list.
     """
-    node_count = max(nodes.count(), 1)
-    outgoing = links.groupBy(F.col("source").alias("node")).agg(F.collect_list("target").alias("targets"))
-    outgoing = outgoing.persist(StorageLevel.MEMORY_AND_DISK)
-    floor, received, written = 1 / node_count, nodes.selectExpr("node", "0D AS received").limit(0), None
-    try:
-        for _ in range(iterations):
-            shares = outgoing.join(received, "node", "left").selectExpr(
-                "targets", f"({floor!r}D + {damping!r}D * coalesce(received, 0D)) / size(targets) AS share"
-            )
-            sums = shares.selectExpr("explode(targets) AS node", "share").groupBy("node").sum("share")
-            written, previous = stage(sums.toDF("node", "received"), "scores", total=F.sum("received")), written
-            if previous:
-                previous.discard()
-            floor, received = (1 - damping * (written.totals["total"] or 0)) / node_count, written.df
-    finally:
-        outgoing.unpersist()
-    score = f"{floor!r}D + {damping!r}D * coalesce(received, 0D) AS score"
-    return nodes.join(received, "node", "left").selectExpr("node", score)
+    outgoing = stage(links.groupBy(F.expr("source AS node")).agg(F.expr("collect_list(target) AS targets")), "links").df
+    walks, totals = [nodes.selectExpr("node", "1D AS weight", "0 AS length")], [max(nodes.count(), 1)]
+    reached = outgoing.selectExpr("*", "1D AS weight")
+    for lengths in batched(range(1, iterations + 1), _STEPS_PER_JOB):
+        steps = []
+        for length in lengths:
+            weights = _step(reached, damping)
+            steps.append(weights.selectExpr("*", f"{length} AS length"))
+            reached = weights.join(outgoing, "node")
+        sums = {f"at_{length}": F.expr(f"coalesce(sum(if(length = {length}, weight, 0D)), 0D)") for length in lengths}
+        written = stage(reduce(DataFrame.union, steps), "walks", **sums)
+        walks.append(written.df)
+        totals += [written.totals[name] for name in sums]
+        reached = written.df.where(f"length = {lengths[-1]}").join(outgoing, "node")
+
+    floors: list[float] = []
+    for _ in totals:
+        floors.insert(0, (1 - sum(floor * total for floor, total in zip(floors, totals[1:]))) / totals[0])
+    score = F.sum(F.get(F.lit(floors), "length") * F.col("weight"))
+    return reduce(DataFrame.union, walks).groupBy("node").agg(score.alias("score"))

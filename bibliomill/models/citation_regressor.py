@@ -1,38 +1,24 @@
-"""Expecting a publication's citations, by linear regression of ln(1 + citations). One pass fits it."""
+"""Expecting a publication's citations, by regression of ln(1 + citations) on the article and its journal."""
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from bibliomill.functions.records import QUARTILES
-from bibliomill.models.features import article_features, as_vector, flag, logged
+from bibliomill.models.regression import ARTICLE_FEATURES, estimate, fit_regression, flag, logged
 from bibliomill.sources.versions import Draft, Version
 
 TARGET = "citations"
 IS_LABELLED = "citations >= 0"
 
-
-def _features(latest_year: int) -> Column:
-    venue = [*logged("impact_factor"), flag("issn IS NULL"), *(flag(f"quartile = '{q}'") for q in QUARTILES)]
-    return as_vector(article_features(latest_year) + venue)
+_JOURNAL_FEATURES = [*logged("impact_factor"), flag("issn IS NULL"), *(flag(f"quartile = '{q}'") for q in QUARTILES)]
+FEATURES = ARTICLE_FEATURES + _JOURNAL_FEATURES
 
 
 def fit(training: DataFrame, model: Draft) -> None:
-    """Fit the regression and save it in the model. With fewer than two counts to learn from, it is a constant."""
-    seen = training.selectExpr("year(max(scraped_at)) year", "min(citations) low", "max(citations) high").first()
-    model.version.notes.update(latest_year=seen.year, constant=float(seen.low or 0), regression=None)
-    if seen.low != seen.high:
-        examples = training.select(_features(seen.year).alias("features"), F.log1p("citations").alias("label"))
-        regression = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
-        model.version.notes["regression"] = part = model.new_part("regression")
-        regression.save(f"{model.version.root}/{part}")
+    """Fit the regression and save it in the model."""
+    fit_regression(training, FEATURES, "log1p(citations)", model)
 
 
 def predict(publications: DataFrame, model: Version) -> DataFrame:
     """Add ``predicted_citations``, to three decimals and within the range of a stored count."""
-    if not model.notes["regression"]:
-        return publications.withColumn("predicted_citations", F.lit(model.notes["constant"]))
-    regression = LinearRegressionModel.load(f"{model.root}/{model.notes['regression']}")
-    scored = regression.transform(publications.withColumn("features", _features(model.notes["latest_year"])))
     expected = f"round(least(expm1(greatest(prediction, 0D)), {2**31 - 1}D), 3) AS predicted_citations"
-    return scored.selectExpr(*publications.columns, expected)
+    return estimate(publications, FEATURES, model).selectExpr(*publications.columns, expected)

@@ -14,6 +14,7 @@ Mentions are grouped by shared clues and never compared in pairs, so a very comm
 """
 
 import unicodedata
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from bibliomill.graph.components import connected_components
 from bibliomill.operators.skew import lookup
 from bibliomill.sources.scratch import stage
 
-CLUE_WEIGHTS = {"coauthor": 4, "institution": 3, "topic": 2, "name": 1}
+CLUE_WEIGHTS = {"coauthors": 4, "institution": 3, "topic": 2, "name": 1}
 
 # A team is fingerprinted by this many members, those with the smallest hashes (a bottom-k MinHash). That is all of
 # an ordinary team, and large teams share one of them when they overlap substantially.
@@ -35,87 +36,93 @@ _UNACCENTED = {letter: base for letter in _LATIN if (base := unicodedata.normali
 
 def normal_name(author: Column | str) -> Column:
     """A name in lower case, without accents or punctuation, with the family name last."""
-    in_order = F.regexp_replace(F.lower(author), r"^([^,]+),([^,]+)$", "$2 $1")
-    plain = F.translate(F.regexp_replace(in_order, r"[\p{M}'’]", ""), "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
-    return F.coalesce(F.nullif(F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")), F.lit("")), author)
+    in_order = F.regexp_replace(F.lower(author), "^([^,]++),([^,]++)$", "$2 $1")
+    unmarked = F.regexp_replace(in_order, r"[\p{M}'’]", "")
+    unaccented = F.translate(unmarked, "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
+    return F.trim(F.regexp_replace(unaccented, r"[^\p{L}\p{N}]+", " "))
 
 
 def _mentions(publications: DataFrame) -> DataFrame:
-    """One row per publication and named author, with the author's ``name``, its ``short`` form and the ``clues``."""
-    short = r"regexp_replace(name, '^(\\S)\\S* (?:.* )?(\\S+)$', '$1 $2')"
-    fingerprint = f"slice(array_sort(array_distinct(transform(names, name -> xxhash64({short})))), 1, {_FINGERPRINT_SIZE})"
+    """One row per publication and named author, with the author's ``name``, its ``short`` form and what is around it.
 
-    def clue(kind: str, value: str) -> str:
-        return f"if({value} IS NULL, NULL, struct(xxhash64('{kind}', {value}) AS clue, {CLUE_WEIGHTS[kind]} AS weight))"
-
-    clues = f"""array_compact(
-        transform(array_remove(fingerprint, xxhash64(short)), other -> {clue("coauthor", "other")})
-        || array({clue("institution", "institution")}, {clue("topic", "topic")}, {clue("name", "name")}))"""
+    The short form is the hash of the initial and the family name.
+    """
+    short = r"xxhash64(regexp_replace(name, '^(\\S)\\S* (?:.* )?(\\S+)$', '$1 $2'))"
     return (
         publications.withColumn("authors", named_authors())
         .withColumn("names", F.transform("authors", normal_name))
+        .selectExpr("*", f"transform(names, name -> {short}) AS shorts")
+        .selectExpr("*", f"slice(sort_array(array_distinct(shorts)), 1, {_FINGERPRINT_SIZE}) AS fingerprint")
+        .selectExpr("*", "inline(arrays_zip(authors, names, shorts)) AS (author, name, short)")
         .selectExpr(
+            "xxhash64(ingest_seq, author) AS mention",
             "ingest_seq",
-            "nullif(institution, '') AS institution",
-            "nullif(lower(trim(keyword)), '') AS topic",
-            f"{fingerprint} AS fingerprint",
-            "arrays_zip(authors, names) AS team",
-        )
-        .selectExpr("*", "inline(team) AS (author, name)")
-        .selectExpr("*", f"{short} AS short")
-        .selectExpr(
-            "ingest_seq || ':' || author AS mention", "ingest_seq", "author", "name", "short", "topic", f"{clues} clues"
+            "author",
+            "xxhash64(if(name = '', author, name)) AS name",
+            "short",
+            "name RLIKE '^[a-z] ' AS has_only_initial",
+            "array_remove(fingerprint, short) AS coauthors",
+            "if(institution != '', xxhash64('institution', institution), NULL) AS institution",
+            "if(keyword != '', xxhash64('topic', lower(trim(keyword))), NULL) AS topic",
         )
     )
 
 
-def _established(mentions: DataFrame) -> DataFrame:
-    strong = (
-        mentions.where("name NOT RLIKE '^[a-z] '")
-        .selectExpr("mention AS a", "name", "inline(clues)")
-        .where(f"weight >= {CLUE_WEIGHTS['institution']}")
+def _clues(mentions: DataFrame, form: str, kinds: Sequence[str], *columns: str) -> DataFrame:
+    """One row per mention and ``clue``, which stands for the name in the given form together with one circumstance."""
+    lists = {kind: kind if kind == "coauthors" else f"array({kind})" for kind in kinds}
+    weights = " || ".join(f"array_repeat({CLUE_WEIGHTS[kind]}, size({values}))" for kind, values in lists.items())
+    return (
+        mentions.selectExpr("*", f"inline(arrays_zip({' || '.join(lists.values())}, {weights})) AS (seen, weight)")
+        .where("seen IS NOT NULL")
+        .selectExpr(*columns, f"xxhash64({form}, seen) AS clue", "weight")
     )
-    shared = strong.groupBy("name", "clue").agg(F.min("a").alias("b"))
-    links = lookup(strong, shared, ["name", "clue"]).where("a != b").select("a", "b").distinct()
-    return connected_components(links).selectExpr("node AS mention", "component AS person_key")
+
+
+def _established(mentions: DataFrame) -> DataFrame:
+    strong = _clues(mentions.where("NOT has_only_initial"), "name", ["coauthors", "institution"], "mention AS a")
+    shared = strong.groupBy("clue").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last")
+    links = lookup(strong, shared, ["clue"], "inner").where("a != b")
+    return connected_components(links).selectExpr("node AS mention", "component AS person_id")
 
 
 def _attached(mentions: DataFrame) -> DataFrame:
-    profiles = (
-        mentions.where("person_key IS NOT NULL")
-        .selectExpr("person_key", "clues", "explode(array(name, short)) AS form")
-        .selectExpr("person_key", "form", "explode(clues.clue) AS clue")
-        .groupBy("form", "clue")
-        .agg(F.min("person_key").alias("person_key"), F.max("person_key").alias("last_key"))
-        .where("person_key = last_key")
-    )
-    loose = mentions.where("person_key IS NULL").selectExpr(
-        "mention", "if(name RLIKE '^[a-z] ', short, name) AS form", "inline(clues)"
+    loose = mentions.where("person_id IS NULL").selectExpr("*", "if(has_only_initial, short, name) AS form")
+    known = mentions.where("person_id IS NOT NULL").selectExpr("*", "explode(array(name, short)) AS form")
+    sought = lookup(known, loose.select("form").distinct(), ["form"], "left_semi")
+    telling = (
+        _clues(sought, "form", list(CLUE_WEIGHTS), "person_id")
+        .groupBy("clue")
+        .agg(F.min("person_id").alias("person_id"), F.max("person_id").alias("last"))
+        .where("person_id = last")
     )
     return (
-        lookup(loose, profiles, ["form", "clue"], "inner")
-        .groupBy("mention", "person_key")
+        lookup(_clues(loose, "form", list(CLUE_WEIGHTS), "mention"), telling, ["clue"], "inner")
+        .groupBy("mention", "person_id")
         .agg(F.sum("weight").alias("support"))
         .groupBy("mention")
-        .agg(F.expr("min(struct(-support, person_key)).person_key AS attached_to"))
+        .agg(F.expr("max(struct(support, person_id)).person_id AS attached_to"))
     )
 
 
 def disambiguate_authors(publications: DataFrame) -> DataFrame:
-    """One row per publication and named ``author``, with the ``person_id``, the person's commonest spelling as
-    ``person`` and the person's number of ``publications``."""
+    """One row per publication and named ``author``, with the ``person_id``.
+
+    ``person`` is the person's commonest spelling and ``publications`` the number of their publications.
+    """
     mentions = stage(_mentions(publications), "mentions").df
-    mentions = stage(mentions.join(_established(mentions), "mention", "left"), "established").df
+    mentions = mentions.join(stage(_established(mentions), "established").df, "mention", "left")
     resolved = mentions.join(_attached(mentions), "mention", "left").selectExpr(
-        "ingest_seq", "author", "md5(coalesce(person_key, attached_to, concat_ws('|', name, topic))) AS person_id"
+        "ingest_seq", "author", "coalesce(person_id, attached_to, xxhash64(name, topic)) AS person_id"
     )
     resolved = stage(resolved, "persons").df
-    names = (
-        resolved.groupBy("person_id", "author")
+    # A list may spell one person in two ways; the publication then counts for the first of them.
+    persons = (
+        resolved.groupBy("person_id", "ingest_seq")
+        .agg(F.min("author").alias("author"))
+        .groupBy("person_id", "author")
         .count()
         .groupBy("person_id")
-        .agg(F.expr("min(struct(-count, -length(author), author)).author AS person"))
+        .agg(F.expr("min(struct(-count, -length(author), author)).author AS person"), F.expr("sum(count) publications"))
     )
-    output = resolved.groupBy("person_id").agg(F.count_distinct("ingest_seq").alias("publications"))
-    persons = lookup(resolved, names.join(output, "person_id"), ["person_id"])
-    return persons.select("ingest_seq", "author", "person_id", "person", "publications")
+    return lookup(resolved, persons, ["person_id"]).select(*resolved.columns, "person", "publications")

@@ -1,38 +1,32 @@
-"""Telling the quartile of an article's journal from the article alone, by multinomial logistic regression."""
+"""Telling the quartile of an article's journal from the article alone.
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+Quartiles are ordered, so one regression of their rank puts all articles on a scale. An article then gets the quartile
+whose training articles lie, on average, nearest to it on that scale.
+"""
+
+from pyspark.sql import DataFrame
 
 from bibliomill.functions.records import QUARTILES
-from bibliomill.models.features import article_features, as_vector, logged
+from bibliomill.models.regression import ARTICLE_FEATURES, estimate, fit_regression, logged
 from bibliomill.sources.versions import Draft, Version
 
 TARGET = "quartile"
 IS_LABELLED = f"quartile IN {QUARTILES}"
 
-
-def _features(latest_year: int) -> Column:
-    """Nothing that names the journal or rates it, since that is unknown where a quartile has to be filled."""
-    return as_vector(article_features(latest_year) + logged("citations"))
+# Nothing that names the journal or rates it, since that is unknown where a quartile has to be filled.
+FEATURES = ARTICLE_FEATURES + logged("citations")
 
 
 def fit(training: DataFrame, model: Draft) -> None:
-    """Fit the regression and save it in the model. With fewer than two quartiles to learn from, it is a constant."""
-    seen = training.selectExpr("year(max(scraped_at)) AS year", "min(quartile) AS low", "max(quartile) AS high").first()
-    model.version.notes.update(latest_year=seen.year, constant=seen.low or QUARTILES[-1], regression=None)
-    if seen.low != seen.high:
-        label = F.expr(f"array_position(array{QUARTILES}, quartile) - 1")
-        examples = training.select(_features(seen.year).alias("features"), label.alias("label"))
-        regression = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40, tol=1e-3).fit(examples)
-        model.version.notes["regression"] = part = model.new_part("regression")
-        regression.save(f"{model.version.root}/{part}")
+    """Fit the scale and each quartile's place on it, and save both in the model."""
+    fit_regression(training, FEATURES, f"array_position(array{QUARTILES}, quartile)", model)
+    centres = estimate(training, FEATURES, model.version).groupBy("quartile").avg("prediction").collect()
+    model.version.notes["centres"] = dict(centres) or {QUARTILES[-1]: 0.0}
 
 
 def predict(publications: DataFrame, model: Version) -> DataFrame:
     """Add ``predicted_quartile``."""
-    if not model.notes["regression"]:
-        return publications.withColumn("predicted_quartile", F.lit(model.notes["constant"]))
-    regression = LogisticRegressionModel.load(f"{model.root}/{model.notes['regression']}")
-    scored = regression.transform(publications.withColumn("features", _features(model.notes["latest_year"])))
-    return scored.selectExpr(*publications.columns, f"array{QUARTILES}[int(prediction)] AS predicted_quartile")
+    centres = model.notes["centres"].items()
+    gaps = ", ".join(f"struct(abs(prediction - {centre!r}D), '{quartile}' AS quartile)" for quartile, centre in centres)
+    nearest = f"array_min(array({gaps})).quartile AS predicted_quartile"
+    return estimate(publications, FEATURES, model).selectExpr(*publications.columns, nearest)

@@ -1,18 +1,28 @@
-"""Research themes beyond the search keywords: spherical k-means over the TF-IDF vectors of titles and abstracts."""
+"""Research themes beyond the search keywords: soft spherical k-means over the TF-IDF vectors of titles and abstracts.
+
+Short texts share few words, so plain k-means keeps whatever split it happens to start from. Here each publication pulls
+on all centres, and the nearest gains in weight from pass to pass (Rose, "Deterministic annealing for clustering",
+Proceedings of the IEEE, 1998). A pass is one scan. Only the centres travel, and their size is set by the parameters.
+"""
 
 from dataclasses import dataclass
+from functools import partial
+from math import log
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bibliomill.functions.records import title_and_abstract
 from bibliomill.functions.text import words
-from bibliomill.operators.skew import lookup, top_per_group
-from bibliomill.sources.scratch import stage
+from bibliomill.sources.scratch import Staged, stage
+from bibliomill.tasks.vectors import VECTORS, nearest_centre, pull_on_centres, vocabulary_vectors
+
+# The first pass is all but hard: a soft one would blur the random starting centres into one.
+_SHARPNESS_PER_PASS = (1e6, *np.geomspace(20, 40, 11))
 
 
 @dataclass(frozen=True)
@@ -23,47 +33,43 @@ class Themes:
     descriptions: DataFrame
 
 
-def _cluster(texts: DataFrame, total: int, count: int, vocabulary_size: int, max_share: float, seed: int) -> DataFrame:
-    holders = texts.selectExpr("explode(words) AS word").groupBy("word").count()
-    telling = holders.where(f"count BETWEEN 2 AND {max(max_share, 2 / count) * total}")
-    vocabulary = dict(telling.orderBy(F.desc("count"), "word").limit(vocabulary_size).collect())
-    if not vocabulary:
-        return texts.selectExpr("*", "0 AS theme").limit(0)
-    counter = CountVectorizerModel.from_vocabulary(list(vocabulary), inputCol="words", outputCol="counts")
-    idf = Vectors.dense(np.log((total + 1) / np.array(list(vocabulary.values()))))
-    vectors = ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="features").transform
-    has_known_word = F.arrays_overlap("words", F.split(F.lit(" ".join(vocabulary)), " "))
-    examples = vectors(counter.transform(texts.where(has_known_word)))
-    kmeans = KMeans(k=count, distanceMeasure="cosine", maxIter=15, seed=seed, predictionCol="theme")
-    return kmeans.fit(examples).transform(examples).select("ingest_seq", "words", "theme")
+def _idf(texts: Staged, size: int, max_share: float) -> dict[str, float]:
+    holders = texts.df.selectExpr("explode(array_distinct(words)) AS word").groupBy("word").count()
+    telling = holders.where(f"count BETWEEN 2 AND {max_share * texts.rows}").orderBy(F.desc("count"), "word")
+    return {word: log((texts.rows + 1) / count) for word, count in telling.limit(size).collect()}
+
+
+def _fit_centres(vectors: DataFrame, count: int, dimensions: int, seed: int) -> np.ndarray:
+    centres = np.random.default_rng(seed).exponential(size=(count, dimensions))
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    for sharpness in _SHARPNESS_PER_PASS if dimensions else ():
+        pulls = vectors.mapInArrow(partial(pull_on_centres, centres, sharpness), "theme int, sum array<double>")
+        for theme, total in pulls.groupBy("theme").agg(Summarizer.sum(array_to_vector("sum"))).collect():
+            if total.norm(2):
+                centres[theme] = total.toArray() / total.norm(2)
+    return centres
 
 
 def discover_themes(
-    publications: DataFrame,
-    count: int = 40,
-    typical_words: int = 8,
-    vocabulary_size: int = 4096,
-    max_share: float = 0.05,
-    seed: int = 1,
+    publications: DataFrame, count: int = 40, typical_words: int = 8, vocabulary_size: int = 4096, seed: int = 1
 ) -> Themes:
     """Sort the publications into at most ``count`` themes. One without any word of the vocabulary has a null theme.
 
-    The vocabulary is the commonest words, apart from those that over ``max_share`` of the publications have and that
-    are too widespread to belong to one theme. A theme's typical words are those that are both frequent in it and
-    rare outside it.
+    The vocabulary is the commonest words, apart from those in more publications than two average themes hold. A
+    theme's typical words are those that weigh much in its centre and little in the others.
     """
-    distinct_words = F.array_distinct(words(title_and_abstract()))
-    texts = stage(publications.select("ingest_seq", distinct_words.alias("words")), "texts")
-    themed = stage(_cluster(texts.df, texts.rows, count, vocabulary_size, max_share, seed), "themed").df
-
-    uses = themed.selectExpr("theme", "explode(words) AS word").groupBy("theme", "word").count()
-    uses = lookup(uses, uses.groupBy("word").agg(F.sum("count").alias("everywhere")), ["word"])
-    typicality = F.expr("count * pow(count / everywhere, 2)").desc()
-    descriptions = (
-        top_per_group(uses, ["theme"], [typicality, "word"], typical_words)
-        .groupBy("theme")
-        .agg(F.expr("sort_array(collect_list(struct(rank, word))).word AS typical_words"))
-        .join(themed.groupBy("theme").agg(F.count("*").alias("theme_size")), "theme")
-    )
-    assignments = texts.df.select("ingest_seq").join(themed.select("ingest_seq", "theme"), "ingest_seq", "left")
-    return Themes(assignments, descriptions)
+    texts = stage(publications.select("ingest_seq", words(title_and_abstract()).alias("words")), "texts")
+    idf = _idf(texts, vocabulary_size, max_share=2 / count)
+    vectors = stage(texts.df.mapInArrow(partial(vocabulary_vectors, idf), VECTORS), "vectors").df
+    texts.discard()
+
+    usable = vectors.where("size(words) > 0")
+    centres = _fit_centres(usable, count, len(idf), seed)
+    nearest = usable.mapInArrow(partial(nearest_centre, centres), "ingest_seq bigint, theme int, similarity double")
+    themed, unthemed = stage(nearest, "themes").df, vectors.where("size(words) = 0").select("ingest_seq")
+
+    most_typical = np.argsort(-(centres**2) / centres.sum(axis=0), axis=1, kind="stable")[:, :typical_words]
+    names = pa.table({"theme": range(count), "typical_words": np.array(list(idf), object)[most_typical].tolist()})
+    named = publications.sparkSession.createDataFrame(names, "theme int, typical_words array<string>")
+    descriptions = themed.groupBy("theme").agg(F.count("*").alias("theme_size")).join(named, "theme")
+    return Themes(themed.unionByName(unthemed, allowMissingColumns=True), descriptions)

@@ -15,7 +15,7 @@ SEARCH = ("crawl_id", "keyword")
 
 def page_yield(listings: DataFrame, site: ListingSite) -> DataFrame:
     """Replace each page's ``results`` by how many were ``found``, are ``valid`` and are ``skipped``. No shuffle."""
-    collected = F.filter("results", lambda result: F.isnull(skip_reason(result.title_text, result.date_text, site)))
+    collected = F.filter("results", lambda result: F.isnull(skip_reason(result.title_texts, result.date_texts, site)))
     return (
         listings.withColumns({"found": F.size("results").cast("bigint"), "valid": F.size(collected).cast("bigint")})
         .selectExpr("*", "found - valid AS skipped")

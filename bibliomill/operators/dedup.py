@@ -147,7 +147,7 @@ def first_arrivals(keys: DataFrame, task_rows: int = ROWS_PER_TASK) -> DataFrame
             break
         keys = undecided.df
     if undecided.rows:
-        kept.append(stage(_replay_chains(undecided, task_rows), "kept").df)
+        kept.append(_replay_chains(undecided, task_rows))
     return reduce(DataFrame.union, kept)
 
 

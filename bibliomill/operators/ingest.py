@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bibliomill.functions.numbers import to_int
 from bibliomill.functions.records import real_doi
 from bibliomill.operators.cleaning import add_provenance, clean_records, clean_title, fill_local_id
-from bibliomill.operators.dedup import duplicate_keys, first_arrivals, match_known_records
+from bibliomill.operators.dedup import first_arrivals, match_known_records
 from bibliomill.operators.skew import lookup
 from bibliomill.operators.validation import validate
 from bibliomill.schemas import PUBLICATION_FIELDS
@@ -18,25 +18,33 @@ from bibliomill.sources.scratch import stage
 COUNTERS = {"inserted": "inserted", "duplicate": "duplicates", "invalid": "invalid"}
 
 
-def ingest(raw: DataFrame, store: DataFrame) -> DataFrame:
-    """The raw records, unchanged, with their ``status`` and the ``reason`` for any that is not 'inserted'.
+def verdicts(raw: DataFrame, store: DataFrame) -> DataFrame:
+    """Each record's ``status``, and the ``reason`` for any that is not 'inserted', with its sender and arrival.
 
-    The outcome is that of taking them one by one in ingest_seq order. Only titles and DOIs go through the duplicate
-    checks; abstracts and the other wide columns meet the verdicts in a single join at the end.
+    The outcome is that of taking the records one by one in ingest_seq order. Only titles and DOIs go through the
+    duplicate checks; abstracts and the other wide columns are not read.
     """
     judged = validate(raw)
-    keys = stage(match_known_records(duplicate_keys(clean_title(judged.where("valid"))), store), "keys").df
-    kept = first_arrivals(keys.where("known_by IS NULL").select("ingest_seq", "title", "doi"))
+    matched = match_known_records(clean_title(judged).select("ingest_seq", "title", "doi", "valid"), store)
+    keys = stage(matched.where("valid").select("ingest_seq", "title", real_doi().alias("doi"), "known_by"), "keys").df
+    kept = first_arrivals(keys.where("known_by IS NULL").drop("known_by"))
     duplicates = keys.join(kept, "ingest_seq", "left_anti").selectExpr(
         "ingest_seq", "coalesce('known_' || known_by, 'repeated_in_batch') AS duplicate_reason"
     )
     return judged.join(duplicates, "ingest_seq", "left").selectExpr(
-        *raw.columns,
+        "ingest_seq",
+        "collector",
+        "received_at",
         "CASE WHEN NOT valid THEN 'invalid' WHEN duplicate_reason IS NULL THEN 'inserted' ELSE 'duplicate' END status",
         "coalesce(reject_reason, duplicate_reason) AS reason",
     )
 
 
+def with_verdicts(raw: DataFrame, judged: DataFrame) -> DataFrame:
+    """The raw records, unchanged, with the ``status`` and ``reason`` of their ``verdicts``."""
+    return raw.join(judged.select("ingest_seq", "status", "reason"), "ingest_seq")
+
+
 def to_publications(raw: DataFrame) -> DataFrame:
     """Accepted raw records as rows of the store: cleaned, stamped and with a stand-in for any missing DOI."""
     return clean_records(raw).transform(add_provenance).transform(fill_local_id).selectExpr(*PUBLICATION_FIELDS)

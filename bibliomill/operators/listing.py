@@ -1,5 +1,6 @@
 """From the search-result pages of a preprint site to publication records."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -7,8 +8,28 @@ from pyspark.sql import functions as F
 
 from bibliomill.functions.records import NO_ABSTRACT, UNKNOWN_AUTHOR
 from bibliomill.functions.text import absolute_url, empty_to_null, squeeze, strip, strip_entries
-from bibliomill.operators.pages import read_markup
-from bibliomill.tasks.pages import LISTING_FIELDS, read_listing_page
+from bibliomill.operators.pages import read_items
+from bibliomill.tasks.markup import Pick
+
+# The tags and classes by which the preprint site marks up a search result and its parts.
+RESULT = ("li", "arxiv-result")
+TITLE = ("p", "title", "is-5")
+DATE = ("p", "is-size-7")
+RESULT_PICKS = {
+    "title_texts": Pick("own_texts", TITLE),
+    "full_titles": Pick("full_text", TITLE),
+    "date_texts": Pick("own_texts", DATE),
+    "full_dates": Pick("full_text", DATE),
+    "author_texts": Pick("own_texts", ("a",), inside=("p", "authors")),
+    "full_abstract_texts": Pick("own_texts", ("span", "abstract-full")),
+    "short_abstract_texts": Pick("own_texts", ("span", "abstract-short")),
+    "hrefs": Pick("href", ("a",), inside=("p", "list-title")),
+}
+
+# Spark cannot prune what a Python task picks, so each use names its own picks.
+FOR_COUNTING = ("title_texts", "date_texts")
+FOR_RECORDS = (*FOR_COUNTING, "author_texts", "full_abstract_texts", "short_abstract_texts", "hrefs")
+FOR_FULL_TITLES = ("title_texts", "full_titles", "full_dates")
 
 # How a year stands in a result's date line, and a preprint's identifier in its link.
 YEAR_PATTERN = "(?:19|20)[0-9]{2}"
@@ -31,23 +52,24 @@ class ListingSite:
     max_offset: int = 350
 
 
-def read_listings(pages: DataFrame) -> DataFrame:
-    """Replace each page's ``html`` by ``results``, the untreated texts of its search results."""
-    return read_markup(pages.drop("url"), read_listing_page, LISTING_FIELDS)
+def read_listings(pages: DataFrame, picks: Iterable[str] = FOR_RECORDS) -> DataFrame:
+    """Replace each page's ``html`` by ``results``: the named ``RESULT_PICKS`` of its search results, untreated."""
+    return read_items(pages.drop("url"), "results", RESULT, {name: RESULT_PICKS[name] for name in picks})
 
 
-def _year(date_text: Column | str, site: ListingSite) -> Column:
-    return F.coalesce(F.regexp_substr(date_text, F.lit(YEAR_PATTERN)).cast("int"), F.lit(site.default_year))
+def _year(date_texts: Column | str, site: ListingSite) -> Column:
+    stated = F.regexp_substr(F.get(date_texts, 0), F.lit(YEAR_PATTERN))
+    return F.coalesce(stated.cast("int"), F.lit(site.default_year))
 
 
-def _title(title_text: Column | str) -> Column:
-    return empty_to_null(strip(title_text))
+def _title(title_texts: Column | str) -> Column:
+    return empty_to_null(strip(F.get(title_texts, 0)))
 
 
-def skip_reason(title_text: Column | str, date_text: Column | str, site: ListingSite) -> Column:
+def skip_reason(title_texts: Column | str, date_texts: Column | str, site: ListingSite) -> Column:
     """Why a search result is not collected; null if it is."""
-    in_range = _year(date_text, site).between(site.first_year, site.last_year)
-    return F.when(F.isnull(_title(title_text)), "no_title").when(~in_range, "year_out_of_range")
+    in_range = _year(date_texts, site).between(site.first_year, site.last_year)
+    return F.when(F.isnull(_title(title_texts)), "no_title").when(~in_range, "year_out_of_range")
 
 
 def extract_listing(listings: DataFrame) -> DataFrame:
@@ -59,14 +81,14 @@ def extract_listing(listings: DataFrame) -> DataFrame:
     return (
         listings.selectExpr(*page_columns, "posexplode(results) AS (index, result)")
         .selectExpr(*page_columns, "index + 1 AS position", "result.*")
-        .withColumn("title", _title("title_text"))
+        .withColumn("title", _title("title_texts"))
     )
 
 
 def extract_year(results: DataFrame, site: ListingSite) -> DataFrame:
     """Add the ``year`` of the date line, or the site's default, and the ``skip_reason``."""
     return results.withColumns(
-        {"year": _year("date_text", site), "skip_reason": skip_reason("title_text", "date_text", site)}
+        {"year": _year("date_texts", site), "skip_reason": skip_reason("title_texts", "date_texts", site)}
     )
 
 
@@ -86,10 +108,10 @@ def extract_abstract(results: DataFrame) -> DataFrame:
 
 
 def derive_identifiers(results: DataFrame, site: ListingSite) -> DataFrame:
-    """Add a ``doi`` and ``url`` that all versions of a preprint share. A link without identifier gives only a url."""
+    """Add ``href``, and a ``doi`` and ``url`` that all versions of a preprint share. Old-style links give no DOI."""
     identifier = F.regexp_substr("href", F.lit(IDENTIFIER_PATTERN))
     canonical_url = F.concat(F.lit(f"{site.url}/abs/"), identifier)
-    return results.withColumns(
+    return results.withColumn("href", F.get("hrefs", 0)).withColumns(
         {
             "doi": F.concat(F.lit(site.doi_prefix), identifier),
             "url": F.coalesce(canonical_url, absolute_url(empty_to_null("href"), site.url)),
@@ -128,11 +150,11 @@ def listing_records(listings: DataFrame, site: ListingSite) -> DataFrame:
 
 def full_titles(results: DataFrame, site: ListingSite) -> DataFrame:
     """Take title and year again, now with the text inside inline markup. ``repaired`` marks changed titles."""
-    title = empty_to_null(squeeze("full_title_text"))
+    title = empty_to_null(squeeze(F.get("full_titles", 0)))
     return results.select(
         "page_id",
         "position",
         title.alias("title"),
-        _year("full_date_text", site).alias("year"),
+        _year("full_dates", site).alias("year"),
         (~F.equal_null(title, squeeze(results["title"]))).alias("repaired"),
     )

@@ -1,25 +1,30 @@
 """Reading the markup of a table of stored pages."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from bibliomill.tasks.markup import WHOLE_PAGE, PageReader, Pick
 
-def read_markup(pages: DataFrame, read_page: Callable[[str | None], dict], fields: str) -> DataFrame:
-    """Replace the ``html`` column by the ``fields`` that ``read_page`` picks out of it.
+
+def read_items(pages: DataFrame, name: str, item: tuple[str, ...], picks: Mapping[str, Pick]) -> DataFrame:
+    """Replace ``html`` by the column ``name``: for each ``item`` on the page, the list of values of each pick.
 
     Each page is read once, in the task that scans it, and keeps its one row and its other columns.
     """
-    picked = StructType.fromDDL(fields)
-    picked_schema = to_arrow_schema(picked)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader, arrow_type = PageReader(picks, item), pa.list_(pa.struct(dict.fromkeys(picks, pa.list_(pa.string()))))
         for batch in batches:
-            found = pa.RecordBatch.from_pylist([read_page(html.as_py()) for html in batch["html"]], picked_schema)
-            kept = batch.drop_columns(["html"])
-            yield pa.record_batch(kept.columns + found.columns, kept.schema.names + found.schema.names)
+            items = pa.array([reader.read(html.as_py()) for html in batch["html"]], arrow_type)
+            yield batch.drop_columns(["html"]).append_column(name, items)
+
+    items_type = ArrayType(StructType([StructField(field, ArrayType(StringType())) for field in picks]))
+    return pages.mapInArrow(read_batches, StructType([*pages.drop("html").schema, StructField(name, items_type)]))
+
 
-    return pages.mapInArrow(read_batches, StructType(pages.drop("html").schema.fields + picked.fields))
+def read_pages(pages: DataFrame, picks: Mapping[str, Pick]) -> DataFrame:
+    """Replace ``html`` by one column per pick, with its values from the whole page."""
+    return read_items(pages, "page", WHOLE_PAGE, picks).selectExpr("*", "inline(page)").drop("page")

@@ -4,9 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bibliomill.functions.text import absolute_url
-from bibliomill.operators.pages import read_markup
+from bibliomill.operators.pages import read_pages
 from bibliomill.operators.skew import lookup
-from bibliomill.tasks.pages import DETAIL_FIELDS, SEARCH_FIELDS, read_detail_page, read_search_page
+from bibliomill.tasks.markup import Pick
+
+# Where the portal puts the links to articles, and an article's title.
+SEARCH_PICKS = {"heading_hrefs": Pick("href", ("a",), inside=("h2",)), "hrefs": Pick("href", ("a",))}
+DETAIL_PICKS = {
+    "heading_texts": Pick("own_texts", ("h1",)),
+    "title_block_texts": Pick("own_texts", ("span",), inside=(None, "document-title")),
+}
 
 
 def extract_links(pages: DataFrame, site_url: str, marker: str = "document") -> DataFrame:
@@ -18,7 +25,7 @@ def extract_links(pages: DataFrame, site_url: str, marker: str = "document") ->
     searches = pages.where("page_kind = 'search'").select("page_id", "keyword", "html")
     fallback = F.size("heading_hrefs") == 0
     hrefs = F.when(fallback, F.filter("hrefs", lambda href: href.contains(marker))).otherwise(F.col("heading_hrefs"))
-    return read_markup(searches, read_search_page, SEARCH_FIELDS).select(
+    return read_pages(searches, SEARCH_PICKS).select(
         "page_id",
         "keyword",
         F.size(hrefs).alias("candidates"),
@@ -30,8 +37,8 @@ def extract_links(pages: DataFrame, site_url: str, marker: str = "document") ->
 def extract_detail_title(pages: DataFrame) -> DataFrame:
     """For each fetch of a detail page, the untrimmed ``title`` in its main heading or else its title block."""
     details = pages.where("page_kind = 'detail'").select("page_id", "url", "fetched_at", "html")
-    return read_markup(details, read_detail_page, DETAIL_FIELDS).selectExpr(
-        "page_id", "url", "fetched_at", "coalesce(heading_text, document_title_text) AS title"
+    return read_pages(details, DETAIL_PICKS).selectExpr(
+        "page_id", "url", "fetched_at", "get(heading_texts || title_block_texts, 0) AS title"
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliomill.operators.crawl import crawl_frontier, extract_publications, page_yield
-from bibliomill.operators.listing import ListingSite, read_listings
+from bibliomill.operators.listing import FOR_COUNTING, ListingSite, read_listings
 from bibliomill.operators.numbering import number_entries
 from bibliomill.operators.portal import harvest_titles
 from bibliomill.plans.ingest import FEED, Ingested, ingest_records, next_ingest_seq
@@ -56,7 +56,8 @@ def crawl_to_store(spark: SparkSession, pages: str, store: str, site: ListingSit
 def plan_resume(spark: SparkSession, pages: str, output: str, site: ListingSite) -> Version:
     """Publish where every search of a stopped crawl stands (``searches``) and those to continue (``to_resume``)."""
     fetches = spread(scan(spark, "listing_pages", pages), "page_id").withColumn("fetched", F.isnotnull("html"))
-    searches = stage(crawl_frontier(page_yield(read_listings(fetches), site), site), "searches").df
+    yields = page_yield(read_listings(fetches, FOR_COUNTING), site)
+    searches = stage(crawl_frontier(yields, site), "searches").df
     to_resume = searches.where("state = 'resume'").selectExpr("crawl_id", "keyword", "stop_offset AS page_offset")
     return replace_tables(spark, output, {"searches": searches, "to_resume": to_resume})
 

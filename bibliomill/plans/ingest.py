@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliomill.operators.ingest import COUNTERS, ingest, ingest_progress, ingest_stats, to_publications
+from bibliomill.operators.ingest import COUNTERS, ingest_progress, ingest_stats, to_publications, verdicts, with_verdicts
 from bibliomill.operators.validation import validate
 from bibliomill.schemas import RAW_FIELDS
 from bibliomill.session import run_together
@@ -39,21 +39,21 @@ def write_ingest(draft: Draft, raw: DataFrame) -> Ingested:
     """Judge the records against a draft of the store and write the result into it."""
     store = draft.version
     counters = {name: F.expr(f"count_if(status = '{status}')") for status, name in COUNTERS.items()}
-    outcomes = stage(ingest(raw, stored_publications(store)), "outcomes", **counters)
-    inserted = to_publications(outcomes.df.where("status = 'inserted'"))
-    rejected = outcomes.df.where("status != 'inserted'").selectExpr(*RAW_FIELDS, "status", "reason")
-    daily = ingest_stats(outcomes.df, ["collector", F.expr("date(received_at) AS received_on")])
+    judged = stage(verdicts(raw, stored_publications(store)), "verdicts", **counters)
+    outcomes = with_verdicts(raw, judged.df)
+    rejected = outcomes.where("status != 'inserted'").selectExpr(*RAW_FIELDS, "status", "reason")
+    daily = ingest_stats(judged.df, ["collector", F.expr("date(received_at) AS received_on")])
     so_far = daily.unionByName(store.read(PROGRESS), allowMissingColumns=True) if PROGRESS in store.tables else daily
     writes = {
-        PUBLICATIONS: partial(write_publications, draft, inserted),
+        PUBLICATIONS: lambda: write_publications(draft, to_publications(outcomes.where("status = 'inserted'"))),
         QUARANTINE: partial(draft.write, QUARANTINE, rejected, append=True),
         BATCH_COUNTS: partial(draft.write, BATCH_COUNTS, daily.selectExpr(f"{store.number}L batch", "*"), append=True),
         PROGRESS: partial(draft.write, PROGRESS, ingest_progress(so_far)),
     }
     run_together(store.spark, writes)
-    counts = {**{name: outcomes.totals[name] for name in counters}, "total": outcomes.rows}
+    counts = {**{name: judged.totals[name] for name in counters}, "total": judged.rows}
     log.info("version %d of %s: %s", store.number, store.root, counts)
-    return Ingested(outcomes.df, counts, store)
+    return Ingested(outcomes, counts, store)
 
 
 def ingest_records(raw: DataFrame, store: Version) -> Ingested:

@@ -38,7 +38,8 @@ def write_star(draft: Draft, rows: DataFrame, authors: bool = True) -> None:
     """Add the rows to the draft's star as new facts, with the members and author links that they need."""
 
     def append(name: str, members: DataFrame) -> DataFrame:
-        return draft.write(name, members, append=True)
+        draft.write(name, members, append=True)
+        return draft.version.read(name)
 
     added = build_warehouse(rows, authors, read_star(draft.version), append)
     draft.write_all({name: added[name] for name in (FACT, BRIDGE) if name in added}, append=True)
@@ -46,8 +47,9 @@ def write_star(draft: Draft, rows: DataFrame, authors: bool = True) -> None:
 
 def write_audit(draft: Draft, star: Star) -> list[Row]:
     """Check a star, and write the findings, one row per table, and the offending rows into the draft."""
-    findings = draft.write(INTEGRITY, check_integrity(star)).collect()
-    draft.write(OFFENDING_ROWS, offending_rows(star, findings))
+    checked = check_integrity(star)
+    findings = checked.collect()
+    draft.write_all({INTEGRITY: checked.coalesce(1), OFFENDING_ROWS: offending_rows(star, findings)})
     return findings
 
 

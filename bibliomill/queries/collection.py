@@ -1,5 +1,7 @@
 """Queries over the stored pages."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bibliomill.operators import crawl, listing, portal
@@ -11,8 +13,12 @@ from bibliomill.sources.scratch import new_folder, stage
 from bibliomill.sources.tables import read_table, spread, table_path
 
 
-def _listings(spark: SparkSession, folder: str) -> DataFrame:
-    return listing.read_listings(spread(read_table(spark, folder, "listing_pages"), "page_id"))
+def _listings(spark: SparkSession, folder: str, picks: Iterable[str] = listing.FOR_RECORDS) -> DataFrame:
+    return listing.read_listings(spread(read_table(spark, folder, "listing_pages"), "page_id"), picks)
+
+
+def _results(spark: SparkSession, folder: str, picks: Iterable[str] = listing.FOR_RECORDS) -> DataFrame:
+    return listing.extract_listing(_listings(spark, folder, picks))
 
 
 def _portal_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,35 +27,35 @@ def _portal_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Every search result with the untreated texts found in it, for looking into a change of markup."""
-    return listing.extract_listing(_listings(spark, folder))
+    return _results(spark, folder, listing.RESULT_PICKS)
 
 
 def listing_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Every search result with its title, its year and the reason, if any, to skip it."""
-    results = listing.extract_year(extract_listing(spark, folder), PREPRINT_SITE)
+    results = listing.extract_year(_results(spark, folder, listing.FOR_COUNTING), PREPRINT_SITE)
     return results.select("page_id", "position", "title", "year", "skip_reason")
 
 
 def listing_authors_abstracts(spark: SparkSession, folder: str) -> DataFrame:
     """Every search result's authors and abstract, with stand-ins for missing ones."""
-    results = extract_listing(spark, folder).transform(listing.extract_authors).transform(listing.extract_abstract)
+    results = _results(spark, folder).transform(listing.extract_authors).transform(listing.extract_abstract)
     return results.select("page_id", "position", "authors", "abstract")
 
 
 def listing_identifiers(spark: SparkSession, folder: str) -> DataFrame:
     """Every search result's link, and the DOI and address derived from it."""
-    results = listing.derive_identifiers(extract_listing(spark, folder), PREPRINT_SITE)
+    results = listing.derive_identifiers(_results(spark, folder), PREPRINT_SITE)
     return results.select("page_id", "position", "href", "doi", "url")
 
 
 def listing_full_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Titles and years with the text inside inline markup, to repair records that highlighting cut short."""
-    return listing.full_titles(extract_listing(spark, folder), PREPRINT_SITE)
+    return listing.full_titles(_results(spark, folder, listing.FOR_FULL_TITLES), PREPRINT_SITE)
 
 
 def page_yield(spark: SparkSession, folder: str) -> DataFrame:
     """Found, valid and skipped results per listing page, to spot blocked pages and changed markup."""
-    return crawl.page_yield(_listings(spark, folder), PREPRINT_SITE).drop("fetched_at")
+    return crawl.page_yield(_listings(spark, folder, listing.FOR_COUNTING), PREPRINT_SITE).drop("fetched_at")
 
 
 def pages_in_scope(spark: SparkSession, folder: str) -> DataFrame:

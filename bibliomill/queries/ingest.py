@@ -105,7 +105,7 @@ def ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each collector's inserted, duplicate and invalid records."""
-    return ingest.ingest_stats(ingest.ingest(collected(spark, folder), publications(spark, folder)))
+    return ingest.ingest_stats(ingest.verdicts(collected(spark, folder), publications(spark, folder)))
 
 
 def refresh_end_to_end(spark: SparkSession, folder: str) -> DataFrame:

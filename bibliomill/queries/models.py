@@ -30,10 +30,10 @@ def predict_citations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def discover_themes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each publication's research theme, with the theme's size and typical words."""
+    """Each publication's research theme and closeness to it, with the theme's size and typical words."""
     found = themes.discover_themes(spread(publications(spark, folder), "ingest_seq"))
     described = lookup(found.assignments, found.descriptions, ["theme"])
-    return described.select("ingest_seq", "theme", "theme_size", "typical_words")
+    return described.select("ingest_seq", "theme", "similarity", "theme_size", "typical_words")
 
 
 def disambiguate_authors(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,8 +56,8 @@ def build_fact(spark: SparkSession, folder: str) -> DataFrame:
 def author_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Each publication's named authors, through a written author dimension and bridge."""
     rows, draft = _rows(spark, folder), Draft(open_version(spark, new_folder(spark, "warehouse")))
-    authors = draft.write(star.AUTHOR.table, star.dim_author(rows))
-    draft.write(star.BRIDGE, star.build_author_bridge(rows, authors))
+    draft.write(star.AUTHOR.table, star.dim_author(rows))
+    draft.write(star.BRIDGE, star.build_author_bridge(rows, draft.version.read(star.AUTHOR.table)))
     return questions.authorships(jobs.read_star(draft.publish()))
 
 

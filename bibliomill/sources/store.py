@@ -53,7 +53,7 @@ def read_publications(spark: SparkSession, location: str | None, format: str = "
     return scan(spark, PUBLICATIONS, location, format, **options)
 
 
-def write_publications(draft: Draft, publications: DataFrame, append: bool = True) -> DataFrame:
+def write_publications(draft: Draft, publications: DataFrame, append: bool = True) -> None:
     """Write publications into a draft of the store, one folder per year and sorted by keyword.
 
     Rebalancing splits a busy year over many tasks and gathers quiet ones, so files come out evenly sized.
@@ -65,7 +65,7 @@ def write_publications(draft: Draft, publications: DataFrame, append: bool = Tru
         .hint("rebalance", "year")
         .sortWithinPartitions("year", "keyword", "ingest_seq")
     )
-    return draft.write(PUBLICATIONS, laid_out, append, format, format_options(format), partition_by=["year"])
+    draft.write(PUBLICATIONS, laid_out, append, format, format_options(format), partition_by=["year"])
 
 
 def append_publications(publications: DataFrame, location: str) -> Version:

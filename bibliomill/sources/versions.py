@@ -91,19 +91,18 @@ class Draft:
         format: str = "parquet",
         options: Mapping[str, str] | None = None,
         partition_by: Sequence[str] = (),
-    ) -> DataFrame:
-        """Replace a table by the rows, or append them to it. Returns the rows as read back."""
-        spark, root, tables, part = self.version.spark, self.version.root, self.version.tables, self.new_part(name)
+    ) -> None:
+        """Replace a table by the rows, or append them to it."""
+        root, tables, part = self.version.root, self.version.tables, self.new_part(name)
         written = Table(rows.schema.jsonValue(), format, dict(options or {}), partition_by, [part])
         rows.write.options(**written.options).save(f"{root}/{part}", format, partitionBy=list(partition_by))
         earlier = tables.get(name) if append else None
         tables[name] = replace(earlier, parts=[*earlier.parts, *written.parts]) if earlier else written
-        return Version(spark, root, tables={name: written}).read(name)
 
-    def write_all(self, tables: Mapping[str, DataFrame], append: bool = False) -> dict[str, DataFrame]:
+    def write_all(self, tables: Mapping[str, DataFrame], append: bool = False) -> None:
         """Write several Parquet tables side by side."""
         writes = {name: partial(self.write, name, rows, append) for name, rows in tables.items()}
-        return run_together(self.version.spark, writes)
+        run_together(self.version.spark, writes)
 
     def publish(self) -> Version:
         """Make all that was written visible at once."""

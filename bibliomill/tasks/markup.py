@@ -5,14 +5,15 @@ ones are ignored. Unlike a browser, an inline element that is left open ends wit
 """
 
 import re
-from collections import Counter
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Mapping, Set
 from html import unescape
 from html.entities import html5
+from typing import Literal, NamedTuple
 
 # Element groups of the HTML standard.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW_TEXT = frozenset("iframe noembed noframes script style textarea title xmp".split())
+RAW_TEXT = "iframe noembed noframes script style textarea title xmp".split()
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form"
@@ -40,132 +41,140 @@ END_TAG_LIMITS = {
     "li": SCOPES | {"ol", "ul"},
 }
 
-_TAG_OR_COMMENT = re.compile(
-    r"""<(?: (/?)([a-zA-Z][^\s/>]*) ((?:[^>=]+ | =\s*(?:"[^"]*"? | '[^']*'? | [^\s>]*))*) (>?)
-           | !--(?:-?> | .*?(?:--!?>|\Z))
-           | [!?/][^>]*>? )""",
-    re.ASCII | re.DOTALL | re.VERBOSE,
+# Browsers stop nesting at this depth and make deeper elements siblings.
+MAX_DEPTH = 512
+
+WHOLE_PAGE = ("#document",)
+
+# A reader forgets what it has worked out when it has met this many different tags and places.
+_MAX_STEPS_KNOWN = 50_000
+
+# A tag or a comment. After the start tag of a script or the like, also that element's name and its content.
+_MARKUP = re.compile(
+    rf"""<( (?:({"|".join(RAW_TEXT)})(?=[\s/>]) | /?[a-z]) [^>=]*+ (?:=\s*+(?:"[^"]*+"? | '[^']*+'?)? [^>=]*+)*+ >?
+          | !--(?:-?> | .*?(?:--!?>|\Z))
+          | [!?/][^>]*>? )
+         (?(2)(.*?)(?=</\2[\s/>]|\Z))""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_TAG = re.compile(r"(/?)([a-zA-Z][^\s/>]*+)(.*)>", re.ASCII | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_ENTITY = re.compile(r"&(?:(#[0-9a-zA-Z]+;?)|([0-9a-zA-Z]+(?:;|(?![0-9a-zA-Z=]))))")
+_ENTITY = re.compile(r"&(?:(#[0-9a-zA-Z]+;?)|([0-9a-zA-Z]++(?:;|(?!=))))")
 _CLASS_NAME = re.compile(r"\S+", re.ASCII)
 
 
-class Element:
-    """An element of a page. Its descendants are a stretch of the page's lists of elements and texts."""
-
-    __slots__ = ("page", "tag", "source", "first_element", "end_element", "first_text", "end_text")
-
-    def __init__(self, page: "_Page", tag: str, source: str):
-        self.page, self.tag, self.source = page, tag, source
-        self.first_element, self.first_text = len(page.elements) + 1, len(page.texts)
-        self.end_element = self.end_text = None
-
-    def attribute(self, name: str) -> str | None:
-        """An attribute's value. Something like ``&copy=1`` in an address is no entity."""
-        for found, *value in _ATTRIBUTE.findall(self.source):
-            if found.lower() == name:
-                return _ENTITY.sub(lambda m: unescape(m[0]) if m[1] or m[2] in html5 else m[0], "".join(value))
-        return None
-
-    def find(self, tag: str | None, *classes: str) -> list["Element"]:
-        """The descendants with the tag (any, if None) and all the classes, in document order."""
-        inside = self.page.elements[self.first_element : self.end_element]
-        return [e for e in inside if tag in (e.tag, None) and (not classes or self.page.classes(e).issuperset(classes))]
-
-    def own_texts(self, elements: Collection["Element"]) -> list[str]:
-        """The text nodes in here that are direct children of any of the elements, in document order."""
-        parents = set(elements)
-        return [text for parent, text in self.page.texts[self.first_text : self.end_text] if parent in parents]
-
-    def full_text(self) -> str:
-        """All text in here, at any depth."""
-        return "".join(text for _, text in self.page.texts[self.first_text : self.end_text])
-
-
-class _Page:
-    def __init__(self):
-        self.elements: list[Element] = []
-        self.texts: list[list] = []
-        self.open: list[Element] = []
-        self.open_tags = Counter()
-        self.in_text = False
-        self.class_names: dict[str, frozenset[str]] = {}
-        self.start("", "")
-
-    def classes(self, element: Element) -> frozenset[str]:
-        if element.source not in self.class_names:
-            self.class_names[element.source] = frozenset(_CLASS_NAME.findall(element.attribute("class") or ""))
-        return self.class_names[element.source]
-
-    def text(self, text: str) -> None:
-        if self.in_text:
-            self.texts[-1][1] += text
-        else:
-            self.texts.append([self.open[-1], text])
-        self.in_text = True
-
-    def start(self, tag: str, source: str) -> None:
+class Pick(NamedTuple):
+    """What to ``take`` from the elements of one kind, which is a tag (None for any) followed by classes.
+
+    'own_texts' are the text nodes directly in the element, 'full_text' is all its text as one, and 'href' its link.
+    """
+
+    take: Literal["own_texts", "full_text", "href"]
+    kind: tuple[str | None, ...]
+    inside: tuple[str | None, ...] = (None,)
+
+
+def _attribute(attributes: str, name: str) -> str | None:
+    """An attribute's value. Something like ``&copy=1`` in an address is no entity."""
+    for found, *value in _ATTRIBUTE.findall(attributes):
+        if found.lower() == name:
+            return _ENTITY.sub(lambda m: unescape(m[0]) if m[1] or m[2] in html5 else m[0], "".join(value))
+    return None
+
+
+class _Place:
+    """A kind of element, together with all that enclose it, and the fields that take something from there."""
+
+    def __init__(self, reader: "PageReader", parent: "_Place | None", tag: str, classes: frozenset[str]):
+        self.parent, self.tag, self.classes = parent, tag, classes
+        self.outwards = [self, *parent.outwards] if parent else [self]
+        self.is_item = self.is_a(*reader.item)
+        self.enclosing_items = sum(place.is_item for place in self.outwards)
+        fields = defaultdict(list)
+        for name, pick in reader.picks.items() if self.enclosing_items else ():
+            if self.is_a(*pick.kind) and any(place.is_a(*pick.inside) for place in self.outwards[1:]):
+                fields[pick.take].append(name)
+        self.own_texts, self.full_text, self.href = fields["own_texts"], fields["full_text"], fields["href"]
+        self.text_fields = self.own_texts + list({name for place in self.outwards for name in place.full_text})
+        self.children, self.steps = {}, {}
+
+    def is_a(self, tag: str | None, *classes: str) -> bool:
+        return tag in (None, self.tag) and self.classes.issuperset(classes)
+
+    def leave(self, tags: Set[str], limits: Set[str]) -> "_Place":
+        """The place outside the nearest element with one of the tags, unless one of the limits comes first."""
+        nearest = next((place for place in self.outwards if place.tag in tags or place.tag in limits), self)
+        return nearest.parent if nearest.tag in tags else self
+
+
+class PageReader:
+    """Collects the picks of each ``item`` on a page, by default of the page as a whole.
+
+    A site's pages repeat the same few tags in the same few places. So where a tag leads from a place is worked out
+    once and remembered, and no tree is built.
+    """
+
+    def __init__(self, picks: Mapping[str, Pick], item: tuple[str, ...] = WHOLE_PAGE):
+        self.picks, self.item = picks, item
+        self._forget()
+
+    def read(self, html: str | None) -> list[dict[str, list[str]]]:
+        """For each item, in document order, the values of each pick."""
+        if self._steps_known > _MAX_STEPS_KNOWN:
+            self._forget()
+        pieces = iter(_MARKUP.split("<!>" + (html or "").replace("\r\n", "\n").replace("\r", "\n"))[1:])
+        items = [{name: [] for name in self.picks}] if self._root.is_item else []
+        place, open_items, in_text = self._root, list(items), False
+        for markup, _, raw_text, text in zip(pieces, pieces, pieces, pieces):
+            place, opened, href, ignored = place.steps.get(markup) or self._step(place, markup)
+            if opened:
+                if opened.is_item:
+                    items.append({name: [] for name in self.picks})
+                    open_items[opened.enclosing_items - 1 :] = items[-1:]
+                for item in open_items[: opened.enclosing_items]:
+                    for name in opened.full_text:
+                        item[name].append("")
+                    for name in opened.href if href is not None else ():
+                        item[name].append(href)
+            # An ignored tag does not split the text around it.
+            continued = ignored and in_text
+            in_text = continued or text
+            if place.text_fields and (text := raw_text or unescape(text)):
+                for item in open_items[: place.enclosing_items]:
+                    for name in place.text_fields:
+                        if name in place.own_texts and not continued:
+                            item[name].append(text)
+                        elif item[name]:
+                            item[name][-1] += text
+        return items
+
+    def _forget(self) -> None:
+        self._root, self._steps_known = _Place(self, None, *WHOLE_PAGE, frozenset()), 0
+
+    def _step(self, start: _Place, markup: str) -> tuple[_Place, _Place | None, str | None, bool]:
+        """The place after a tag, any element of interest that it opens, its link, and whether it is ignored."""
+        is_end, tag, attributes = found.groups() if (found := _TAG.fullmatch(markup)) else ("", "", "")
+        place, opened, tag = start, None, tag.lower()
+        ignored = tag in ("body", "html")
+        if is_end and not ignored:
+            place = start.leave(HEADINGS if tag in HEADINGS else {tag}, END_TAG_LIMITS.get(tag, CONTAINERS))
+            ignored = place is start and tag not in ("p", "br")
+        elif tag and not ignored:
+            element = self._open(start, tag, frozenset(_CLASS_NAME.findall(_attribute(attributes, "class") or "")))
+            closes_itself = attributes.endswith("/") and any(p.tag in ("svg", "math") for p in element.outwards)
+            place = element.parent if tag in VOID or closes_itself else element
+            opened = element if element.is_item or element.full_text or element.href else None
+        self._steps_known += 1
+        start.steps[markup] = place, opened, _attribute(attributes, "href") if opened else None, ignored
+        return start.steps[markup]
+
+    def _open(self, place: _Place, tag: str, classes: frozenset[str]) -> _Place:
         if tag in IMPLIED_ENDS:
-            self.close(*IMPLIED_ENDS[tag])
+            place = place.leave(*IMPLIED_ENDS[tag])
         if tag in BLOCKS:
-            self.close({"p"}, SCOPES)
-            if tag in HEADINGS and self.open[-1].tag in HEADINGS:
-                self.pop()
-        element = Element(self, tag, source)
-        self.elements.append(element)
-        self.open.append(element)
-        self.open_tags[tag] += 1
-        self.in_text = False
-        if tag in VOID or (source.endswith("/") and (self.open_tags["svg"] or self.open_tags["math"])):
-            self.pop()
-
-    def end(self, tag: str) -> None:
-        if tag in ("body", "html"):
-            return
-        if self.open[-1].tag == tag:
-            self.pop()
-            return
-        self.close(HEADINGS if tag in HEADINGS else {tag}, END_TAG_LIMITS.get(tag, CONTAINERS))
-        if tag in ("p", "br"):
-            self.in_text = False
-
-    def close(self, tags: Collection[str], limits: Collection[str]) -> None:
-        if any(map(self.open_tags.get, tags)):
-            for element in reversed(self.open):
-                if element.tag in tags:
-                    while self.pop() is not element:
-                        pass
-                if element.tag in tags or element.tag in limits:
-                    return
-
-    def pop(self) -> Element:
-        element = self.open.pop()
-        element.end_element, element.end_text = len(self.elements), len(self.texts)
-        self.open_tags[element.tag] -= 1
-        self.in_text = False
-        return element
-
-
-def read_html(html: str | None) -> Element:
-    """The root element of a page. A tag that the end of the text cuts off is dropped."""
-    html = (html or "").replace("\r\n", "\n").replace("\r", "\n")
-    page, position = _Page(), 0
-    while token := _TAG_OR_COMMENT.search(html, position):
-        if token.start() > position:
-            page.text(unescape(html[position : token.start()]))
-        position = token.end()
-        is_end, tag, source, complete = token.groups()
-        if not complete:
-            page.in_text = False
-        elif is_end:
-            page.end(tag.lower())
-        else:
-            page.start(tag.lower(), source)
-            if page.open[-1].tag in RAW_TEXT:
-                end = re.compile(rf"</{tag}[\s/>]|\Z", re.ASCII | re.IGNORECASE).search(html, position).start()
-                page.text(html[position:end])
-                position = end
-    if position < len(html):
-        page.text(unescape(html[position:]))
-    return page.elements[0]
+            place = place.leave({"p"}, SCOPES)
+        if len(place.outwards) > MAX_DEPTH or (tag in HEADINGS and place.tag in HEADINGS):
+            place = place.parent
+        if (tag, classes) not in place.children:
+            place.children[tag, classes] = _Place(self, place, tag, classes)
+        return place.children[tag, classes]

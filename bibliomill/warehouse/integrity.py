@@ -4,19 +4,23 @@ Any star of these tables can be checked, with or without the two author tables.
 if the dimension has one, and otherwise by its values. Null equals null throughout.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from bibliomill.operators.skew import lookup
+from bibliomill.session import run_together
 from bibliomill.sources.json_files import JSON_LINES
 from bibliomill.warehouse.star import AUTHOR, BRIDGE, DIMENSIONS, FACT, FACT_DIMENSIONS, Dimension, Star
 
 RULES = ("duplicate_keys", "null_keys", "too_long", "orphans")
 
+type _Key = tuple[str, ...]
+
 
 class IntegrityError(RuntimeError):
     """A star breaks its key constraints and was not published."""
@@ -24,87 +28,86 @@ class IntegrityError(RuntimeError):
 
 @dataclass(frozen=True)
 class _Constraints:
-    """A table's rows, the column sets that must be unique in it, and a condition for each other rule that applies."""
-
-    rows: DataFrame
-    unique: list[tuple[str, ...]]
-    broken_if: dict[str, str]
-
-
-def _join_key(star: Star, dimension: Dimension) -> tuple[str, ...]:
-    return (dimension.id,) if dimension.id in star[dimension.table].columns else dimension.key
+    """A table's unique keys, its columns that may not be null or too long, and its keys into other tables."""
 
+    unique: list[_Key]
+    not_null: Sequence[str]
+    max_lengths: dict[str, int]
+    parents: dict[str, _Key]
 
-def _any(conditions: Iterable[str]) -> str:
-    return " OR ".join(conditions) or "false"
+    def broken_if(self, rule: str) -> str:
+        conditions = {
+            "duplicate_keys": (f"copies_{number} > 1" for number in range(len(self.unique))),
+            "null_keys": (f"{column} IS NULL" for column in self.not_null),
+            "too_long": (f"length({column}) > {limit}" for column, limit in self.max_lengths.items()),
+            "orphans": (f"in_{parent} IS NULL" for parent in self.parents),
+        }
+        return " OR ".join(conditions[rule]) or "false"
 
 
-def _dimension_constraints(star: Star, dimension: Dimension) -> _Constraints:
-    unique = list(dict.fromkeys([dimension.key, _join_key(star, dimension)]))
-    required = [name for key in unique for name in key if not (dimension.nullable and name in dimension.key)]
-    broken_if = {
-        "null_keys": _any(f"{name} IS NULL" for name in required),
-        "too_long": _any(f"length({name}) > {dimension.max_length}" for name in dimension.key if dimension.max_length),
-    }
-    return _Constraints(star[dimension.table], unique, broken_if)
-
-
-def _link_constraints(star: Star, name: str, key: tuple[str, ...], parents: dict[str, tuple[str, ...]]) -> _Constraints:
-    rows = star[name]
-    for parent, columns in parents.items():
-        members = star[parent].selectExpr(*columns, f"true AS in_{parent}").distinct()
-        rows = lookup(rows, members, columns, nulls_match=True)
-    broken_if = {
-        "null_keys": _any(f"{column} IS NULL" for column in key),
-        "orphans": _any(f"in_{parent} IS NULL" for parent in parents),
-    }
-    return _Constraints(rows, [key], broken_if)
+def _join_key(star: Star, dimension: Dimension) -> _Key:
+    return (dimension.id,) if dimension.id in star[dimension.table].columns else dimension.key
 
 
 def _constraints(star: Star, name: str) -> _Constraints:
     if name == FACT:
-        return _link_constraints(star, FACT, ("pub_id",), {d.table: _join_key(star, d) for d in FACT_DIMENSIONS})
+        return _Constraints([("pub_id",)], ["pub_id"], {}, {d.table: _join_key(star, d) for d in FACT_DIMENSIONS})
     if name == BRIDGE:
         author = _join_key(star, AUTHOR)
-        return _link_constraints(star, BRIDGE, ("pub_id", *author), {AUTHOR.table: author, FACT: ("pub_id",)})
-    return _dimension_constraints(star, next(d for d in DIMENSIONS if d.table == name))
+        return _Constraints([("pub_id", *author)], ["pub_id", *author], {}, {AUTHOR.table: author, FACT: ("pub_id",)})
+    dimension = next(d for d in DIMENSIONS if d.table == name)
+    unique = list(dict.fromkeys([dimension.key, _join_key(star, dimension)]))
+    not_null = [column for key in unique for column in key if not (dimension.nullable and column in dimension.key)]
+    max_lengths = dict.fromkeys(dimension.key, dimension.max_length) if dimension.max_length else {}
+    return _Constraints(unique, not_null, max_lengths, {})
 
 
-def check_table(star: Star, name: str) -> DataFrame:
-    """One row with a table's ``row_count`` and its number of violations of each rule.
+def _with_parents(rows: DataFrame, star: Star, constraints: _Constraints) -> DataFrame:
+    for parent, key in constraints.parents.items():
+        rows = lookup(rows, star[parent].selectExpr(*key, f"true AS in_{parent}").distinct(), key, nulls_match=True)
+    return rows
 
-    ``duplicate_keys`` counts the rows beyond the first per key. A dimension must be unique both in its values and in
-    its ids, and the worse of the two is given.
-    """
+
+def _check_table(star: Star, name: str) -> dict[str, str | int]:
     constraints = _constraints(star, name)
     distinct = ", ".join(f"count(DISTINCT struct({', '.join(key)}))" for key in constraints.unique)
-    return constraints.rows.selectExpr(
-        f"'{name}' AS table_name",
+    counts = _with_parents(star[name], star, constraints).selectExpr(
         "count(*) AS row_count",
         f"count(*) - array_min(array({distinct})) AS duplicate_keys",
-        *(f"count_if({constraints.broken_if.get(rule, 'false')}) AS {rule}" for rule in RULES[1:]),
+        *(f"count_if({constraints.broken_if(rule)}) AS {rule}" for rule in RULES[1:]),
     )
+    return {"table_name": name, **counts.first().asDict()}
 
 
 def check_integrity(star: Star) -> DataFrame:
-    """The row of ``check_table`` for every table of the star."""
-    return reduce(DataFrame.union, (check_table(star, name) for name in star))
+    """Check all tables side by side. One row per table, with its ``row_count`` and its violations of each rule.
 
+    ``duplicate_keys`` counts the rows beyond the first per key. A dimension must be unique both in its values and in
+    its ids, and the worse of the two is given.
+    """
+    spark = star[FACT].sparkSession
+    findings = run_together(spark, {name: partial(_check_table, star, name) for name in star})
+    return spark.createDataFrame(pa.Table.from_pylist(list(findings.values())))
 
-def _offenders(star: Star, name: str, rule: str) -> DataFrame:
-    constraints = _constraints(star, name)
-    rows, condition = constraints.rows, constraints.broken_if.get(rule, "false")
-    if rule == "duplicate_keys":
+
+def _offenders(star: Star, name: str, rules: Sequence[str]) -> DataFrame:
+    rows, constraints = star[name], _constraints(star, name)
+    if "orphans" in rules:
+        rows = _with_parents(rows, star, constraints)
+    if "duplicate_keys" in rules:
         for number, key in enumerate(constraints.unique):
-            repeated = star[name].groupBy(*key).agg(F.expr(f"count(*) AS copies_{number}"))
-            rows = lookup(rows, repeated.where(f"copies_{number} > 1"), key, nulls_match=True)
-        condition = _any(f"copies_{number} > 1" for number in range(len(constraints.unique)))
-    row = F.to_json(F.struct(*star[name].columns), JSON_LINES)
-    return rows.where(condition).select(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"), row.alias("row"))
+            copies = star[name].groupBy(*key).agg(F.expr(f"count(*) AS copies_{number}"))
+            rows = lookup(rows, copies.where(f"copies_{number} > 1"), key, nulls_match=True)
+    broken = ", ".join(f"if({constraints.broken_if(rule)}, '{rule}', NULL)" for rule in rules)
+    return (
+        rows.selectExpr("*", f"'{name}' AS table_name", f"explode(array({broken})) AS rule")
+        .where("rule IS NOT NULL")
+        .select("table_name", "rule", F.to_json(F.struct(*star[name].columns), JSON_LINES).alias("row"))
+    )
 
 
 def offending_rows(star: Star, findings: Iterable[Row]) -> DataFrame:
     """Every row, as JSON, behind the findings of ``check_integrity``. Tables without findings are not read again."""
-    broken = [(finding["table_name"], rule) for finding in findings for rule in RULES if finding[rule]]
-    nothing = _offenders(star, FACT_DIMENSIONS[0].table, "null_keys").limit(0)
-    return reduce(DataFrame.union, (_offenders(star, name, rule) for name, rule in broken), nothing)
+    broken = {finding["table_name"]: [rule for rule in RULES if finding[rule]] for finding in findings}
+    offenders = [_offenders(star, name, rules) for name, rules in broken.items() if rules]
+    return reduce(DataFrame.union, offenders) if offenders else _offenders(star, FACT, ["null_keys"]).limit(0)

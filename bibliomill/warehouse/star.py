@@ -140,22 +140,20 @@ def build_warehouse(
     existing: Star | None = None,
     save: Callable[[str, DataFrame], DataFrame] = lambda name, members: stage(members, name).df,
 ) -> dict[str, DataFrame]:
-    """The tables of the star for the rows, or, given an ``existing`` star, what the rows add to each of its tables.
+    """The star's dimensions, and the facts and author links of the rows.
 
-    New members go through ``save`` before facts are joined to them. Spark then knows each dimension's true size and
-    broadcasts the small ones, so the facts are not shuffled.
+    ``save`` takes the members that a dimension of the ``existing`` star lacks and returns the whole dimension, as
+    written. Spark then knows each dimension's true size and broadcasts the small ones, so the facts are not shuffled.
     """
-    existing = existing or {}
     builders = {TIME.table: dim_time, GEO.table: dim_geo, TOPIC.table: dim_topic, SOURCE.table: dim_source}
     if authors:
         builders[AUTHOR.table] = dim_author
 
-    def add_members(name: str) -> DataFrame:
-        return save(name, builders[name](rows, existing.get(name)))
+    def complete(name: str) -> DataFrame:
+        return save(name, builders[name](rows, (existing or {}).get(name)))
 
-    added = run_together(rows.sparkSession, {name: partial(add_members, name) for name in builders})
-    dimensions = {name: existing[name].union(new) if name in existing else new for name, new in added.items()}
-    added[FACT] = build_fact(rows, dimensions)
+    tables = run_together(rows.sparkSession, {name: partial(complete, name) for name in builders})
+    tables[FACT] = build_fact(rows, tables)
     if authors:
-        added[BRIDGE] = build_author_bridge(rows, dimensions[AUTHOR.table])
-    return added
+        tables[BRIDGE] = build_author_bridge(rows, tables[AUTHOR.table])
+    return tables

@@ -4,8 +4,16 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from bibliomill.tasks.markup import read_html
-from bibliomill.tasks.pages import read_detail_page, read_listing_page, read_search_page
+from bibliomill.operators.listing import RESULT, RESULT_PICKS
+from bibliomill.operators.portal import DETAIL_PICKS
+from bibliomill.tasks.markup import PageReader, Pick
+
+LISTINGS = PageReader(RESULT_PICKS, RESULT)
+
+
+def picked(html, *pick):
+    [page] = PageReader({"values": Pick(*pick)}).read(html)
+    return page["values"]
 
 
 @pytest.mark.parametrize(
@@ -30,36 +38,46 @@ from bibliomill.tasks.pages import read_detail_page, read_listing_page, read_sea
     ],
 )
 def test_own_texts_of_paragraphs(html, texts):
-    page = read_html(html)
-    assert page.own_texts(page.find("p")) == texts
+    assert picked(html, "own_texts", ("p",)) == texts
+
+
+def test_full_text_is_one_value_per_element():
+    assert picked("<p>a<b>b<i>c</i></b>&amp;<p></p><p>d", "full_text", ("p",)) == ["abc&", "", "d"]
 
 
 def test_attributes():
-    links = read_search_page("""<a HREF=/a/>1</a><a href href=b><a id=x href = 'c?d&copy=1&amp;e&#47;&lt'><a data-href=n>""")
-    assert links["hrefs"] == ["/a/", "", "c?d&copy=1&e/<"]
+    html = "<a HREF=/a/>1</a><a href href=b><a id=x href = 'c?d&copy=1&amp;e&#47;&lt'><a data-href=n>"
+    assert picked(html, "href", ("a",)) == ["/a/", "", "c?d&copy=1&e/<"]
 
 
 def test_classes_match_as_whole_words():
     html = "<li class='arxiv-results'><li class='a\narxiv-result'><li class='ARXIV-RESULT'><div class='arxiv-result'>"
-    assert len(read_listing_page(html)["results"]) == 1
+    assert len(LISTINGS.read(html)) == 1
 
 
 def test_nested_list_does_not_end_a_result():
     html = "<ol><li class=arxiv-result><ul><li>new</li></li></ul><p class='title is-5'>First<li class=arxiv-result>"
-    assert [result["title_text"] for result in read_listing_page(html)["results"]] == ["First", None]
+    assert [result["title_texts"] for result in LISTINGS.read(html)] == [["First"], []]
+
+
+def test_result_inside_a_result_counts_for_both():
+    title = "<p class='title is-5'>"
+    html = f"<li class=arxiv-result><ul><li class=arxiv-result>{title}Inner</ul>{title}Outer</li>{title}Neither"
+    assert [result["full_titles"] for result in LISTINGS.read(html)] == [["Inner", "Outer"], ["Inner"]]
 
 
 def test_texts_of_nested_matches_come_in_document_order():
-    page = read_detail_page("<div class=document-title><span><span>inner</span>outer</span></div>")
-    assert page == {"heading_text": None, "document_title_text": "inner"}
+    pages = PageReader(DETAIL_PICKS).read("<div class=document-title><span><span>inner</span>outer</span></div>")
+    assert pages == [{"heading_texts": [], "title_block_texts": ["inner", "outer"]}]
 
 
 def test_very_deep_nesting():
-    page = read_html("<div><span>" * 20_000 + "<h1>deep")
-    assert page.own_texts(page.find("h1")) == ["deep"]
+    assert picked("<div><span>" * 20_000 + "<h1>deep", "own_texts", ("h1",)) == ["deep"]
+
+
+PIECES = [*"<>/=\"'&!- ax", "<p class=is-size-7", "<li class=arxiv-result>", "</", "<!--", "<script>", "<td>", "</b>"]
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"'&!- ax", "<p", "<li class=arxiv-result>", "</", "<!--", "<script>", "<td>"])))
-def test_any_text_can_be_read(pieces):
-    html = "".join(pieces)
-    assert len(read_listing_page(html)["results"]) <= html.count("arxiv-result")
+@given(st.lists(st.sampled_from(PIECES)).map("".join))
+def test_any_text_reads_the_same_whatever_was_read_before(html):
+    assert LISTINGS.read(html) == PageReader(RESULT_PICKS, RESULT).read(html)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from bibliomill.plans import warehouse as jobs
 from bibliomill.queries import warehouse as queries
+from bibliomill.sources.scratch import stage
 from bibliomill.sources.versions import open_version
 from bibliomill.warehouse import star
 from bibliomill.warehouse.integrity import RULES, IntegrityError, check_integrity, offending_rows
@@ -180,8 +181,9 @@ def test_authors_do_not_multiply_facts(small_star):
 
 
 def test_question_reads_only_the_dimensions_it_uses(small_star):
-    files = " ".join(star_query(small_star, ["year"], ["publications"]).inputFiles())
-    assert "dim_time" in files and "dim_author" not in files
+    written = {**small_star, star.FACT: stage(small_star[star.FACT], "facts").df}
+    files = " ".join(star_query(written, ["year"], ["publications"]).inputFiles())
+    assert [name for name in small_star if name in files] == ["dim_time"]
 
 
 def test_database_copy_creates_dimensions_first_and_drops_nothing(spark, small_star, monkeypatch):
