@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bibliomill.functions.records import title_and_abstract
 from bibliomill.functions.text import hashed_words
 from bibliomill.operators.numbering import number_rows
-from bibliomill.operators.skew import lookup, top_per_group
+from bibliomill.operators.skew import across_all_tasks, lookup, top_per_group
 from bibliomill.sources.scratch import stage
 from bibliomill.tasks.vectors import VECTORS, best_in_block, unit_vectors
 
@@ -24,8 +24,7 @@ def text_vectors(publications: DataFrame) -> DataFrame:
     texts = stage(publications.select("ingest_seq", hashed_words(title_and_abstract()).alias("words")), "words")
     holders = texts.df.selectExpr("explode(array_distinct(words)) AS word").groupBy("word").count()
     # Whole texts are shuffled, not single words: with a vocabulary that can be broadcast, nothing moves after that.
-    tasks = int(publications.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    occurrences = texts.df.repartition(tasks, "ingest_seq").selectExpr("ingest_seq", "explode(words) AS word")
+    occurrences = across_all_tasks(texts.df, "ingest_seq").selectExpr("ingest_seq", "explode(words) AS word")
     return (
         lookup(occurrences, stage(holders, "vocabulary").df, ["word"])
         .groupBy("ingest_seq")
@@ -48,10 +47,8 @@ def related_publications(
         .selectExpr("word", *(f"get(array_remove(heaviest, word), {n}) AS other_{n}" for n in range(3)), "ingest_seq")
     )
     blocks = number_rows(filings, filings.columns, "place").selectExpr("ingest_seq", f"place div {block_rows:d} block")
-    tasks = int(publications.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     neighbours = (
-        blocks.join(vectors, "ingest_seq")
-        .repartition(tasks, "block")
+        across_all_tasks(blocks.join(vectors, "ingest_seq"), "block")
         .groupBy("block")
         .applyInArrow(lambda block: best_in_block(block, k), "ingest_seq bigint, related_seq bigint, similarity double")
         .repartition("ingest_seq")

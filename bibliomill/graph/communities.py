@@ -7,6 +7,7 @@ graph always gives the same communities. Labels spread only along edges and neve
 """
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -22,13 +23,21 @@ _WEIGHT_UNIT = 2**20
 class _Split:
     """``members`` gives each node's community; ``communities`` each one's volume and the neighbour it would join."""
 
-    members: DataFrame
-    communities: DataFrame
-    modularity: float
+    members: Staged
+    communities: Staged
 
+    @property
+    def modularity(self) -> float:
+        sums = self.communities.totals
+        return sums["inside"] / sums["volume"] - int(sums["squares"]) / sums["volume"] ** 2
 
-def _rate(between: DataFrame, total: int, step: int) -> tuple[DataFrame, float]:
-    """From the weights between communities, each one's best ``pick`` for a merge, and the modularity."""
+    def discard(self) -> None:
+        self.members.discard()
+        self.communities.discard()
+
+
+def _rate(between: DataFrame, total: int, step: int) -> Staged:
+    """From the weights between communities, each one's volume, inner weight and best ``pick`` for a merge."""
     volumes = between.groupBy("community").agg(F.sum("weight").alias("volume"))
     scored = lookup(lookup(between, volumes, ["community"]), volumes.toDF("other", "other_volume"), ["other"])
     gain = f"weight - double(volume) * other_volume / {total}"
@@ -39,13 +48,12 @@ def _rate(between: DataFrame, total: int, step: int) -> tuple[DataFrame, float]:
         F.expr(f"max(if(community != other AND {gain} > 0, {preference}, NULL)).other AS pick"),
     )
     squares = F.expr("sum(cast(volume AS decimal(19)) * volume)")
-    rated = stage(communities, "communities", inside=F.sum("inside"), squares=squares)
-    return rated.df, rated.totals["inside"] / total - int(rated.totals["squares"]) / total**2
+    return stage(communities, "communities", inside=F.sum("inside"), volume=F.sum("volume"), squares=squares)
 
 
-def _merge(_: DataFrame, split: _Split, total: int, step: int) -> DataFrame:
+def _merge(split: _Split, step: int) -> DataFrame:
     """Communities that pick each other merge, with all that pick either. Elsewhere a coin says who joins whom."""
-    picks = split.communities.where("pick IS NOT NULL").select("community", "pick")
+    picks = split.communities.df.where("pick IS NOT NULL").select("community", "pick")
     chains = lookup(lookup(picks, picks.toDF("pick", "second"), ["pick"]), picks.toDF("second", "third"), ["second"])
     joins = chains.selectExpr(
         "community",
@@ -53,37 +61,37 @@ def _merge(_: DataFrame, split: _Split, total: int, step: int) -> DataFrame:
                  WHEN xxhash64({step}, community) < 0 AND xxhash64({step}, pick) >= 0 THEN pick END AS joined""",
     )
     joins = lookup(joins, joins.toDF("joined", "onward"), ["joined"])
-    return lookup(split.members, joins, ["community"]).selectExpr(
+    return lookup(split.members.df, joins, ["community"]).selectExpr(
         "node", "degree", "coalesce(onward, joined, community) AS community"
     )
 
 
-def _sweep(edges: DataFrame, split: _Split, total: int, step: int) -> DataFrame:
+def _sweep(edges: DataFrame, total: int, split: _Split, step: int) -> DataFrame:
     """Two nodes in three move to their best community. The others hold still, so that neighbours do not just swap."""
     options = (
-        lookup(edges, split.members.selectExpr("node AS other", "community AS option"), ["other"])
+        lookup(edges, split.members.df.selectExpr("node AS other", "community AS option"), ["other"])
         .select("node", "option", "weight")
-        .union(split.members.selectExpr("node", "community", "0L"))
+        .union(split.members.df.selectExpr("node", "community", "0L"))
         .groupBy("node", "option")
         .agg(F.sum("weight").alias("weight"))
     )
-    volumes = split.communities.selectExpr("community AS option", "volume")
+    volumes = split.communities.df.selectExpr("community AS option", "volume")
     gain = f"weight - double(degree) * (volume - if(option = community, degree, 0)) / {total}"
     return (
-        lookup(lookup(options, split.members, ["node"]), volumes, ["option"])
+        lookup(lookup(options, split.members.df, ["node"]), volumes, ["option"])
         .where(f"option = community OR pmod(xxhash64({step}, node), 3) > 0")
         .groupBy("node", "degree")
         .agg(F.expr(f"max(struct({gain}, option = community, xxhash64({step}, option), option)).option AS community"))
     )
 
 
-def _evaluate(edges: Staged, members: DataFrame, step: int) -> _Split:
-    members = stage(members, "members").df
-    ends = lookup(edges.df, members, ["node"])
-    ends = lookup(ends, members.selectExpr("node AS other", "community AS other_community"), ["other"])
+def _evaluate(edges: Staged, proposed: DataFrame, step: int) -> _Split:
+    members = stage(proposed, "members")
+    ends = lookup(edges.df, members.df, ["node"])
+    ends = lookup(ends, members.df.selectExpr("node AS other", "community AS other_community"), ["other"])
     weights = ends.groupBy("community", "other_community").sum("weight").toDF("community", "other", "weight")
     between = stage(weights, "between")
-    split = _Split(members, *_rate(between.df, edges.totals["weight"], step))
+    split = _Split(members, _rate(between.df, edges.totals["weight"], step))
     between.discard()
     return split
 
@@ -102,20 +110,22 @@ def communities(edges: DataFrame, min_gain: float = 0.005, good_enough: float =
     if not graph.rows:
         return alone.selectExpr("node", "community", "1L AS community_size")
 
-    best, steps = _Split(alone, *_rate(graph.df.withColumnRenamed("node", "community"), total, 0)), count(1)
-    improving = True
+    best = _Split(stage(alone, "members"), _rate(graph.df.withColumnRenamed("node", "community"), total, 0))
+    steps, improving = count(1), True
     while improving:
         improving = False
-        for propose in (_merge, _sweep):
+        for propose in (_merge, partial(_sweep, graph.df, total)):
             while best.modularity < good_enough:
                 step = next(steps)
-                trial = _evaluate(graph, propose(graph.df, best, total, step), step)
+                trial = _evaluate(graph, propose(best, step), step)
                 gain = trial.modularity - best.modularity
-                best = trial if gain > 0 else best
+                best, beaten = (trial, best) if gain > 0 else (best, trial)
+                beaten.discard()
                 if gain < min_gain:
                     break
                 # Merges have just run dry, so they are worth another try only if a sweep changed the picture.
-                improving = propose is _sweep
+                improving = propose is not _merge
 
-    named = best.members.groupBy("community").agg(F.min("node").alias("name"), F.count("*").alias("community_size"))
-    return lookup(best.members, named, ["community"]).selectExpr("node", "name AS community", "community_size")
+    members = best.members.df
+    named = members.groupBy("community").agg(F.min("node").alias("name"), F.count("*").alias("community_size"))
+    return lookup(members, named, ["community"]).selectExpr("node", "name AS community", "community_size")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bibliomill.functions.records import real_doi
 from bibliomill.graph.components import connected_components
-from bibliomill.operators.skew import lookup
+from bibliomill.operators.skew import lookup, narrow_to
 from bibliomill.sources.scratch import Staged, stage
 from bibliomill.tasks import ROWS_PER_TASK
 from bibliomill.tasks.chains import keep_first_arrivals
@@ -24,30 +24,28 @@ def duplicate_keys(records: DataFrame) -> DataFrame:
     return records.select("ingest_seq", "title", real_doi().alias("doi"))
 
 
-def _first_stored(batch: DataFrame, store: DataFrame, key: str) -> DataFrame:
-    """The earliest stored row for each value of the key that the batch has.
-
-    For a batch that is small enough to broadcast, Spark moves the semi-join below the grouping. The store is then
-    scanned, in two columns, but not shuffled.
-    """
-    stored = duplicate_keys(store).where(f"{key} IS NOT NULL").groupBy(key).agg(F.min("ingest_seq").alias(f"by_{key}"))
-    return stored.join(batch.select(key).distinct(), key, "left_semi")
+def _with_first_stored(batch: DataFrame, store: DataFrame, *keys: str) -> DataFrame:
+    """Add ``by_KEY``, the earliest stored row with the record's value. Only the key columns of the store are read."""
+    rows, matched = batch.count(), batch
+    for key in keys:
+        stored = narrow_to(duplicate_keys(store).where(f"{key} IS NOT NULL"), batch, [key], rows)
+        matched = lookup(matched, stored.groupBy(key).agg(F.expr(f"min(ingest_seq) AS by_{key}")), [key])
+    return matched
 
 
 def drop_known_doi(batch: DataFrame, store: DataFrame) -> DataFrame:
     """The records whose DOI no stored row has."""
-    return lookup(batch, _first_stored(batch, store, "doi"), ["doi"], "left_anti").select(batch.columns)
+    return _with_first_stored(batch, store, "doi").where("by_doi IS NULL").select(batch.columns)
 
 
 def drop_known_title(batch: DataFrame, store: DataFrame) -> DataFrame:
     """The records whose title no stored row has, whatever their DOIs."""
-    return lookup(batch, _first_stored(batch, store, "title"), ["title"], "left_anti").select(batch.columns)
+    return _with_first_stored(batch, store, "title").where("by_title IS NULL").select(batch.columns)
 
 
 def match_known_records(batch: DataFrame, store: DataFrame) -> DataFrame:
     """Add ``known_by`` ('doi', else 'title', else null) and ``stored_seq``, the earliest row that matches that way."""
-    by_doi = lookup(batch, _first_stored(batch, store, "doi"), ["doi"])
-    return lookup(by_doi, _first_stored(batch, store, "title"), ["title"]).selectExpr(
+    return _with_first_stored(batch, store, "doi", "title").selectExpr(
         *batch.columns,
         "CASE WHEN by_doi IS NOT NULL THEN 'doi' WHEN by_title IS NOT NULL THEN 'title' END AS known_by",
         "coalesce(by_doi, by_title) AS stored_seq",
@@ -67,13 +65,17 @@ def match_known_prefix(batch: DataFrame, store: DataFrame, length: int = PREFIX_
         lengths=F.collect_set(F.length("prefix")),
     )
     lengths = sorted(prefixes.totals["lengths"]) or [0]
-    beginnings = (
+    cuts = (
         store.selectExpr("ingest_seq", f"left(lower(title), {lengths[-1]}) AS head")
+        .selectExpr("*", "length(head) AS size")
         .selectExpr("*", f"explode(array({', '.join(map(str, lengths))})) AS cut")
-        .where("cut <= length(head)")
-        .groupBy(F.expr("left(head, cut) AS prefix"))
+        .where("cut <= size")
+        .selectExpr("ingest_seq", "left(head, cut) AS prefix")
+    )
+    beginnings = (
+        narrow_to(cuts, prefixes.df, ["prefix"], prefixes.rows)
+        .groupBy("prefix")
         .agg(F.expr("count(*) AS matches"), F.expr("min(ingest_seq) AS stored_seq"))
-        .join(prefixes.df, "prefix", "left_semi")
     )
     return lookup(prefixed, beginnings, ["prefix"]).selectExpr(
         *prefixed.columns, "matches IS NOT NULL AS known", "coalesce(matches, 0) AS matches", "stored_seq"

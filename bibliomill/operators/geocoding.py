@@ -25,8 +25,8 @@ _CUBE_EDGES = tuple(2.0 / 4**level for level in reversed(range(6)))
 _POINT = """struct(cos(radians(latitude)) * cos(radians(longitude)) AS x,
                    cos(radians(latitude)) * sin(radians(longitude)) AS y,
                    sin(radians(latitude)) AS z) AS point"""
-# Counted in steps of under a millimetre, so that equally distant places tie in spite of rounding errors.
-_CHORD = "hypot(hypot(point.x - place.point.x, point.y - place.point.y), point.z - place.point.z)"
+_CHORD = f"sqrt({' + '.join(f'pow(point.{axis} - place.point.{axis}, 2)' for axis in 'xyz')})"
+# Compared in steps of under a millimetre, so that equally distant places tie in spite of rounding errors.
 _MATCH = f"struct(rint({_CHORD} * 1e12) AS steps, place.location_id, {_CHORD} AS chord)"
 
 

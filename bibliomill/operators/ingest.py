@@ -45,6 +45,11 @@ def with_verdicts(raw: DataFrame, judged: DataFrame) -> DataFrame:
     return raw.join(judged.select("ingest_seq", "status", "reason"), "ingest_seq")
 
 
+def ingest(raw: DataFrame, store: DataFrame) -> DataFrame:
+    """Every record with what an ingest into the store would make of it. Nothing is published."""
+    return with_verdicts(raw, verdicts(raw, store))
+
+
 def to_publications(raw: DataFrame) -> DataFrame:
     """Accepted raw records as rows of the store: cleaned, stamped and with a stand-in for any missing DOI."""
     return clean_records(raw).transform(add_provenance).transform(fill_local_id).selectExpr(*PUBLICATION_FIELDS)

@@ -38,7 +38,11 @@ IDENTIFIER_PATTERN = r"[0-9]{4}\.[0-9]{4,5}"
 
 @dataclass(frozen=True)
 class ListingSite:
-    """What is particular to one preprint site, and how much of it to collect."""
+    """What is particular to one preprint site, and how much of it to collect.
+
+    By default only an element's own text is taken, so search highlighting cuts a title short and drops words from an
+    abstract. With ``inline_text`` the text inside such markup is kept.
+    """
 
     url: str
     doi_prefix: str
@@ -50,11 +54,15 @@ class ListingSite:
     default_year: int = 2024
     page_size: int = 50
     max_offset: int = 350
+    inline_text: bool = False
 
 
-def read_listings(pages: DataFrame, picks: Iterable[str] = FOR_RECORDS) -> DataFrame:
+def read_listings(pages: DataFrame, site: ListingSite, picks: Iterable[str] = FOR_RECORDS) -> DataFrame:
     """Replace each page's ``html`` by ``results``: the named ``RESULT_PICKS`` of its search results, untreated."""
-    return read_items(pages.drop("url"), "results", RESULT, {name: RESULT_PICKS[name] for name in picks})
+    wanted = {name: RESULT_PICKS[name] for name in picks}
+    if site.inline_text:
+        wanted |= {name: pick._replace(take="full_text") for name, pick in wanted.items() if pick.take == "own_texts"}
+    return read_items(pages.drop("url"), "results", RESULT, wanted)
 
 
 def _year(date_texts: Column | str, site: ListingSite) -> Column:
@@ -73,10 +81,7 @@ def skip_reason(title_texts: Column | str, date_texts: Column | str, site: Listi
 
 
 def extract_listing(listings: DataFrame) -> DataFrame:
-    """One row per search result of ``read_listings``, with its ``position`` on the page, its texts and its ``title``.
-
-    The title is the first text node of its paragraph, so search highlighting cuts it short; see ``full_titles``.
-    """
+    """One row per search result of ``read_listings``, with its ``position`` on the page, its texts and ``title``."""
     page_columns = [name for name in listings.columns if name != "results"]
     return (
         listings.selectExpr(*page_columns, "posexplode(results) AS (index, result)")

@@ -17,7 +17,7 @@ DETAIL_PICKS = {
 
 
 def extract_links(pages: DataFrame, site_url: str, marker: str = "document") -> DataFrame:
-    """For each search page, the number of article links and the first of them as ``link``.
+    """For each search page, its article ``links``, their number as ``candidates`` and the first as ``link``.
 
     Article links stand in the result headings. If a page has none there, it is a ``fallback`` and any link counts
     whose address contains the marker.
@@ -30,6 +30,7 @@ def extract_links(pages: DataFrame, site_url: str, marker: str = "document") ->
         "keyword",
         F.size(hrefs).alias("candidates"),
         fallback.alias("fallback"),
+        F.transform(hrefs, lambda href: absolute_url(href, site_url)).alias("links"),
         absolute_url(F.get(hrefs, 0), site_url).alias("link"),
     )
 

@@ -6,7 +6,7 @@ country or topic costs nothing extra. Ties are broken by the group's own values,
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bibliomill.functions.numbers import to_int
@@ -19,9 +19,17 @@ DETAIL_COLUMNS = (*SLIM_COLUMNS, "authors", "abstract", "doi", "url")
 LABORATORY_SUFFIX = " Research Center"
 
 
+def _as_int(rows: DataFrame, name: str) -> Column:
+    return to_int(name) if dict(rows.dtypes)[name] == "string" else F.col(name).try_cast("int")
+
+
 def analysis_base(publications: DataFrame) -> DataFrame:
-    """The publications that reports and the warehouse count: those with a year and a country."""
-    return publications.where(IS_BASE_ROW)
+    """The publications that reports and the warehouse count: those with a year and a country.
+
+    Year and citations are made integers first if they come from a source that typed them otherwise.
+    """
+    untyped = [name for name, kind in publications.dtypes if name in ("year", "citations") and kind != "int"]
+    return publications.withColumns({name: _as_int(publications, name) for name in untyped}).where(IS_BASE_ROW)
 
 
 def row_counts(publications: DataFrame) -> DataFrame:
@@ -116,9 +124,7 @@ def global_data(base: DataFrame) -> DataFrame:
 
 def resolve_year(collection: DataFrame) -> DataFrame:
     """Give a collection an integer ``year``: from its own column if it has one, else from the older ``date_pub``."""
-    types = dict(collection.dtypes)
-    name = "year" if "year" in types else "date_pub"
-    return collection.withColumn("year", to_int(name) if types[name] == "string" else F.col(name).try_cast("int"))
+    return collection.withColumn("year", _as_int(collection, "year" if "year" in collection.columns else "date_pub"))
 
 
 def global_data_slim(collection: DataFrame, keyword: str | None = None) -> DataFrame:

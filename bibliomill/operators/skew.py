@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # A tile of a many-to-many join takes about this many rows from each side.
 TILE_ROWS = 1_000
 
+# The key hashes of a batch are broadcast if it has at most this many rows, which is 16 MB of hashes.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", nulls_match: bool = False
@@ -28,6 +31,23 @@ def lookup(
     return rows.selectExpr("*", hashed, packed).join(keyed_table, ["_hash", "_key"], how).drop("_hash", "_key")
 
 
+def narrow_to(table: DataFrame, batch: DataFrame, on: Sequence[str], batch_rows: int) -> DataFrame:
+    """A large table without the rows whose key is sure not to occur in a batch of ``batch_rows`` rows.
+
+    This only saves work ahead of an exact join. For a small batch it means that the table is scanned but not shuffled.
+    If the batch is too large for its key hashes to be broadcast, the table is returned whole.
+    """
+    if batch_rows > MAX_BROADCAST_KEYS:
+        return table
+    hashed = f"xxhash64({', '.join(on)})"
+    return table.join(F.broadcast(batch.selectExpr(f"{hashed} AS _wanted")), F.expr(f"{hashed} = _wanted"), "left_semi")
+
+
+def across_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by the keys into partitions that Spark will not merge, for work that is much larger than its input."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Inner join for keys that may be frequent on both sides.
 
@@ -46,18 +66,14 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = TILE
         .where("_left_strips > 1 OR _right_strips > 1")
     )
     tile = [on, "_left_strip", "_right_strip"]
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            lookup(rows, strips, [on])
-            .selectExpr(
-                *rows.columns,
-                f"pmod(xxhash64({', '.join(rows.columns)}), coalesce(_{own}_strips, 1)) AS _{own}_strip",
-                f"explode(sequence(0L, coalesce(_{other}_strips, 1) - 1)) AS _{other}_strip",
-            )
-            .repartition(tasks, *tile)
+        copies = lookup(rows, strips, [on]).selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({', '.join(rows.columns)}), coalesce(_{own}_strips, 1)) AS _{own}_strip",
+            f"explode(sequence(0L, coalesce(_{other}_strips, 1) - 1)) AS _{other}_strip",
         )
+        return across_all_tasks(copies, *tile)
 
     return tiled(left, "left", "right").join(tiled(right, "right", "left"), tile).drop(*tile[1:])
 

@@ -11,15 +11,15 @@ from bibliomill.operators.numbering import number_entries
 from bibliomill.operators.portal import harvest_titles
 from bibliomill.plans.ingest import FEED, Ingested, ingest_records, next_ingest_seq
 from bibliomill.schemas import RAW_FIELDS
-from bibliomill.sources.scratch import Staged, stage
+from bibliomill.sources.scratch import Staged, scratch_scope, stage
 from bibliomill.sources.tables import scan, spread
 from bibliomill.sources.versions import Version, open_version, replace_tables
 
 log = logging.getLogger(__name__)
 
 
-def _read_pages(spark: SparkSession, pages: str) -> Staged:
-    listings = read_listings(spread(scan(spark, "listing_pages", pages), "page_id"))
+def _read_pages(spark: SparkSession, pages: str, site: ListingSite) -> Staged:
+    listings = read_listings(spread(scan(spark, "listing_pages", pages), "page_id"), site)
     return stage(listings, "listings", most_results=F.expr("coalesce(max(size(results)), 0)"))
 
 
@@ -34,12 +34,13 @@ def _as_feed(listings: Staged, site: ListingSite, first_seq: int) -> DataFrame:
     return sent.selectExpr(*fields, "page_id", "position")
 
 
+@scratch_scope()
 def extract_to_landing(spark: SparkSession, pages: str, landing: str, site: ListingSite, first_seq: int = 1) -> Version:
     """Extract the records of stored listing pages into a landing folder that ``ingest_batch`` can read.
 
     The folder also gets a ``page_yield`` table with the found, valid and skipped results of every page.
     """
-    listings = _read_pages(spark, pages)
+    listings = _read_pages(spark, pages, site)
     tables = {FEED: _as_feed(listings, site, first_seq), "page_yield": page_yield(listings.df, site)}
     landed = replace_tables(spark, landing, tables)
     log.info("extracted the records of %d pages into %s", listings.rows, landing)
@@ -49,19 +50,21 @@ def extract_to_landing(spark: SparkSession, pages: str, landing: str, site: List
 def crawl_to_store(spark: SparkSession, pages: str, store: str, site: ListingSite) -> Ingested:
     """Extract the records of stored listing pages and ingest them into the store."""
     current = open_version(spark, store)
-    feed = _as_feed(_read_pages(spark, pages), site, next_ingest_seq(current))
+    feed = _as_feed(_read_pages(spark, pages, site), site, next_ingest_seq(current))
     return ingest_records(stage(feed, "feed").df, current)
 
 
+@scratch_scope()
 def plan_resume(spark: SparkSession, pages: str, output: str, site: ListingSite) -> Version:
     """Publish where every search of a stopped crawl stands (``searches``) and those to continue (``to_resume``)."""
     fetches = spread(scan(spark, "listing_pages", pages), "page_id").withColumn("fetched", F.isnotnull("html"))
-    yields = page_yield(read_listings(fetches, FOR_COUNTING), site)
+    yields = page_yield(read_listings(fetches, site, FOR_COUNTING), site)
     searches = stage(crawl_frontier(yields, site), "searches").df
     to_resume = searches.where("state = 'resume'").selectExpr("crawl_id", "keyword", "stop_offset AS page_offset")
     return replace_tables(spark, output, {"searches": searches, "to_resume": to_resume})
 
 
+@scratch_scope()
 def harvest_portal(spark: SparkSession, pages: str, output: str, site_url: str) -> Version:
     """Publish the article title behind each portal search page (``titles``) and the links still ``to_fetch``."""
     titles = stage(harvest_titles(spread(scan(spark, "portal_pages", pages), "page_id"), site_url), "titles").df

@@ -10,7 +10,7 @@ from bibliomill.plans.ingest import FEED
 from bibliomill.session import run_together
 from bibliomill.sources.dumps import latest_documents, parse_dump, unusable_lines
 from bibliomill.sources.json_files import export_jsonl
-from bibliomill.sources.scratch import stage
+from bibliomill.sources.scratch import scratch_scope, stage
 from bibliomill.sources.store import PUBLICATIONS, read_publications, write_publications
 from bibliomill.sources.tables import scan, spread
 from bibliomill.sources.versions import Draft, Version, open_version, replace_tables
@@ -36,6 +36,7 @@ def backup_store(spark: SparkSession, store: str, backup: str) -> DataFrame:
     return dumped
 
 
+@scratch_scope()
 def restore_dump(spark: SparkSession, dump: str, output: str) -> Version:
     """Publish the last version of each dumped document as ``documents``, and the other lines as ``unusable_lines``."""
     parsed = stage(parse_dump(spread(scan(spark, "store_dump", dump), "line_id")), "dump").df

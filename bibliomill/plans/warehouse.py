@@ -11,7 +11,7 @@ from bibliomill.functions.records import scraped_since
 from bibliomill.operators.numbering import number_entries
 from bibliomill.sources.exports import export_bodies, export_records, parse_exports, unusable_exports
 from bibliomill.sources.jdbc import copy_to_database
-from bibliomill.sources.scratch import Staged, stage
+from bibliomill.sources.scratch import Staged, scratch_scope, stage
 from bibliomill.sources.store import read_publications
 from bibliomill.sources.tables import scan, spread
 from bibliomill.sources.versions import Draft, Version, open_version
@@ -97,6 +97,7 @@ def read_exports(spark: SparkSession, exports: Sequence[str]) -> Staged:
     return parsed
 
 
+@scratch_scope()
 def load_star_from_exports(spark: SparkSession, exports: Sequence[str], warehouse: str) -> Version:
     """Rebuild the five-table star from JSON exports. Unusable files and records without a year are listed beside it."""
     parsed = read_exports(spark, exports)
@@ -124,6 +125,7 @@ def write_star_increment(draft: Draft, publications: DataFrame) -> None:
     log.info("merging %d new facts into %s", absent.rows, draft.version.root)
 
 
+@scratch_scope()
 def merge_star(spark: SparkSession, store: str, warehouse: str, scraped_from: str | None = None) -> Version:
     """Merge stored publications, by default all, into the star. Existing members keep their ids and coordinates."""
     publications = read_publications(spark, store)

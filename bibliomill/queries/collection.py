@@ -14,7 +14,7 @@ from bibliomill.sources.tables import read_table, spread, table_path
 
 
 def _listings(spark: SparkSession, folder: str, picks: Iterable[str] = listing.FOR_RECORDS) -> DataFrame:
-    return listing.read_listings(spread(read_table(spark, folder, "listing_pages"), "page_id"), picks)
+    return listing.read_listings(spread(read_table(spark, folder, "listing_pages"), "page_id"), PREPRINT_SITE, picks)
 
 
 def _results(spark: SparkSession, folder: str, picks: Iterable[str] = listing.FOR_RECORDS) -> DataFrame:
@@ -96,7 +96,7 @@ def crawl_novelty(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_links(spark: SparkSession, folder: str) -> DataFrame:
     """The number of article links on each portal search page, and the first of them."""
-    return portal.extract_links(_portal_pages(spark, folder), PORTAL_URL).drop("keyword")
+    return portal.extract_links(_portal_pages(spark, folder), PORTAL_URL).drop("keyword", "links")
 
 
 def extract_detail_title(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from bibliomill.sources.scratch import new_folder
 from bibliomill.sources.store import PUBLICATIONS
 from bibliomill.sources.tables import table_path
 from bibliomill.sources.versions import Draft, open_version, replace_tables
-from bibliomill.warehouse import integrity, questions, star
+from bibliomill.warehouse import questions, star
 
 _DESCRIBED = (
     "title", "time_id", "geo_id", "topic_id", "source_id", "year", "country", "city", "latitude", "longitude",
@@ -92,7 +92,7 @@ def merge_star_increment(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """The size of each table of the store's star, and its violations of the warehouse's constraints."""
-    return integrity.check_integrity(star.build_warehouse(_rows(spark, folder)))
+    return jobs.load_star(spark, table_path(folder, PUBLICATIONS), new_folder(spark, "warehouse")).read(jobs.INTEGRITY)
 
 
 def star_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,20 +29,27 @@ def size(spark: SparkSession, file: str) -> int:
     return system.getFileStatus(path).getLen()
 
 
-def make_folder(spark: SparkSession, folder: str, remove_on_exit: bool = False) -> None:
-    """Make a folder and its parents. With ``remove_on_exit`` it must be new and goes when the application ends."""
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder and its parents."""
     system, path = _resolve(spark, folder)
-    if remove_on_exit and system.exists(path):
-        raise FileExistsError(folder)
     system.mkdirs(path)
-    if remove_on_exit:
-        system.deleteOnExit(path)
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that the caller itself has made."""
-    system, path = _resolve(spark, folder)
-    system.delete(path, True)
+class OwnFolder:
+    """A location with a new, random name inside ``parent``. These are the only things the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.location = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._system, self._path = _resolve(spark, self.location)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._system.delete(self._path, True)
+
+    def keep_until_exit(self) -> None:
+        """Make the folder, and have it removed when the application ends."""
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from bibliomill.sources import files
+from bibliomill.sources.files import OwnFolder
 
 _application_folders: dict[tuple[str, str | None], str] = {}
 _lock = threading.Lock()
@@ -31,11 +31,11 @@ class Staged:
     df: DataFrame
     rows: int
     totals: dict[str, Any]
-    _folder: str
+    _folder: OwnFolder
 
     def discard(self) -> None:
         """Free the table's space. Nothing may read it afterwards."""
-        files.remove_own_folder(self.df.sparkSession, self._folder)
+        self._folder.remove()
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -46,27 +46,26 @@ def _application_folder(spark: SparkSession) -> str:
     key = (context.applicationId, shared)
     with _lock:
         if key not in _application_folders:
-            parent = shared or f"file:{tempfile.gettempdir()}"
-            folder = f"{parent.rstrip('/')}/bibliomill-{uuid.uuid4().hex}"
-            files.make_folder(spark, folder, remove_on_exit=True)
-            _application_folders[key] = folder
+            folder = OwnFolder(spark, shared or f"file:{tempfile.gettempdir()}", "bibliomill")
+            folder.keep_until_exit()
+            _application_folders[key] = folder.location
         return _application_folders[key]
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused location in shared storage, for output that need not outlive the application."""
-    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return OwnFolder(spark, _application_folder(spark), label).location
 
 
 def stage(df: DataFrame, label: str, **totals: Column) -> Staged:
     """Write an intermediate result and hand it back as a scan. ``totals`` are aggregates to take in the same pass."""
     spark = df.sparkSession
-    folder = new_folder(spark, label)
+    folder = OwnFolder(spark, _application_folder(spark), label)
     seen = Observation()
     measures = [total.alias(name) for name, total in {"rows": F.count("*"), **totals}.items()]
-    df.observe(seen, *measures).write.parquet(folder)
+    df.observe(seen, *measures).write.parquet(folder.location)
     measured = seen.get
-    staged = Staged(spark.read.schema(df.schema).parquet(folder), measured["rows"], measured, folder)
+    staged = Staged(spark.read.schema(df.schema).parquet(folder.location), measured["rows"], measured, folder)
     if (scope := _staged_in_scope.get()) is not None:
         scope.append(staged)
     return staged

@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bibliomill.operators.listing import ListingSite, listing_records, read_listings
 from bibliomill.operators.reports import analysis_base
+from bibliomill.operators.skew import lookup, narrow_to
 from bibliomill.plans.ingest import FEED, write_ingest
 from bibliomill.plans.warehouse import write_star_increment
 from bibliomill.sources.scratch import stage
 from bibliomill.sources.versions import Draft, Version
-from bibliomill.streaming.sinks import read_current, upsert, write_batches
+from bibliomill.streaming.sinks import latest_rows, read_current, upsert, write_batches
 from bibliomill.streaming.sources import follow_publications, read_arrivals
 
 WORKS = "works"
@@ -46,10 +47,9 @@ def _accumulate(draft: Draft, name: str, rows: DataFrame, key: list[str], combin
 
     changed = combined(rows)
     if name in draft.version.tables:
-        changed = stage(changed, name).df
-        current = read_current(draft.version, name)
-        touched = current.join(changed, [current[column].eqNullSafe(changed[column]) for column in key], "left_semi")
-        changed = combined(changed.unionByName(touched))
+        arrived = stage(changed, name)
+        nearby = latest_rows(narrow_to(draft.version.read(name), arrived.df, key, arrived.rows), key)
+        changed = combined(arrived.df.unionByName(lookup(nearby, arrived.df, key, "left_semi", nulls_match=True)))
     upsert(draft, name, changed, key)
 
 
@@ -82,7 +82,7 @@ def stream_listing_sightings(
 ) -> StreamingQuery:
     """Read listing pages as they arrive and keep one row per work seen on them; see ``works_seen``."""
     sightings = (
-        listing_records(read_listings(read_arrivals(spark, "listing_pages", landing)), site)
+        listing_records(read_listings(read_arrivals(spark, "listing_pages", landing), site), site)
         .where("url IS NOT NULL")
         .selectExpr(
             "url",

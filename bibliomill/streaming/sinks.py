@@ -60,9 +60,13 @@ def upsert(draft: Draft, name: str, changed: DataFrame, key: Sequence[str], max_
         draft.write(name, read_current(version, name).selectExpr("*", f"{version.number}L AS version"))
 
 
-def read_current(version: Version, name: str) -> DataFrame:
-    """The latest row for each key of an upserted table."""
-    rows, key = version.read(name), version.notes[f"key of {name}"]
-    columns = rows.drop("version").columns
+def latest_rows(written: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of the rows that ``upsert`` has written, the last for each key."""
+    columns = written.drop("version").columns
     latest = (F.max_by(column, "version").alias(column) for column in columns if column not in key)
-    return rows.groupBy(*key).agg(*latest).select(columns)
+    return written.groupBy(*key).agg(*latest).select(columns)
+
+
+def read_current(version: Version, name: str) -> DataFrame:
+    """The current rows of an upserted table."""
+    return latest_rows(version.read(name), version.notes[f"key of {name}"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bibliomill.functions.records import named_authors
 from bibliomill.operators.reports import analysis_base
-from bibliomill.operators.skew import lookup
+from bibliomill.operators.skew import lookup, narrow_to
 from bibliomill.session import run_together
 from bibliomill.sources.scratch import stage
 
@@ -108,7 +108,7 @@ def dim_author(rows: DataFrame, existing: DataFrame | None = None, hash_bits: in
     names = _mentions(rows).selectExpr("author", slot, "bigint(NULL) AS author_id")
     if existing is not None:
         holders = existing.selectExpr("author", slot, "author_id")
-        names = names.union(holders.join(names.select("slot").distinct(), "slot", "left_semi").select(names.columns))
+        names = names.union(narrow_to(holders, names, ["slot"], names.count()))
     number = "row_number() OVER (PARTITION BY slot ORDER BY known_id NULLS LAST, author) - 1"
     return (
         names.groupBy("author", "slot")

@@ -1,6 +1,5 @@
 """Extraction from stored pages, against the same rules in plain Python."""
 
-from dataclasses import replace
 from operator import itemgetter
 
 import pytest
@@ -112,14 +111,15 @@ def test_landing_folder_and_direct_crawl_fill_a_store_alike(spark, odd_folder, t
 
 
 def test_site_is_a_parameter(spark, tmp_path):
-    html = """<li class=arxiv-result><p class=list-title><a href=/abs/1001.0001v3></a><p class='title is-5'>Old work
-              <p class=is-size-7>2010"""
+    html = """<li class=arxiv-result><p class=list-title><a href=/abs/1001.0001v3></a><p class='title is-5'>Old
+              <b>work</b><p class=is-size-7><b>2010</b>"""
     page = {"crawl_id": 1, "keyword": "k", "url": "u", "fetched_at": JULY, "html": html}
     rows = [page | {"page_id": offset, "page_offset": offset} for offset in (0, 50)]
-    site = replace(ListingSite("https://b.example", "10.1/b.", "B", "B preprint"), first_year=2010, max_offset=0)
+    site = ListingSite("https://b.example", "10.1/b.", "B", "B preprint", first_year=2010, max_offset=0, inline_text=True)
     pages = write_table(tmp_path / "pages.parquet", "listing_pages", rows)
     [found] = rows_of(collect.extract_to_landing(spark, pages, str(tmp_path / "landing"), site, first_seq=90).read(FEED))
     assert (found["ingest_seq"], found["year"], found["source"], found["journal"]) == (90, "2010", "B", "B preprint")
+    assert found["title"].split() == ["Old", "work"]
     assert (found["doi"], found["url"]) == ("10.1/b.1001.0001", "https://b.example/abs/1001.0001")
 
 

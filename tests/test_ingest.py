@@ -8,6 +8,7 @@ from statistics import mean
 import pytest
 
 from bibliomill.operators.cleaning import add_provenance, clean_authors
+from bibliomill.operators.ingest import ingest
 from bibliomill.plans import refresh as refresh_job
 from bibliomill.plans.ingest import BATCH_COUNTS, QUARANTINE, ingest_batch, validate_feed
 from bibliomill.plans.refresh import ReconciliationError, refresh
@@ -82,6 +83,13 @@ def test_rejected_records_are_quarantined_unchanged(spark, odd_folder, tmp_path)
     assert_rows(open_version(spark, str(tmp_path)).read(QUARANTINE), rejected)
 
 
+def test_dry_run_names_the_reason(spark):
+    stored = frame(spark, "publications", [publication(1)])
+    records = [record(2, doi="10.5555/s.1"), record(3, title=" Stored  work 1"), record(4), record(5, year="1900")]
+    outcomes = ingest(frame(spark, "raw_publications", records), stored).orderBy("ingest_seq").collect()
+    assert [row.reason for row in outcomes] == ["known_doi", "known_title", None, "year_out_of_range"]
+
+
 def test_author_list_of_any_length(spark):
     names = [f'Name "{number}"' for number in range(20_000)]
     [row] = rows_of(clean_authors(frame(spark, "raw_publications", [record(1, authors=json.dumps(names))])))

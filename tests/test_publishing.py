@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from bibliomill.operators.reports import REPORTS
+from bibliomill.operators.reports import REPORTS, analysis_base, publications_by_year
 from bibliomill.plans import publish
 from bibliomill.queries import sql_statements
 from bibliomill.sources.json_files import read_json_records, write_json_records
@@ -40,6 +40,12 @@ def test_slim_export_filters_by_keyword_and_leaves_the_full_export(spark, tmp_pa
     assert exports.read(publish.GLOBAL_DATA).count() == 3
 
 
+def test_reports_accept_years_and_citations_as_text(spark):
+    rows = [("2020", "3", "Aland"), (" 2020", "many", "Aland"), ("2020.7", "1", "Aland"), ("2020", "1", None)]
+    base = analysis_base(spark.createDataFrame(rows, "year string, citations string, country string"))
+    assert_rows(publications_by_year(base), [{"year": 2020, "count": 2, "avg_citations": 3.0}])
+
+
 def test_long_report_keeps_its_order(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     file = tmp_path / "report.json"

@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from bibliomill.operators import skew
 from bibliomill.operators.geocoding import locate_by_coordinates
 from bibliomill.operators.numbering import number_rows
 from bibliomill.operators.skew import lookup, tiled_join
@@ -53,6 +54,12 @@ def test_many_to_many_join_is_whole_and_spread(spark):
     assert len({row.task for row in rows if row.key == 0}) > 4
 
 
+@pytest.mark.parametrize("name", ["match_known_records", "match_known_prefix"])
+def test_batch_too_large_to_broadcast_gives_the_same_matches(spark, odd_folder, monkeypatch, name):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    assert_rows(QUERIES[name](spark, odd_folder), run_sql(odd_folder, sql_statements()[name]).to_pylist())
+
+
 def test_rows_are_numbered_across_partitions(spark, settings):
     settings(AS_IF_LARGE)
     numbered = number_rows(spark.range(500).selectExpr("-id * id AS value"), ["value"], "number", start=7)
@@ -93,6 +100,7 @@ def test_ranking_keeps_few_rows_per_group_before_the_shuffle(spark, sample_folde
         "journal_citation_impact", "coauthor_pairs", "star_geo_map",
     ],
 )
-def test_plan_has_no_python_no_product_and_no_forced_broadcast(spark, odd_folder, settings, plan_of, name):
+def test_no_python_no_product_no_unchecked_broadcast(spark, odd_folder, settings, plan_of, monkeypatch, name):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
     assert not re.search("Python|InArrow|CartesianProduct|Broadcast", plan_of(QUERIES[name](spark, odd_folder)))
