@@ -1,9 +1,9 @@
 """Titles that differ only slightly, found exactly and without comparing all pairs.
 
 Order each title's words from the rarest to the commonest. If a title can lose at most d words to a similar one, then
-their k rarest shared words all lie among its first d + k (Wang, Li and Feng, "Can we beat the prefix filtering?", SIGMOD
-2012). So titles are joined on choices of k words from those prefixes. With k = 4, unrelated titles hardly ever meet,
-however large the store. Very long titles would have too many choices and use single words.
+their k rarest shared words all lie among its first d + k (Wang, Li and Feng, "Can we beat the prefix filtering?",
+SIGMOD 2012). So titles are joined on choices of k words from those prefixes. With k = 4, unrelated titles hardly ever
+meet, however large the store. Very long titles would have too many choices and use single words.
 """
 
 from fractions import Fraction

@@ -1,5 +1,6 @@
 """Estimates from summaries of bounded size, which tasks build on their own and which can be merged."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,6 @@ from bibliomill.functions.text import plain_words
 # HyperLogLog with 2^14 registers: at most 16 KB, and a standard error of 0.8 %.
 AUTHOR_SKETCH_BITS = 14
 
-# Quantiles are off by at most one part in this many of a group's rows.
-QUANTILE_ACCURACY = 2_000
-
 # The word summaries of all tasks are merged in this many groups before the last merge.
 _MERGE_GROUPS = 256
 
@@ -44,16 +42,24 @@ def distinct_authors(sketches: DataFrame) -> DataFrame:
     )
 
 
-def citation_quantiles(base: DataFrame) -> DataFrame:
-    """Each topic's estimated median citations and the thresholds of its top tenth and top hundredth."""
+def citation_quantiles(base: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Each topic's median citations (``p50``) and the thresholds of its top tenth and top hundredth.
+
+    Citation counts take few different values, so the summary is simply their histogram. It is smaller than a quantile
+    sketch per task would be, is merged in parallel even for a dominant topic, and has no error.
+    """
+    thresholds = (F.expr(f"min(citations) FILTER (WHERE 100 * up_to >= {p:d} * total) AS p{p:d}") for p in percents)
     return (
         base.where("citations IS NOT NULL")
-        .groupBy("keyword")
-        .agg(
-            F.count("*").alias("publications"),
-            F.percentile_approx("citations", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("quantiles"),
+        .groupBy("keyword", "citations")
+        .count()
+        .selectExpr(
+            "*",
+            "sum(count) OVER (PARTITION BY keyword ORDER BY citations) AS up_to",
+            "sum(count) OVER (PARTITION BY keyword) AS total",
         )
-        .selectExpr("keyword", "publications", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99")
+        .groupBy("keyword")
+        .agg(F.sum("count").alias("publications"), *thresholds)
     )
 
 

@@ -18,15 +18,18 @@ from bibliomill.tasks.chains import keep_first_arrivals
 
 PREFIX_LENGTH = 30
 
+# So few undecided records are replayed in less time than it takes to start another pass.
+_NOT_WORTH_A_PASS = 2_000
+
 
 def duplicate_keys(records: DataFrame) -> DataFrame:
     """The three columns that decide about duplicates: ``ingest_seq``, ``title`` and the real ``doi`` or null."""
     return records.select("ingest_seq", "title", real_doi().alias("doi"))
 
 
-def _with_first_stored(batch: DataFrame, store: DataFrame, *keys: str) -> DataFrame:
+def _with_first_stored(batch: DataFrame, store: DataFrame, *keys: str, batch_rows: int | None = None) -> DataFrame:
     """Add ``by_KEY``, the earliest stored row with the record's value. Only the key columns of the store are read."""
-    rows, matched = batch.count(), batch
+    rows, matched = batch.count() if batch_rows is None else batch_rows, batch
     for key in keys:
         stored = narrow_to(duplicate_keys(store).where(f"{key} IS NOT NULL"), batch, [key], rows)
         matched = lookup(matched, stored.groupBy(key).agg(F.expr(f"min(ingest_seq) AS by_{key}")), [key])
@@ -43,9 +46,12 @@ def drop_known_title(batch: DataFrame, store: DataFrame) -> DataFrame:
     return _with_first_stored(batch, store, "title").where("by_title IS NULL").select(batch.columns)
 
 
-def match_known_records(batch: DataFrame, store: DataFrame) -> DataFrame:
-    """Add ``known_by`` ('doi', else 'title', else null) and ``stored_seq``, the earliest row that matches that way."""
-    return _with_first_stored(batch, store, "doi", "title").selectExpr(
+def match_known_records(batch: DataFrame, store: DataFrame, batch_rows: int | None = None) -> DataFrame:
+    """Add ``known_by`` ('doi', else 'title', else null) and ``stored_seq``, the earliest row that matches that way.
+
+    Give ``batch_rows`` if it is known, to save counting them.
+    """
+    return _with_first_stored(batch, store, "doi", "title", batch_rows=batch_rows).selectExpr(
         *batch.columns,
         "CASE WHEN by_doi IS NOT NULL THEN 'doi' WHEN by_title IS NOT NULL THEN 'title' END AS known_by",
         "coalesce(by_doi, by_title) AS stored_seq",
@@ -131,23 +137,23 @@ def first_arrivals(keys: DataFrame, task_rows: int = ROWS_PER_TASK) -> DataFrame
     independent set and matching are parallel on average", SPAA 2012). A pass keeps every record that is the earliest
     for both its keys and drops all that share a key with one of them, which settles any number of copies at once.
 
-    What a pass leaves are chains of records that alternately share a title and a DOI. If they are few, or the passes
-    stall, they are replayed in order, in slices of about ``task_rows`` records.
+    What passes leave are chains of records that alternately share a title and a DOI. Once these are very few, or a
+    pass no longer halves them, they are replayed in order, in slices of about ``task_rows`` records.
     """
     kept: list[DataFrame] = []
-    undecided, stalled = None, False
+    undecided, replay = None, False
     while True:
-        winners = stage(_replay_chains(undecided, task_rows) if stalled else _earliest_on_both_keys(keys), "kept").df
+        winners = stage(_replay_chains(undecided, task_rows) if replay else _earliest_on_both_keys(keys), "kept").df
         kept.append(winners)
         for key in ("title", "doi"):
             keys = lookup(keys, winners.select(key).dropna(), [key], "left_anti")
         undecided, previous = stage(keys, "undecided", first=F.min("ingest_seq")), undecided
+        stalled = previous is not None and undecided.rows > previous.rows / 2
         if previous:
-            stalled = not stalled and undecided.rows > previous.rows / 2
             previous.discard()
-        if undecided.rows <= task_rows:
+        if undecided.rows <= (task_rows if stalled else min(task_rows, _NOT_WORTH_A_PASS)):
             break
-        keys = undecided.df
+        keys, replay = undecided.df, stalled and not replay
     if undecided.rows:
         kept.append(_replay_chains(undecided, task_rows))
     return reduce(DataFrame.union, kept)

@@ -24,19 +24,18 @@ def verdicts(raw: DataFrame, store: DataFrame) -> DataFrame:
     The outcome is that of taking the records one by one in ingest_seq order. Only titles and DOIs go through the
     duplicate checks; abstracts and the other wide columns are not read.
     """
-    judged = validate(raw)
-    matched = match_known_records(clean_title(judged).select("ingest_seq", "title", "doi", "valid"), store)
-    keys = stage(matched.where("valid").select("ingest_seq", "title", real_doi().alias("doi"), "known_by"), "keys").df
-    kept = first_arrivals(keys.where("known_by IS NULL").drop("known_by"))
-    duplicates = keys.join(kept, "ingest_seq", "left_anti").selectExpr(
-        "ingest_seq", "coalesce('known_' || known_by, 'repeated_in_batch') AS duplicate_reason"
-    )
-    return judged.join(duplicates, "ingest_seq", "left").selectExpr(
+    columns = ("ingest_seq", "collector", "received_at", "reject_reason", "title", real_doi().alias("doi"))
+    judged = stage(clean_title(validate(raw)).select(*columns), "judged")
+    matched = stage(match_known_records(judged.df, store, judged.rows), "matched").df
+    judged.discard()
+    fresh = matched.where("reject_reason IS NULL AND known_by IS NULL").select("ingest_seq", "title", "doi")
+    kept = first_arrivals(fresh).selectExpr("ingest_seq", "true AS kept")
+    return matched.join(kept, "ingest_seq", "left").selectExpr(
         "ingest_seq",
         "collector",
         "received_at",
-        "CASE WHEN NOT valid THEN 'invalid' WHEN duplicate_reason IS NULL THEN 'inserted' ELSE 'duplicate' END status",
-        "coalesce(reject_reason, duplicate_reason) AS reason",
+        "CASE WHEN kept THEN 'inserted' WHEN reject_reason IS NULL THEN 'duplicate' ELSE 'invalid' END AS status",
+        "if(kept, NULL, coalesce(reject_reason, 'known_' || known_by, 'repeated_in_batch')) AS reason",
     )
 
 

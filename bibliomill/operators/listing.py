@@ -28,8 +28,9 @@ RESULT_PICKS = {
 
 # Spark cannot prune what a Python task picks, so each use names its own picks.
 FOR_COUNTING = ("title_texts", "date_texts")
-FOR_RECORDS = (*FOR_COUNTING, "author_texts", "full_abstract_texts", "short_abstract_texts", "hrefs")
-FOR_FULL_TITLES = ("title_texts", "full_titles", "full_dates")
+FOR_CANDIDATES = (*FOR_COUNTING, "hrefs")
+FOR_RECORDS = (*FOR_CANDIDATES, "author_texts", "full_abstract_texts", "short_abstract_texts")
+FOR_FULL_TITLES = (*FOR_CANDIDATES, "full_titles", "full_dates")
 
 # How a year stands in a result's date line, and a preprint's identifier in its link.
 YEAR_PATTERN = "(?:19|20)[0-9]{2}"
@@ -81,12 +82,12 @@ def skip_reason(title_texts: Column | str, date_texts: Column | str, site: Listi
 
 
 def extract_listing(listings: DataFrame) -> DataFrame:
-    """One row per search result of ``read_listings``, with its ``position`` on the page, its texts and ``title``."""
+    """One row per search result of ``read_listings``, with its ``position``, its texts, ``title`` and ``href``."""
     page_columns = [name for name in listings.columns if name != "results"]
     return (
         listings.selectExpr(*page_columns, "posexplode(results) AS (index, result)")
         .selectExpr(*page_columns, "index + 1 AS position", "result.*")
-        .withColumn("title", _title("title_texts"))
+        .withColumns({"title": _title("title_texts"), "href": F.get("hrefs", 0)})
     )
 
 
@@ -113,10 +114,10 @@ def extract_abstract(results: DataFrame) -> DataFrame:
 
 
 def derive_identifiers(results: DataFrame, site: ListingSite) -> DataFrame:
-    """Add ``href``, and a ``doi`` and ``url`` that all versions of a preprint share. Old-style links give no DOI."""
+    """Add a ``doi`` and ``url`` that all versions of a preprint share. Old-style links give no DOI."""
     identifier = F.regexp_substr("href", F.lit(IDENTIFIER_PATTERN))
     canonical_url = F.concat(F.lit(f"{site.url}/abs/"), identifier)
-    return results.withColumn("href", F.get("hrefs", 0)).withColumns(
+    return results.withColumns(
         {
             "doi": F.concat(F.lit(site.doi_prefix), identifier),
             "url": F.coalesce(canonical_url, absolute_url(empty_to_null("href"), site.url)),

@@ -7,7 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliomill.operators.ingest import COUNTERS, ingest_progress, ingest_stats, to_publications, verdicts, with_verdicts
+from bibliomill.operators.ingest import (
+    COUNTERS,
+    ingest_progress,
+    ingest_stats,
+    to_publications,
+    verdicts,
+    with_verdicts,
+)
 from bibliomill.operators.validation import validate
 from bibliomill.schemas import RAW_FIELDS
 from bibliomill.session import run_together

@@ -7,7 +7,7 @@ beside a baseline that ignores the row. Predictions always come from the model a
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from types import ModuleType
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,17 @@ log = logging.getLogger(__name__)
 SKETCHES = "author_sketches"
 
 
+class Learner(Protocol):
+    """What a module must offer to be trained here: the column it predicts, which rows teach it, and two steps."""
+
+    TARGET: str
+    IS_LABELLED: str
+
+    def fit(self, training: DataFrame, model: Draft) -> None: ...
+
+    def predict(self, publications: DataFrame, model: Version) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class Trained:
     """Every publication's label and prediction, the held-out ``quality`` and the published ``model``."""
@@ -58,7 +69,7 @@ def _log_error(labelled: DataFrame) -> DataFrame:
 
 
 def _train(
-    learner: ModuleType, judge: Callable[[DataFrame], DataFrame], publications: DataFrame, model: str, held_out_from: str
+    learner: Learner, assess: Callable[[DataFrame], DataFrame], publications: DataFrame, model: str, held_out_from: str
 ) -> Trained:
     target = learner.TARGET
     rows = publications.withColumn("held_out", scraped_since(held_out_from))
@@ -67,7 +78,7 @@ def _train(
     predictions = learner.predict(rows, draft.version).select("ingest_seq", "held_out", target, f"predicted_{target}")
     predictions = stage(predictions, "predictions").df
     labelled = predictions.where(learner.IS_LABELLED).toDF("ingest_seq", "held_out", "label", "predicted")
-    draft.version.notes["quality"] = quality = judge(labelled).first().asDict()
+    draft.version.notes["quality"] = quality = assess(labelled).first().asDict()
     log.info("model of %s at %s, on rows scraped from %s: %s", target, model, held_out_from, quality)
     return Trained(predictions, quality, draft.publish())
 

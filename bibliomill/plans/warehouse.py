@@ -2,13 +2,14 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bibliomill.functions.records import scraped_since
-from bibliomill.operators.numbering import number_entries
+from bibliomill.operators.numbering import number_entries, number_rows
 from bibliomill.sources.exports import export_bodies, export_records, parse_exports, unusable_exports
 from bibliomill.sources.jdbc import copy_to_database
 from bibliomill.sources.scratch import Staged, scratch_scope, stage
@@ -78,14 +79,13 @@ def load_star(spark: SparkSession, store: str, warehouse: str) -> Version:
     return write_warehouse(read_publications(spark, store), warehouse)
 
 
-def read_exports(spark: SparkSession, exports: Sequence[str]) -> Staged:
-    """Parse a table of export files, or the files themselves if their names end in .json."""
-    if all(path.endswith(".json") for path in exports):
-        bodies = export_bodies(spark, exports)
-    elif len(exports) == 1:
-        bodies = spread(scan(spark, "export_files", exports[0]), "file_id")
+def read_exports(spark: SparkSession, exports: Sequence[str], format: str = "parquet") -> Staged:
+    """Parse tables of export files or, with the format 'json', the files themselves in the order of their names."""
+    if format == "json":
+        bodies = number_rows(export_bodies(spark, exports), ["file_name"], "file_id", start=1)
     else:
-        raise ValueError("give either one table of export files or only .json files")
+        tables = (scan(spark, "export_files", location, format) for location in exports)
+        bodies = spread(reduce(DataFrame.union, tables), "file_id")
     parsed = stage(
         parse_exports(bodies),
         "exports",
@@ -98,9 +98,11 @@ def read_exports(spark: SparkSession, exports: Sequence[str]) -> Staged:
 
 
 @scratch_scope()
-def load_star_from_exports(spark: SparkSession, exports: Sequence[str], warehouse: str) -> Version:
+def load_star_from_exports(
+    spark: SparkSession, exports: Sequence[str], warehouse: str, format: str = "parquet"
+) -> Version:
     """Rebuild the five-table star from JSON exports. Unusable files and records without a year are listed beside it."""
-    parsed = read_exports(spark, exports)
+    parsed = read_exports(spark, exports, format)
     records = export_records(parsed.df)
     dated = fill_defaults(records.where("year IS NOT NULL"))
     rows = number_entries(dated, parsed.df, "file_id", parsed.totals["most_records"], "pub_id").drop("authors")

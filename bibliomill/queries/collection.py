@@ -32,7 +32,7 @@ def extract_listing(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Every search result with its title, its year and the reason, if any, to skip it."""
-    results = listing.extract_year(_results(spark, folder, listing.FOR_COUNTING), PREPRINT_SITE)
+    results = listing.extract_year(_results(spark, folder, listing.FOR_CANDIDATES), PREPRINT_SITE)
     return results.select("page_id", "position", "title", "year", "skip_reason")
 
 
@@ -44,7 +44,7 @@ def listing_authors_abstracts(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_identifiers(spark: SparkSession, folder: str) -> DataFrame:
     """Every search result's link, and the DOI and address derived from it."""
-    results = listing.derive_identifiers(_results(spark, folder), PREPRINT_SITE)
+    results = listing.derive_identifiers(_results(spark, folder, listing.FOR_CANDIDATES), PREPRINT_SITE)
     return results.select("page_id", "position", "href", "doi", "url")
 
 

@@ -1,6 +1,9 @@
 WITH mentions AS (
     SELECT ingest_seq, year, keyword, citations, len(team) AS k, unnest(team) AS author
-    FROM (SELECT *, list_distinct(list_filter(coalesce(authors, []), lambda name: name NOT IN ('', 'Unknown'))) AS team FROM publications)
+    FROM (
+        SELECT *, list_distinct(list_filter(coalesce(authors, []), lambda name: name NOT IN ('', 'Unknown'))) AS team
+        FROM publications
+    )
     WHERE year IS NOT NULL AND country IS NOT NULL
 ),
 ranked AS (

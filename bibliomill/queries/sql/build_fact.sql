@@ -1,7 +1,9 @@
 WITH facts AS (
     SELECT * REPLACE (coalesce(city, 'Inconnu') AS city, coalesce(keyword, 'Non spécifié') AS keyword,
                       coalesce(latitude, 0) AS latitude, coalesce(longitude, 0) AS longitude,
-                      list_distinct(list_filter(coalesce(authors, []), lambda name: name NOT IN ('', 'Unknown'))) AS authors)
+                      list_distinct(
+                          list_filter(coalesce(authors, []), lambda name: name NOT IN ('', 'Unknown'))
+                      ) AS authors)
     FROM publications
     WHERE year IS NOT NULL AND country IS NOT NULL
 )

@@ -1,5 +1,7 @@
 WITH RECURSIVE targets AS (
-    SELECT translate(doi, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS cited, min(ingest_seq) AS target
+    SELECT translate(
+        doi, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS cited, min(ingest_seq) AS target
     FROM publications
     WHERE NOT starts_with(doi, 'local:')
     GROUP BY ALL

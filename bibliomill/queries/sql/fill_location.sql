@@ -6,5 +6,7 @@ UNION ALL
 SELECT ingest_seq, l.country, l.city, l.latitude, l.longitude, l.affiliation, l.institution, true
 FROM publications p
 JOIN numbered l
-  ON number = floor(('0x' || left(md5('location:' || ingest_seq), 8))::BIGINT / 4294967296 * (SELECT count(*) FROM locations))
+  ON number = floor(
+      ('0x' || left(md5('location:' || ingest_seq), 8))::BIGINT / 4294967296 * (SELECT count(*) FROM locations)
+  )
 WHERE p.country IS NULL

@@ -1,7 +1,9 @@
 WITH terms AS (
     SELECT *, count(*) OVER (PARTITION BY term) AS n
     FROM (
-        SELECT DISTINCT ingest_seq, lower(regexp_replace(entry, '^[\x09-\x0D\x1C-\x1F\x85\pZ]+|[\x09-\x0D\x1C-\x1F\x85\pZ]+$', '', 'g')) AS term
+        SELECT DISTINCT ingest_seq, lower(
+            regexp_replace(entry, '^[\t-\r\x1C-\x1F\x85\pZ]+|[\t-\r\x1C-\x1F\x85\pZ]+$', '', 'g')
+        ) AS term
         FROM (SELECT ingest_seq, unnest(keywords) AS entry FROM publications)
     )
     WHERE term != ''

@@ -1,4 +1,7 @@
-WITH titled AS (SELECT ingest_seq, trim(regexp_replace(title, '[\x09-\x0D\x1C-\x1F\x85\pZ]+', ' ', 'g'), ' ') AS title, doi FROM raw_publications)
+WITH titled AS (
+    SELECT ingest_seq, trim(regexp_replace(title, '[\t-\r\x1C-\x1F\x85\pZ]+', ' ', 'g'), ' ') AS title, doi
+    FROM raw_publications
+)
 SELECT t.ingest_seq, lower(t.title[1:30]) AS prefix, count(p.ingest_seq) > 0 AS known, count(p.ingest_seq) AS matches,
        min(p.ingest_seq) AS stored_seq
 FROM (SELECT *, lower(title[1:30]) AS beginning FROM titled WHERE title IS NOT NULL) t

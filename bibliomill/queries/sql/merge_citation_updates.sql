@@ -1,6 +1,10 @@
 WITH sightings AS (
     SELECT ingest_seq, doi,
-           try_cast(regexp_extract(citations, '^[\x09-\x0D\x1C-\x1F\x85\pZ]*([+-]?[0-9]+)[\x09-\x0D\x1C-\x1F\x85\pZ]*$', 1) AS INTEGER) AS seen
+           try_cast(
+               regexp_extract(
+                   citations, '^[\t-\r\x1C-\x1F\x85\pZ]*([+-]?[0-9]+)[\t-\r\x1C-\x1F\x85\pZ]*$', 1
+               ) AS INTEGER
+           ) AS seen
     FROM raw_publications
     WHERE doi != '' AND NOT starts_with(doi, 'local:')
 ),

@@ -1,5 +1,7 @@
 WITH targets AS (
-    SELECT translate(doi, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS cited, min(ingest_seq) AS target
+    SELECT translate(
+        doi, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS cited, min(ingest_seq) AS target
     FROM publications
     WHERE NOT starts_with(doi, 'local:')
     GROUP BY ALL
@@ -9,7 +11,12 @@ entries AS (
     FROM (SELECT ingest_seq AS source, unnest(cited_dois) AS entry FROM publications)
 ),
 links AS (SELECT DISTINCT source, target FROM entries JOIN targets USING (cited) WHERE source != target),
-teams AS (SELECT ingest_seq, list_distinct(list_filter(coalesce(authors, []), lambda name: name NOT IN ('', 'Unknown'))) AS team FROM publications),
+teams AS (
+    SELECT ingest_seq, list_distinct(
+        list_filter(coalesce(authors, []), lambda name: name NOT IN ('', 'Unknown'))
+    ) AS team
+    FROM publications
+),
 own_links AS (
     SELECT target
     FROM links JOIN teams a ON a.ingest_seq = source JOIN teams b ON b.ingest_seq = target

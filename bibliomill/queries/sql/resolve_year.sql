@@ -1,3 +1,5 @@
 SELECT *,
-       try_cast(regexp_extract(date_pub, '^[\x09-\x0D\x1C-\x1F\x85\pZ]*([+-]?[0-9]+)[\x09-\x0D\x1C-\x1F\x85\pZ]*$', 1) AS INTEGER) AS year
+       try_cast(
+           regexp_extract(date_pub, '^[\t-\r\x1C-\x1F\x85\pZ]*([+-]?[0-9]+)[\t-\r\x1C-\x1F\x85\pZ]*$', 1) AS INTEGER
+       ) AS year
 FROM legacy_publications

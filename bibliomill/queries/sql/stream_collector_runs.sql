@@ -4,7 +4,8 @@ WITH judged AS (
                 WHEN coalesce(source, '') = '' THEN 'missing_source'
                 WHEN length(title) < 5 THEN 'short_title'
                 WHEN coalesce(year, '') = '' THEN NULL
-                WHEN NOT regexp_full_match(year, '[\x09-\x0D\x1C-\x1F\x85\pZ]*[+-]?[0-9]+[\x09-\x0D\x1C-\x1F\x85\pZ]*') THEN 'year_not_integer'
+                WHEN NOT regexp_full_match(year, '[\t-\r\x1C-\x1F\x85\pZ]*[+-]?[0-9]+[\t-\r\x1C-\x1F\x85\pZ]*')
+                THEN 'year_not_integer'
                 WHEN NOT regexp_extract(year, '[+-]?[0-9]+')::DOUBLE BETWEEN 1950 AND 2030 THEN 'year_out_of_range'
            END AS reject_reason
     FROM raw_publications

@@ -44,7 +44,8 @@ def backup_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def restore_store_dump(spark: SparkSession, folder: str) -> DataFrame:
     """The last version of each document in the dumps of the schemaless store, typed."""
-    return maintenance.restore_dump(spark, table_path(folder, "store_dump"), new_folder(spark, "dump")).read("documents")
+    restored = maintenance.restore_dump(spark, table_path(folder, "store_dump"), new_folder(spark, "dump"))
+    return restored.read("documents")
 
 
 def merge_citation_updates(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,27 +4,25 @@ import contextvars
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkConf, SparkContext, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # The jobs give the same results on any session. These settings only make them quicker or quieter.
 DEFAULT_SETTINGS = {
+    "spark.app.name": "bibliomill",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` win over those given to spark-submit, which win over the defaults."""
-    SparkContext._ensure_initialized(conf=SparkConf().setAll(list((settings or {}).items())))
-    conf = SparkConf()
-    for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).appName("bibliomill").config(map=dict(settings or {})).getOrCreate()
+    """Start a session with the default settings, as far as ``settings`` does not say otherwise."""
+    return SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def run_together[T](spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:

@@ -1,9 +1,9 @@
 """JSON-array exports of other collections, as they wait for the warehouse load."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliomill.functions.json_values import json_int, json_number, json_text, json_texts, parse_whole
@@ -24,15 +24,19 @@ EXPORT_FIELDS = {
 
 
 def export_bodies(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """A few named JSON files as a table of exports, in the given order. A missing file has a null body."""
+    """JSON files, or folders of them, as ``file_name`` and ``body``. A missing or empty file has a null body."""
+    present = [path for path in paths if files.exists(spark, path)]
+    texts = spark.read.text(present, wholetext=True, recursiveFileLookup=True)
+    # Spark gives no row for a file without content, so the names come from its listing and not from its rows.
+    listed = [*texts.inputFiles(), *set(paths).difference(present)]
+    names = spark.createDataFrame(pa.table({"file_name": pa.array(listed, pa.string())}))
+    bodies = texts.select(_comparable("_metadata.file_path").alias("path"), F.col("value").alias("body"))
+    return names.join(bodies, _comparable("file_name") == bodies["path"], "left").drop("path")
 
-    def one_file(file_id: int, path: str) -> DataFrame:
-        body = spark.range(1).selectExpr("string(NULL) AS body")
-        if files.exists(spark, path):
-            body = spark.read.text(path, wholetext=True).selectExpr("first(value) AS body")
-        return body.select(F.lit(file_id).cast("bigint").alias("file_id"), F.lit(path).alias("file_name"), "body")
 
-    return reduce(DataFrame.union, (one_file(file_id, path) for file_id, path in enumerate(paths, 1)))
+def _comparable(uri: str) -> Column:
+    """One file's address may be spelled with one slash after the scheme or with three."""
+    return F.regexp_replace(uri, ":///", ":/")
 
 
 def parse_exports(exports: DataFrame) -> DataFrame:

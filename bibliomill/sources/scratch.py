@@ -7,7 +7,6 @@ and removes nothing outside it.
 
 import tempfile
 import threading
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar

@@ -13,8 +13,8 @@ Batches = Iterator[pa.RecordBatch]
 
 def _as_vectors(batch: pa.RecordBatch, rows: np.ndarray, words: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
     offsets = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
-    lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in (("words", words), ("weights", weights))}
-    return pa.record_batch({"ingest_seq": batch["ingest_seq"], **lists})
+    lists = (pa.ListArray.from_arrays(offsets, values) for values in (words, weights))
+    return pa.record_batch([batch["ingest_seq"], *lists], ["ingest_seq", "words", "weights"])
 
 
 def unit_vectors(total: int, batches: Batches) -> Batches:

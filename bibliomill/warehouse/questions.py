@@ -98,7 +98,7 @@ def author_ranking(star: Star, by: Sequence[str], where: Column | str | None = N
 
 
 def member_usage(star: Star, earlier: Star) -> DataFrame:
-    """Every member of every dimension, its number of ``publications`` and whether it was ``added`` since ``earlier``."""
+    """Every dimension member, its number of ``publications`` and whether it was ``added`` since ``earlier``."""
 
     def members(tables: Star, dimension: Dimension) -> DataFrame:
         return tables[dimension.table].selectExpr(

@@ -65,22 +65,25 @@ def publications(rng):
 def raw_publications(rng, stored):
     spaced = f"{WIDE}Odd{NO_BREAK}{SEPARATOR}white\t\nspace{ZERO_WIDTH}{NEXT_LINE}"
     titles = [None, "", "abcd", "𝛽𝛽𝛽𝛽", "     ", "a   b", "100% a", spaced, *STOCK_TITLES]
-    years = [None, "", " ", "n/a", "0", "1949", "1950", "2030", "2031", "2020.0", "+02020", f"2020{WIDE}", "9" * 30, "٢٠٢٠"]
+    years = [None, "", " ", "n/a", "0", "1949", "1950", "2030", "2031"]
+    years += ["2020.0", "+02020", f"2020{WIDE}", "9" * 30, "٢٠٢٠"]
     authors = [
-        None, "", "  ", "A, B", "[]", "null", '"Ana"', '[" Ana ", "", null, "Ana"]', '["Ana", 1]', '["Ana"] x', "['Ana']",
-        '["Ana",]', '["Ana", "B', '[["Ana"]]', '{"name": "Ana"}', json.dumps([f"É{NO_BREAK}", 'q"\\'], indent=1),
+        None, "", "  ", "A, B", "[]", "null", '"Ana"', '[" Ana ", "", null, "Ana"]',
+        '["Ana", 1]', '["Ana"] x', "['Ana']", '["Ana",]', '["Ana", "B', '[["Ana"]]', '{"name": "Ana"}',
+        json.dumps([f"É{NO_BREAK}", 'q"\\'], indent=1),
     ]
     numbers = [None, "", " ", "12", " -3 ", "+7", "1e3", "12.0", "many", "2147483647", "2147483648", "1_0"]
     degrees = [None, "", "48.85", " -1.5e1 ", ".5", "5.", "48,85", "NaN", "Infinity", "1e999", "1d", "0x1p3"]
+    day, half_hour, tick = timedelta(days=1), timedelta(minutes=30), timedelta(microseconds=1)
     rows, received = [], JULY
     for number in range(300):
-        received += rng.choice([timedelta(0), timedelta(minutes=30), timedelta(minutes=30, microseconds=1)] * 3 + [-timedelta(hours=1)])
+        received += rng.choice([timedelta(0), half_hour, half_hour + tick] * 3 + [-2 * half_hour])
         known = rng.choice(stored)
         row = {
             "ingest_seq": 2**58 + number * 3,
             "collector": rng.choice(["index"] * 4 + ["Index", ""]),
             "received_at": received,
-            "fetched_at": rng.choice([None, received - timedelta(hours=24), received - timedelta(days=1, microseconds=1)]),
+            "fetched_at": rng.choice([None, received - day, received - day - tick]),
             "title": rng.choice([_title(rng), _title(rng), f" {known['title']}\n", rng.choice(titles)]),
             "doi": rng.choice([None, "", " ", "local:1", "10.5555/pending", known["doi"], f"10.5555/r.{number}"]),
             "source": rng.choice([None, "", " ", *["Index", "Library", "Émile"] * 4]),
@@ -96,16 +99,20 @@ def raw_publications(rng, stored):
         }
         if number % 5 == 0:
             link = number // 5
-            row |= {"title": f"Chained {link // 2}", "doi": f"10.5555/c.{(link + 1) // 2}", "source": "Index", "year": None}
+            row |= {"title": f"Chained {link // 2}", "doi": f"10.5555/c.{(link + 1) // 2}"}
+            row |= {"source": "Index", "year": None}
         rows.append(row)
     return rows
 
 
 def _search_result(rng):
     identifier = f"24{rng.randint(1, 2):02}.{rng.randint(1, 9):05}"
-    links = ["", "<a>none</a>", '<a href="">x</a>', "<a href=/abs/cs/0112017>old</a>", '<a href="http://b.example/?a=1&amp;b">x</a>']
-    titles = ["", "<p class='title is-5'> \n</p>", "<p class='subtitle is-5'>Not it</p>", "<p class='title is-5'>Ox</p>"]
-    dates = ["", "<p class=is-size-7>May 2014</p>", "<p class=is-size-7>no. 120195</p>", "<p class=is-size-7><b>2016</b> or 2027"]
+    links = ["", "<a>none</a>", '<a href="">x</a>', "<a href=/abs/cs/0112017>old</a>"]
+    links += ['<a href="http://b.example/?a=1&amp;b">x</a>']
+    titles = ["", "<p class='title is-5'> \n</p>", "<p class='subtitle is-5'>Not it</p>"]
+    titles += ["<p class='title is-5'>Ox</p>"]
+    dates = ["", "<p class=is-size-7>May 2014</p>", "<p class=is-size-7>no. 120195</p>"]
+    dates += ["<p class=is-size-7><b>2016</b> or 2027"]
     parts = [
         rng.choice(['<li class="arxiv-result">', "<LI CLASS='new arxiv-result'>", '<li class="arxiv-result">']),
         f'<p class="list-title">{rng.choice([*links, *[f'<a href="/abs/{identifier}v2">id</a>'] * 8])}</p>',
@@ -113,7 +120,7 @@ def _search_result(rng):
         rng.choice([*titles, *[f'<p class="is-5 title"> {_title(rng)}&nbsp; &amp; <span>hit</span> end'] * 8]),
         rng.choice(["<p class=authors></p>", '<p class=authors><a> Ana </a>, <a></a><i><a>Bo<b>ld</b> C</a></i></p>']),
         rng.choice(["", '<span class="abstract-short">Short&hellip; <a>More</a></span>']),
-        rng.choice(["", '<span class="abstract-full"> </span>', '<span class="abstract-full">A <b>lost</b>word</span>']),
+        rng.choice(["", "<span class=abstract-full> </span>", '<span class="abstract-full">A <b>lost</b>word</span>']),
         rng.choice([*dates, *["<p class='is-size-7'>Submitted 2023</p>"] * 4]),
         rng.choice(["", "</li>"]),
     ]
@@ -140,20 +147,21 @@ def portal_pages(rng):
     searches = [
         None,
         "<p>Nothing",
-        "<a href=/document/9>x</a><h2><a name=top></a><span><a href='/document/1'>A</a></span><a href=/document/1></a></h2>",
+        "<a href=/document/9>x</a><h2><a name=top></a>"
+        "<span><a href='/document/1'>A</a></span><a href=/document/1></a></h2>",
         '<a href="/Document/2">no</a><a href="https://portal.example/document/2">B</a>',
         *(f"<h2><a href='/document/{number}'>C</a></h2>" for number in (1, 3, 4, 5, 9)),
         '<h2><a href="">empty</a></h2>',
     ]
-    details = [None, "<h1> <b>Cut</b></h1>", "<h1></h1><div class='a document-title'><b><span>T&amp;T</span></b></div>", "<h1>Plain"]
+    title_block = "<h1></h1><div class='a document-title'><b><span>T&amp;T</span></b></div>"
+    details = [None, "<h1> <b>Cut</b></h1>", title_block, "<h1>Plain"]
     rows = [{"page_kind": "search", "url": "https://portal.example/document/9", "html": html} for html in searches]
     for number in (1, 1, 1, 2, 2, 3, 4, 5):
         url = f"https://portal.example/document/{number}"
         rows.append({"page_kind": "detail", "url": url, "html": details[len(rows) % len(details)]})
-    return [
-        {"page_id": index, "keyword": rng.choice(KEYWORDS), "fetched_at": JULY + timedelta(hours=rng.randrange(2)), **row}
-        for index, row in enumerate(rows)
-    ]
+    for index, row in enumerate(rows):
+        row.update(page_id=index, keyword=rng.choice(KEYWORDS), fetched_at=JULY + timedelta(hours=rng.randrange(2)))
+    return rows
 
 
 def export_files(rng):
@@ -185,7 +193,8 @@ def export_files(rng):
 
 
 def store_dump(rng):
-    times = ["2025-10-05T02:30:00Z", "2025-07-05T00:59:48.012Z", "2025-07-05T00:59:48.123456+05:30", "2025-02-30T00:00:00Z"]
+    times = ["2025-10-05T02:30:00Z", "2025-07-05T00:59:48.012Z", "2025-07-05T00:59:48.123456+05:30"]
+    times += ["2025-02-30T00:00:00Z"]
     values = {
         "_id": [*({"$oid": f"id{number}"} for number in range(20)), {"$oid": ""}, {"$oid": 7}, "id1", None],
         "title": [None, " Tïtle ", ""],
@@ -204,7 +213,9 @@ def store_dump(rng):
 
 def legacy_publications(rng):
     dates = [None, "", "2021", f" 2021{NO_BREAK}", "-4", "0", "2021-04-17", "2020.7", "20210417", "99999999999"]
-    rows = [{"title": rng.choice([None, " T "]), "date_pub": date, "country": rng.choice(COUNTRIES)} for date in dates * 3]
+    rows = [
+        {"title": rng.choice([None, " T "]), "date_pub": date, "country": rng.choice(COUNTRIES)} for date in dates * 3
+    ]
     return rows + rows[:8]
 
 

@@ -30,7 +30,11 @@ class Node:
         return [child for parent, child in self.walk() if isinstance(child, str) and wanted(parent)]
 
     def hrefs(self, wanted):
-        return [link.attributes["href"] for link in self.nodes(lambda n: n.is_a("a") and "href" in n.attributes and wanted(n))]
+        links = self.nodes(lambda n: n.is_a("a") and "href" in n.attributes and wanted(n))
+        return [link.attributes["href"] for link in links]
+
+    def full_text_of_first(self, wanted):
+        return "".join(text for node in self.nodes(wanted)[:1] for text in node.texts())
 
 
 class Tree(HTMLParser):
@@ -78,11 +82,12 @@ def search_result(item):
     is_title, is_date = lambda n: n.is_a("p", "title", "is-5"), lambda n: n.is_a("p", "is-size-7")
     title, year = (first(item.texts(is_title)) or "").strip() or None, year_in(first(item.texts(is_date)))
     names = [name.strip() for name in item.texts(lambda n: n.is_a("a") and n.inside("p", "authors")) if name.strip()]
-    parts = item.texts(lambda n: n.is_a("span", "abstract-full")) or item.texts(lambda n: n.is_a("span", "abstract-short"))
+    parts = item.texts(lambda n: n.is_a("span", "abstract-full"))
+    parts = parts or item.texts(lambda n: n.is_a("span", "abstract-short"))
     href = first(item.hrefs(lambda n: n.inside("p", "list-title")))
     identifier = re.search(r"[0-9]{4}\.[0-9]{4,5}", href or "")
     path = f"/abs/{identifier[0]}" if identifier else href
-    full_title, full_date = ("".join(n.texts()) if (n := first(item.nodes(kind))) else "" for kind in (is_title, is_date))
+    full_title, full_date = item.full_text_of_first(is_title), item.full_text_of_first(is_date)
     return {
         "title": title,
         "year": year,
@@ -134,6 +139,7 @@ def read_portal_page(page):
     root = Tree(page["html"]).root
     in_headings = root.hrefs(lambda n: n.inside("h2"))
     links = in_headings or root.hrefs(lambda n: "document" in n.attributes["href"])
-    titles = root.texts(lambda n: n.is_a("h1")) or root.texts(lambda n: n.is_a("span") and n.inside(None, "document-title"))
+    titles = root.texts(lambda n: n.is_a("h1"))
+    titles = titles or root.texts(lambda n: n.is_a("span") and n.inside(None, "document-title"))
     link = first([href if href.startswith("http") else f"https://portal.example{href}" for href in links])
     return page | {"candidates": len(links), "fallback": not in_headings, "link": link, "title": first(titles)}

@@ -76,17 +76,21 @@ def _same(a, b):
     return a == b
 
 
-def assert_rows(df, expected, ordered=False):
-    """The DataFrame has exactly the expected rows, which are dicts with at least its columns."""
+def _sort_key(row):
+    return repr([round(value, 6) + 0.0 if isinstance(value, float) else value for value in row])
+
+
+def assert_rows(result, expected, ordered=False):
+    """A DataFrame or Arrow table has exactly the expected rows, which are dicts with at least its columns."""
+    table = result if isinstance(result, pa.Table) else result.toArrow()
 
     def as_tuples(rows):
-        values = [tuple(row[name] for name in df.columns) for row in rows]
-        rounded = lambda row: repr([round(value, 6) + 0.0 if isinstance(value, float) else value for value in row])
-        return values if ordered else sorted(values, key=rounded)
+        values = [tuple(row[name] for name in table.column_names) for row in rows]
+        return values if ordered else sorted(values, key=_sort_key)
 
-    actual, wanted = as_tuples(rows_of(df)), as_tuples(expected)
+    actual, wanted = as_tuples(table.to_pylist()), as_tuples(expected)
     for found, due in zip(actual, wanted):
-        assert all(map(_same, found, due)), f"{df.columns}: {found} != {due}"
+        assert all(map(_same, found, due)), f"{table.column_names}: {found} != {due}"
     assert len(actual) == len(wanted)
 
 

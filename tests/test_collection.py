@@ -105,7 +105,8 @@ def test_landing_folder_and_direct_crawl_fill_a_store_alike(spark, odd_folder, t
     again = collect.crawl_to_store(spark, pages, store, PREPRINT_SITE)
     assert again.counts["inserted"] == 0
     stored = read_publications(spark, store).orderBy("ingest_seq")
-    assert_rows(stored.select("title", "doi", "authors", "scraped_at", "spider_name", "country"), expected, ordered=True)
+    stamped = stored.select("title", "doi", "authors", "scraped_at", "spider_name", "country")
+    assert_rows(stamped, expected, ordered=True)
     numbers = stored.select("ingest_seq").union(again.store.read(QUARANTINE).select("ingest_seq"))
     assert numbers.distinct().count() == 2 * len(outcomes)
 
@@ -115,9 +116,11 @@ def test_site_is_a_parameter(spark, tmp_path):
               <b>work</b><p class=is-size-7><b>2010</b>"""
     page = {"crawl_id": 1, "keyword": "k", "url": "u", "fetched_at": JULY, "html": html}
     rows = [page | {"page_id": offset, "page_offset": offset} for offset in (0, 50)]
-    site = ListingSite("https://b.example", "10.1/b.", "B", "B preprint", first_year=2010, max_offset=0, inline_text=True)
+    limits = {"first_year": 2010, "max_offset": 0, "inline_text": True}
+    site = ListingSite("https://b.example", "10.1/b.", "B", "B preprint", **limits)
     pages = write_table(tmp_path / "pages.parquet", "listing_pages", rows)
-    [found] = rows_of(collect.extract_to_landing(spark, pages, str(tmp_path / "landing"), site, first_seq=90).read(FEED))
+    landed = collect.extract_to_landing(spark, pages, str(tmp_path / "landing"), site, first_seq=90)
+    [found] = rows_of(landed.read(FEED))
     assert (found["ingest_seq"], found["year"], found["source"], found["journal"]) == (90, "2010", "B", "B preprint")
     assert found["title"].split() == ["Old", "work"]
     assert (found["doi"], found["url"]) == ("10.1/b.1001.0001", "https://b.example/abs/1001.0001")
@@ -138,4 +141,5 @@ def test_harvest(spark, folder, portal, tmp_path):
         expected.append(search | {"detail_page_id": detail["page_id"], "title": detail["title"], "status": status})
     assert_rows(collection.harvest_portal_titles(spark, folder), expected)
     harvest = collect.harvest_portal(spark, f"{folder}/portal_pages.parquet", str(tmp_path), PORTAL_URL)
-    assert_rows(harvest.read("to_fetch"), {row["link"]: row for row in expected if row["status"] == "not_fetched"}.values())
+    unfetched = {row["link"] for row in expected if row["status"] == "not_fetched"}
+    assert_rows(harvest.read("to_fetch"), [{"link": link} for link in unfetched])

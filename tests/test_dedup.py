@@ -56,12 +56,15 @@ def test_chains_that_do_not_fit_one_task(spark, lengths):
 
 def test_passes_alone_settle_dense_conflicts_with_hot_keys(spark):
     rng = random.Random(1)
-    keys = [(f"t{max(0, rng.randint(-20, 40))}", rng.choice([None, "hot", f"d{rng.randrange(40)}"])) for _ in range(600)]
-    check(spark, keys, task_rows=1)
+    titles = [f"t{max(0, rng.randint(-20, 40))}" for _ in range(600)]
+    check(spark, [(title, rng.choice([None, "hot", f"d{rng.randrange(40)}"])) for title in titles], task_rows=1)
+
+
+KEYS = st.tuples(st.sampled_from([None, "", *"ABCDEFG"]), st.sampled_from([None, "local:1", *"12345"]))
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.tuples(st.sampled_from([None, "", *"ABCDEFG"]), st.sampled_from([None, "local:1", *"12345"])), min_size=25))
+@given(st.lists(KEYS, min_size=25))
 def test_any_order_of_conflicts(spark, keys):
     check(spark, keys)
 

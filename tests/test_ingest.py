@@ -97,8 +97,9 @@ def test_author_list_of_any_length(spark):
 
 
 def test_provenance_can_be_given(spark):
-    [row] = rows_of(add_provenance(frame(spark, "raw_publications", [record(1)]), "by hand", datetime(2026, 10, 4, 2, 30)))
-    assert (row["spider_name"], row["scraped_at"]) == ("by hand", datetime(2026, 10, 4, 2, 30))
+    moment = datetime(2026, 10, 4, 2, 30)
+    [row] = rows_of(add_provenance(frame(spark, "raw_publications", [record(1)]), "by hand", moment))
+    assert (row["spider_name"], row["scraped_at"]) == ("by hand", moment)
 
 
 def yearly_totals(stored, added):
@@ -119,7 +120,8 @@ def yearly_totals(stored, added):
 
 def test_refresh(spark, sample_folder):
     stored, records = read_rows(sample_folder, "publications"), read_rows(sample_folder, "raw_publications")
-    assert_rows(queries.refresh_end_to_end(spark, sample_folder), yearly_totals(stored, plain.inserted(records, stored)))
+    expected = yearly_totals(stored, plain.inserted(records, stored))
+    assert_rows(queries.refresh_end_to_end(spark, sample_folder), expected)
 
 
 def test_refresh_resumes_and_notices_differing_totals(spark, odd_folder, tmp_path, monkeypatch):

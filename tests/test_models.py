@@ -15,7 +15,16 @@ from bibliomill.models.themes import discover_themes
 from bibliomill.plans import learning
 from bibliomill.queries import models
 from tests import plain
-from tests.tables import assert_ids_follow, assert_rows, frame, publication, read_rows, rows_of, write_folder, write_table
+from tests.tables import (
+    assert_ids_follow,
+    assert_rows,
+    frame,
+    publication,
+    read_rows,
+    rows_of,
+    write_folder,
+    write_table,
+)
 
 JUNE = datetime(2026, 6, 1)
 JOBS = {
@@ -54,7 +63,11 @@ def test_citation_model_beats_the_mean(spark, sample_folder, tmp_path):
 
 @pytest.mark.parametrize(
     ("query", "target", "wrong"),
-    [(models.classify_topic, "keyword", "New"), (models.predict_quartile, "quartile", "Q3"), (models.predict_citations, "citations", 9)],
+    [
+        (models.classify_topic, "keyword", "New"),
+        (models.predict_quartile, "quartile", "Q3"),
+        (models.predict_citations, "citations", 9),
+    ],
 )
 def test_odd_rows_get_predictions_that_ignore_held_out_labels(spark, odd_folder, tmp_path, query, target, wrong):
     rows = [row | {"held_out": row["scraped_at"] >= JUNE} for row in read_rows(odd_folder, "publications")]
@@ -93,7 +106,8 @@ def test_planted_themes_are_found(spark):
     assignments = [row | {"planted": row["ingest_seq"] % 3} for row in rows_of(found.assignments.orderBy("ingest_seq"))]
     assert assignments.pop()["theme"] is None
     assert_ids_follow(assignments, "theme", "planted")
-    assert sorted("".join({word[0] for word in row.typical_words}) for row in found.descriptions.collect()) == list("abc")
+    initials = ("".join({word[0] for word in row.typical_words}) for row in found.descriptions.collect())
+    assert sorted(initials) == ["a", "b", "c"]
 
 
 def test_spellings_are_joined_and_namesakes_kept_apart(spark):
@@ -114,13 +128,14 @@ def test_spellings_are_joined_and_namesakes_kept_apart(spark):
         for seq, (_, name, other, institution, topic) in enumerate(papers)
     ]
     resolved = rows_of(disambiguate_authors(frame(spark, "publications", rows)))
-    ruiz = [row | {"truth": papers[row["ingest_seq"]][0]} for row in resolved if row["author"] == papers[row["ingest_seq"]][1]]
+    ruiz = [row | {"truth": papers[row["ingest_seq"]][0]} for row in resolved if "ru" in row["author"].lower()]
     assert_ids_follow(ruiz, "person_id", "truth")
     assert {(row["person"], row["publications"]) for row in ruiz if row["truth"] == "physicist"} == {("Ana Ruíz", 5)}
 
 
 def test_every_named_author_gets_a_person(spark, odd_folder):
-    mentions = [row | {"author": name} for row in read_rows(odd_folder, "publications") for name in plain.named_authors(row)]
+    rows = read_rows(odd_folder, "publications")
+    mentions = [row | {"author": name} for row in rows for name in plain.named_authors(row)]
     assert_rows(models.disambiguate_authors(spark, odd_folder).dropna().select("ingest_seq", "author"), mentions)
 
 

@@ -75,7 +75,7 @@ def test_locations_too_many_to_broadcast_are_searched_by_grid(spark, tmp_path, s
 
     locations = [{"location_id": n, "country": f"Land {n}", "city": "Twin", **place(spread)} for n in range(300)]
     points = [place(90) for _ in range(200)] + locations[:5]
-    rows = [publication(seq, country=None, latitude=p["latitude"], longitude=p["longitude"]) for seq, p in enumerate(points)]
+    rows = [publication(seq, **point) | {"country": None} for seq, point in enumerate(points)]
     folder = write_folder(tmp_path, publications=rows, locations=locations)
     tables = (read_table(spark, folder, name) for name in ("publications", "locations"))
     expected = run_sql(folder, sql_statements()["locate_by_coordinates"]).to_pylist()

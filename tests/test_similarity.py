@@ -17,7 +17,7 @@ from tests.tables import assert_rows, frame, publication, read_rows, rows_of
 def products(vectors):
     """For each vector, a dict of word to weight, its products with all vectors."""
     postings = plain.grouped(((word, row, v[word]) for row, v in enumerate(vectors) for word in v), itemgetter(0))
-    columns = {word: (np.array([p[1] for p in found]), np.array([p[2] for p in found])) for word, found in postings.items()}
+    columns = {word: [np.array(values) for values in list(zip(*found))[1:]] for word, found in postings.items()}
     for vector in vectors:
         sums = np.zeros(len(vectors))
         for word, weight in vector.items():
@@ -61,7 +61,8 @@ def test_related_publications(spark, folder):
     vectors = [{word: w / (math.hypot(*text.values()) or 1) for word, w in text.items()} for text in weights]
     place = {row["ingest_seq"]: index for index, row in enumerate(publications)}
 
-    suggested = plain.grouped(rows_of(analytics.related_publications(spark, folder)), lambda row: place[row["ingest_seq"]])
+    result = rows_of(analytics.related_publications(spark, folder))
+    suggested = plain.grouped(result, lambda row: place[row["ingest_seq"]])
     reached = possible = 0
     for index, cosines in enumerate(products(vectors)):
         cosines[index] = 0

@@ -29,8 +29,8 @@ def test_distinct_authors(spark, folder):
 
 def test_later_loads_are_merged_into_the_summaries_once(spark, tmp_path):
     store, output = str(tmp_path / "store"), str(tmp_path / "sketches")
-    for rows in ([publication(5, keyword="k", authors=["Ana", "Bo"])], [publication(2, keyword="k", authors=["Bo", "Cy"])]):
-        append_publications(frame(spark, "publications", rows), store)
+    for row in (publication(5, keyword="k", authors=["Ana", "Bo"]), publication(2, keyword="k", authors=["Bo", "Cy"])):
+        append_publications(frame(spark, "publications", [row]), store)
         update_author_sketches(spark, store, output)
     totals = distinct_authors(update_author_sketches(spark, store, output).read(SKETCHES))
     assert {(row.publications, row.authors) for row in totals.collect()} == {(2, 3)}

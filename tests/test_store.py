@@ -92,7 +92,8 @@ def restored(line):
     authors = document.get("authors")
     fields["authors"] = [authors] if isinstance(authors, str) else authors if isinstance(authors, list) else None
     try:
-        scraped_at = datetime.fromisoformat(member(document, "scraped_at", "$date")).astimezone(UTC).replace(tzinfo=None)
+        moment = datetime.fromisoformat(member(document, "scraped_at", "$date"))
+        scraped_at = moment.astimezone(UTC).replace(tzinfo=None)
     except (TypeError, ValueError):
         scraped_at = None
     return line | fields | {"doc_id": document["_id"]["$oid"], "scraped_at": scraped_at}

@@ -15,7 +15,17 @@ from bibliomill.sources.versions import Draft, open_version
 from bibliomill.streaming import loads, monitors
 from bibliomill.streaming.sinks import read_current, upsert
 from tests import plain, plain_pages
-from tests.tables import JULY, assert_ids_follow, assert_rows, frame, publication, read_rows, record, rows_of, write_table
+from tests.tables import (
+    JULY,
+    assert_ids_follow,
+    assert_rows,
+    frame,
+    publication,
+    read_rows,
+    record,
+    rows_of,
+    write_table,
+)
 
 
 def test_streamed_ingest_adds_what_a_batch_would(spark, odd_folder):
@@ -64,7 +74,8 @@ class Feed:
         write_table(self.folder / "landing" / f"{records[0]['ingest_seq']}.parquet", "raw_publications", records)
 
     def run(self):
-        self.job(self.spark, str(self.folder / "landing"), self.output, str(self.folder / "checkpoint")).awaitTermination()
+        landing, checkpoint = str(self.folder / "landing"), str(self.folder / "checkpoint")
+        self.job(self.spark, landing, self.output, checkpoint).awaitTermination()
         return open_version(self.spark, self.output)
 
     def crash(self, after_publishing):
@@ -88,7 +99,8 @@ def test_ingest_counts_a_replayed_batch_once(spark, tmp_path, monkeypatch):
     feed.deliver(record(3, title=record(1)["title"]), record(4))
     store = feed.run()
     assert sorted(row.ingest_seq for row in read_publications(spark, store.root).collect()) == [1, 4]
-    assert dict(store.read(QUARANTINE).select("ingest_seq", "reason").collect()) == {2: "missing_source", 3: "known_title"}
+    reasons = dict(store.read(QUARANTINE).select("ingest_seq", "reason").collect())
+    assert reasons == {2: "missing_source", 3: "known_title"}
     [day] = store.read(PROGRESS).collect()
     assert (day.total_inserted, day.total_duplicates, day.total_invalid) == (2, 1, 1)
 

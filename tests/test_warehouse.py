@@ -35,7 +35,8 @@ def facts(folder):
 
 @pytest.fixture(scope="module")
 def exported(folder):
-    texts = {"title": "Sans titre", "country": "Inconnu", "city": "Inconnu", "keyword": "Non spécifié", "source": "Autre"}
+    texts = {"title": "Sans titre", "country": "Inconnu", "city": "Inconnu"}
+    texts |= {"keyword": "Non spécifié", "source": "Autre"}
     records = []
     for file in sorted(read_rows(folder, "export_files"), key=itemgetter("file_id")):
         objects = plain.from_json(file["body"])
@@ -60,16 +61,19 @@ def test_star_from_exports(spark, folder, exported):
 
 def test_star_from_json_files_reports_what_it_left_out(spark, tmp_path):
     # The cut-off file is made up for the test.
-    bodies = {"good.json": '[{"title": "Tïtle", "year": 2020},\n {"title": "Undated"}]', "cut.json": '[{"year": 2021}'}
-    for name, body in bodies.items():
-        (tmp_path / name).write_text(body, "utf-8")
-    paths = [str(tmp_path / name) for name in (*bodies, "lost.json")]
-    loaded = jobs.load_star_from_exports(spark, paths, str(tmp_path / "warehouse"))
-    assert loaded.notes["facts"] == 1
-    assert_rows(described_facts(jobs.read_star(loaded)).select("title", "city"), [{"title": "Tïtle", "city": "Inconnu"}])
+    good = '[{"title": "Tïtle", "year": 2020},\n {"title": "Undated"}]'
+    exports = tmp_path / "the exports"
+    exports.mkdir()
+    for name, body in {"good.json": good, "cut.json": '[{"year": 2021}', "empty.json": ""}.items():
+        (exports / name).write_text(body, "utf-8")
+    paths = [str(exports), str(tmp_path / "lost.json")]
+    loaded = jobs.load_star_from_exports(spark, paths, str(tmp_path / "warehouse"), "json")
+    [fact] = described_facts(jobs.read_star(loaded)).collect()
+    assert (fact.title, fact.city, loaded.notes["facts"]) == ("Tïtle", "Inconnu", 1)
     assert_rows(loaded.read(jobs.WITHOUT_YEAR).select("title"), [{"title": "Undated"}])
-    problems = dict(loaded.read(jobs.UNUSABLE_FILES).select("file_name", "problem").collect())
-    assert problems == {paths[1]: "unreadable", paths[2]: "missing"}
+    problems = {row.file_name.rpartition("/")[2]: row.problem for row in loaded.read(jobs.UNUSABLE_FILES).collect()}
+    assert problems == {"cut.json": "unreadable", "empty.json": "missing", "lost.json": "missing"}
+    assert jobs.read_exports(spark, paths[1:], "json").totals["unusable"] == 1
 
 
 def test_star_with_authors(spark, folder, facts):
@@ -148,8 +152,12 @@ def test_sound_star_has_only_long_names(spark, folder, facts):
 
 @pytest.fixture(scope="module")
 def small_star(spark):
-    rows = [publication(1, authors=["Ana", "Bo"], citations=10), publication(2, authors=["Ana"], citations=1, year=2021)]
-    return star.build_warehouse(star.star_rows(frame(spark, "publications", [*rows, publication(3, year=2021)])))
+    rows = [
+        publication(1, authors=["Ana", "Bo"], citations=10),
+        publication(2, authors=["Ana"], citations=1, year=2021),
+        publication(3, year=2021),
+    ]
+    return star.build_warehouse(star.star_rows(frame(spark, "publications", rows)))
 
 
 def test_each_kind_of_violation_is_counted_and_kept(spark, small_star):
