@@ -69,9 +69,9 @@ def similar_titles(publications: DataFrame, min_jaccard: float = 0.8, min_words:
     if not 0 < min_jaccard < 1:
         raise ValueError("min_jaccard must lie between 0 and 1")
     word_set = F.sort_array(F.array_distinct(words("title")))
-    rows = publications.select("ingest_seq", word_set.alias("words")).where(f"size(words) >= {min_words:d}")
+    rows = publications.select("ingest_seq", word_set.alias("words"))
     sets = rows.groupBy("words").agg(F.min("ingest_seq").alias("id"))
-    members = stage(lookup(rows, sets, ["words"]), "title-words").df
+    members = stage(lookup(rows, sets, ["words"]), "title-words").df.where(f"size(words) >= {min_words:d}")
 
     postings = members.where("ingest_seq = id").selectExpr("id", "explode(words) AS word")
     rarest_first = (

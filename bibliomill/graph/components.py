@@ -32,7 +32,7 @@ def _choose_labels(edges: DataFrame, step: int) -> DataFrame:
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     edges = edges.where("a != b")
     for end in ("a", "b"):
-        edges = lookup(edges, labels.toDF(end, f"new_{end}"), [end], "inner")
+        edges = lookup(edges, labels.toDF(end, f"new_{end}"), [end])
     return edges.where("new_a != new_b").selectExpr("least(new_a, new_b) a", "greatest(new_a, new_b) b").distinct()
 
 
@@ -51,7 +51,7 @@ def connected_components(edges: DataFrame, task_rows: int = ROWS_PER_TASK) -> Da
         if graph.rows <= task_rows:
             break
 
-    labels = graph.df.coalesce(1).mapInArrow(label_connected, steps[0].df.schema)
+    labels = graph.df.coalesce(1).mapInArrow(label_connected, steps[0].df.schema) if graph.rows else graph.df
     for earlier in reversed(steps):
         labels = lookup(earlier.df, labels.toDF("label", "later"), ["label"]).selectExpr(
             "node", "coalesce(later, label) AS label"
@@ -60,4 +60,4 @@ def connected_components(edges: DataFrame, task_rows: int = ROWS_PER_TASK) -> Da
     for spent in (graph, *steps):
         spent.discard()
     components = labelled.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return lookup(labelled, components, ["label"], "inner").drop("label")
+    return lookup(labelled, components, ["label"]).drop("label")

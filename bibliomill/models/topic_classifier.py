@@ -49,11 +49,11 @@ def fit(training: DataFrame, model: Draft) -> None:
 def predict(publications: DataFrame, model: Version) -> DataFrame:
     """Add ``predicted_keyword``."""
     winners = (
-        lookup(_words(publications, "ingest_seq"), model.read("votes"), ["word"], "inner")
+        lookup(_words(publications, "ingest_seq"), model.read("votes"), ["word"])
         .groupBy("ingest_seq", "topic")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("ingest_seq")
-        .agg(F.expr("min(struct(-votes, topic)).topic AS winner"))
+        .agg(F.expr("min(struct(-coalesce(votes, 0), topic)).topic AS winner"))
     )
     predicted = F.coalesce("winner", F.lit(model.notes["commonest_topic"]))
     return publications.join(winners, "ingest_seq", "left").withColumn("predicted_keyword", predicted).drop("winner")

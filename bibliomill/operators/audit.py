@@ -71,6 +71,6 @@ def source_overlap(raw: DataFrame) -> DataFrame:
     works = combinations.selectExpr("explode(members) AS source", "count").groupBy("source").sum("count")
     overlap = pairs_in_row(combinations).groupBy("a", "b").agg(F.expr("sum(count) AS shared"))
     for side in ("a", "b"):
-        overlap = lookup(overlap, works.toDF(side, f"works_{side}"), [side], "inner")
+        overlap = lookup(overlap, works.toDF(side, f"works_{side}"), [side])
     jaccard = "shared / (works_a + works_b - shared) AS jaccard"
     return overlap.selectExpr("a AS source_a", "b AS source_b", "works_a", "works_b", "shared", jaccard)

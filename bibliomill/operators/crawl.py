@@ -82,7 +82,7 @@ def crawl_novelty(records: DataFrame) -> DataFrame:
         F.expr("min(crawl_id) AS first_crawl"), F.expr("min(keyword) != max(keyword) AS shared")
     )
     return (
-        lookup(sightings, works, ["url"], "inner")
+        lookup(sightings, works, ["url"])
         .groupBy(*SEARCH)
         .agg(
             F.expr("sum(count) AS records"),

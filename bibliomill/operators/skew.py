@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bibliomill.sources.scratch import stage
+
 # A tile of a many-to-many join takes about this many rows from each side.
 TILE_ROWS = 1_000
 
@@ -12,6 +14,13 @@ TILE_ROWS = 1_000
 MAX_BROADCAST_KEYS = 2_000_000
 
 
+def _key_hash(left: DataFrame, right: DataFrame, on: Sequence[str]) -> str:
+    """Equal values of different types, such as int and bigint, have different hashes and would silently not match."""
+    if differing := [name for name in on if left.schema[name].simpleString() != right.schema[name].simpleString()]:
+        raise TypeError(f"the join keys {differing} must have the same type on both sides")
+    return f"xxhash64({', '.join(on)})"
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", nulls_match: bool = False
 ) -> DataFrame:
@@ -22,7 +31,7 @@ def lookup(
     on the key's hash as well gives the table a shuffle of its own, and lets the sort compare numbers before text.
     Nothing is hinted: Spark broadcasts the table only when its size is under the session's threshold.
     """
-    hashed = f"xxhash64({', '.join(on)}) AS _hash"
+    hashed = f"{_key_hash(rows, table, on)} AS _hash"
     if not nulls_match:
         joined = rows.selectExpr("*", hashed).join(table.selectExpr("*", hashed), ["_hash", *on], how)
         return joined.drop("_hash")
@@ -39,7 +48,7 @@ def narrow_to(table: DataFrame, batch: DataFrame, on: Sequence[str], batch_rows:
     """
     if batch_rows > MAX_BROADCAST_KEYS:
         return table
-    hashed = f"xxhash64({', '.join(on)})"
+    hashed = _key_hash(table, batch, on)
     return table.join(F.broadcast(batch.selectExpr(f"{hashed} AS _wanted")), F.expr(f"{hashed} = _wanted"), "left_semi")
 
 
@@ -63,12 +72,14 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = TILE
             F.expr(f"greatest(1, ceil(sum(is_left) / {tile_rows})) AS _left_strips"),
             F.expr(f"greatest(1, ceil(sum(1 - is_left) / {tile_rows})) AS _right_strips"),
         )
-        .where("_left_strips > 1 OR _right_strips > 1")
     )
+    frequent = stage(strips.where("_left_strips > 1 OR _right_strips > 1"), "frequent-keys")
+    if not frequent.rows:
+        return across_all_tasks(left, on).join(across_all_tasks(right, on), on)
     tile = [on, "_left_strip", "_right_strip"]
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        copies = lookup(rows, strips, [on]).selectExpr(
+        copies = lookup(rows, frequent.df, [on]).selectExpr(
             *rows.columns,
             f"pmod(xxhash64({', '.join(rows.columns)}), coalesce(_{own}_strips, 1)) AS _{own}_strip",
             f"explode(sequence(0L, coalesce(_{other}_strips, 1) - 1)) AS _{other}_strip",

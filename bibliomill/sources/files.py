@@ -2,8 +2,9 @@
 
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -23,10 +24,19 @@ def is_empty(spark: SparkSession, location: str) -> bool:
     return not system.exists(path) or not system.listStatusIterator(path).hasNext()
 
 
-def size(spark: SparkSession, file: str) -> int:
-    """The length of a file in bytes."""
-    system, path = _resolve(spark, file)
-    return system.getFileStatus(path).getLen()
+def full_address(spark: SparkSession, location: str) -> str:
+    """A location in a form that does not depend on the working folder or the default file system."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
+def reads_few_small_files(scan: DataFrame, fewer_than: int, smaller_than: int) -> bool:
+    """Whether a scan's files are that few and, in bytes, that small. A long list of them never leaves the JVM."""
+    spark, inputs = scan.sparkSession, scan._jdf.inputFiles()
+    if not 0 < len(inputs) < fewer_than:
+        return False
+    resolved = (_resolve(spark, unquote(uri)) for uri in inputs)
+    return all(system.getFileStatus(path).getLen() < smaller_than for system, path in resolved)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

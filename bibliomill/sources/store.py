@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bibliomill.schemas import PUBLICATION_FIELDS, TABLES
+from bibliomill.sources import files
 from bibliomill.sources.tables import format_options, scan
 from bibliomill.sources.versions import Draft, Table, Version, open_version
 
@@ -18,6 +19,10 @@ def create_store(spark: SparkSession, location: str, format: str = "parquet", ad
     base = open_version(spark, location)
     if base.number:
         raise FileExistsError(f"there already is a store at {location}")
+    if adopt is not None:
+        if not files.exists(spark, adopt):
+            raise FileNotFoundError(adopt)
+        adopt = files.full_address(spark, adopt)
     schema = StructType.fromDDL(TABLES[PUBLICATIONS]).jsonValue()
     draft = Draft(base)
     draft.version.tables[PUBLICATIONS] = Table(schema, format, format_options(format), ["year"], adopted=adopt)

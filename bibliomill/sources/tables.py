@@ -1,7 +1,5 @@
 """Scans of the input tables, each with its declared schema."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from bibliomill.schemas import TABLES
@@ -40,9 +38,5 @@ def spread(table: DataFrame, key: str) -> DataFrame:
 
     A table with enough files or bytes to keep the cluster busy is returned as it is, without a shuffle.
     """
-    spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    inputs = table.inputFiles()
-    if 0 < len(inputs) < cores and all(files.size(spark, unquote(file)) < _UNSPLITTABLE_BYTES for file in inputs):
-        return table.repartition(cores, key)
-    return table
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, key) if files.reads_few_small_files(table, cores, _UNSPLITTABLE_BYTES) else table

@@ -131,7 +131,7 @@ def build_fact(rows: DataFrame, dimensions: Star) -> DataFrame:
 
 def build_author_bridge(rows: DataFrame, authors: DataFrame) -> DataFrame:
     """One pair of ``pub_id`` and ``author_id`` per row and named author."""
-    return lookup(_mentions(rows), authors, ["author"], "inner").select("pub_id", "author_id")
+    return lookup(_mentions(rows), authors, ["author"]).select("pub_id", "author_id")
 
 
 def build_warehouse(
@@ -155,5 +155,8 @@ def build_warehouse(
     tables = run_together(rows.sparkSession, {name: partial(complete, name) for name in builders})
     tables[FACT] = build_fact(rows, tables)
     if authors:
-        tables[BRIDGE] = build_author_bridge(rows, tables[AUTHOR.table])
+        names, mentions = tables[AUTHOR.table], _mentions(rows)
+        if existing:
+            names = narrow_to(names, mentions, ["author"], mentions.count())
+        tables[BRIDGE] = build_author_bridge(rows, names)
     return tables

@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
+from bibliomill.queries import named_queries
 from tests import odd_rows
 from tests.tables import write_folder
 
@@ -61,3 +63,17 @@ def odd_folder(tmp_path_factory):
 def folder(request):
     """The sample tables, and then small tables full of odd rows."""
     return request.getfixturevalue(f"{request.param}_folder")
+
+
+@pytest.fixture(scope="session")
+def results(request, spark, folder):
+    """The queries of all selected tests. On small tables one query leaves most cores idle, so several run at a time."""
+    names = {mark.args[0] for item in request.session.items for mark in item.iter_markers("query")}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(query, spark, folder) for name, query in named_queries().items() if name in names}
+
+
+@pytest.fixture
+def result(request, results):
+    """What the query that the test's ``query`` mark names returns for the ``folder``."""
+    return results[request.node.get_closest_marker("query").args[0]].result()

@@ -7,7 +7,6 @@ import pytest
 from bibliomill.operators.listing import ListingSite
 from bibliomill.plans import collect
 from bibliomill.plans.ingest import FEED, QUARANTINE, ingest_batch
-from bibliomill.queries import collection
 from bibliomill.queries.inputs import PORTAL_URL, PREPRINT_SITE
 from bibliomill.sources.store import read_publications
 from tests import plain, plain_pages
@@ -30,30 +29,48 @@ def results_of(listings):
     return [result for page in listings for result in page["results"]]
 
 
-@pytest.mark.parametrize("name", ["listing_candidates", "listing_authors_abstracts", "listing_identifiers"])
-def test_fields_of_every_result(spark, folder, listings, name):
-    assert_rows(getattr(collection, name)(spark, folder), results_of(listings))
+@pytest.mark.query("listing_candidates")
+def test_titles_and_years(listings, result):
+    assert_rows(result, results_of(listings))
 
 
-def test_untreated_results(spark, folder, listings):
-    results = collection.extract_listing(spark, folder)
-    assert_rows(results.select("page_id", "position", "keyword", "title", "href"), results_of(listings))
+@pytest.mark.query("listing_authors_abstracts")
+def test_authors_and_abstracts(listings, result):
+    assert_rows(result, results_of(listings))
 
 
-def test_full_titles(spark, folder, listings):
-    assert_rows(collection.listing_full_titles(spark, folder), [row | row["full"] for row in results_of(listings)])
+@pytest.mark.query("listing_identifiers")
+def test_identifiers(listings, result):
+    assert_rows(result, results_of(listings))
 
 
-def test_page_yield_and_scope(spark, folder, listings):
-    assert_rows(collection.page_yield(spark, folder), listings)
-    assert_rows(collection.pages_in_scope(spark, folder), plain_pages.pages_in_scope(listings))
+@pytest.mark.query("extract_listing")
+def test_untreated_results(listings, result):
+    assert_rows(result.select("page_id", "position", "keyword", "title", "href"), results_of(listings))
 
 
-def test_extracted_records(spark, folder, listings):
-    assert_rows(collection.extract_publications(spark, folder), plain_pages.records_in_scope(listings))
+@pytest.mark.query("listing_full_titles")
+def test_full_titles(listings, result):
+    assert_rows(result, [row | row["full"] for row in results_of(listings)])
 
 
-def test_frontier(spark, folder, listings, tmp_path):
+@pytest.mark.query("page_yield")
+def test_page_yield(listings, result):
+    assert_rows(result, listings)
+
+
+@pytest.mark.query("pages_in_scope")
+def test_pages_in_scope(listings, result):
+    assert_rows(result, plain_pages.pages_in_scope(listings))
+
+
+@pytest.mark.query("extract_publications")
+def test_extracted_records(listings, result):
+    assert_rows(result, plain_pages.records_in_scope(listings))
+
+
+@pytest.mark.query("resume_crawl_frontier")
+def test_frontier(spark, folder, listings, tmp_path, result):
     expected = []
     for (crawl_id, keyword), pages in plain_pages.searches(listings).items():
         search = {"crawl_id": crawl_id, "keyword": keyword, "state": "capped", "stop_offset": None, "records": 0}
@@ -64,12 +81,13 @@ def test_frontier(spark, folder, listings, tmp_path):
                 break
             search["records"] += page["valid"]
         expected.append(search | {"page_offset": search["stop_offset"]})
-    assert_rows(collection.resume_crawl_frontier(spark, folder), expected)
+    assert_rows(result, expected)
     planned = collect.plan_resume(spark, f"{folder}/listing_pages.parquet", str(tmp_path), PREPRINT_SITE)
     assert_rows(planned.read("to_resume"), [search for search in expected if search["state"] == "resume"])
 
 
-def test_novelty(spark, folder, listings):
+@pytest.mark.query("crawl_novelty")
+def test_novelty(listings, result):
     records = [record for record in plain_pages.records_in_scope(listings) if record["url"]]
     sightings, expected = plain.grouped(records, itemgetter("url")), []
     for (crawl_id, keyword), found in plain.grouped(records, itemgetter("crawl_id", "keyword")).items():
@@ -80,12 +98,13 @@ def test_novelty(spark, folder, listings):
             | {"new_works": sum(all(seen["crawl_id"] >= crawl_id for seen in work) for work in works)}
             | {"shared_works": sum(any(seen["keyword"] != keyword for seen in work) for work in works)}
         )
-    assert_rows(collection.crawl_novelty(spark, folder), expected)
+    assert_rows(result, expected)
 
 
-def test_crawl_to_store(spark, folder, listings):
+@pytest.mark.query("crawl_to_store")
+def test_crawl_to_store(folder, listings, result):
     outcomes = plain.ingest(plain_pages.records_in_scope(listings), read_rows(folder, "publications"), IN_PAGE_ORDER)
-    assert_rows(collection.crawl_to_store(spark, folder), map(plain.keyed, outcomes))
+    assert_rows(result, map(plain.keyed, outcomes))
 
 
 def test_landing_folder_and_direct_crawl_fill_a_store_alike(spark, odd_folder, tmp_path):
@@ -126,12 +145,18 @@ def test_site_is_a_parameter(spark, tmp_path):
     assert (found["doi"], found["url"]) == ("10.1/b.1001.0001", "https://b.example/abs/1001.0001")
 
 
-def test_portal_links_and_titles(spark, folder, portal):
-    assert_rows(collection.extract_links(spark, folder), portal["search"])
-    assert_rows(collection.extract_detail_title(spark, folder), portal["detail"])
+@pytest.mark.query("extract_links")
+def test_portal_links(portal, result):
+    assert_rows(result, portal["search"])
+
+
+@pytest.mark.query("extract_detail_title")
+def test_portal_titles(portal, result):
+    assert_rows(result, portal["detail"])
 
 
-def test_harvest(spark, folder, portal, tmp_path):
+@pytest.mark.query("harvest_portal_titles")
+def test_harvest(spark, folder, portal, tmp_path, result):
     latest = {page["url"]: page for page in sorted(portal["detail"], key=itemgetter("fetched_at", "page_id"))}
     expected = []
     for search in portal["search"]:
@@ -139,7 +164,7 @@ def test_harvest(spark, folder, portal, tmp_path):
         steps = {"no_link": search["link"], "not_fetched": detail["page_id"], "no_title": detail["title"], "ok": None}
         status = next(name for name, value in steps.items() if value is None)
         expected.append(search | {"detail_page_id": detail["page_id"], "title": detail["title"], "status": status})
-    assert_rows(collection.harvest_portal_titles(spark, folder), expected)
+    assert_rows(result, expected)
     harvest = collect.harvest_portal(spark, f"{folder}/portal_pages.parquet", str(tmp_path), PORTAL_URL)
     unfetched = {row["link"] for row in expected if row["status"] == "not_fetched"}
     assert_rows(harvest.read("to_fetch"), [{"link": link} for link in unfetched])

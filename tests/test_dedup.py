@@ -8,7 +8,6 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from bibliomill.operators.dedup import deduplicate, match_known_prefix
-from bibliomill.queries.ingest import deduplicate_batch
 from tests import plain
 from tests.tables import assert_rows, frame, publication, read_rows, record, rows_of
 
@@ -34,8 +33,9 @@ def chain(name, length):
     return [(f"{name} title {link // 2}", f"{name} doi {(link + 1) // 2}") for link in range(length)]
 
 
-def test_whole_table(spark, folder):
-    assert_rows(deduplicate_batch(spark, folder), one_by_one(read_rows(folder, "raw_publications")))
+@pytest.mark.query("deduplicate_batch")
+def test_whole_table(folder, result):
+    assert_rows(result, one_by_one(read_rows(folder, "raw_publications")))
 
 
 def test_dropped_record_blocks_nothing(spark):

@@ -13,7 +13,6 @@ from bibliomill.plans import refresh as refresh_job
 from bibliomill.plans.ingest import BATCH_COUNTS, QUARANTINE, ingest_batch, validate_feed
 from bibliomill.plans.refresh import ReconciliationError, refresh
 from bibliomill.plans.warehouse import write_warehouse
-from bibliomill.queries import ingest as queries
 from bibliomill.sources.store import create_store, read_publications
 from bibliomill.sources.versions import Draft, open_version
 from tests import plain
@@ -33,14 +32,16 @@ def outcomes(folder):
     return plain.ingest(read_rows(folder, "raw_publications"), read_rows(folder, "publications"))
 
 
-def test_outcome_of_every_record(spark, folder, outcomes):
+@pytest.mark.query("ingest_batch")
+def test_outcome_of_every_record(outcomes, result):
     expected = [row | {"title": None, "doi": None} if row["reject_reason"] else plain.keyed(row) for row in outcomes]
-    assert_rows(queries.ingest_batch(spark, folder), expected)
+    assert_rows(result, expected)
 
 
-def test_statistics(spark, folder, outcomes):
+@pytest.mark.query("ingest_stats")
+def test_statistics(outcomes, result):
     by_collector = plain.grouped(outcomes, itemgetter("collector")).values()
-    assert_rows(queries.ingest_stats(spark, folder), [rows[0] | plain.status_counts(rows) for rows in by_collector])
+    assert_rows(result, [rows[0] | plain.status_counts(rows) for rows in by_collector])
 
 
 def test_batches_a_stop_and_a_repeat_give_the_same_store(spark, odd_folder, tmp_path, monkeypatch):
@@ -118,10 +119,11 @@ def yearly_totals(stored, added):
         }
 
 
-def test_refresh(spark, sample_folder):
-    stored, records = read_rows(sample_folder, "publications"), read_rows(sample_folder, "raw_publications")
+@pytest.mark.query("refresh_end_to_end")
+def test_refresh(folder, result):
+    stored, records = read_rows(folder, "publications"), read_rows(folder, "raw_publications")
     expected = yearly_totals(stored, plain.inserted(records, stored))
-    assert_rows(queries.refresh_end_to_end(spark, sample_folder), expected)
+    assert_rows(result, expected)
 
 
 def test_refresh_resumes_and_notices_differing_totals(spark, odd_folder, tmp_path, monkeypatch):

@@ -1,4 +1,4 @@
-"""The named queries against their SQL statements."""
+"""The named queries against their SQL statements, and on tables without rows."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -8,37 +8,19 @@ from bibliomill.operators.reports import REPORTS
 from bibliomill.queries import named_queries, sql_statements
 from tests.tables import assert_rows, run_sql, write_folder
 
-QUERIES, STATEMENTS = named_queries(), sql_statements()
+STATEMENTS = sql_statements()
 
 
-def run_all(spark, folder, names):
-    """Small queries leave most cores idle, so several run at a time. A failure is raised by the query's own result."""
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
-
-
-def selected(request, test):
-    return {item.callspec.params["name"] for item in request.session.items if getattr(item, "function", None) is test}
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, folder):
-    return run_all(spark, folder, selected(request, test_query_equals_its_statement))
-
-
-@pytest.fixture(scope="module")
-def empty_results(request, spark, tmp_path_factory):
-    return run_all(spark, write_folder(tmp_path_factory.mktemp("empty")), selected(request, test_empty_tables))
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_statement(folder, results, name):
-    result, expected = results[name].result(), run_sql(folder, STATEMENTS[name])
-    assert result.column_names == expected.column_names
+@pytest.mark.parametrize("name", [pytest.param(name, marks=pytest.mark.query(name)) for name in STATEMENTS])
+def test_query_equals_its_statement(folder, result, name):
+    expected = run_sql(folder, STATEMENTS[name])
+    assert result.columns == expected.column_names
     assert_rows(result, expected.to_pylist(), ordered=name in REPORTS)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(empty_results, name):
+def test_empty_tables_give_only_summaries(spark, tmp_path):
+    folder, queries = write_folder(tmp_path), named_queries()
+    with ThreadPoolExecutor(4) as pool:
+        sizes = dict(zip(queries, pool.map(lambda query: len(query(spark, folder).collect()), queries.values())))
     summaries = {"row_counts": 1, "global_stats": 1, "publish_reports": 11, "check_integrity": 7}
-    assert len(empty_results[name].result()) == summaries.get(name, 0)
+    assert {name: size for name, size in sizes.items() if size} == summaries

@@ -46,6 +46,11 @@ def test_hot_key_is_split_when_joined_to_its_own_aggregate(spark, settings, plan
     assert len(hot) == hot[0]["count"] == 20_000 and len({row.task for row in hot}) > 4
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same type"):
+        lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_many_to_many_join_is_whole_and_spread(spark):
     left = spark.range(300).selectExpr("id AS a", "if(id < 200, 0, id) AS key")
     right = spark.range(250).selectExpr("id AS b", "if(id < 100, 0, id) AS key")

@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 
 from bibliomill.analytics.similar_titles import similar_titles
-from bibliomill.queries import analytics
 from tests import plain
 from tests.tables import assert_rows, frame, publication, read_rows, rows_of
 
@@ -36,8 +35,9 @@ def all_similar_pairs(publications, min_jaccard=0.8, min_words=4):
                 yield {"seq_a": seqs[row], "seq_b": seqs[other], "jaccard": float(jaccard[other])}
 
 
-def test_similar_titles(spark, folder):
-    assert_rows(analytics.similar_titles(spark, folder), all_similar_pairs(read_rows(folder, "publications")))
+@pytest.mark.query("similar_titles")
+def test_similar_titles(folder, result):
+    assert_rows(result, all_similar_pairs(read_rows(folder, "publications")))
 
 
 @pytest.mark.parametrize(("min_jaccard", "min_words"), [(0.8, 4), (0.5, 2)])
@@ -53,7 +53,8 @@ def test_no_pair_is_missed_at_any_title_length(spark, min_jaccard, min_words):
     assert_rows(found, all_similar_pairs(rows, min_jaccard, min_words))
 
 
-def test_related_publications(spark, folder):
+@pytest.mark.query("related_publications")
+def test_related_publications(folder, result):
     publications = read_rows(folder, "publications")
     counts = [Counter(plain.words(plain.text_of(row))) for row in publications]
     holders = Counter(word for text in counts for word in text)
@@ -61,8 +62,7 @@ def test_related_publications(spark, folder):
     vectors = [{word: w / (math.hypot(*text.values()) or 1) for word, w in text.items()} for text in weights]
     place = {row["ingest_seq"]: index for index, row in enumerate(publications)}
 
-    result = rows_of(analytics.related_publications(spark, folder))
-    suggested = plain.grouped(result, lambda row: place[row["ingest_seq"]])
+    suggested = plain.grouped(rows_of(result), lambda row: place[row["ingest_seq"]])
     reached = possible = 0
     for index, cosines in enumerate(products(vectors)):
         cosines[index] = 0

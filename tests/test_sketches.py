@@ -5,21 +5,23 @@ import re
 from collections import Counter, defaultdict
 from operator import itemgetter
 
+import pytest
+
 from bibliomill.analytics.sketches import distinct_authors, frequent_words
 from bibliomill.plans.learning import SKETCHES, update_author_sketches
-from bibliomill.queries import analytics
 from bibliomill.sources.store import append_publications
 from tests import plain
 from tests.tables import frame, publication, read_rows, rows_of
 
 
-def test_distinct_authors(spark, folder):
+@pytest.mark.query("approx_distinct_authors")
+def test_distinct_authors(folder, result):
     teams = defaultdict(list)
     for row in plain.base_rows(read_rows(folder, "publications")):
         if row["keyword"] is not None and plain.named_authors(row):
             for cell in ((keyword, year) for keyword in (row["keyword"], None) for year in (row["year"], None)):
                 teams[cell].append(plain.named_authors(row))
-    estimates = rows_of(analytics.approx_distinct_authors(spark, folder))
+    estimates = rows_of(result)
     assert Counter((row["keyword"], row["year"]) for row in estimates) == Counter(teams.keys())
     for row in estimates:
         cell = teams[row["keyword"], row["year"]]
@@ -36,10 +38,11 @@ def test_later_loads_are_merged_into_the_summaries_once(spark, tmp_path):
     assert {(row.publications, row.authors) for row in totals.collect()} == {(2, 3)}
 
 
-def test_citation_quantiles(spark, folder):
+@pytest.mark.query("approx_citation_quantiles")
+def test_citation_quantiles(folder, result):
     cited = [row for row in plain.base_rows(read_rows(folder, "publications")) if row["citations"] is not None]
     topics = plain.grouped(cited, itemgetter("keyword"))
-    estimates = rows_of(analytics.approx_citation_quantiles(spark, folder))
+    estimates = rows_of(result)
     assert Counter(row["keyword"] for row in estimates) == Counter(topics.keys())
     for row in estimates:
         values = sorted(work["citations"] for work in topics[row["keyword"]])
@@ -55,10 +58,11 @@ def assert_frequent(reported, counts):
     assert all(counts[w] >= 0.0008 * total and abs(n - counts[w]) <= 0.0002 * total for w, n in reported.items())
 
 
-def test_frequent_words(spark, folder):
+@pytest.mark.query("approx_frequent_words")
+def test_frequent_words(folder, result):
     texts = [plain.text_of(row).lower() for row in plain.base_rows(read_rows(folder, "publications"))]
     counts = Counter(word for text in texts for word in text.split(" ") if re.fullmatch("[a-z]{4,}", word))
-    assert_frequent(dict(analytics.approx_frequent_words(spark, folder).collect()), counts)
+    assert_frequent(dict(result.collect()), counts)
 
 
 def test_frequent_words_in_a_vocabulary_far_larger_than_the_summary(spark):

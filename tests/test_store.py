@@ -12,7 +12,6 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from bibliomill.plans import maintenance
-from bibliomill.queries.store import restore_store_dump
 from bibliomill.sources.json_files import export_jsonl
 from bibliomill.sources.scratch import new_folder, scratch_scope, stage
 from bibliomill.sources.store import append_publications, appended_publications, create_store, read_publications
@@ -99,12 +98,13 @@ def restored(line):
     return line | fields | {"doc_id": document["_id"]["$oid"], "scraped_at": scraped_at}
 
 
-def test_restore_dump(spark, folder, tmp_path):
+@pytest.mark.query("restore_store_dump")
+def test_restore_dump(spark, folder, tmp_path, result):
     lines = sorted(read_rows(folder, "store_dump"), key=itemgetter("line_id"))
     versions = plain.grouped(map(restored, lines), itemgetter("doc_id"))
     unusable = versions.pop(None, [])
     documents = [found[-1] | {"versions": len(found)} for found in versions.values()]
-    assert_rows(restore_store_dump(spark, folder), documents)
+    assert_rows(result, documents)
     for _ in range(2):
         output = maintenance.restore_dump(spark, f"{folder}/store_dump.parquet", str(tmp_path))
     assert_rows(output.read("documents"), documents)

@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 
 from bibliomill.plans.ingest import PROGRESS, QUARANTINE
 from bibliomill.plans.maintenance import compact
-from bibliomill.queries import streams
 from bibliomill.sources.store import append_publications, create_store, read_publications, write_publications
 from bibliomill.sources.versions import Draft, open_version
 from bibliomill.streaming import loads, monitors
@@ -28,23 +27,26 @@ from tests.tables import (
 )
 
 
-def test_streamed_ingest_adds_what_a_batch_would(spark, odd_folder):
-    expected = plain.inserted(read_rows(odd_folder, "raw_publications"), read_rows(odd_folder, "publications"))
-    assert_rows(streams.ingest_stream(spark, odd_folder), expected)
+@pytest.mark.query("ingest_stream")
+def test_streamed_ingest_adds_what_a_batch_would(folder, result):
+    expected = plain.inserted(read_rows(folder, "raw_publications"), read_rows(folder, "publications"))
+    assert_rows(result, expected)
 
 
-def test_progress(spark, sample_folder):
-    outcomes = plain.ingest(read_rows(sample_folder, "raw_publications"), read_rows(sample_folder, "publications"))
+@pytest.mark.query("ingest_progress")
+def test_progress(folder, result):
+    outcomes = plain.ingest(read_rows(folder, "raw_publications"), read_rows(folder, "publications"))
     days, totals, expected = plain.grouped(outcomes, lambda row: (row["collector"], row["received_at"].date())), {}, []
     for collector, day in sorted(days):
         counts = plain.status_counts(days[collector, day])
         totals.setdefault(collector, Counter()).update(counts)
         running = {f"total_{name}": total for name, total in totals[collector].items()}
         expected.append({"collector": collector, "received_on": day, **counts, **running})
-    assert_rows(streams.ingest_progress(spark, sample_folder), expected)
+    assert_rows(result, expected)
 
 
-def test_sightings(spark, folder):
+@pytest.mark.query("stream_listing_sightings")
+def test_sightings(folder, result):
     records = [row for page in plain_pages.read_listings(read_rows(folder, "listing_pages")) for row in page["records"]]
     records.sort(key=itemgetter("fetched_at", "page_id", "position"))
     expected = [
@@ -54,13 +56,13 @@ def test_sightings(spark, folder):
         for url, seen in plain.grouped(records, itemgetter("url")).items()
         if url is not None
     ]
-    assert_rows(streams.stream_listing_sightings(spark, folder), expected)
+    assert_rows(result, expected)
 
 
-def test_streamed_star(spark, folder):
-    facts = streams.stream_star_load(spark, folder)
-    assert_rows(facts.drop("geo_id"), plain.star_facts(read_rows(folder, "publications")))
-    assert_ids_follow(rows_of(facts), "geo_id", "country", "city")
+@pytest.mark.query("stream_star_load")
+def test_streamed_star(folder, result):
+    assert_rows(result.drop("geo_id"), plain.star_facts(read_rows(folder, "publications")))
+    assert_ids_follow(rows_of(result), "geo_id", "country", "city")
 
 
 class Feed:

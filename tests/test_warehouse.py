@@ -50,13 +50,15 @@ def exported(folder):
     return records
 
 
-def test_export_records(spark, folder, exported):
-    assert_rows(queries.read_export_files(spark, folder), exported)
+@pytest.mark.query("read_export_files")
+def test_export_records(exported, result):
+    assert_rows(result, exported)
 
 
-def test_star_from_exports(spark, folder, exported):
+@pytest.mark.query("load_star_from_exports")
+def test_star_from_exports(exported, result):
     expected = plain.with_first_coordinates([row for row in exported if row["year"] is not None])
-    assert_facts(queries.load_star_from_exports(spark, folder), expected)
+    assert_facts(result, expected)
 
 
 def test_star_from_json_files_reports_what_it_left_out(spark, tmp_path):
@@ -76,16 +78,17 @@ def test_star_from_json_files_reports_what_it_left_out(spark, tmp_path):
     assert jobs.read_exports(spark, paths[1:], "json").totals["unusable"] == 1
 
 
-def test_star_with_authors(spark, folder, facts):
-    assert_facts(queries.load_star_with_authors(spark, folder), facts)
+@pytest.mark.query("load_star_with_authors")
+def test_star_with_authors(facts, result):
+    assert_facts(result, facts)
 
 
-def test_author_dimension_and_bridge(spark, folder, facts):
+@pytest.mark.query("author_bridge")
+def test_author_dimension_and_bridge(spark, folder, facts, result):
     links = [{"pub_id": fact["pub_id"], "author": name} for fact in facts for name in fact["authors"]]
-    bridge = queries.author_bridge(spark, folder)
-    assert_rows(bridge.drop("author_id"), links)
-    assert_ids_follow(rows_of(bridge), "author_id", "author")
-    assert_rows(queries.dim_author(spark, folder), {row["author"]: row for row in rows_of(bridge)}.values())
+    assert_rows(result.drop("author_id"), links)
+    assert_ids_follow(rows_of(result), "author_id", "author")
+    assert_rows(queries.dim_author(spark, folder), {row["author"]: row for row in rows_of(result)}.values())
 
 
 def test_authors_whose_hashes_collide_get_different_ids(spark):
@@ -106,11 +109,11 @@ def members_of(fact):
     yield from (("author", name, None) for name in fact["authors"])
 
 
-def test_members_after_a_merge(spark, folder, facts):
+@pytest.mark.query("merge_star_increment")
+def test_members_after_a_merge(facts, result):
     uses = Counter(member for fact in facts for member in members_of(fact))
     early = {member for fact in facts if fact["scraped_at"] < datetime(2026, 6, 1) for member in members_of(fact)}
     columns = ("dimension", "member", "city", "added", "publications")
-    result = queries.merge_star_increment(spark, folder)
     expected = [dict(zip(columns, (*member, member not in early, count))) for member, count in uses.items()]
     assert_rows(result.drop("member_id"), expected)
     for members in plain.grouped(rows_of(result), itemgetter("dimension")).values():
@@ -143,8 +146,9 @@ def test_merge_keeps_members_and_a_broken_load_keeps_the_star(spark, tmp_path):
     assert tables() == merged
 
 
-def test_sound_star_has_only_long_names(spark, folder, facts):
-    findings = {row["table_name"]: row for row in rows_of(queries.check_integrity(spark, folder))}
+@pytest.mark.query("check_integrity")
+def test_sound_star_has_only_long_names(facts, result):
+    findings = {row["table_name"]: row for row in rows_of(result)}
     assert not any(row[rule] for row in findings.values() for rule in RULES if rule != "too_long")
     assert findings[star.FACT]["row_count"] == len(facts)
     assert findings["dim_topic"]["too_long"] == len({fact["keyword"] for fact in facts if len(fact["keyword"]) > 100})
