@@ -1,10 +1,14 @@
 """Telling the quartile of an article's journal from the article alone.
 
 Quartiles are ordered, so one regression of their rank puts all articles on a scale. An article then gets the quartile
-whose training articles lie, on average, nearest to it on that scale.
+that is commonest among the training articles at and around its step of that scale.
 """
 
+from functools import partial
+from math import fsum
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bibliomill.functions.records import QUARTILES
 from bibliomill.models.regression import ARTICLE_FEATURES, estimate, fit_regression, logged
@@ -16,17 +20,28 @@ IS_LABELLED = f"quartile IN {QUARTILES}"
 # Nothing that names the journal or rates it, since that is unknown where a quartile has to be filled.
 FEATURES = ARTICLE_FEATURES + logged("citations")
 
+# The scale from rank 0.5 to 4.5 is cut into this many steps. Each step further away counts this much less.
+_STEPS = 40
+_DECAY = 0.4
+
+
+def _with_step(rows: DataFrame, model: Version) -> DataFrame:
+    step = f"int(least(greatest((prediction - 0.5) / {len(QUARTILES)} * {_STEPS}, 0), {_STEPS - 1})) AS step"
+    return estimate(rows, FEATURES, model).selectExpr(*rows.columns, step)
+
 
 def fit(training: DataFrame, model: Draft) -> None:
-    """Fit the scale and each quartile's place on it, and save both in the model."""
+    """Fit the scale and the quartile of each of its steps, and save both in the model."""
     fit_regression(training, FEATURES, f"array_position(array{QUARTILES}, quartile)", model)
-    centres = estimate(training, FEATURES, model.version).groupBy("quartile").avg("prediction").collect()
-    model.version.notes["centres"] = dict(centres) or {QUARTILES[-1]: 0.0}
+    histogram = _with_step(training, model.version).groupBy("quartile", "step").count().collect()
+
+    def support(quartile: str, step: int) -> float:
+        return fsum(rows * _DECAY ** abs(at - step) for label, at, rows in histogram if label == quartile)
+
+    model.version.notes["scale"] = [max(QUARTILES, key=partial(support, step=step)) for step in range(_STEPS)]
 
 
 def predict(publications: DataFrame, model: Version) -> DataFrame:
     """Add ``predicted_quartile``."""
-    centres = model.notes["centres"].items()
-    gaps = ", ".join(f"struct(abs(prediction - {centre!r}D), '{quartile}' AS quartile)" for quartile, centre in centres)
-    nearest = f"array_min(array({gaps})).quartile AS predicted_quartile"
-    return estimate(publications, FEATURES, model).selectExpr(*publications.columns, nearest)
+    predicted = F.get(F.lit(model.notes["scale"]), "step")
+    return _with_step(publications, model).withColumn("predicted_quartile", predicted).drop("step")

@@ -17,15 +17,18 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0
     The rows are sorted across the cluster and written once, so that their places are fixed. Only the number of rows
     in each partition is fetched, to turn those places into consecutive numbers.
     """
-    placed = stage(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()), "sorted").df
+    in_order = rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
     partition = F.expr(f"int(shiftright(_place, {_PLACE_BITS}))")
-    sizes = dict(placed.groupBy(partition).count().collect())
+    placed = stage(in_order, "sorted", last_partition=F.max(partition))
+    sizes = {0: placed.rows}
+    if placed.totals["last_partition"]:
+        sizes = dict(placed.df.groupBy(partition).count().collect())
     shifts, first = [], start
     for index in range(max(sizes, default=0) + 1):
         shifts.append(f"{first - (index << _PLACE_BITS)}L")
         first += sizes.get(index, 0)
     shift = F.get(F.expr(f"array({', '.join(shifts)})"), partition)
-    return placed.withColumn(name, F.col("_place") + shift).drop("_place")
+    return placed.df.withColumn(name, F.col("_place") + shift).drop("_place")
 
 
 def number_entries(

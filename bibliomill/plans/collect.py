@@ -13,7 +13,7 @@ from bibliomill.plans.ingest import FEED, Ingested, ingest_records, next_ingest_
 from bibliomill.schemas import RAW_FIELDS
 from bibliomill.sources.scratch import Staged, scratch_scope, stage
 from bibliomill.sources.tables import scan, spread
-from bibliomill.sources.versions import Version, open_version, replace_tables
+from bibliomill.sources.versions import Draft, Version, open_version, replace_tables
 
 log = logging.getLogger(__name__)
 
@@ -54,19 +54,19 @@ def crawl_to_store(spark: SparkSession, pages: str, store: str, site: ListingSit
     return ingest_records(stage(feed, "feed").df, current)
 
 
-@scratch_scope()
 def plan_resume(spark: SparkSession, pages: str, output: str, site: ListingSite) -> Version:
     """Publish where every search of a stopped crawl stands (``searches``) and those to continue (``to_resume``)."""
     fetches = spread(scan(spark, "listing_pages", pages), "page_id").withColumn("fetched", F.isnotnull("html"))
-    yields = page_yield(read_listings(fetches, site, FOR_COUNTING), site)
-    searches = stage(crawl_frontier(yields, site), "searches").df
-    to_resume = searches.where("state = 'resume'").selectExpr("crawl_id", "keyword", "stop_offset AS page_offset")
-    return replace_tables(spark, output, {"searches": searches, "to_resume": to_resume})
+    draft = Draft(open_version(spark, output))
+    draft.write("searches", crawl_frontier(page_yield(read_listings(fetches, site, FOR_COUNTING), site), site))
+    unfinished = draft.version.read("searches").where("state = 'resume'")
+    draft.write("to_resume", unfinished.selectExpr("crawl_id", "keyword", "stop_offset AS page_offset"))
+    return draft.publish()
 
 
-@scratch_scope()
 def harvest_portal(spark: SparkSession, pages: str, output: str, site_url: str) -> Version:
     """Publish the article title behind each portal search page (``titles``) and the links still ``to_fetch``."""
-    titles = stage(harvest_titles(spread(scan(spark, "portal_pages", pages), "page_id"), site_url), "titles").df
-    to_fetch = titles.where("status = 'not_fetched'").select("link").distinct()
-    return replace_tables(spark, output, {"titles": titles, "to_fetch": to_fetch})
+    draft = Draft(open_version(spark, output))
+    draft.write("titles", harvest_titles(spread(scan(spark, "portal_pages", pages), "page_id"), site_url))
+    draft.write("to_fetch", draft.version.read("titles").where("status = 'not_fetched'").select("link").distinct())
+    return draft.publish()

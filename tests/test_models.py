@@ -52,6 +52,15 @@ def test_classifier_beats_the_commonest_label(spark, sample_folder, tmp_path, ta
     assert trained.model.notes["quality"] == pytest.approx({"accuracy": accuracy, "baseline_accuracy": baseline})
 
 
+def test_quartile_model_is_not_misled_by_many_copies_of_one_row(spark, sample_folder, tmp_path):
+    rows = read_rows(sample_folder, "publications")
+    unusual = publication(0, quartile="Q4", citations=20, page_count=14)
+    copies = [unusual | {"ingest_seq": -n, "scraped_at": row["scraped_at"]} for n, row in enumerate(rows[::2], 1)]
+    folder = write_folder(tmp_path / "tables", publications=rows + copies)
+    quality = train(spark, folder, tmp_path / "model", "quartile", bool)[0].quality
+    assert quality["accuracy"] >= quality["baseline_accuracy"] + 0.1
+
+
 def test_citation_model_beats_the_mean(spark, sample_folder, tmp_path):
     trained, taught, asked = train(spark, sample_folder, tmp_path, "citations", lambda n: n is not None and n >= 0)
     mean = fmean(map(math.log1p, taught))
