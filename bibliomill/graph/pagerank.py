@@ -2,11 +2,12 @@
 
 In every iteration each node gets the same floor: the undamped share, and whatever the nodes without links gave away.
 A final score is therefore a sum over k of the floor that was handed out k iterations before the end, times the
-``weight`` with which walks of k links reach the node. Those weights do not depend on the floors. So several steps run
-in one job without stopping for a total, each step involves only the nodes that the step before reached, and the floors
-follow afterwards from the fact that the scores always sum to 1.
+weight with which walks of k links reach the node. Those weights do not depend on the floors. So several steps run in
+one job, with one shuffle each and without stopping for a total, and nodes that no walk reaches any more drop out. The
+floors follow afterwards from the fact that the scores always sum to 1.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import batched
 
@@ -18,12 +19,21 @@ from bibliomill.sources.scratch import stage
 _STEPS_PER_JOB = 5
 
 
-def _step(reached: DataFrame, damping: float) -> DataFrame:
-    """Pass each node's weight on to its targets. What a much-cited target receives is summed map-side."""
-    shares = reached.selectExpr("targets", f"{damping!r}D * weight / size(targets) AS share")
-    # The next step's join implies this filter. Stating it lets that join and the write share one shuffle.
-    passed = shares.selectExpr("explode(targets) AS node", "share").where("node IS NOT NULL")
-    return passed.groupBy("node").agg(F.expr("sum(share) AS weight"))
+def _step(reached: DataFrame, known: Sequence[int], length: int, damping: float) -> DataFrame:
+    """Add the weights for walks of the given length to the ``known`` ones, for nodes that come with their ``targets``.
+
+    Each node sends a share of its last weight to its targets and its known weights to itself. What a much-cited
+    target receives is summed map-side.
+    """
+    sent = reached.selectExpr(
+        "*",
+        f"{damping!r}D * weight_{length - 1} / array_size(targets) AS share",
+        "posexplode(array(node) || coalesce(targets, array())) AS (place, receiver)",
+    )
+    return sent.groupBy(F.expr("receiver AS node")).agg(
+        *(F.expr(f"sum(if(place = 0, weight_{k}, 0D)) AS weight_{k}") for k in known),
+        F.expr(f"sum(if(place = 0, 0D, share)) AS weight_{length}"),
+    )
 
 
 def pagerank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -32,22 +42,21 @@ def pagerank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
     A source's links are those of one publication and are kept together as a list.
     """
     outgoing = stage(links.groupBy(F.expr("source AS node")).agg(F.expr("collect_list(target) AS targets")), "links").df
-    walks, totals = [nodes.selectExpr("node", "1D AS weight", "0 AS length")], [max(nodes.count(), 1)]
-    reached = outgoing.selectExpr("*", "1D AS weight")
+    walks, totals = {(0,): nodes.selectExpr("node", "1D AS weight_0")}, [max(nodes.count(), 1)]
+    weights = walks[0,]
     for lengths in batched(range(1, iterations + 1), _STEPS_PER_JOB):
-        steps = []
-        for length in lengths:
-            weights = _step(reached, damping)
-            steps.append(weights.selectExpr("*", f"{length} AS length"))
-            reached = weights.join(outgoing, "node")
-        sums = {f"at_{length}": F.expr(f"coalesce(sum(if(length = {length}, weight, 0D)), 0D)") for length in lengths}
-        written = stage(reduce(DataFrame.union, steps), "walks", **sums)
-        walks.append(written.df)
-        totals += [written.totals[name] for name in sums]
-        reached = written.df.where(f"length = {lengths[-1]}").join(outgoing, "node")
+        for done, length in enumerate(lengths):
+            weights = _step(weights.join(outgoing, "node", "left"), lengths[:done], length, damping)
+        written = stage(weights, "walks", **{f"total_{k}": F.sum(f"weight_{k}") for k in lengths})
+        walks[lengths] = written.df
+        totals += [written.totals[f"total_{k}"] or 0 for k in lengths]
+        weights = written.df.where(f"weight_{lengths[-1]} > 0")
 
     floors: list[float] = []
     for _ in totals:
         floors.insert(0, (1 - sum(floor * total for floor, total in zip(floors, totals[1:]))) / totals[0])
-    score = F.sum(F.get(F.lit(floors), "length") * F.col("weight"))
-    return reduce(DataFrame.union, walks).groupBy("node").agg(score.alias("score"))
+    parts = (
+        table.selectExpr("node", " + ".join(f"{floors[k]!r}D * weight_{k}" for k in lengths) + " AS score")
+        for lengths, table in walks.items()
+    )
+    return reduce(DataFrame.union, parts).groupBy("node").agg(F.sum("score").alias("score"))
