@@ -54,6 +54,13 @@ def write_audit(draft: Draft, star: Star) -> list[Row]:
     return findings
 
 
+def _replacement(spark: SparkSession, warehouse: str) -> Draft:
+    current = open_version(spark, warehouse)
+    if current.tables and FACT not in current.tables:
+        raise FileExistsError(f"{warehouse} holds {sorted(current.tables)} and no star; give the star its own location")
+    return Draft(current, start_empty=True)
+
+
 def _publish_checked(draft: Draft) -> Version:
     """Long names are only reported, since files hold them whole. A broken key leaves the earlier star in place."""
     findings = write_audit(draft, read_star(draft.version))
@@ -68,7 +75,7 @@ def _publish_checked(draft: Draft) -> Version:
 
 def write_warehouse(publications: DataFrame, warehouse: str, notes: Mapping[str, Any] | None = None) -> Version:
     """Replace the warehouse's star by that of the given publications."""
-    draft = Draft(open_version(publications.sparkSession, warehouse), start_empty=True)
+    draft = _replacement(publications.sparkSession, warehouse)
     draft.version.notes.update(notes or {})
     write_star(draft, star_rows(publications))
     return _publish_checked(draft)
@@ -101,12 +108,16 @@ def read_exports(spark: SparkSession, exports: Sequence[str], format: str = "par
 def load_star_from_exports(
     spark: SparkSession, exports: Sequence[str], warehouse: str, format: str = "parquet"
 ) -> Version:
-    """Rebuild the five-table star from JSON exports. Unusable files and records without a year are listed beside it."""
-    parsed = read_exports(spark, exports, format)
+    """Rebuild the five-table star from JSON exports. Unusable files and records without a year are listed beside it.
+
+    If not one file is usable, as after a mistyped path, an earlier star is not replaced by an empty one.
+    """
+    draft, parsed = _replacement(spark, warehouse), read_exports(spark, exports, format)
+    if draft.version.number > 1 and parsed.totals["unusable"] == parsed.rows:
+        raise FileNotFoundError(f"no usable export file in {list(exports)}")
     records = export_records(parsed.df)
     dated = fill_defaults(records.where("year IS NOT NULL"))
     rows = number_entries(dated, parsed.df, "file_id", parsed.totals["most_records"], "pub_id").drop("authors")
-    draft = Draft(open_version(spark, warehouse), start_empty=True)
     draft.write_all({UNUSABLE_FILES: unusable_exports(parsed.df), WITHOUT_YEAR: records.where("year IS NULL")})
     write_star(draft, stage(rows, "records").df, authors=False)
     return _publish_checked(draft)
@@ -121,6 +132,8 @@ def write_star_increment(draft: Draft, publications: DataFrame) -> None:
         # New rows have recent ids, so this range lets the scan skip nearly all of the fact table.
         low, high = star_rows(publications).selectExpr("min(pub_id)", "max(pub_id)").first()
         rows = rows.join(draft.version.read(FACT).where(F.col("pub_id").between(low, high)), "pub_id", "left_anti")
+    for outdated in (INTEGRITY, OFFENDING_ROWS):
+        draft.version.tables.pop(outdated, None)
     absent = stage(rows, "increment")
     write_star(draft, absent.df)
     draft.version.notes["facts"] = draft.version.notes.get("facts", 0) + absent.rows

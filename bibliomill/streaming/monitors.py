@@ -4,12 +4,15 @@ Both are stateful aggregations without a watermark, because a record counts howe
 small all the same: it has one row per collector and hour or half hour, whatever the number of records.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bibliomill.operators.validation import validate
 from bibliomill.plans.ingest import FEED
+from bibliomill.session import temporary_setting
 from bibliomill.sources.versions import Draft
 from bibliomill.streaming.sinks import read_current, upsert, write_batches
 from bibliomill.streaming.sources import read_arrivals
@@ -18,6 +21,16 @@ QUALITY_WINDOWS = "quality_windows"
 ACTIVITY = "activity"
 RUNS = "runs"
 
+# Spark would otherwise open one state store per shuffle partition, which are thousands on a large cluster.
+STATE_PARTITIONS = 4
+
+
+def _write_changes(
+    totals: DataFrame, output: str, checkpoint: str, write: Callable[[Draft, DataFrame], None], every: str | None
+) -> StreamingQuery:
+    with temporary_setting(totals.sparkSession, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+        return write_batches(totals, output, checkpoint, write, every, "update")
+
 
 def stream_quality_windows(
     spark: SparkSession, landing: str, output: str, checkpoint: str, every: str | None = None, late_hours: int = 24
@@ -39,7 +52,7 @@ def stream_quality_windows(
     def write(draft: Draft, changed: DataFrame) -> None:
         upsert(draft, QUALITY_WINDOWS, changed, ["collector", "window_start"])
 
-    return write_batches(hours, output, checkpoint, write, every, "update")
+    return _write_changes(hours, output, checkpoint, write, every)
 
 
 def collector_runs(activity: DataFrame, pause_minutes: int) -> DataFrame:
@@ -83,4 +96,4 @@ def stream_collector_runs(
         upsert(draft, ACTIVITY, changed, ["collector", "slot"])
         draft.write(RUNS, collector_runs(read_current(draft.version, ACTIVITY), pause_minutes))
 
-    return write_batches(slots, output, checkpoint, write, every, "update")
+    return _write_changes(slots, output, checkpoint, write, every)

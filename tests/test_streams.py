@@ -118,6 +118,8 @@ def test_late_record_joins_two_runs_across_a_replay(spark, tmp_path, monkeypatch
     feed.deliver(at(3, 40), at(4, 70))
     [run] = rows_of(feed.run().read(monitors.RUNS))
     assert (run["ended_at"] - run["started_at"], run["records"]) == (timedelta(hours=1), 4)
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == monitors.STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_following_a_store_skips_rewrites_and_unpublished_loads(spark, tmp_path):

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from bibliomill.plans import warehouse as jobs
 from bibliomill.queries import warehouse as queries
 from bibliomill.sources.scratch import stage
+from bibliomill.sources.store import create_store
 from bibliomill.sources.versions import open_version
 from bibliomill.warehouse import star
 from bibliomill.warehouse.integrity import RULES, IntegrityError, check_integrity, offending_rows
@@ -75,7 +76,16 @@ def test_star_from_json_files_reports_what_it_left_out(spark, tmp_path):
     assert_rows(loaded.read(jobs.WITHOUT_YEAR).select("title"), [{"title": "Undated"}])
     problems = {row.file_name.rpartition("/")[2]: row.problem for row in loaded.read(jobs.UNUSABLE_FILES).collect()}
     assert problems == {"cut.json": "unreadable", "empty.json": "missing", "lost.json": "missing"}
-    assert jobs.read_exports(spark, paths[1:], "json").totals["unusable"] == 1
+
+    with pytest.raises(FileNotFoundError):
+        jobs.load_star_from_exports(spark, paths[1:], loaded.root, "json")
+    assert open_version(spark, loaded.root).notes["facts"] == 1
+
+
+def test_star_is_not_loaded_over_a_store(spark, tmp_path):
+    store = create_store(spark, str(tmp_path)).root
+    with pytest.raises(FileExistsError):
+        jobs.load_star(spark, store, store)
 
 
 @pytest.mark.query("load_star_with_authors")
