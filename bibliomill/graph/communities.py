@@ -41,8 +41,10 @@ def _rate(between: DataFrame, total: int, step: int) -> Staged:
     volumes = between.groupBy("community").agg(F.sum("weight").alias("volume"))
     scored = lookup(lookup(between, volumes, ["community"]), volumes.toDF("other", "other_volume"), ["other"])
     gain = f"weight - double(volume) * other_volume / {total}"
+    # Gains are discounted a little by size, or a hub would be picked by all its neighbours at once.
+    appeal = f"({gain}) / sqrt(sqrt(double(volume) * other_volume))"
     # Both ends of an edge break ties alike, so picks can form no cycle but a mutual pair.
-    preference = f"struct({gain}, xxhash64({step}, least(community, other), greatest(community, other)), other)"
+    preference = f"struct({appeal}, xxhash64({step}, least(community, other), greatest(community, other)), other)"
     communities = scored.groupBy("community", "volume").agg(
         F.expr("sum(if(community = other, weight, 0)) AS inside"),
         F.expr(f"max(if(community != other AND {gain} > 0, {preference}, NULL)).other AS pick"),

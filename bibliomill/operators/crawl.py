@@ -13,14 +13,16 @@ from bibliomill.operators.skew import lookup
 SEARCH = ("crawl_id", "keyword")
 
 
-def page_yield(listings: DataFrame, site: ListingSite) -> DataFrame:
-    """Replace each page's ``results`` by how many were ``found``, are ``valid`` and are ``skipped``. No shuffle."""
+def count_results(listings: DataFrame, site: ListingSite) -> DataFrame:
+    """Add how many of each page's results were ``found``, are ``valid`` and are ``skipped``. No shuffle."""
     collected = F.filter("results", lambda result: F.isnull(skip_reason(result.title_texts, result.date_texts, site)))
-    return (
-        listings.withColumns({"found": F.size("results").cast("bigint"), "valid": F.size(collected).cast("bigint")})
-        .selectExpr("*", "found - valid AS skipped")
-        .drop("results")
-    )
+    counts = {"found": F.size("results").cast("bigint"), "valid": F.size(collected).cast("bigint")}
+    return listings.withColumns(counts).selectExpr("*", "found - valid AS skipped")
+
+
+def page_yield(listings: DataFrame, site: ListingSite) -> DataFrame:
+    """Each page with the counts of its results in place of the results."""
+    return count_results(listings, site).drop("results")
 
 
 def _latest_fetches(yields: DataFrame, *columns: str) -> DataFrame:
@@ -42,10 +44,12 @@ def pages_in_scope(yields: DataFrame, site: ListingSite) -> DataFrame:
     )
 
 
-def extract_publications(listings: DataFrame, site: ListingSite) -> DataFrame:
-    """The records on the pages in scope. ``listings`` is read twice, so stage it to read the markup only once."""
-    in_scope = pages_in_scope(page_yield(listings, site), site)
-    return listing_records(listings.join(in_scope, "page_id", "left_semi"), site)
+def extract_publications(counted: DataFrame, site: ListingSite) -> DataFrame:
+    """The records on the pages in scope, from ``count_results``.
+
+    The counts are read before the results, so stage the input to read the markup only once.
+    """
+    return listing_records(counted.join(pages_in_scope(counted, site), "page_id", "left_semi"), site)
 
 
 def crawl_frontier(yields: DataFrame, site: ListingSite) -> DataFrame:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliomill.operators.crawl import crawl_frontier, extract_publications, page_yield
+from bibliomill.operators.crawl import count_results, crawl_frontier, extract_publications, page_yield
 from bibliomill.operators.listing import FOR_COUNTING, ListingSite, read_listings
 from bibliomill.operators.numbering import number_entries
 from bibliomill.operators.portal import harvest_titles
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 def _read_pages(spark: SparkSession, pages: str, site: ListingSite) -> Staged:
     listings = read_listings(spread(scan(spark, "listing_pages", pages), "page_id"), site)
-    return stage(listings, "listings", most_results=F.expr("coalesce(max(size(results)), 0)"))
+    return stage(count_results(listings, site), "listings", most_results=F.expr("coalesce(max(size(results)), 0)"))
 
 
 def _as_feed(listings: Staged, site: ListingSite, first_seq: int) -> DataFrame:
@@ -41,7 +41,7 @@ def extract_to_landing(spark: SparkSession, pages: str, landing: str, site: List
     The folder also gets a ``page_yield`` table with the found, valid and skipped results of every page.
     """
     listings = _read_pages(spark, pages, site)
-    tables = {FEED: _as_feed(listings, site, first_seq), "page_yield": page_yield(listings.df, site)}
+    tables = {FEED: _as_feed(listings, site, first_seq), "page_yield": listings.df.drop("results")}
     landed = replace_tables(spark, landing, tables)
     log.info("extracted the records of %d pages into %s", listings.rows, landing)
     return landed

@@ -90,7 +90,7 @@ def crawl_to_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def crawl_novelty(spark: SparkSession, folder: str) -> DataFrame:
     """How much each search brought that earlier crawls lacked, and how much it shares with other keywords."""
-    listings = stage(_listings(spark, folder), "listings").df
+    listings = stage(crawl.count_results(_listings(spark, folder), PREPRINT_SITE), "listings").df
     return crawl.crawl_novelty(crawl.extract_publications(listings, PREPRINT_SITE))
 
 
