@@ -58,28 +58,31 @@ def match_known_records(batch: DataFrame, store: DataFrame, batch_rows: int | No
     )
 
 
-def match_known_prefix(batch: DataFrame, store: DataFrame, length: int = PREFIX_LENGTH) -> DataFrame:
-    """Add how many stored titles begin with a record's lower-cased ``prefix`` (``matches``) and the earliest of them.
-
-    "Begins with" becomes an equi-join by cutting the stored titles at each length that some prefix has. Those are a
-    few dozen numbers at most, whatever the size of the batch.
-    """
-    prefixed = batch.withColumn("prefix", F.lower(F.substring("title", 1, length)))
-    prefixes = stage(
-        prefixed.select("prefix").where("prefix IS NOT NULL").distinct(),
-        "prefixes",
-        lengths=F.collect_set(F.length("prefix")),
-    )
-    lengths = sorted(prefixes.totals["lengths"]) or [0]
+def _beginnings(store: DataFrame, prefixes: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Stored titles cut at each of some lengths. ``sizes`` says how many of the ``prefixes`` have each length."""
+    lengths = ", ".join(map(str, sizes))
     cuts = (
-        store.selectExpr("ingest_seq", f"left(lower(title), {lengths[-1]}) AS head")
+        store.selectExpr("ingest_seq", f"left(lower(title), {max(sizes)}) AS head")
         .selectExpr("*", "length(head) AS size")
-        .selectExpr("*", f"explode(array({', '.join(map(str, lengths))})) AS cut")
+        .selectExpr("*", f"explode(array({lengths})) AS cut")
         .where("cut <= size")
         .selectExpr("ingest_seq", "left(head, cut) AS prefix")
     )
+    return narrow_to(cuts, prefixes.where(f"length(prefix) IN ({lengths})"), ["prefix"], sum(sizes.values()))
+
+
+def match_known_prefix(batch: DataFrame, store: DataFrame, length: int = PREFIX_LENGTH) -> DataFrame:
+    """Add how many stored titles begin with a record's lower-cased ``prefix`` (``matches``) and the earliest of them.
+
+    "Begins with" becomes an equi-join by cutting the stored titles at each length that some prefix has, a few dozen
+    at most. Nearly all those cuts are for the rare titles shorter than ``length``. They are handled apart, so that
+    even for a large batch the cuts that match nothing can usually be dropped before the shuffle.
+    """
+    prefixed = batch.withColumn("prefix", F.lower(F.substring("title", 1, length)))
+    sizes = dict(prefixed.where("prefix IS NOT NULL").groupBy(F.length("prefix")).count().collect()) or {length: 0}
+    groups = ({size: rows for size, rows in sizes.items() if (size < length) == short} for short in (True, False))
     beginnings = (
-        narrow_to(cuts, prefixes.df, ["prefix"], prefixes.rows)
+        reduce(DataFrame.union, (_beginnings(store, prefixed, group) for group in groups if group))
         .groupBy("prefix")
         .agg(F.expr("count(*) AS matches"), F.expr("min(ingest_seq) AS stored_seq"))
     )
