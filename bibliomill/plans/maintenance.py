@@ -8,6 +8,7 @@ from bibliomill.operators.ingest import apply_citation_updates
 from bibliomill.operators.validation import quality_flags, quality_totals
 from bibliomill.plans.ingest import FEED
 from bibliomill.session import run_together
+from bibliomill.sources.compaction import SMALL_PART_MB, merge_small_parts
 from bibliomill.sources.dumps import latest_documents, parse_dump, unusable_lines
 from bibliomill.sources.json_files import export_jsonl
 from bibliomill.sources.scratch import scratch_scope, stage
@@ -52,16 +53,9 @@ def merge_citation_updates(spark: SparkSession, feed: str, store: str) -> Versio
     return draft.publish()
 
 
-def compact(spark: SparkSession, location: str, max_parts: int = 1) -> Version:
-    """Rewrite, in few large files, each table of a store or warehouse that was appended in over ``max_parts`` loads."""
-    current = open_version(spark, location)
-    draft = Draft(current)
-    for name in (name for name, table in current.tables.items() if len(table.parts) > max_parts):
-        if name == PUBLICATIONS:
-            write_publications(draft, current.read(name), append=False)
-        else:
-            draft.write(name, current.read(name).hint("rebalance"))
-    return draft.publish()
+def compact(spark: SparkSession, location: str, small_mb: int = SMALL_PART_MB) -> Version:
+    """Merge the small parts that many appends have left in a store or warehouse. No row changes."""
+    return merge_small_parts(open_version(spark, location), small_mb)
 
 
 def report_quality(spark: SparkSession, store: str, output: str) -> DataFrame:

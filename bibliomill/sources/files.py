@@ -24,6 +24,12 @@ def is_empty(spark: SparkSession, location: str) -> bool:
     return not system.exists(path) or not system.listStatusIterator(path).hasNext()
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, path = _resolve(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def full_address(spark: SparkSession, location: str) -> str:
     """A location in a form that does not depend on the working folder or the default file system."""
     system, path = _resolve(spark, location)
@@ -33,10 +39,7 @@ def full_address(spark: SparkSession, location: str) -> str:
 def reads_few_small_files(scan: DataFrame, fewer_than: int, smaller_than: int) -> bool:
     """Whether a scan's files are that few and, in bytes, that small. A long list of them never leaves the JVM."""
     spark, inputs = scan.sparkSession, scan._jdf.inputFiles()
-    if not 0 < len(inputs) < fewer_than:
-        return False
-    resolved = (_resolve(spark, unquote(uri)) for uri in inputs)
-    return all(system.getFileStatus(path).getLen() < smaller_than for system, path in resolved)
+    return 0 < len(inputs) < fewer_than and all(size(spark, unquote(uri)) < smaller_than for uri in inputs)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bibliomill.sources.compaction import merge_small_parts
 from bibliomill.sources.scratch import scratch_scope
 from bibliomill.sources.versions import Draft, Version, open_version
 
 # An upserted table is rewritten as one part when it has gathered this many.
 MAX_PARTS = 32
 
+# After this many batches the small parts of all tables are merged, or reading them would get slower with every batch.
+BATCHES_PER_COMPACTION = 50
+
 
 def write_batches(
     stream: DataFrame,
@@ -44,7 +48,9 @@ def write_batches(
             draft = Draft(published)
             write(draft, batch)
             draft.version.notes[stream_note] = batch_id
-            draft.publish()
+            published = draft.publish()
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            merge_small_parts(published)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)

@@ -12,12 +12,13 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from bibliomill.plans import maintenance
+from bibliomill.sources.compaction import merge_small_parts
 from bibliomill.sources.json_files import export_jsonl
 from bibliomill.sources.scratch import new_folder, scratch_scope, stage
 from bibliomill.sources.store import append_publications, appended_publications, create_store, read_publications
 from bibliomill.sources.versions import Draft, open_version, replace_tables
 from tests import plain
-from tests.tables import assert_rows, frame, publication, read_rows, record, write_table
+from tests.tables import assert_rows, frame, publication, read_rows, record, rows_of, write_table
 
 
 def contents(folder):
@@ -59,6 +60,17 @@ def test_citation_merge_and_compaction_change_nothing_else(spark, odd_folder, tm
     assert appended_publications(spark, store, [3, 4, 5]).isEmpty()
 
 
+def test_compaction_leaves_large_parts_and_adopted_files_alone(spark, odd_folder, tmp_path):
+    history = write_table(tmp_path / "history.parquet", "publications", [publication(1)])
+    store, large = create_store(spark, str(tmp_path / "store"), adopt=history), read_rows(odd_folder, "publications")
+    for rows in ([publication(2)], large, [publication(3)]):
+        store = append_publications(frame(spark, "publications", rows), store.root)
+    merged = merge_small_parts(store, small_mb=0.03)
+    assert len(merged.paths("publications")) == 2 and merged.paths("publications")[0] == store.paths("publications")[1]
+    assert_rows(merged.read("publications"), rows_of(store.read("publications")))
+    assert merge_small_parts(merged, small_mb=0.03).number == merged.number
+
+
 def test_backup_has_explicit_nulls_and_is_never_overwritten(spark, tmp_path):
     store = write_table(tmp_path / "store.parquet", "publications", [publication(1, title="Tïtle")])
     maintenance.backup_store(spark, store, str(tmp_path / "backup"))

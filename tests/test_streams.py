@@ -11,7 +11,7 @@ from bibliomill.plans.ingest import PROGRESS, QUARANTINE
 from bibliomill.plans.maintenance import compact
 from bibliomill.sources.store import append_publications, create_store, read_publications, write_publications
 from bibliomill.sources.versions import Draft, open_version
-from bibliomill.streaming import loads, monitors
+from bibliomill.streaming import loads, monitors, sinks
 from bibliomill.streaming.sinks import read_current, upsert
 from tests import plain, plain_pages
 from tests.tables import (
@@ -93,7 +93,8 @@ class Feed:
             self.run()
 
 
-def test_ingest_counts_a_replayed_batch_once(spark, tmp_path, monkeypatch):
+def test_ingest_counts_a_replayed_batch_once_and_merges_its_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 2)
     feed = Feed(spark, tmp_path, loads.ingest_stream, monkeypatch)
     feed.deliver(record(1), record(2, source=None))
     feed.crash(after_publishing=False)
@@ -105,6 +106,7 @@ def test_ingest_counts_a_replayed_batch_once(spark, tmp_path, monkeypatch):
     assert reasons == {2: "missing_source", 3: "known_title"}
     [day] = store.read(PROGRESS).collect()
     assert (day.total_inserted, day.total_duplicates, day.total_invalid) == (2, 1, 1)
+    assert all(len(store.paths(name)) == 1 for name in store.tables)
 
 
 def test_late_record_joins_two_runs_across_a_replay(spark, tmp_path, monkeypatch):
