@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bibliomill.operators.listing import ListingSite
-from bibliomill.plans import collect, ingest, learning, maintenance, publish, refresh, warehouse
+from bibliomill.plans import collect, ingest, learning, maintenance, publish, refresh, summaries, warehouse
 from bibliomill.queries import named_queries
 from bibliomill.session import build_session
 from bibliomill.sources.store import create_store
@@ -58,7 +58,7 @@ COMMANDS: dict[str, Callable] = {
     "merge-citations": maintenance.merge_citation_updates,
     "report-quality": maintenance.report_quality,
     "compact": maintenance.compact,
-    "update-author-sketches": learning.update_author_sketches,
+    "update-author-sketches": summaries.update_author_sketches,
     "train-topics": learning.train_topic_model,
     "train-quartiles": learning.train_quartile_model,
     "train-citations": learning.train_citation_model,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bibliomill.analytics import authors, citations, related, sketches, topics
 from bibliomill.analytics import similar_titles as titles
-from bibliomill.plans.learning import SKETCHES, update_author_sketches
+from bibliomill.plans.summaries import SKETCHES, update_author_sketches
 from bibliomill.queries.inputs import base_rows, publications
 from bibliomill.sources.scratch import new_folder
 from bibliomill.sources.store import PUBLICATIONS
@@ -93,7 +93,7 @@ def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_citation_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Each topic's estimated median, top-decile and top-percentile citations."""
+    """Each topic's median, top-decile and top-percentile citations."""
     return sketches.citation_quantiles(base_rows(spark, folder))
 
 

@@ -2,8 +2,11 @@
 
 import random
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from bibliomill.operators import skew
@@ -12,6 +15,7 @@ from bibliomill.operators.numbering import number_rows
 from bibliomill.operators.skew import lookup, tiled_join
 from bibliomill.queries import named_queries, sql_statements
 from bibliomill.sources.tables import read_table
+from bibliomill.tasks import chains, markup, vectors
 from tests.tables import assert_rows, publication, run_sql, write_folder
 
 QUERIES = named_queries()
@@ -87,6 +91,12 @@ def test_locations_too_many_to_broadcast_are_searched_by_grid(spark, tmp_path, s
     assert_rows(locate_by_coordinates(*tables, max_broadcast_places=10), expected)
 
 
+def test_task_helpers_load_where_the_library_is_not_installed():
+    helpers = [value for module in (chains, markup, vectors) for value in vars(module).values() if callable(value)]
+    load = "import pickle, sys; sys.modules['bibliomill'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(helpers), check=True, timeout=120)
+
+
 def test_report_reads_only_its_columns_and_filters_in_the_scan(spark, sample_folder, plan_of):
     plan = plan_of(QUERIES["publications_by_country"](spark, sample_folder))
     assert "ReadSchema: struct<year:int,country:string>" in plan

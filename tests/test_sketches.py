@@ -8,7 +8,7 @@ from operator import itemgetter
 import pytest
 
 from bibliomill.analytics.sketches import distinct_authors, frequent_words
-from bibliomill.plans.learning import SKETCHES, update_author_sketches
+from bibliomill.plans.summaries import SKETCHES, update_author_sketches
 from bibliomill.sources.store import append_publications
 from tests import plain
 from tests.tables import frame, publication, read_rows, rows_of
