@@ -92,13 +92,18 @@ def institution_impact(base: DataFrame) -> DataFrame:
             f"10 * sum(rows) OVER ({peers} ORDER BY citations DESC) <= sum(rows) OVER ({peers}) AS is_high",
         )
     )
+    # Rows without an institution are dropped last and by a count. A plain filter would be pushed into one of the two
+    # uses of the cells, and the store would then be scanned twice.
     return (
-        lookup(cells.where("institution IS NOT NULL"), standings, standing, nulls_match=True)
+        lookup(cells, standings, standing, nulls_match=True)
         .groupBy("institution", "country")
         .agg(
             F.expr("sum(count) AS publications"),
             F.expr("sum(count * citations) AS citations"),
             F.expr("sum(count * relative) / sum(if(relative IS NULL, NULL, count)) AS mean_relative_impact"),
             F.expr("sum(if(is_high, count, 0)) AS highly_cited"),
+            F.expr("count(institution) AS named"),
         )
+        .where("named > 0")
+        .drop("named")
     )

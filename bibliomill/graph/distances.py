@@ -50,7 +50,8 @@ def distances_from(memberships: DataFrame, origins: DataFrame, task_rows: int =
         ahead = marked.df.where("NOT passed").select("team", "member")
         if not frontier.rows or not marked.totals["ahead"]:
             break
-        if frontier.rows <= before.rows and marked.totals["ahead"] <= task_rows:
+        past_peak = frontier.rows <= before.rows or level >= _DEEP_LEVEL
+        if past_peak and marked.totals["ahead"] <= task_rows:
             tail = lookup(ahead, frontier.df, ["member"]).repartition(1)
             levels.append(tail.mapInArrow(walk_outwards, "member string, distance int"))
             break
