@@ -20,7 +20,7 @@ from bibliomill.sources.files import OwnFolder
 
 _application_folders: dict[tuple[str, str | None], str] = {}
 _lock = threading.Lock()
-_staged_in_scope: ContextVar[list["Staged"] | None] = ContextVar("staged_in_scope", default=None)
+_scope: ContextVar["Scope | None"] = ContextVar("scratch_scope", default=None)
 
 
 @dataclass(frozen=True)
@@ -37,6 +37,17 @@ class Staged:
         self._folder.remove()
 
 
+class Scope:
+    """The tables that a ``scratch_scope`` will discard."""
+
+    def __init__(self):
+        self.tables: list[Staged] = []
+
+    def keep(self, table: Staged) -> None:
+        """Let a table outlive the scope."""
+        self.tables = [other for other in self.tables if other is not table]
+
+
 def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -65,19 +76,19 @@ def stage(df: DataFrame, label: str, **totals: Column) -> Staged:
     df.observe(seen, *measures).write.parquet(folder.location)
     measured = seen.get
     staged = Staged(spark.read.schema(df.schema).parquet(folder.location), measured["rows"], measured, folder)
-    if (scope := _staged_in_scope.get()) is not None:
-        scope.append(staged)
+    if scope := _scope.get():
+        scope.tables.append(staged)
     return staged
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Scope]:
     """Discard, on leaving, every table that was staged inside. Keeps a long-running job from piling them up."""
-    staged: list[Staged] = []
-    token = _staged_in_scope.set(staged)
+    scope = Scope()
+    token = _scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
-        _staged_in_scope.reset(token)
-        for table in staged:
+        _scope.reset(token)
+        for table in scope.tables:
             table.discard()
