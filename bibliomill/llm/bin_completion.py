@@ -10,7 +10,7 @@ from dataclasses import dataclass
 Bin = tuple[int, ...]
 
 # The most search steps for one pool, per item. When they are used up, the best packing found so far is the result.
-STEPS_PER_ITEM = 40
+STEPS_PER_ITEM = 30
 MIN_STEPS = 100_000
 _STEPS_PER_BIN = 20
 
@@ -74,6 +74,7 @@ class _Search:
 
     def reachable(self, room: int) -> int:
         """The totals up to ``room`` that some of the items that are left add up to."""
+        self.steps_left -= room // 4
         sums, everything = 1, (2 << room) - 1
         for size in range(1, room + 1):
             for _ in range(min(self.counts[size], room // size)):
@@ -108,12 +109,16 @@ class _Search:
         single = max(self.largest(room), 0)
         sums = self.reachable(room) if single < room else 0
         for total in range(room, max(single, room - max_waste - 1), -1):
-            if sums >> total & 1:
+            if sums >> total & 1 and self.steps_left > 0:
                 smallest = (self.sizes & -self.sizes).bit_length() - 1
                 for items in range(-(-total // single), total // smallest + 1):
-                    yield from (some for some in self.subsets(total, items) if not self.is_dominated(some, room - total))
+                    yield from self.undominated(total, items, room)
         if room - single <= max_waste:
-            yield from (one for one in self.subsets(single, min(single, 1)) if not self.is_dominated(one, room - single))
+            yield from self.undominated(single, min(single, 1), room)
+
+    def undominated(self, total: int, items: int, room: int) -> Iterator[Bin]:
+        self.steps_left -= 1
+        return (filling for filling in self.subsets(total, items) if not self.is_dominated(filling, room - total))
 
     def is_dominated(self, filling: Bin, waste: int) -> bool:
         """Whether one item that is left could be added, or replace a smaller one or several, and still fit."""
@@ -122,8 +127,12 @@ class _Search:
             several |= sums << size
             single |= 1 << size
             sums = several | single
-        near = ((several | 1) << gap | (single << gap if gap else 0) for gap in range(waste + 1))
-        return any(self.sizes & sizes for sizes in near)
+        # The sizes that exceed nothing, one item or several by 1 to ``waste``.
+        better, spanned = (sums | 1) << 1 if waste else 0, 1
+        while spanned < waste:
+            better |= better << min(spanned, waste - spanned)
+            spanned *= 2
+        return bool(self.sizes & (better | several))
 
     def completions(self, max_waste: int) -> Iterator[Bin]:
         """The undominated bins around the largest item, fullest first. Each is taken while yielded."""

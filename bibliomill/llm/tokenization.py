@@ -2,11 +2,13 @@
 
 import json
 import os
-from itertools import batched, pairwise
+import re
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
@@ -19,8 +21,10 @@ END_ID = 2
 # How ids are laid out in binary columns and for checksums.
 ID_TYPE = np.dtype("<u4")
 
-# A Python worker remembers the ids of this many words, which takes about 100 MB.
-_REMEMBERED_WORDS = 700_000
+# A Python worker remembers words and their ids until they take this much memory.
+_REMEMBERED_BYTES = 64 * 2**20
+
+_WORDS_PER_RUN = 128
 
 # The last but one UTF-8 byte of every white space character beyond ASCII, and of a few other characters.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
@@ -31,16 +35,17 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
 
 
-def _splits_at_blanks(definition: dict) -> bool:
-    """Whether no token can span the place where a blank follows a visible character, whatever stands around it."""
-    splitter = definition["pre_tokenizer"] or {}
+def _splits_into_words(definition: dict) -> bool:
+    """Whether a tokenizer is plain byte-level BPE, of which no token can span one of the ``_word_bounds``."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        [splitter.get(name) for name in ("type", "use_regex", "add_prefix_space")] == ["ByteLevel", True, False]
         and definition["normalizer"] is None
-        and definition["model"].get("type") == "BPE"
-        and not any(map(definition["model"].get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(
-            token["content"].isascii() and len(token["content"].split()) == 1 and not token["lstrip"] | token["rstrip"]
+            re.fullmatch(r"[\w<>|/\[\]]+", token["content"], re.ASCII)
+            and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
             for token in definition["added_tokens"]
         )
     )
@@ -52,43 +57,58 @@ def _ends_visibly(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return (last > 0x20) & ((last < 0x80) | ~np.isin(before, _WIDE_SPACE_BYTES))
 
 
-def _encode_each(tokenizer: Tokenizer, texts: list[bytes]) -> list[np.ndarray]:
-    encodings = tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-    return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bounds of texts, and the places of blanks after visible characters and of stops and commas after a to z."""
+    is_bound = np.zeros(len(data) + 1, bool)
+    blanks, marks = (np.flatnonzero((data == first) | (data == second)) for first, second in (b" \n", b".,"))
+    is_bound[blanks] = _ends_visibly(data, blanks)
+    is_bound[marks] = data[marks - 1] - ord("a") < 26
+    is_bound[bounds] = True
+    return np.flatnonzero(is_bound)
+
+
+def _encode_whole(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    each = [
+        np.array(encoding.ids, ID_TYPE)
+        for some in batched(texts.cast(pa.string()).to_pylist(), 16)
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
+    ]
+    return np.concatenate([np.empty(0, ID_TYPE), *each]), bounds_of(list(map(len, each)))
 
 
-def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: list[bytes]) -> dict[bytes, bytes]:
-    """The ids of each word. Words that begin with a blank and end visibly are encoded in runs, which is quicker."""
-    data, bounds = from_binary(pa.array(words, pa.binary()))
-    regular = np.isin(data[bounds[:-1]], list(b" \n")) & _ends_visibly(data, bounds[1:])
-    alone = [words[index] for index in np.flatnonzero(~regular)]
-    found = {word: ids.tobytes() for word, ids in zip(alone, _encode_each(tokenizer, alone))}
-    for run in batched((words[index] for index in np.flatnonzero(regular).tolist()), 256):
-        [ids] = _encode_each(tokenizer, [b"".join(run)])
-        cuts = np.searchsorted(bounds_of(token_bytes[ids]), bounds_of(list(map(len, run)))) * ID_TYPE.itemsize
-        packed = ids.tobytes()
-        found.update(zip(run, (packed[start:stop] for start, stop in pairwise(cuts.tolist()))))
-    return found
+def _encode_in_runs(words: pa.Array, tokenizer: Tokenizer, token_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For words that begin with a blank and end visibly, which can be strung together to save calls."""
+    data, bounds = from_binary(words)
+    ids, _ = _encode_whole(to_binary(data, np.append(bounds[:-1:_WORDS_PER_RUN], bounds[-1])), tokenizer)
+    return ids, np.searchsorted(bounds_of(token_bytes[ids]), bounds)
 
 
 def _encode_by_word(
-    texts: pa.StringArray, tokenizer: Tokenizer, token_bytes: np.ndarray, remembered: dict[bytes, bytes]
+    texts: pa.StringArray, tokenizer: Tokenizer, token_bytes: np.ndarray, remembered: list[pa.RecordBatch]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The same ids as for whole texts, but only words that the worker has not met go through the tokenizer."""
     data, bounds = from_binary(texts)
-    blanks = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks[_ends_visibly(data, blanks)]] = is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
+    cuts = _word_bounds(data, bounds)
     encoded = to_binary(data, cuts).dictionary_encode()
-    words = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    known = list(map(remembered.get, words))
-    new = _encode_words(tokenizer, token_bytes, [word for word, ids in zip(words, known) if ids is None])
-    if len(remembered) < _REMEMBERED_WORDS:
-        remembered.update(item for item in new.items() if len(item[0]) <= 32)
-    word_ids = pa.array([new[word] if ids is None else ids for word, ids in zip(words, known)], pa.binary())
-    ids, word_bounds = from_binary(word_ids.take(encoded.indices), ID_TYPE)
-    return ids, word_bounds[np.searchsorted(cuts, bounds)]
+    words = encoded.dictionary
+    memory = pa.Table.from_batches(remembered, pa.schema({"word": pa.binary(), "ids": pa.binary()}))
+    met = pc.index_in(memory["word"], words)
+    places, ids = [met.drop_null().to_numpy()], memory["ids"].filter(met.is_valid()).chunks
+
+    is_new = np.ones(len(words), bool)
+    is_new[places[0]] = False
+    letters, ends = from_binary(words)
+    can_be_strung = np.isin(letters[ends[:-1]], list(b" \n")) & _ends_visibly(letters, ends[1:])
+    strung, alone = np.flatnonzero(is_new & can_be_strung), np.flatnonzero(is_new & ~can_be_strung)
+    ids.append(to_binary(*_encode_in_runs(words.take(strung), tokenizer, token_bytes)))
+    ids.append(to_binary(*_encode_whole(words.take(alone), tokenizer)))
+    places.append(np.append(strung, alone))
+    if len(places[1]) and memory.get_total_buffer_size() < _REMEMBERED_BYTES:
+        remembered.append(pa.record_batch([words.take(places[1]), pa.concat_arrays(ids[-2:])], memory.schema))
+
+    order = np.argsort(np.concatenate(places)).astype(np.int32)
+    all_ids, word_bounds = from_binary(pa.concat_arrays(ids).take(order[encoded.indices.to_numpy()]), ID_TYPE)
+    return all_ids, word_bounds[np.searchsorted(cuts, bounds)]
 
 
 def token_ids(
@@ -104,7 +124,7 @@ def token_ids(
     The tokenizer file is read where the job is submitted and broadcast, so executors need no copy.
     """
     definition = Path(tokenizer_file or default_tokenizer()).read_text(encoding="utf-8")
-    by_word = _splits_at_blanks(json.loads(definition))
+    by_word = _splits_into_words(json.loads(definition))
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -112,17 +132,13 @@ def token_ids(
     vocabulary = tokenizer.get_vocab()
     token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
     token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-    # Each worker unpacks a broadcast once, so the empty dict becomes its own memory across tasks.
-    shared = spark.sparkContext.broadcast((tokenizer, token_bytes, {}))
+    # Each worker unpacks a broadcast once, so the empty list becomes its own memory across tasks.
+    shared = spark.sparkContext.broadcast((tokenizer, token_bytes, []))
 
     def encode(texts: pa.StringArray) -> pa.Array:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        if by_word:
-            ids, bounds = _encode_by_word(texts, *shared.value)
-        else:
-            each = _encode_each(shared.value[0], texts.cast(pa.binary()).to_pylist())
-            ids, bounds = np.concatenate(each), bounds_of(list(map(len, each)))
+        ids, bounds = _encode_by_word(texts, *shared.value) if by_word else _encode_whole(texts, shared.value[0])
         ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
         return to_binary(ids, bounds) if packed else to_lists(ids.astype(np.int32), bounds)
 
-    return of_texts(encode, "binary" if packed else "array<int>", text, limit=2 * SLICE_BYTES)
+    return of_texts(encode, "binary" if packed else "array<int>", text, limit=6 * SLICE_BYTES)
