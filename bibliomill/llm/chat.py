@@ -117,4 +117,5 @@ def parse_turns(formatted: Column) -> Column:
 
 def masked_text(formatted: Column, loss_spans: Column) -> Column:
     """All that the loss mask covers, unescaped, with nothing in between."""
-    return F.array_join(F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span.start + 1, span.length))), "")
+    texts = F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span.start + 1, span.length)))
+    return F.array_join(texts, "")

@@ -46,7 +46,7 @@ def row_key() -> list[Column]:
 
 
 def fold(folds: int) -> Column:
-    """A document's fold for held-out evaluation: the CRC-32 of its id's digits, modulo ``folds``. Null without an id."""
+    """A document's fold for held-out evaluation: the CRC-32 of its id's digits modulo ``folds``, or null."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 

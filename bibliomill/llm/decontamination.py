@@ -59,7 +59,7 @@ def _shingles(texts: pa.StringArray, size: int) -> tuple[np.ndarray, np.ndarray]
 def window_size(shingles: int) -> int:
     """The size of the windows that an item is compared with. Sizes are odd, so that no bit's vote is tied."""
     size = 1
-    while (larger := max(size + 2, size * 5 // 4 + 1 | 1)) <= shingles:
+    while (larger := max(size + 2, size * 5 // 4 | 1)) <= shingles:
         size = larger
     return size
 
@@ -113,7 +113,8 @@ class _ItemIndex:
                     near[row, item].add(bounds[row])
         for first in range(0, len(shingles), _QUERIES_AT_ONCE):
             part = shingles[first : first + _QUERIES_AT_ONCE + max(self._by_size) - 1]
-            for (size, (index, owner)), windows in zip(self._by_size.items(), window_fingerprints(part, list(self._by_size))):
+            for size, windows in zip(self._by_size, window_fingerprints(part, list(self._by_size))):
+                index, owner = self._by_size[size]
                 places, listed = index.search(windows[:_QUERIES_AT_ONCE])
                 rows = np.searchsorted(bounds, places + first, "right") - 1
                 for row, item, place in zip(rows.tolist(), owner[listed].tolist(), (places + first).tolist()):
@@ -125,11 +126,12 @@ class _ItemIndex:
         """The highest exact similarity of the item and a stretch of the region, and where that starts and stops."""
         own = slice(*self._bounds[item : item + 2])
         wanted = Counter(self._shingles[own].tolist())
-        weight, total = dict(zip(self._shingles[own].tolist(), self._weights[own].tolist())), sum(self._weights[own].tolist())
-        shingles, best = region.tolist(), (0.0, 0, 0)
+        weight = dict(zip(self._shingles[own].tolist(), self._weights[own].tolist()))
+        shingles, total, best = region.tolist(), float(self._weights[own].sum()), (0.0, 0, 0)
+        present = Counter(shingles)
         for start, opening in enumerate(shingles):
             # A stretch gains by leaving out a foreign first shingle, and by taking in one of the item that it lacks.
-            if opening not in wanted or start and 0 < shingles.count(shingles[start - 1]) <= wanted[shingles[start - 1]]:
+            if opening not in wanted or (start and present[shingles[start - 1]] <= wanted[shingles[start - 1]]):
                 continue
             missing, shared, surplus = wanted.copy(), 0.0, 0.0
             for stop, shingle in enumerate(shingles[start:], start + 1):
@@ -155,7 +157,8 @@ class _ItemIndex:
             for place in sorted(places):
                 if place >= examined and best[0] < 1:
                     low, examined = max(place - length, bounds[row]), place + length
-                    similarity, start, stop = self._best_passage(item, shingles[low : min(place + 3 * length, bounds[row + 1])])
+                    region = shingles[low : min(place + 3 * length, bounds[row + 1])]
+                    similarity, start, stop = self._best_passage(item, region)
                     if similarity > best[0]:
                         before = low - bounds[row]
                         best = similarity, self._ids[item], before + start, before + stop + self._rule.shingle_words - 1
@@ -171,9 +174,10 @@ def _item_blocks(benchmark: DataFrame, rule: LeakRule) -> Iterator[tuple[pa.Tabl
         shingles, bounds = _shingles(texts, rule.shingle_words)
         return to_lists(shingles.view(np.int64), bounds)
 
-    hashed = benchmark.select(F.col("item_id").cast("bigint"), of_texts(item_shingles, "array<bigint>", "text").alias("shingles"))
-    items = settle(hashed.distinct(), "benchmark-items", items=F.count_if(F.size("shingles") > 0), size=F.sum(F.size("shingles")))
-    entries = items.df.select("item_id", F.xxhash64("item_id", "shingles").alias("key"), F.posexplode("shingles").alias("place", "shingle"))
+    shingles = of_texts(item_shingles, "array<bigint>", "text").alias("shingles")
+    hashed = benchmark.select(F.col("item_id").cast("bigint"), shingles).distinct()
+    items = settle(hashed, "benchmark-items", items=F.count_if(F.size("shingles") > 0), size=F.sum(F.size("shingles")))
+    entries = items.df.selectExpr("item_id", "xxhash64(*) AS key", "posexplode(shingles) AS (place, shingle)")
     weights = entries.groupBy("shingle").agg(F.log1p(items.totals["items"] / F.count_distinct("key")).alias("weight"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "shingle", "weight"))).alias("entries")
     weighted = lookup(entries, weights, ["shingle"]).groupBy("item_id", "key").agg(in_order)

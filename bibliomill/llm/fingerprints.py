@@ -90,7 +90,8 @@ def _peel(old: np.ndarray, new: np.ndarray) -> tuple[_Peeled, np.ndarray]:
     for _ in range(cells):
         rows, places = np.nonzero(np.abs(tables["count"]) == 1)
         single = tables[rows, places]
-        pure = (_check(single["digests"]) == single["check"]) & (_places(single["digests"], cells) == places).any(axis=0)
+        pure = _check(single["digests"]) == single["check"]
+        pure &= (_places(single["digests"], cells) == places).any(axis=0)
         # A digest may be alone in several of its cells.
         once = np.unique(single["digests"][pure] ^ scramble(rows[pure].astype(np.uint64)), return_index=True)[1]
         found.append(_Peeled(rows[pure][once], single["digests"][pure][once], single["count"][pure][once]))
@@ -183,6 +184,6 @@ def paragraphs_by_digest(text: Column | str = "text") -> Column:
 
 
 def fingerprint_versions(versions: DataFrame, old: str, new: str, cells: int = CELLS) -> DataFrame:
-    """Add ``fingerprint``, ``new_fingerprint`` and ``difference`` for two text columns, in place of any such columns."""
+    """Add ``fingerprint``, ``new_fingerprint`` and ``difference`` for two text columns, replacing any such columns."""
     added = {"fingerprint": fingerprint(old, cells), "new_fingerprint": fingerprint(new, cells)}
     return versions.withColumns({**added, "difference": compare_versions(old, new, cells)})

@@ -36,6 +36,7 @@ class HammingIndex:
             first = bounds.take(values)
             counts = bounds.take(values + 1) - first
             asking, listed = asking.repeat(counts), entries.take(ranges(first, counts))
-            near = np.flatnonzero(np.bitwise_count(queries.take(asking) ^ self._fingerprints.take(listed)) <= self._radius)
+            distances = np.bitwise_count(queries.take(asking) ^ self._fingerprints.take(listed))
+            near = np.flatnonzero(distances <= self._radius)
             found.append((asking[near], listed[near]))
         return tuple(map(np.concatenate, zip(*found)))

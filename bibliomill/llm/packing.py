@@ -34,8 +34,8 @@ def _cut(documents: pa.RecordBatch, capacity: int) -> pa.RecordBatch:
     row, piece = owners(bounds_of(pieces)), ranges(0, pieces)
     start = np.maximum(lengths[row] - (pieces[row] - piece) * capacity, 0)
     cuts = np.append(bounds[row] + start, len(ids))
-    columns = {"piece": piece.astype(np.int32), "start": start, "length": np.diff(cuts), "token_ids": to_binary(ids, cuts)}
-    return pa.record_batch({"doc_id": documents["doc_id"].take(row), **columns})
+    places = {"piece": piece.astype(np.int32), "start": start, "length": np.diff(cuts)}
+    return pa.record_batch({"doc_id": documents["doc_id"].take(row), **places, "token_ids": to_binary(ids, cuts)})
 
 
 def place_pieces(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,8 +87,5 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """A row per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces, for attention masks."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("pieces")
     ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
-    return (
-        pieces.groupBy("sequence_id")
-        .agg(in_order)
-        .select("sequence_id", ids.alias("token_ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets"))
-    )
+    sequences = pieces.groupBy("sequence_id").agg(in_order).withColumn("token_ids", ids)
+    return sequences.selectExpr("sequence_id", "token_ids", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets")

@@ -8,7 +8,17 @@ scratch space, never to the folder. The statements are in DuckDB's dialect, and
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliomill.llm import chat, decontamination, language_id, packing, sharding, simhash, substrings, token_files, toxicity
+from bibliomill.llm import (
+    chat,
+    decontamination,
+    language_id,
+    packing,
+    sharding,
+    simhash,
+    substrings,
+    token_files,
+    toxicity,
+)
 from bibliomill.llm.corpus import fold, read_documents, read_table, text_or_empty
 from bibliomill.llm.words import BLANKS
 from bibliomill.sources.scratch import new_folder
@@ -21,7 +31,9 @@ WITH texts AS (
     FROM documents
 ), windows AS (
     SELECT row, doc_id, generate_subscripts(contents, 1) AS start, unnest(contents) AS content
-    FROM (SELECT *, [md5(array_to_string(words[i:i + 49], ' ')) FOR i IN range(1, len(words) - 48)] AS contents FROM texts)
+    FROM (
+        SELECT *, [md5(array_to_string(words[i:i + 49], ' ')) FOR i IN range(1, len(words) - 48)] AS contents FROM texts
+    )
 ), repeats AS (
     SELECT row, start FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY content)
 ), covered AS (
@@ -47,7 +59,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot, as read back from the sharded corpus."""
-    location, sharded = new_folder(spark, "shards"), sharding.assign_shards(read_table(spark, folder, "documents"), SHARDS)
+    location = new_folder(spark, "shards")
+    sharded = sharding.assign_shards(read_table(spark, folder, "documents"), SHARDS)
     sharding.write_shards(sharded, location)
     return spark.read.schema(sharded.schema).parquet(location).select("doc_id", "shard", "slot")
 
@@ -62,7 +75,8 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each piece of a document in the packed sequences, and the checksum of its ids."""
     pieces = packing.pack_documents(read_table(spark, folder, "documents"))
-    return pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset")
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
 def chat_digests(formatted: DataFrame) -> DataFrame:
@@ -119,4 +133,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, from a model that has not seen the labels of the held-out third."""
     docs = read_documents(spark, folder)
     model = toxicity.train_toxicity(docs, read_table(spark, folder, "labels").where(fold(3) != 1))
-    return toxicity.score_toxicity(docs, model).select("doc_id", fold(3).eqNullSafe(1).alias("held_out"), "score", "predicted")
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", fold(3).eqNullSafe(1).alias("held_out"), "score", "predicted")

@@ -87,11 +87,12 @@ def _blocks(fingerprints: DataFrame, segments: list[tuple[int, int]], block_size
     members = fingerprints.select("fingerprint", F.explode(F.array(*values)).alias("value"))
     crowded = members.groupBy("value").agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
     block = F.expr("pmod(xxhash64(fingerprint), coalesce(blocks, 1)) AS block")
-    return lookup(members, crowded, ["value"]).groupBy("value", block).agg(F.collect_list("fingerprint").alias("members"))
+    blocks = lookup(members, crowded, ["value"]).groupBy("value", block)
+    return blocks.agg(F.collect_list("fingerprint").alias("members"))
 
 
 def _values_one_bit_apart(values: DataFrame, width: int) -> DataFrame:
-    """Pairs of a ``value`` and an ``other`` that has one more bit set. A variant is its wildcard's place and the rest."""
+    """Pairs of a ``value`` and an ``other`` with one more bit set. A variant is a wildcard's place and the rest."""
     places = values.select("value", F.explode(F.lit(list(range(width)))).alias("place"))
     variant = "shiftleft(value & ~shiftleft(1L, place), 6) | place AS variant"
     unset, is_set = (places.where(f"getbit(value, place) = {bit}").selectExpr(variant) for bit in (0, 1))
@@ -112,7 +113,9 @@ def _spanning_links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"a": nodes[roots[linked]], "b": nodes[linked]})
 
 
-def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:
+def link_fingerprints(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Links ``a``-``b`` that connect distinct fingerprints just as all pairs within ``max_distance`` bits would."""
     count = max(2, max_distance // 2 + 1)
     segments = list(pairwise(64 * number // count for number in range(count + 1)))
@@ -120,7 +123,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE,
     neighbours = _values_one_bit_apart(blocks.select("value").distinct(), -(-64 // count))
     shared = blocks.where("block > 0 OR size(members) > 1").selectExpr("value", "value AS other").distinct()
     pairs = neighbours.union(shared).join(blocks, "value").join(blocks.toDF("other", "other_block", "others"), "other")
-    pairs = across_all_tasks(pairs.where("value != other OR block <= other_block"), "value", "other", "block", "other_block")
+    pairs = pairs.where("value != other OR block <= other_block")
+    pairs = across_all_tasks(pairs, "value", "other", "block", "other_block")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

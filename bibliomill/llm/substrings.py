@@ -60,7 +60,10 @@ def _stretches(text: Column, starts: Column, stops: Column) -> Column:
     """The stretches of a text from each start to its stop, counted in words, each with the white space after it."""
 
     def cut(words: Column) -> Column:
-        return F.zip_with(starts, stops, lambda a, b: F.array_join(F.slice(words, a + 1, F.coalesce(b, F.size(words)) - a), ""))
+        def stretch(start: Column, stop: Column) -> Column:
+            return F.array_join(F.slice(words, start + 1, F.coalesce(stop, F.size(words)) - start), "")
+
+        return F.zip_with(starts, stops, stretch)
 
     # Passing the words through a one-element array has the text split only once.
     return F.transform(F.array(F.regexp_extract_all(text, F.lit(f"[^{BLANKS}]+[{BLANKS}]*"), 0)), cut)[0]
@@ -91,14 +94,16 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, group_leaves: in
     anchors.discard()
 
     earliest = passages.df.groupBy("digest").agg(F.min("doc_id").alias("earliest"))
-    is_first = F.col("doc_id") == F.col("earliest")
-    marked = lookup(passages.df, earliest, ["digest"]).select(*_KEY, "start", "stop", F.when(is_first, F.col("text")).alias("text"))
+    # Only the earliest copy of a passage keeps its text. The others are repeats from start to stop.
+    marked = lookup(passages.df, earliest, ["digest"]).selectExpr(
+        *_KEY, "start", "stop", "if(doc_id = earliest, text, NULL) AS text"
+    )
     suffixes = F.expr(f"sum(nvl2(text, stop - start - {min_words - 1:d}, 0))")
     distinct = settle(marked.distinct(), "distinct-passages", suffixes=suffixes)
     passages.discard()
 
-    ends = maximal_repeat_ends(distinct.df.where("text IS NOT NULL"), distinct.totals["suffixes"] or 0, min_words, group_leaves)
-    ends = ends.unionByName(distinct.df.where("text IS NULL").drop("text"))
+    firsts, copies = distinct.df.where("text IS NOT NULL"), distinct.df.where("text IS NULL").drop("text")
+    ends = maximal_repeat_ends(firsts, distinct.totals["suffixes"] or 0, min_words, group_leaves).unionByName(copies)
     spans = ends.groupBy(*_KEY).agg(*(F.sort_array(F.collect_list(end)).alias(f"{end}s") for end in ("start", "stop")))
     merged = spans.selectExpr(
         *_KEY,

@@ -40,7 +40,7 @@ _BORDER = 0
 
 
 @dataclass(frozen=True)
-class _Partitioning:
+class Partitioning:
     """The depths at which the tree branches, and the sorted hashes of the prefixes that are too large at each.
 
     ``hot`` are those of the full length, and ``earliest`` the smallest ``doc_id`` of each of them.
@@ -55,7 +55,8 @@ class _Partitioning:
     def leaf(self) -> np.dtype:
         """Edges above the last only order the leaves, so a short label is enough for them."""
         path = [("upper_edges", "<u2", (len(self.depths) - 1,)), ("last_edge", "<u8")]
-        return np.dtype([*path, ("before", "<u8"), ("after", "<u8"), ("doc_id", "<i8"), ("text_key", "<i8"), ("start", "<i4")])
+        place = [("doc_id", "<i8"), ("text_key", "<i8"), ("start", "<i4")]
+        return np.dtype([*path, ("before", "<u8"), ("after", "<u8"), *place])
 
     def descend(self, hasher: SequenceHasher, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each suffix's shortest prefix that is not extended, and the suffixes that got past all extensions."""
@@ -70,7 +71,7 @@ def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return np.searchsorted(ordered, values, "left") != np.searchsorted(ordered, values, "right")
 
 
-def _large_prefixes(passages: DataFrame, known: _Partitioning, limit: int) -> tuple[np.ndarray, np.ndarray]:
+def _large_prefixes(passages: DataFrame, known: Partitioning, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The prefixes at the next depth that have over ``limit`` suffixes, and the earliest document of each."""
 
     def count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,20 +79,24 @@ def _large_prefixes(passages: DataFrame, known: _Partitioning, limit: int) -> tu
             words = split_words(batch["text"])
             starts, bounds = window_starts(words.bounds, known.depths[-1])
             prefixes, deeper = known.descend(SequenceHasher(words.hashes()), starts)
-            suffixes = pa.table({"prefix": prefixes[deeper].view(np.int64), "doc_id": batch["doc_id"].take(owners(bounds)[deeper])})
-            yield from suffixes.group_by("prefix", use_threads=False).aggregate([("doc_id", "count"), ("doc_id", "min")]).to_batches()
-
-    counts = passages.select("doc_id", "text").mapInArrow(count_prefixes, "prefix bigint, doc_id_count bigint, doc_id_min bigint")
-    totals = counts.groupBy("prefix").agg(F.sum("doc_id_count").alias("leaves"), F.min("doc_id_min").alias("earliest"))
+            doc_ids = batch["doc_id"].take(owners(bounds)[deeper])
+            suffixes = pa.table({"prefix": prefixes[deeper].view(np.int64), "id": doc_ids})
+            counted = suffixes.group_by("prefix", use_threads=False).aggregate([("id", "count"), ("id", "min")])
+            yield from counted.to_batches()
+
+    texts = passages.select("doc_id", "text")
+    counts = texts.mapInArrow(count_prefixes, "prefix bigint, id_count bigint, id_min bigint")
+    totals = counts.groupBy("prefix").agg(F.sum("id_count").alias("leaves"), F.min("id_min").alias("earliest"))
     large = totals.where(F.col("leaves") > limit).toArrow()
     prefixes = large["prefix"].to_numpy().view(np.uint64)
     order = np.argsort(prefixes)
     return prefixes[order], large["earliest"].to_numpy()[order]
 
 
-def _partition(passages: DataFrame, min_words: int, limit: int) -> _Partitioning:
+def partition_by_prefix(passages: DataFrame, min_words: int, limit: int) -> Partitioning:
+    """Extend prefixes until none has over ``limit`` suffixes or can be extended further."""
     depths = [*(2**power for power in range((min_words - 1).bit_length())), min_words]
-    known = _Partitioning(depths, [], np.empty(0, np.uint64), np.empty(0, np.int64))
+    known = Partitioning(depths, [], np.empty(0, np.uint64), np.empty(0, np.int64))
     for depth in depths:
         prefixes, earliest = _large_prefixes(passages, known, limit)
         if not len(prefixes):
@@ -102,7 +107,7 @@ def _partition(passages: DataFrame, min_words: int, limit: int) -> _Partitioning
     return known
 
 
-def _leaves(passages: pa.RecordBatch, partitioning: _Partitioning, groups: int) -> pa.RecordBatch:
+def deal_leaves(passages: pa.RecordBatch, partitioning: Partitioning, groups: int) -> pa.RecordBatch:
     """The suffixes of some passages, as one packed array of leaves per group."""
     *upper_depths, length = partitioning.depths
     words = split_words(passages["text"])
@@ -136,7 +141,7 @@ def _run_minimum(values: np.ndarray, runs: np.ndarray) -> np.ndarray:
     return np.minimum.reduceat(values, runs[:-1]).repeat(np.diff(runs))
 
 
-def _repeat_ends(leaves: np.ndarray, partitioning: _Partitioning) -> pa.Table:
+def _repeat_ends(leaves: np.ndarray, partitioning: Partitioning) -> pa.Table:
     """Walk the deep nodes of one group's subtrees, and report where maximal repeats begin and end."""
     path = [*leaves["upper_edges"].T, leaves["last_edge"]]
     leaves = leaves.take(np.lexsort(path[::-1]))
@@ -156,25 +161,28 @@ def _repeat_ends(leaves: np.ndarray, partitioning: _Partitioning) -> pa.Table:
     begins, ends = is_maximal(leaves["before"]), is_maximal(leaves["after"])
     found = leaves[either := begins | ends]
     start = found["start"].astype(np.int64)
-    places = {"start": pa.array(start, mask=~begins[either]), "stop": pa.array(start + partitioning.depths[-1], mask=~ends[either])}
+    stop = start + partitioning.depths[-1]
+    places = {"start": pa.array(start, mask=~begins[either]), "stop": pa.array(stop, mask=~ends[either])}
     return pa.table({"doc_id": found["doc_id"].copy(), "text_key": found["text_key"].copy(), **places})
 
 
-def maximal_repeat_ends(passages: DataFrame, suffixes: int, min_words: int, group_leaves: int = GROUP_LEAVES) -> DataFrame:
+def maximal_repeat_ends(
+    passages: DataFrame, suffixes: int, min_words: int, group_leaves: int = GROUP_LEAVES
+) -> DataFrame:
     """Where repeats of ``min_words`` or more from a document with a smaller id ``start``, ``stop`` or both, in words.
 
     ``passages`` has ``doc_id``, ``text_key``, and the ``text`` that begins at word ``start`` of that document. It is
     read once per depth and should be cheap to scan. ``suffixes`` is its number of windows of ``min_words``. Within a
     document the nth smallest start belongs to the nth smallest stop.
     """
-    partitioning = _partition(passages, min_words, max(group_leaves // 4, suffixes // MAX_EXTENDED_PREFIXES))
+    partitioning = partition_by_prefix(passages, min_words, max(group_leaves // 4, suffixes // MAX_EXTENDED_PREFIXES))
     groups = suffixes // group_leaves + 1
 
-    def deal_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_leaves(batch, partitioning, groups) for batch in sliced(batches))
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (deal_leaves(batch, partitioning, groups) for batch in sliced(batches))
 
     def walk_subtrees(group: pa.Table) -> pa.Table:
         return _repeat_ends(from_binary(group["leaves"].combine_chunks(), partitioning.leaf)[0], partitioning)
 
-    leaves = passages.select("doc_id", "text_key", "start", "text").mapInArrow(deal_leaves, "group int, leaves binary")
+    leaves = passages.select("doc_id", "text_key", "start", "text").mapInArrow(deal, "group int, leaves binary")
     return leaves.repartition(groups, "group").groupBy("group").applyInArrow(walk_subtrees, ENDS)

@@ -60,7 +60,7 @@ def write_token_files(
     their texts' hashes. The texts are sorted before they are encoded, because they are smaller than their ids.
     """
     # The scan's partition comes last in the order only to spread a row that is repeated very often over many tasks.
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("tie"), F.spark_partition_id().alias("salt"))
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "xxhash64(text) AS tie", "spark_partition_id() AS salt")
     ids = token_ids(docs.sparkSession, "text", tokenizer_file, end_id)
     encoded = rows.orderBy("doc_id", "tie", "salt").select("doc_id", ids.alias("token_ids"))
     table = encoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids")
@@ -82,9 +82,10 @@ def read_token_index(spark: SparkSession, location: str, *columns: Column) -> Da
     rows = read_token_files(spark, location).select("doc_id", "n_tokens", *columns, *place)
     totals = rows.groupBy("file").sum("n_tokens").collect()
     totals.sort(key=lambda total: (int(total.file.split("-")[1]), total.file))
-    before = zip((total.file for total in totals), accumulate((total[1] for total in totals), initial=0))
-    earlier_files = spark.createDataFrame(list(before), "file string, before bigint")
-    running = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, 0))
+    before = list(accumulate((total[1] for total in totals), initial=0))[:-1]
+    files = pa.table({"file": [total.file for total in totals], "before": before})
+    earlier_files = spark.createDataFrame(files, "file string, before bigint")
+    running = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("row"))
     start = F.col("before") + running - F.col("n_tokens")
     return rows.join(earlier_files, "file").select("doc_id", start.alias("start"), *rows.columns[1:-2])
 

@@ -37,7 +37,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     shortened = substrings.remove_repeats(docs)
     if "n_chars" not in docs.columns:
         return shortened
-    return shortened.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return shortened.withColumn("n_chars", F.coalesce(length, "n_chars"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
