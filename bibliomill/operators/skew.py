@@ -46,10 +46,16 @@ def narrow_to(table: DataFrame, batch: DataFrame, on: Sequence[str], batch_rows:
     This only saves work ahead of an exact join. For a small batch it means that the table is scanned but not shuffled.
     If the batch is too large for its key hashes to be broadcast, the table is returned whole.
     """
+    return split_by_batch(table, batch, on, batch_rows)[0]
+
+
+def split_by_batch(table: DataFrame, batch: DataFrame, on: Sequence[str], batch_rows: int) -> list[DataFrame]:
+    """The rows that ``narrow_to`` keeps, and the others, which an outer join can pass on without shuffling them."""
     if batch_rows > MAX_BROADCAST_KEYS:
-        return table
+        return [table, table.limit(0)]
     hashed = _key_hash(table, batch, on)
-    return table.join(F.broadcast(batch.selectExpr(f"{hashed} AS _wanted")), F.expr(f"{hashed} = _wanted"), "left_semi")
+    wanted = F.broadcast(batch.selectExpr(f"{hashed} AS _wanted"))
+    return [table.join(wanted, F.expr(f"{hashed} = _wanted"), how) for how in ("left_semi", "left_anti")]
 
 
 def across_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Starting a Spark session and running independent actions on it side by side."""
 
 import contextvars
-import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,27 +20,32 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_settings_lock = threading.Lock()
-
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the default settings, as far as ``settings`` does not say otherwise."""
     return SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A separate session on the same cluster, with the settings of ``spark`` apart from the given ones."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 @contextmanager
-def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a session setting for a moment, such as the start of a stream, which takes a copy of all settings."""
-    with _settings_lock:
-        before = spark.conf.get(key, None)
-        spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            if before is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, before)
+def switched_on(spark: SparkSession, key: str) -> Iterator[None]:
+    """Switch a setting on for a while. Other threads see that too, so it must be one that does them no harm."""
+    was_off = spark.conf.get(key) != "true"
+    if was_off:
+        spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(key, "false")
 
 
 def run_together[T](spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:

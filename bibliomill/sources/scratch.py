@@ -7,7 +7,7 @@ and removes nothing outside it.
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -67,20 +67,29 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return OwnFolder(spark, _application_folder(spark), label).location
 
 
-def stage(df: DataFrame, label: str, **totals: Column) -> Staged:
-    """Write an intermediate result and hand it back as a scan. ``totals`` are aggregates to take in the same pass."""
+def stage(df: DataFrame, label: str, split_by: Sequence[str] = (), **totals: Column) -> Staged:
+    """Write an intermediate result and hand it back as a scan. ``totals`` are aggregates to take in the same pass.
+
+    A filter on the columns ``split_by`` reads only the files that it needs.
+    """
     spark = df.sparkSession
     folder = OwnFolder(spark, _application_folder(spark), label)
     seen = Observation()
     measures = [total.alias(name) for name, total in {"rows": F.count("*"), **totals}.items()]
-    df.observe(seen, *measures).write.parquet(folder.location)
-    measured = seen.get
-    staged = Staged(spark.read.schema(df.schema).parquet(folder.location), measured["rows"], measured, folder)
+    df.observe(seen, *measures).write.parquet(folder.location, partitionBy=list(split_by))
+    measured, scan = seen.get, spark.read.schema(df.schema).parquet(folder.location)
+    staged = Staged(scan.select(df.columns) if split_by else scan, measured["rows"], measured, folder)
     if scope := _scope.get():
         scope.tables.append(staged)
     return staged
 
 
+def read_together(tables: Sequence[Staged]) -> DataFrame:
+    """The rows of several tables of one schema as a single scan, whose plan does not grow with their number."""
+    first = tables[0].df
+    return first.sparkSession.read.schema(first.schema).parquet(*(table._folder.location for table in tables))
+
+
 @contextmanager
 def scratch_scope() -> Iterator[Scope]:
     """Discard, on leaving, every table that was staged inside. Keeps a long-running job from piling them up."""

@@ -4,15 +4,13 @@ Both are stateful aggregations without a watermark, because a record counts howe
 small all the same: it has one row per collector and hour or half hour, whatever the number of records.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bibliomill.operators.validation import validate
 from bibliomill.plans.ingest import FEED
-from bibliomill.session import temporary_setting
+from bibliomill.session import session_with
 from bibliomill.sources.versions import Draft
 from bibliomill.streaming.sinks import read_current, upsert, write_batches
 from bibliomill.streaming.sources import read_arrivals
@@ -25,19 +23,24 @@ RUNS = "runs"
 STATE_PARTITIONS = 4
 
 
-def _write_changes(
-    totals: DataFrame, output: str, checkpoint: str, write: Callable[[Draft, DataFrame], None], every: str | None
-) -> StreamingQuery:
-    with temporary_setting(totals.sparkSession, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
-        return write_batches(totals, output, checkpoint, write, every, "update")
+def _judged_arrivals(spark: SparkSession, landing: str, state_partitions: int) -> DataFrame:
+    """The stream gets a session of its own, so that no other query is planned with its few partitions."""
+    session = session_with(spark, {"spark.sql.shuffle.partitions": str(state_partitions)})
+    return validate(read_arrivals(session, FEED, landing))
 
 
 def stream_quality_windows(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, every: str | None = None, late_hours: int = 24
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+    late_hours: int = 24,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Count each collector's rejected, incomplete and late records per hour of fetching, as ``quality_windows``."""
     hours = (
-        validate(read_arrivals(spark, FEED, landing))
+        _judged_arrivals(spark, landing, state_partitions)
         .withColumn("event_time", F.coalesce("fetched_at", "received_at"))
         .groupBy("collector", F.window("event_time", "1 hour"))
         .agg(
@@ -52,7 +55,7 @@ def stream_quality_windows(
     def write(draft: Draft, changed: DataFrame) -> None:
         upsert(draft, QUALITY_WINDOWS, changed, ["collector", "window_start"])
 
-    return _write_changes(hours, output, checkpoint, write, every)
+    return write_batches(hours, output, checkpoint, write, every, "update")
 
 
 def collector_runs(activity: DataFrame, pause_minutes: int) -> DataFrame:
@@ -74,7 +77,13 @@ def collector_runs(activity: DataFrame, pause_minutes: int) -> DataFrame:
 
 
 def stream_collector_runs(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, every: str | None = None, pause_minutes: int = 30
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+    pause_minutes: int = 30,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Recognise each collector's runs from the pauses in its feed, and keep a summary of each as ``runs``.
 
@@ -82,7 +91,7 @@ def stream_collector_runs(
     slots, so a busy collector's records never meet in one task, and a late record can still join two runs.
     """
     slots = (
-        validate(read_arrivals(spark, FEED, landing))
+        _judged_arrivals(spark, landing, state_partitions)
         .groupBy("collector", F.window("received_at", f"{pause_minutes:d} minutes").alias("slot"))
         .agg(
             F.expr("min(received_at) AS started_at"),
@@ -96,4 +105,4 @@ def stream_collector_runs(
         upsert(draft, ACTIVITY, changed, ["collector", "slot"])
         draft.write(RUNS, collector_runs(read_current(draft.version, ACTIVITY), pause_minutes))
 
-    return _write_changes(slots, output, checkpoint, write, every)
+    return write_batches(slots, output, checkpoint, write, every, "update")

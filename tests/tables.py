@@ -59,6 +59,18 @@ def frame(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows), TABLES[name])
 
 
+def counting_reads(df):
+    """The same rows, and an accumulator of how many of them have been read. Scans of different columns count apart."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), read
+
+
 def rows_of(df):
     return df.toArrow().to_pylist()
 
