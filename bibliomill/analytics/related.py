@@ -1,9 +1,10 @@
 """Publications with similar text, by the cosine of their TF-IDF vectors.
 
-Close neighbours nearly always share one of their heaviest words. So every publication is filed under each of its
-heaviest words, and within a word next to those that agree on their other heavy words. That order is cut into blocks of
-equal size, and all cosines within a block come from one matrix product. The work is linear in the store: a word that a
-third of the rows are filed under just spans more blocks. Similarities are exact, but a true neighbour can be missed.
+Close neighbours nearly always share one of their heavy words. So every publication is filed under as many of its
+heaviest words as make up a set share of its vector, and within a word next to those that agree on their other heavy
+words. That order is cut into overlapping blocks of equal size, and all cosines within a block come from one matrix
+product. The work is linear in the store: a word that a third of the rows are filed under just spans more blocks.
+Similarities are exact, but a true neighbour can be missed.
 """
 
 from functools import partial
@@ -34,19 +35,24 @@ def text_vectors(publications: DataFrame) -> DataFrame:
 
 
 def related_publications(
-    publications: DataFrame, k: int = 5, filed_under: int = 5, block_rows: int = 256
+    publications: DataFrame, k: int = 5, filed_share: float = 0.5, block_rows: int = 256, overlap: int = 64
 ) -> DataFrame:
     """Up to ``k`` similar publications for each, as ``related_seq``, ``rank`` and ``similarity``.
 
-    Raising ``filed_under`` or ``block_rows`` misses fewer neighbours, at a cost in proportion.
+    A publication's filing words hold ``filed_share`` of its squared weights. Two that are filed within ``overlap``
+    places of each other are always compared. Raising any of the three misses fewer neighbours and costs more.
     """
     vectors = stage(text_vectors(publications), "vectors").df
-    filings = (
-        vectors.selectExpr("ingest_seq", f"slice(words, 1, {filed_under:d}) AS heaviest")
-        .selectExpr("*", "explode(heaviest) AS word")
-        .selectExpr("word", *(f"get(array_remove(heaviest, word), {n}) AS other_{n}" for n in range(3)), "ingest_seq")
-    )
-    blocks = number_rows(filings, filings.columns, "place").selectExpr("ingest_seq", f"place div {block_rows:d} block")
+    enough = f"""aggregate(
+        weights,
+        struct(0D AS share, 0 AS words),
+        (sum, w) -> struct(sum.share + w * w AS share, sum.words + int(sum.share < {filed_share}) AS words)
+    ).words"""
+    filings = vectors.selectExpr(
+        "ingest_seq", "slice(words, 1, 4) AS heaviest", f"explode(slice(words, 1, {enough})) AS word"
+    ).selectExpr("word", *(f"get(array_remove(heaviest, word), {n}) AS other_{n}" for n in range(3)), "ingest_seq")
+    spanned = f"sequence(place div {block_rows:d}, (place + {overlap:d}) div {block_rows:d})"
+    blocks = number_rows(filings, filings.columns, "place").selectExpr("ingest_seq", f"explode({spanned}) AS block")
     neighbours = (
         across_all_tasks(blocks.join(vectors, "ingest_seq"), "block")
         .groupBy("block")

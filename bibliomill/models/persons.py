@@ -11,6 +11,7 @@ One person is spelled in several ways ('Ana Ruíz', 'RUIZ, ANA', 'A. Ruiz'), and
 4. What is left forms one person per name and topic.
 
 Mentions are grouped by shared clues and never compared in pairs, so a very common name costs no more than its rows.
+Every co-author counts, however large the team.
 """
 
 import unicodedata
@@ -21,15 +22,12 @@ from pyspark.sql import functions as F
 
 from bibliomill.functions.records import named_authors
 from bibliomill.graph.components import connected_components
+from bibliomill.operators.pairs import SHORT_LIST, repeated_partners
 from bibliomill.operators.skew import lookup
 from bibliomill.sources.scratch import stage
 
 CLUE_WEIGHTS = {"coauthors": 4, "institution": 3, "topic": 2, "name": 1}
 
-# A team is fingerprinted by this many members, those with the smallest hashes (a bottom-k MinHash). That is all of
-# an ordinary team, and large teams share one of them when they overlap substantially.
-_FINGERPRINT_SIZE = 12
-
 _LATIN = [chr(code) for code in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00))]
 _UNACCENTED = {letter: base for letter in _LATIN if (base := unicodedata.normalize("NFD", letter)[0]) != letter}
 
@@ -45,15 +43,20 @@ def normal_name(author: Column | str) -> Column:
 def _mentions(publications: DataFrame) -> DataFrame:
     """One row per publication and named author, with the author's ``name``, its ``short`` form and what is around it.
 
-    The short form is the hash of the initial and the family name.
+    The short form is the hash of the initial and the family name. Two mentions can share a co-author only if that
+    pair of short forms occurs twice, so in a large team a mention lists just those ``coauthors``, and loses no clue.
     """
     short = r"xxhash64(regexp_replace(name, '^(\\S)\\S* (?:.* )?(\\S+)$', '$1 $2'))"
-    return (
-        publications.withColumn("authors", named_authors())
+    teams = stage(
+        publications.select("ingest_seq", "year", "institution", "keyword", named_authors().alias("authors"))
         .withColumn("names", F.transform("authors", normal_name))
-        .selectExpr("*", f"transform(names, name -> {short}) AS shorts")
-        .selectExpr("*", f"slice(sort_array(array_distinct(shorts)), 1, {_FINGERPRINT_SIZE}) AS fingerprint")
+        .selectExpr("*", f"transform(names, name -> {short}) AS shorts"),
+        "teams",
+    ).df.withColumn("members", F.array_distinct("shorts"))
+    return (
+        teams.selectExpr("*", f"if(size(members) <= {SHORT_LIST}, members, array()) AS small_team")
         .selectExpr("*", "inline(arrays_zip(authors, names, shorts)) AS (author, name, short)")
+        .join(repeated_partners(teams).withColumnRenamed("member", "short"), ["ingest_seq", "short"], "left")
         .selectExpr(
             "xxhash64(ingest_seq, author) AS mention",
             "ingest_seq",
@@ -61,7 +64,7 @@ def _mentions(publications: DataFrame) -> DataFrame:
             "xxhash64(if(name = '', author, name)) AS name",
             "short",
             "name RLIKE '^[a-z] ' AS has_only_initial",
-            "array_remove(fingerprint, short) AS coauthors",
+            "coalesce(partners, array_remove(small_team, short)) AS coauthors",
             "if(institution != '', xxhash64('institution', institution), NULL) AS institution",
             "if(keyword != '', xxhash64('topic', lower(trim(keyword))), NULL) AS topic",
         )

@@ -2,7 +2,8 @@
 
 Short texts share few words, so plain k-means keeps whatever split it happens to start from. Here each publication pulls
 on all centres, and the nearest gains in weight from pass to pass (Rose, "Deterministic annealing for clustering",
-Proceedings of the IEEE, 1998). A pass is one scan. Only the centres travel, and their size is set by the parameters.
+Proceedings of the IEEE, 1998). A pass is one scan. Only the centres travel, and their size is set by the parameters:
+every word, however rare, is hashed to one of a fixed number of features.
 """
 
 from dataclasses import dataclass
@@ -10,7 +11,6 @@ from functools import partial
 from math import log
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from bibliomill.functions.records import title_and_abstract
 from bibliomill.functions.text import words
-from bibliomill.sources.scratch import Staged, stage
-from bibliomill.tasks.vectors import VECTORS, nearest_centre, pull_on_centres, vocabulary_vectors
+from bibliomill.operators.skew import lookup, top_per_group
+from bibliomill.sources.scratch import stage
+from bibliomill.tasks.vectors import VECTORS, feature_vectors, nearest_centre, pull_on_centres
 
 # The first pass is all but hard: a soft one would blur the random starting centres into one.
-_SHARPNESS_PER_PASS = (1e6, *np.geomspace(20, 40, 11))
+_SHARPNESS_PER_PASS = (1e6, *np.geomspace(30, 60, 11))
 
 
 @dataclass(frozen=True)
@@ -33,10 +34,10 @@ class Themes:
     descriptions: DataFrame
 
 
-def _idf(texts: Staged, size: int, max_share: float) -> dict[str, float]:
-    holders = texts.df.selectExpr("explode(array_distinct(words)) AS word").groupBy("word").count()
-    telling = holders.where(f"count BETWEEN 2 AND {max_share * texts.rows}").orderBy(F.desc("count"), "word")
-    return {word: log((texts.rows + 1) / count) for word, count in telling.limit(size).collect()}
+def _feature_weights(hashed: DataFrame, rows: int, themes: int) -> dict[int, float]:
+    """The squared IDF, so that words common to many themes fade. It stops growing at a quarter of a theme's rows."""
+    holders = hashed.selectExpr("explode(array_distinct(words)) AS feature").groupBy("feature").count()
+    return {feature: log(min((rows + 1) / count, 4 * themes)) ** 2 for feature, count in sorted(holders.collect())}
 
 
 def _fit_centres(vectors: DataFrame, count: int, dimensions: int, seed: int) -> np.ndarray:
@@ -50,26 +51,30 @@ def _fit_centres(vectors: DataFrame, count: int, dimensions: int, seed: int) ->
     return centres
 
 
+def _typical_words(themed_texts: DataFrame, count: int) -> DataFrame:
+    uses = themed_texts.selectExpr("theme", "explode(array_distinct(words)) AS word").groupBy("theme", "word").count()
+    uses = lookup(uses, uses.groupBy("word").agg(F.sum("count").alias("everywhere")), ["word"])
+    best = top_per_group(uses, ["theme"], [F.expr("count / everywhere * count").desc(), "word"], count)
+    return best.groupBy("theme").agg(F.expr("sort_array(collect_list(struct(rank, word))).word AS typical_words"))
+
+
 def discover_themes(
-    publications: DataFrame, count: int = 40, typical_words: int = 8, vocabulary_size: int = 4096, seed: int = 1
+    publications: DataFrame, count: int = 40, typical_words: int = 8, features: int = 2**15, seed: int = 1
 ) -> Themes:
-    """Sort the publications into at most ``count`` themes. One without any word of the vocabulary has a null theme.
+    """Sort the publications into at most ``count`` themes. Only one without any word has a null theme.
 
-    The vocabulary is the commonest words, apart from those in more publications than two average themes hold. A
-    theme's typical words are those that weigh much in its centre and little in the others.
+    A theme's typical words are those that many of its publications have and few others.
     """
     texts = stage(publications.select("ingest_seq", words(title_and_abstract()).alias("words")), "texts")
-    idf = _idf(texts, vocabulary_size, max_share=2 / count)
-    vectors = stage(texts.df.mapInArrow(partial(vocabulary_vectors, idf), VECTORS), "vectors").df
-    texts.discard()
-
-    usable = vectors.where("size(words) > 0")
-    centres = _fit_centres(usable, count, len(idf), seed)
-    nearest = usable.mapInArrow(partial(nearest_centre, centres), "ingest_seq bigint, theme int, similarity double")
-    themed, unthemed = stage(nearest, "themes").df, vectors.where("size(words) = 0").select("ingest_seq")
-
-    most_typical = np.argsort(-(centres**2) / centres.sum(axis=0), axis=1, kind="stable")[:, :typical_words]
-    names = pa.table({"theme": range(count), "typical_words": np.array(list(idf), object)[most_typical].tolist()})
-    named = publications.sparkSession.createDataFrame(names, "theme int, typical_words array<string>")
+    hashed = texts.df.withColumn("words", F.transform("words", lambda word: F.pmod(F.xxhash64(word), F.lit(features))))
+    weights = _feature_weights(hashed, texts.rows, count)
+    vectors = stage(hashed.where("size(words) > 0").mapInArrow(partial(feature_vectors, weights), VECTORS), "vectors")
+
+    centres = _fit_centres(vectors.df, count, len(weights), seed)
+    nearest = vectors.df.mapInArrow(partial(nearest_centre, centres), "ingest_seq bigint, theme int, similarity double")
+    themed, unthemed = stage(nearest, "themes").df, texts.df.where("size(words) = 0").select("ingest_seq")
+    vectors.discard()
+
+    named = _typical_words(texts.df.join(themed, "ingest_seq"), typical_words)
     descriptions = themed.groupBy("theme").agg(F.count("*").alias("theme_size")).join(named, "theme")
     return Themes(themed.unionByName(unthemed, allowMissingColumns=True), descriptions)

@@ -17,17 +17,17 @@ from bibliomill.sources.versions import Draft, Version
 TARGET = "keyword"
 IS_LABELLED = "keyword != ''"
 
-# A word votes only for topics that hold this share of its publications, and only with this much weight or more.
-_MIN_SHARE = 0.05
-_MIN_WEIGHT = 0.3
-
 
 def _words(publications: DataFrame, *columns: str) -> DataFrame:
     return publications.select(*columns, F.explode(F.array_distinct(words(title_and_abstract()))).alias("word"))
 
 
-def fit(training: DataFrame, model: Draft) -> None:
-    """Learn the votes and write them into the model, with the commonest topic for texts that get no vote."""
+def fit(training: DataFrame, model: Draft, min_share: float = 0.05, min_weight: float = 0.3) -> None:
+    """Learn the votes and write them into the model, with the commonest topic for texts that get no vote.
+
+    All rows and words are counted. A word then votes only for topics that hold ``min_share`` of its publications, and
+    only with ``min_weight`` or more. Weaker votes are mostly chance; set both to zero to keep them.
+    """
     topics = stage(
         training.groupBy("keyword").agg(F.count("*").alias("topic_rows")),
         "topics",
@@ -37,9 +37,9 @@ def fit(training: DataFrame, model: Draft) -> None:
     pairs = _words(training, "keyword").groupBy("word", "keyword").count()
     pairs = lookup(pairs, pairs.groupBy("word").agg(F.sum("count").alias("word_rows")), ["word"])
     votes = (
-        lookup(pairs.where(f"count >= {_MIN_SHARE} * word_rows"), topics.df, ["keyword"])
+        lookup(pairs.where(f"count >= {min_share} * word_rows"), topics.df, ["keyword"])
         .selectExpr("*", f"ln((count + 1) / (word_rows * (topic_rows / {topics.totals['total']}) + 1)) AS weight")
-        .where(f"weight >= {_MIN_WEIGHT}")
+        .where(f"weight >= {min_weight}")
         .selectExpr("word", "keyword AS topic", "bigint(1000 * weight) AS vote")
     )
     model.write("votes", votes)

@@ -73,3 +73,21 @@ def repeated_pairs(lists: DataFrame, short_list: int = SHORT_LIST) -> DataFrame:
         "greatest(last_year, credit.last_year) AS last_year",
     )
     return credited.where("together > 1")
+
+
+def repeated_partners(lists: DataFrame, short_list: int = SHORT_LIST) -> DataFrame:
+    """For each ``member`` of a list longer than ``short_list``, the ``partners`` in it that it meets elsewhere too.
+
+    Each repeated pair is looked for in the long lists of whichever of the two has fewer. So a long list is not paired
+    with itself, and a member that is in very many lists does not multiply the work.
+    """
+    long_lists = lists.where(f"size(members) > {short_list:d}")
+    seats = stage(long_lists.selectExpr("ingest_seq", "explode(members) AS member"), "seats").df
+    pairs = repeated_pairs(lists, short_list)
+    for side in ("a", "b"):
+        pairs = lookup(pairs, seats.groupBy("member").count().toDF(side, f"seats_{side}"), [side], "inner")
+    rarer_first = pairs.selectExpr("if(seats_a <= seats_b, a, b) AS member", "if(seats_a <= seats_b, b, a) AS partner")
+    possible = tiled_join(seats, stage(rarer_first, "pairs").df, "member")
+    met = possible.join(seats.toDF("ingest_seq", "partner"), ["ingest_seq", "partner"], "left_semi")
+    both_ways = met.selectExpr("ingest_seq", "stack(2, member, partner, partner, member) AS (member, partner)")
+    return both_ways.groupBy("ingest_seq", "member").agg(F.collect_list("partner").alias("partners"))

@@ -41,9 +41,6 @@ END_TAG_LIMITS = {
     "li": SCOPES | {"ol", "ul"},
 }
 
-# Browsers stop nesting at this depth and make deeper elements siblings.
-MAX_DEPTH = 512
-
 WHOLE_PAGE = ("#document",)
 
 # A reader forgets what it has worked out when it has met this many different tags and places.
@@ -87,24 +84,30 @@ class _Place:
 
     def __init__(self, reader: "PageReader", parent: "_Place | None", tag: str, classes: frozenset[str]):
         self.parent, self.tag, self.classes = parent, tag, classes
-        self.outwards = [self, *parent.outwards] if parent else [self]
         self.is_item = self.is_a(*reader.item)
-        self.enclosing_items = sum(place.is_item for place in self.outwards)
+        self.enclosing_items = self.is_item + (parent.enclosing_items if parent else 0)
+        self.is_foreign = tag in ("svg", "math") or bool(parent and parent.is_foreign)
+        allowed, gathering = (parent.allows, parent.gathering) if parent else ((), ())
+        self.allows = [name for name, pick in reader.picks.items() if name in allowed or self.is_a(*pick.inside)]
         fields = defaultdict(list)
-        for name, pick in reader.picks.items() if self.enclosing_items else ():
-            if self.is_a(*pick.kind) and any(place.is_a(*pick.inside) for place in self.outwards[1:]):
-                fields[pick.take].append(name)
+        for name in allowed if self.enclosing_items else ():
+            if self.is_a(*reader.picks[name].kind):
+                fields[reader.picks[name].take].append(name)
         self.own_texts, self.full_text, self.href = fields["own_texts"], fields["full_text"], fields["href"]
-        self.text_fields = self.own_texts + list({name for place in self.outwards for name in place.full_text})
-        self.children, self.steps = {}, {}
+        self.gathering = {*gathering, *self.full_text}
+        self.text_fields = [*self.own_texts, *self.gathering]
+        self.children, self.steps, self.nearest = {}, {}, {}
 
     def is_a(self, tag: str | None, *classes: str) -> bool:
         return tag in (None, self.tag) and self.classes.issuperset(classes)
 
     def leave(self, tags: Set[str], limits: Set[str]) -> "_Place":
         """The place outside the nearest element with one of the tags, unless one of the limits comes first."""
-        nearest = next((place for place in self.outwards if place.tag in tags or place.tag in limits), self)
-        return nearest.parent if nearest.tag in tags else self
+        sought, place = frozenset(tags | limits), self
+        while place.parent and place.tag not in sought:
+            place = place.nearest.get(sought, place.parent)
+        self.nearest[sought] = place
+        return place.parent if place.tag in tags else self
 
 
 class PageReader:
@@ -161,7 +164,7 @@ class PageReader:
             ignored = place is start and tag not in ("p", "br")
         elif tag and not ignored:
             element = self._open(start, tag, frozenset(_CLASS_NAME.findall(_attribute(attributes, "class") or "")))
-            closes_itself = attributes.endswith("/") and any(p.tag in ("svg", "math") for p in element.outwards)
+            closes_itself = attributes.endswith("/") and element.is_foreign
             place = element.parent if tag in VOID or closes_itself else element
             opened = element if element.is_item or element.full_text or element.href else None
         self._steps_known += 1
@@ -173,7 +176,7 @@ class PageReader:
             place = place.leave(*IMPLIED_ENDS[tag])
         if tag in BLOCKS:
             place = place.leave({"p"}, SCOPES)
-        if len(place.outwards) > MAX_DEPTH or (tag in HEADINGS and place.tag in HEADINGS):
+        if tag in HEADINGS and place.tag in HEADINGS:
             place = place.parent
         if (tag, classes) not in place.children:
             place.children[tag, classes] = _Place(self, place, tag, classes)

@@ -36,15 +36,15 @@ def unit_vectors(total: int, batches: Batches) -> Batches:
         yield _as_vectors(batch, rows[kept], words[kept], weights[kept] / lengths[rows[kept]])
 
 
-def vocabulary_vectors(idf: dict[str, float], batches: Batches) -> Batches:
-    """TF-IDF vectors of length 1 over a fixed vocabulary, whose ``words`` are given by their places in it."""
-    vocabulary, rarity = pa.array(list(idf), pa.string()), np.array(list(idf.values()))
+def feature_vectors(idf: dict[int, float], batches: Batches) -> Batches:
+    """TF-IDF vectors of length 1 from hashed words. Their ``words`` are the places of the hashes in ``idf``."""
+    vocabulary, rarity = pa.array(list(idf), pa.int64()), np.array(list(idf.values()))
     for batch in batches:
         places = pc.index_in(batch["words"].flatten(), vocabulary)
         cells = pc.add(pc.multiply(batch["words"].value_parent_indices(), len(idf)), places).drop_null()
         cells, counts = np.unique(cells.to_numpy(), return_counts=True)
         rows, words = np.divmod(cells, len(idf))
-        weights = counts * rarity[words]
+        weights = (1 + np.log(counts)) * rarity[words]
         yield _as_vectors(batch, rows, words, weights / np.sqrt(np.bincount(rows, weights**2))[rows])
 
 

@@ -35,6 +35,8 @@ def picked(html, *pick):
         ("<table><tr><td><p>a<td>b<tr><td><p>c</table>d", ["a", "c"]),
         ("<span><p>a</span>b", ["ab"]),
         ("<body><p>a</body>b", ["ab"]),
+        # A browser would open the link again in the second paragraph, which would then have no text of its own.
+        ("<p><a href=x>unclosed</p><p>title", ["title"]),
     ],
 )
 def test_own_texts_of_paragraphs(html, texts):
@@ -73,6 +75,7 @@ def test_texts_of_nested_matches_come_in_document_order():
 
 def test_very_deep_nesting():
     assert picked("<div><span>" * 20_000 + "<h1>deep", "own_texts", ("h1",)) == ["deep"]
+    assert picked("<div>" * 5_000 + "<p>a<b>bold</b>c", "full_text", ("p",)) == ["aboldc"]
 
 
 PIECES = [*"<>/=\"'&!- ax", "<p class=is-size-7", "<li class=arxiv-result>", "</", "<!--", "<script>", "<td>", "</b>"]

@@ -119,6 +119,32 @@ def test_planted_themes_are_found(spark):
     assert sorted(initials) == ["a", "b", "c"]
 
 
+def test_theme_in_words_rarer_than_thousands_of_others_is_found(spark):
+    rng = random.Random(3)
+    common = [" ".join(f"c{n % 2}x{rng.randrange(2_500)}" for _ in range(400)) for n in range(300)]
+    rare = [" ".join(f"r{word}" for word in rng.sample(range(40), 8)) for _ in range(30)]
+    rows = [publication(seq, title=title) for seq, title in enumerate(common + rare)]
+    found = discover_themes(frame(spark, "publications", rows), count=8)
+    themes = [row.theme for row in found.assignments.orderBy("ingest_seq").collect()]
+    assert None not in themes and not set(themes[:300]) & set(themes[300:])
+
+
+def test_a_handful_of_publications_get_themes(spark):
+    found = discover_themes(frame(spark, "publications", [publication(1), publication(2, title="Unique")]))
+    assert found.assignments.dropna().count() == 2
+
+
+@pytest.mark.parametrize("sizes", [(100, 100), (100, 3), (30, 30)])
+def test_one_shared_coauthor_is_enough_in_teams_of_any_size(spark, sizes):
+    def paper(pair, side):
+        others = [f"Other P{pair}s{side}n{n}" for n in range(sizes[side] - 2)]
+        return publication(2 * pair + side, authors=[f"Ana Ruiz{pair}", f"Bo Chen{pair}", *others], keyword=f"k{side}")
+
+    rows = [paper(pair, side) for pair in range(40) for side in (0, 1)]
+    resolved = disambiguate_authors(frame(spark, "publications", rows)).where("author LIKE 'Ana%'")
+    assert_ids_follow(rows_of(resolved), "person_id", "author")
+
+
 def test_spellings_are_joined_and_namesakes_kept_apart(spark):
     papers = [
         ("physicist", "Ana Ruíz", "Bo Chen", "North", "Optics"),
