@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bibliomill.functions.records import fold_doi, is_local_id, named_authors
 from bibliomill.graph.pagerank import pagerank
 from bibliomill.operators.skew import lookup
+from bibliomill.sources.scratch import stage
 
 
 def cited_works(publications: DataFrame, *attributes: str) -> DataFrame:
@@ -32,19 +33,32 @@ def citation_links(publications: DataFrame, *attributes: str) -> DataFrame:
     return cited_works(publications, *attributes).where("source != target")
 
 
+def _self_citations(links: DataFrame, teams: DataFrame) -> DataFrame:
+    """The links whose ends share an author. Only the shorter of the two lists is ever shuffled with a link."""
+    source_is_smaller = "source_team_size <= target_team_size"
+    ends = links.where("source_team_size > 0 AND target_team_size > 0").selectExpr(
+        "target", f"if({source_is_smaller}, source, target) smaller", f"if({source_is_smaller}, target, source) larger"
+    )
+    for end in ("smaller", "larger"):
+        ends = lookup(ends, teams.toDF(end, f"{end}_team"), [end], "inner")
+    return ends.where("arrays_overlap(smaller_team, larger_team)")
+
+
 def resolve_citations(publications: DataFrame) -> DataFrame:
     """Each publication's outgoing, unresolved and incoming citations, and the incoming ones from its own authors."""
-    with_team = publications.withColumn("team", F.transform(named_authors(), lambda name: F.xxhash64(name)))
-    tallies = cited_works(with_team, "team").selectExpr(
-        """stack(2, source, source != target, target IS NULL AND cited_doi != '', false, false,
-                    nullif(target, source), false, false, true, arrays_overlap(source_team, target_team))
-           AS (ingest_seq, cites, unresolved, cited_by, self_cited_by)"""
+    cited = stage(cited_works(publications.withColumn("team_size", F.size(named_authors())), "team_size"), "cited").df
+    tallies = cited.selectExpr(
+        """stack(2, source, source != target, target IS NULL AND cited_doi != '', false,
+                    nullif(target, source), false, false, true) AS (ingest_seq, cites, unresolved, cited_by)"""
     )
+    teams = publications.select("ingest_seq", F.transform(named_authors(), lambda name: F.xxhash64(name)))
+    own = _self_citations(cited.where("source != target"), teams).selectExpr("target ingest_seq", "true self_cited_by")
     return (
         tallies.where("ingest_seq IS NOT NULL")
+        .unionByName(own, allowMissingColumns=True)
         .unionByName(publications.select("ingest_seq"), allowMissingColumns=True)
         .groupBy("ingest_seq")
-        .agg(*(F.count_if(name).alias(name) for name in tallies.columns[1:]))
+        .agg(*(F.count_if(name).alias(name) for name in (*tallies.columns[1:], "self_cited_by")))
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bibliomill.operators.skew import lookup
+from bibliomill.session import run_together
 from bibliomill.sources.scratch import Staged, stage
 
 _WEIGHT_UNIT = 2**20
@@ -21,9 +22,12 @@ _WEIGHT_UNIT = 2**20
 
 @dataclass(frozen=True)
 class _Split:
-    """``members`` gives each node's community; ``communities`` each one's volume and the neighbour it would join."""
+    """``members`` gives each node's community, ``between`` the graph of the communities, and ``communities`` each
+    one's volume and the neighbour it would join.
+    """
 
     members: Staged
+    between: Staged
     communities: Staged
 
     @property
@@ -32,8 +36,8 @@ class _Split:
         return sums["inside"] / sums["volume"] - int(sums["squares"]) / sums["volume"] ** 2
 
     def discard(self) -> None:
-        self.members.discard()
-        self.communities.discard()
+        for table in (self.members, self.between, self.communities):
+            table.discard()
 
 
 def _rate(between: DataFrame, total: int, step: int) -> Staged:
@@ -53,8 +57,19 @@ def _rate(between: DataFrame, total: int, step: int) -> Staged:
     return stage(communities, "communities", inside=F.sum("inside"), volume=F.sum("volume"), squares=squares)
 
 
-def _merge(split: _Split, step: int) -> DataFrame:
-    """Communities that pick each other merge, with all that pick either. Elsewhere a coin says who joins whom."""
+def _contract(edges: DataFrame, labels: DataFrame) -> Staged:
+    """The summed weights between labels, from edges and from the new label of some or all of their ends."""
+    ends = edges.toDF("community", "other", "weight")
+    for end in ("community", "other"):
+        ends = lookup(ends, labels.toDF(end, "label"), [end]).withColumn(end, F.coalesce("label", end)).drop("label")
+    return stage(ends.groupBy("community", "other").agg(F.sum("weight").alias("weight")), "between")
+
+
+def _merge(total: int, split: _Split, step: int) -> _Split:
+    """Communities that pick each other merge, with all that pick either. Elsewhere a coin says who joins whom.
+
+    This works on the graph of the communities alone, and never reads the nodes' edges.
+    """
     picks = split.communities.df.where("pick IS NOT NULL").select("community", "pick")
     chains = lookup(lookup(picks, picks.toDF("pick", "second"), ["pick"]), picks.toDF("second", "third"), ["second"])
     joins = chains.selectExpr(
@@ -63,12 +78,17 @@ def _merge(split: _Split, step: int) -> DataFrame:
                  WHEN xxhash64({step}, community) < 0 AND xxhash64({step}, pick) >= 0 THEN pick END AS joined""",
     )
     joins = lookup(joins, joins.toDF("joined", "onward"), ["joined"])
-    return lookup(split.members.df, joins, ["community"]).selectExpr(
-        "node", "degree", "coalesce(onward, joined, community) AS community"
+    labels = stage(joins.where("joined IS NOT NULL").selectExpr("community", "coalesce(onward, joined) label"), "joins")
+    members = lookup(split.members.df, labels.df, ["community"]).selectExpr(
+        "node", "degree", "coalesce(label, community) AS community"
     )
+    steps = {"members": partial(stage, members, "members"), "between": partial(_contract, split.between.df, labels.df)}
+    merged = run_together(members.sparkSession, steps)
+    labels.discard()
+    return _Split(**merged, communities=_rate(merged["between"].df, total, step))
 
 
-def _sweep(edges: DataFrame, total: int, split: _Split, step: int) -> DataFrame:
+def _sweep(edges: DataFrame, total: int, split: _Split, step: int) -> _Split:
     """Two nodes in three move to their best community. The others hold still, so that neighbours do not just swap."""
     options = (
         lookup(edges, split.members.df.selectExpr("node AS other", "community AS option"), ["other"])
@@ -79,30 +99,21 @@ def _sweep(edges: DataFrame, total: int, split: _Split, step: int) -> DataFrame:
     )
     volumes = split.communities.df.selectExpr("community AS option", "volume")
     gain = f"weight - double(degree) * (volume - if(option = community, degree, 0)) / {total}"
-    return (
+    moved = (
         lookup(lookup(options, split.members.df, ["node"]), volumes, ["option"])
         .where(f"option = community OR pmod(xxhash64({step}, node), 3) > 0")
         .groupBy("node", "degree")
         .agg(F.expr(f"max(struct({gain}, option = community, xxhash64({step}, option), option)).option AS community"))
     )
+    members = stage(moved, "members")
+    between = _contract(edges, members.df.select("node", "community"))
+    return _Split(members, between, _rate(between.df, total, step))
 
 
-def _evaluate(edges: Staged, proposed: DataFrame, step: int) -> _Split:
-    members = stage(proposed, "members")
-    ends = lookup(edges.df, members.df, ["node"])
-    ends = lookup(ends, members.df.selectExpr("node AS other", "community AS other_community"), ["other"])
-    weights = ends.groupBy("community", "other_community").sum("weight").toDF("community", "other", "weight")
-    between = stage(weights, "between")
-    split = _Split(members, _rate(between.df, edges.totals["weight"], step))
-    between.discard()
-    return split
-
-
-def communities(edges: DataFrame, min_gain: float = 0.005, good_enough: float = 0.95) -> DataFrame:
+def communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """For each ``node`` of the distinct edges ``a``-``b`` with a ``weight``: its ``community`` and ``community_size``.
 
-    A community is named after its smallest node. The search ends when neither kind of step gains ``min_gain``, or
-    when the modularity, which cannot pass 1, is ``good_enough``.
+    A community is named after its smallest node. The search ends when neither kind of step gains ``min_gain``.
     """
     whole_weight = f"greatest(1L, bigint(rint(weight * {_WEIGHT_UNIT}))) AS weight"
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)", whole_weight)
@@ -112,21 +123,22 @@ def communities(edges: DataFrame, min_gain: float = 0.005, good_enough: float =
     if not graph.rows:
         return alone.selectExpr("node", "community", "1L AS community_size")
 
-    best = _Split(stage(alone, "members"), _rate(graph.df.withColumnRenamed("node", "community"), total, 0))
+    between = stage(graph.df.withColumnRenamed("node", "community"), "between")
+    best = _Split(stage(alone, "members"), between, _rate(between.df, total, 0))
+    merge, sweep = partial(_merge, total), partial(_sweep, graph.df, total)
     steps, improving = count(1), True
     while improving:
         improving = False
-        for propose in (_merge, partial(_sweep, graph.df, total)):
-            while best.modularity < good_enough:
-                step = next(steps)
-                trial = _evaluate(graph, propose(best, step), step)
+        for propose in (merge, sweep):
+            for step in steps:
+                trial = propose(best, step)
                 gain = trial.modularity - best.modularity
                 best, beaten = (trial, best) if gain > 0 else (best, trial)
                 beaten.discard()
                 if gain < min_gain:
                     break
                 # Merges have just run dry, so they are worth another try only if a sweep changed the picture.
-                improving = propose is not _merge
+                improving = propose is sweep
 
     members = best.members.df
     named = members.groupBy("community").agg(F.min("node").alias("name"), F.count("*").alias("community_size"))

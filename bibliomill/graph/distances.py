@@ -1,18 +1,16 @@
 """Breadth-first distances between the members of teams.
 
 The search runs on the memberships themselves, so a team of a thousand costs a thousand rows and not half a million
-edges. Each level removes the teams that it has passed, and later levels read less and less.
+edges. They are written once. A level scans them, and shuffles and writes only those of its own members.
 """
 
-from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from bibliomill.graph.components import connected_components
-from bibliomill.operators.skew import lookup
-from bibliomill.sources.scratch import stage
+from bibliomill.operators.skew import lookup, narrow_to
+from bibliomill.sources.scratch import Staged, read_together, stage
 from bibliomill.tasks import ROWS_PER_TASK
 from bibliomill.tasks.chains import walk_outwards
 
@@ -27,6 +25,15 @@ def _within_reach(memberships: DataFrame, frontier: DataFrame, task_rows: int) -
     return lookup(memberships, lookup(components, touched, ["component"], "left_semi"), ["member"], "left_semi")
 
 
+def _not_passed(memberships: DataFrame, levels: list[Staged]) -> DataFrame:
+    return lookup(memberships, read_together(levels[:-1]), ["member"], "left_anti")
+
+
+def _sharing(memberships: DataFrame, some: Staged, key: str) -> DataFrame:
+    nearly = narrow_to(memberships, some.df, [key], some.rows)
+    return lookup(nearly, some.df.select(key).distinct(), [key], "left_semi")
+
+
 def distances_from(memberships: DataFrame, origins: DataFrame, task_rows: int = ROWS_PER_TASK) -> DataFrame:
     """The ``distance`` of each ``member`` that a chain of shared teams connects to the ``origins``.
 
@@ -34,27 +41,22 @@ def distances_from(memberships: DataFrame, origins: DataFrame, task_rows: int =
     Levels are distributed joins. Once the wave has passed its peak and at most ``task_rows`` memberships lie ahead of
     it, one task follows the remaining chains to their ends.
     """
-    frontier = stage(origins.selectExpr("member", "0 AS distance"), "frontier")
-    levels, ahead, marked = [frontier.df], memberships, None
+    seats = stage(memberships.select("team", "member"), "memberships")
+    levels, ahead = [stage(origins.selectExpr("member", "0 AS distance"), "frontier")], seats.rows
     for level in count(1):
-        touched = lookup(ahead, frontier.df, ["member"]).withColumn(
-            "passed", F.isnotnull(F.max("distance").over(Window.partitionBy("team")))
-        )
-        marked, previous = stage(touched, "memberships", ahead=F.expr("count_if(NOT passed)")), marked
-        if previous:
-            previous.discard()
-        # All teams of members from earlier levels are gone, so whoever has no distance here is new.
-        reached = marked.df.where("passed AND distance IS NULL").selectExpr("member", f"{level} AS distance")
-        frontier, before = stage(reached.distinct(), "frontier"), frontier
-        levels.append(frontier.df)
-        ahead = marked.df.where("NOT passed").select("team", "member")
-        if not frontier.rows or not marked.totals["ahead"]:
-            break
-        past_peak = frontier.rows <= before.rows or level >= _DEEP_LEVEL
-        if past_peak and marked.totals["ahead"] <= task_rows:
-            tail = lookup(ahead, frontier.df, ["member"]).repartition(1)
-            levels.append(tail.mapInArrow(walk_outwards, "member string, distance int"))
-            break
+        teams = stage(_sharing(seats.df, levels[-1], "member").select("team"), "teams")
+        # A neighbour of the last level is new unless it belongs to that level or to the one before.
+        met = _sharing(seats.df, teams, "team").select("member").distinct()
+        new = met.join(read_together(levels[-2:]), "member", "left_anti")
+        levels.append(stage(new.selectExpr("member", f"{level} AS distance"), "frontier"))
+        teams.discard()
+        before, frontier = levels[-2:]
+        if not frontier.rows:
+            return read_together(levels)
+        ahead -= teams.rows
         if level == _DEEP_LEVEL:
-            ahead = _within_reach(ahead, frontier.df, task_rows)
-    return reduce(DataFrame.union, levels)
+            seats = stage(_within_reach(_not_passed(seats.df, levels), frontier.df, task_rows), "memberships")
+            ahead = seats.rows
+        if ahead <= task_rows and (frontier.rows <= before.rows or level >= _DEEP_LEVEL):
+            tail = lookup(_not_passed(seats.df, levels), frontier.df, ["member"]).repartition(1)
+            return read_together(levels).union(tail.mapInArrow(walk_outwards, "member string, distance int"))

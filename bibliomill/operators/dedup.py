@@ -4,15 +4,15 @@ Records come with their titles cleaned. Comparison is exact, and an empty or sta
 """
 
 from functools import reduce
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bibliomill.functions.records import real_doi
 from bibliomill.graph.components import connected_components
+from bibliomill.operators.numbering import number_rows
 from bibliomill.operators.skew import lookup, narrow_to
-from bibliomill.sources.scratch import Staged, stage
+from bibliomill.sources.scratch import Staged, read_together, stage
 from bibliomill.tasks import ROWS_PER_TASK
 from bibliomill.tasks.chains import keep_first_arrivals
 
@@ -21,6 +21,9 @@ PREFIX_LENGTH = 30
 # So few undecided records are replayed in less time than it takes to start another pass.
 _NOT_WORTH_A_PASS = 2_000
 
+# Passes go on, over more records than one task may hold, for as long as each settles this share of them.
+_MIN_PROGRESS = 0.1
+
 
 def duplicate_keys(records: DataFrame) -> DataFrame:
     """The three columns that decide about duplicates: ``ingest_seq``, ``title`` and the real ``doi`` or null."""
@@ -121,15 +124,32 @@ def _earliest_on_both_keys(keys: DataFrame) -> DataFrame:
     return earliest.select("ingest_seq", "title", "doi")
 
 
-def _replay_chains(undecided: Staged, task_rows: int) -> DataFrame:
-    if undecided.rows <= task_rows:
-        chains = undecided.df.withColumn("chain", F.lit(undecided.totals["first"])).coalesce(1)
-    else:
-        clustered = duplicate_clusters(undecided.df, task_rows).withColumnRenamed("cluster_id", "chain")
-        tasks = ceil(undecided.rows / task_rows)
-        chains = stage(clustered, "chains").df.repartitionByRange(tasks, "chain", "ingest_seq")
-    in_order = chains.sortWithinPartitions("chain", "ingest_seq")
-    return in_order.mapInArrow(keep_first_arrivals, "ingest_seq bigint, title string, doi string")
+def _replay(chains: DataFrame) -> DataFrame:
+    return chains.sortWithinPartitions("chain", "ingest_seq").mapInArrow(keep_first_arrivals, chains.schema)
+
+
+def _replay_in_turns(undecided: DataFrame, task_rows: int) -> DataFrame:
+    """Replay all chains side by side, the next ``task_rows`` records of each in every turn.
+
+    The chains are labelled and written once. A turn reads only its own records, and hands on only those titles and
+    DOIs of kept records that a later turn will meet.
+    """
+    chains = stage(duplicate_clusters(undecided, task_rows).withColumnRenamed("cluster_id", "chain"), "chains").df
+    placed = number_rows(chains, ["chain", "ingest_seq"], "place")
+    dealt = lookup(placed, placed.where("ingest_seq = chain").selectExpr("chain", "place AS first"), ["chain"])
+    records = dealt = dealt.selectExpr(*undecided.columns, "chain", f"(place - first) div {task_rows:d} AS turn")
+    for key in ("title", "doi"):
+        records = lookup(records, dealt.groupBy(key).agg(F.max("turn").alias(f"{key}_until")), [key])
+    turns, kept, taken = stage(records, "turns", split_by=["turn"], last=F.max("turn")), [], []
+    for turn in range(turns.totals["last"] + 1):
+        due = turns.df.where(f"turn = {turn}")
+        if kept:
+            still_met = read_together([*taken, kept[-1]]).where(f"greatest(title_until, doi_until) >= {turn}")
+            taken = [stage(still_met, "taken")]
+            for key in ("title", "doi"):
+                due = lookup(due, taken[0].df.select(key).dropna(), [key], "left_anti")
+        kept.append(stage(_replay(due.select(turns.df.columns).repartition("chain")), "kept"))
+    return read_together(kept).select(undecided.columns)
 
 
 def first_arrivals(keys: DataFrame, task_rows: int = ROWS_PER_TASK) -> DataFrame:
@@ -140,26 +160,26 @@ def first_arrivals(keys: DataFrame, task_rows: int = ROWS_PER_TASK) -> DataFrame
     independent set and matching are parallel on average", SPAA 2012). A pass keeps every record that is the earliest
     for both its keys and drops all that share a key with one of them, which settles any number of copies at once.
 
-    What passes leave are chains of records that alternately share a title and a DOI. Once these are very few, or a
-    pass no longer halves them, they are replayed in order, in slices of about ``task_rows`` records.
+    What passes leave are chains of records that alternately share a title and a DOI. Once these are very few, or
+    passes hardly shorten them, they are replayed in order, at most ``task_rows`` records of a chain at a time.
     """
-    kept: list[DataFrame] = []
-    undecided, replay = None, False
+    kept: list[Staged] = []
+    undecided = None
     while True:
-        winners = stage(_replay_chains(undecided, task_rows) if replay else _earliest_on_both_keys(keys), "kept").df
-        kept.append(winners)
+        kept.append(stage(_earliest_on_both_keys(keys), "kept"))
         for key in ("title", "doi"):
-            keys = lookup(keys, winners.select(key).dropna(), [key], "left_anti")
-        undecided, previous = stage(keys, "undecided", first=F.min("ingest_seq")), undecided
-        stalled = previous is not None and undecided.rows > previous.rows / 2
+            keys = lookup(keys, kept[-1].df.select(key).dropna(), [key], "left_anti")
+        undecided, previous = stage(keys.select(kept[-1].df.columns), "undecided"), undecided
+        progress = 1 - undecided.rows / previous.rows if previous else 1
         if previous:
             previous.discard()
-        if undecided.rows <= (task_rows if stalled else min(task_rows, _NOT_WORTH_A_PASS)):
-            break
-        keys, replay = undecided.df, stalled and not replay
-    if undecided.rows:
-        kept.append(_replay_chains(undecided, task_rows))
-    return reduce(DataFrame.union, kept)
+        keys = undecided.df
+        if not undecided.rows:
+            return read_together(kept)
+        if undecided.rows <= (task_rows if progress < 0.5 else min(task_rows, _NOT_WORTH_A_PASS)):
+            return read_together(kept).union(_replay(keys.withColumn("chain", F.lit(0)).coalesce(1)).drop("chain"))
+        if progress < _MIN_PROGRESS:
+            return read_together(kept).union(_replay_in_turns(keys, max(task_rows, 1)))
 
 
 def deduplicate(batch: DataFrame, task_rows: int = ROWS_PER_TASK) -> DataFrame:

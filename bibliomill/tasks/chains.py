@@ -5,34 +5,29 @@ by only a link or two. These helpers take over a remainder that has been counted
 """
 
 from collections import defaultdict, deque
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 
 
-def _rows(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple]:
+def _rows(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(batch[name].to_pylist() for name in names))
 
 
 def keep_first_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replay records, sorted by ``chain`` and arrival, and keep those whose title and DOI are still free.
-
-    A chain is named after its earliest record. If that record is in another task, the part here has to wait.
-    """
-    kept = []
-    for chain, records in groupby(_rows(batches, "chain", "ingest_seq", "title", "doi"), itemgetter(0)):
-        titles, dois = set(), set()
-        for _, ingest_seq, title, doi in records:
-            if not titles and ingest_seq != chain:
-                break
-            if title not in titles and (doi is None or doi not in dois):
+    """Replay records, sorted by ``chain`` and arrival, and keep those whose title and DOI are still free."""
+    current, titles, dois = None, set(), set()
+    for batch in batches:
+        kept = []
+        for chain, title, doi in _rows([batch], "chain", "title", "doi"):
+            if chain != current:
+                current, titles, dois = chain, set(), set()
+            kept.append(title not in titles and (doi is None or doi not in dois))
+            if kept[-1]:
                 titles.add(title)
                 dois.add(doi)
-                kept.append({"ingest_seq": ingest_seq, "title": title, "doi": doi})
-    yield pa.RecordBatch.from_pylist(kept, pa.schema({"ingest_seq": "int64", "title": "string", "doi": "string"}))
+        yield batch.filter(pa.array(kept, pa.bool_()))
 
 
 def label_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

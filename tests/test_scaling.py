@@ -50,6 +50,29 @@ def test_hot_key_is_split_when_joined_to_its_own_aggregate(spark, settings, plan
     assert len(hot) == hot[0]["count"] == 20_000 and len({row.task for row in hot}) > 4
 
 
+@pytest.fixture(scope="module")
+def hot_folder(tmp_path_factory):
+    """A third of the rows share an author, a cited work and most of their title."""
+    rng = random.Random(7)
+
+    def row(seq):
+        own = [f"w{rng.getrandbits(40):x}" for _ in range(6)]
+        if seq % 3:
+            return publication(seq, title=" ".join(own), authors=own[:1], cited_dois=[f"10.5555/s.{seq - 1}"])
+        title = f"notes from the editors {own[0]} {own[1]}" if seq > 300 else "a word from the editors"
+        return publication(seq, title=title, authors=["Ana"], cited_dois=["10.5555/s.0"])
+
+    return write_folder(tmp_path_factory.mktemp("hot"), publications=map(row, range(9_000)))
+
+
+def test_named_queries_stay_whole_with_hot_keys(spark, settings, hot_folder):
+    settings(AS_IF_LARGE | {"spark.sql.shuffle.partitions": "16"})
+    classic = QUERIES["resolve_citations"](spark, hot_folder).where("ingest_seq = 0").first()
+    assert (classic.cited_by, classic.self_cited_by) == (3_000, 2_999)
+    assert QUERIES["author_bridge"](spark, hot_folder).where("author = 'Ana'").count() == 3_000
+    assert QUERIES["similar_titles"](spark, hot_folder).count() == 101 * 100 // 2
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="same type"):
         lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
