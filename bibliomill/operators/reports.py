@@ -2,9 +2,11 @@
 
 Reports take the rows of ``analysis_base``. Each is one aggregate over a few columns, combined map-side, so a dominant
 country or topic costs nothing extra. Ties are broken by the group's own values, which makes every report repeatable.
+Most reports also take rows that ``count_cells`` has already counted, so that one scan serves them all.
 """
 
 from collections.abc import Callable
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,24 @@ SLIM_COLUMNS = ("title", "year", "country", "city", "keyword", "source")
 DETAIL_COLUMNS = (*SLIM_COLUMNS, "authors", "abstract", "doi", "url")
 LABORATORY_SUFFIX = " Research Center"
 
+# The combinations of columns that ``count_cells`` counts by, and the reports that each is enough for.
+CELLS = {
+    ("year", "keyword"): ("publications_by_year", "publications_by_keyword", "temporal_evolution"),
+    ("country", "keyword"): ("publications_by_country", "country_keyword_matrix"),
+    ("city", "country"): ("publications_by_city", "top_laboratories"),
+    ("quartile",): ("quartiles_distribution",),
+}
+_MEAN_OF_CELLS = "try_divide(sum(citations), sum(cited))"
+
+# The columns of ``global_stats`` as aggregates over all cells, in which each publication counts once per combination.
+STATS_OF_CELLS = {
+    "loaded": f"coalesce(sum(count), 0) div {len(CELLS)}",
+    "total": f"coalesce(sum(if(cell IS NULL, 0, count)), 0) div {len(CELLS)}",
+    "avg_citations": _MEAN_OF_CELLS,
+    "min_year": "min(if(cell IS NULL, NULL, year))",
+    "max_year": "max(if(cell IS NULL, NULL, year))",
+}
+
 
 def _as_int(rows: DataFrame, name: str) -> Column:
     return to_int(name) if dict(rows.dtypes)[name] == "string" else F.col(name).try_cast("int")
@@ -48,13 +68,18 @@ def global_stats(publications: DataFrame) -> DataFrame:
     )
 
 
+def _counted(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg((F.sum("count") if "cell" in rows.columns else F.count("*")).alias("count"))
+
+
 def _most_frequent(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys)
+    return _counted(rows, *keys).orderBy(F.desc("count"), *keys)
 
 
 def publications_by_year(base: DataFrame) -> DataFrame:
     """Publications and mean citations per year."""
-    return base.groupBy("year").agg(F.expr("count(*) AS count"), F.expr("avg(citations) avg_citations")).orderBy("year")
+    count, mean = ("sum(count)", _MEAN_OF_CELLS) if "cell" in base.columns else ("count(*)", "avg(citations)")
+    return base.groupBy("year").agg(F.expr(f"{count} AS count"), F.expr(f"{mean} AS avg_citations")).orderBy("year")
 
 
 def publications_by_country(base: DataFrame, k: int = 10) -> DataFrame:
@@ -84,12 +109,12 @@ def country_keyword_matrix(base: DataFrame, k: int = 20) -> DataFrame:
 
 def temporal_evolution(base: DataFrame) -> DataFrame:
     """Publications per year and keyword. Gaps are not filled."""
-    return base.groupBy("year", "keyword").count().orderBy("year", "keyword")
+    return _counted(base, "year", "keyword").orderBy("year", "keyword")
 
 
 def quartiles_distribution(base: DataFrame) -> DataFrame:
     """Publications per stored quartile, with those that have none as a group of their own."""
-    return base.groupBy("quartile").count().orderBy("quartile")
+    return _counted(base, "quartile").orderBy("quartile")
 
 
 def top_authors(base: DataFrame, k: int = 20) -> DataFrame:
@@ -117,6 +142,24 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+def count_cells(publications: DataFrame) -> DataFrame:
+    """Counts and citations for all ``CELLS`` in one scan. ``cell`` numbers the combination, for base rows only."""
+    rows, keys = publications.withColumn("is_base", F.expr(IS_BASE_ROW)), dict.fromkeys(chain(*CELLS))
+    numbers = (f"WHEN {' + '.join(f'grouping({key})' for key in cell)} = 0 THEN {n}" for n, cell in enumerate(CELLS))
+    return rows.groupingSets([("is_base", *cell) for cell in CELLS], "is_base", *keys).agg(
+        F.expr(f"CASE WHEN NOT is_base THEN NULL {' '.join(numbers)} END AS cell"),
+        F.expr("count(*) AS count"),
+        F.expr("count(if(is_base, citations, NULL)) AS cited"),
+        F.expr("sum(if(is_base, citations, NULL)) AS citations"),
+    )
+
+
+def all_reports(base: DataFrame, cells: DataFrame) -> dict[str, DataFrame]:
+    """Every report by name. Only those on words and authors read the base rows, the others their ``count_cells``."""
+    counted = {name: cells.where(f"cell = {number}") for number, names in enumerate(CELLS.values()) for name in names}
+    return {name: report(counted.get(name, base)) for name, report in REPORTS.items()}
+
+
 def global_data(base: DataFrame) -> DataFrame:
     """The details that the dashboard shows and the export-based warehouse load reads."""
     return base.selectExpr(*DETAIL_COLUMNS)

@@ -1,6 +1,14 @@
-"""The jobs that publish JSON datasets for the dashboard. Each run replaces the datasets of the run before."""
+"""The jobs that publish JSON datasets for the dashboard, at addresses that never change::
+
+    output/NAME.json       a report, as one array
+    output/NAME/           an export, as JSON lines
+
+A run writes all its datasets aside first and then moves them into place, so a plain reader never meets a part of one
+or two runs' worth. What they replace is kept under ``_superseded``.
+"""
 
 import logging
+import uuid
 from collections.abc import Mapping
 from functools import partial, reduce
 from typing import Any
@@ -8,9 +16,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliomill.operators.reports import REPORTS, analysis_base, global_data, global_data_slim, global_stats
+from bibliomill.operators import reports
 from bibliomill.session import run_together
-from bibliomill.sources.json_files import JSON_ARRAY, JSON_LINES, write_json_records
+from bibliomill.sources import files
+from bibliomill.sources.json_files import JSON_ARRAY, JSON_LINES, export_jsonl, write_json_records
+from bibliomill.sources.scratch import scratch_scope, stage
 from bibliomill.sources.store import read_publications
 from bibliomill.sources.versions import Draft, Table, Version, is_versioned, open_version
 
@@ -20,31 +30,40 @@ GLOBAL_DATA = "global_data"
 SLIM_DATA = "global_data_slim"
 
 
-def _write_report(draft: Draft, folder: str, name: str, base: DataFrame) -> None:
-    report, part = REPORTS[name](base), f"{folder}/{name}.json"
-    write_json_records(report, f"{draft.version.root}/{part}")
-    draft.version.tables[name] = Table(report.schema.jsonValue(), "json", JSON_ARRAY, parts=[part])
-
-
-def _write_records(draft: Draft, name: str, rows: DataFrame) -> None:
-    draft.write(name, rows, format="json", options=JSON_LINES)
+def _publish(draft: Draft, datasets: Mapping[str, DataFrame]) -> Version:
+    spark, root, run = draft.version.spark, draft.version.root, f"{draft.version.number:010d}-{uuid.uuid4().hex[:8]}"
+    unpublished, writes = files.OwnFolder(spark, root, "_unpublished"), {}
+    for name, rows in datasets.items():
+        is_report = name in reports.REPORTS
+        part, options = (f"{name}.json", JSON_ARRAY) if is_report else (name, JSON_LINES)
+        write = write_json_records if is_report else export_jsonl
+        writes[part] = partial(write, rows, f"{unpublished.location}/{part}")
+        draft.version.tables[name] = Table(rows.schema.jsonValue(), "json", options, parts=[part])
+    try:
+        run_together(spark, writes)
+        for part in writes:
+            if files.exists(spark, f"{root}/{part}"):
+                files.make_folder(spark, f"{root}/_superseded/{run}")
+                files.move(spark, f"{root}/{part}", f"{root}/_superseded/{run}/{part}")
+            files.move(spark, f"{unpublished.location}/{part}", f"{root}/{part}")
+    finally:
+        unpublished.remove()
+    return draft.publish()
 
 
+@scratch_scope()
 def write_reports(publications: DataFrame, output: str, notes: Mapping[str, Any] | None = None) -> Version:
     """Publish the ten reports and the detail export of the given publications, with their ``stats`` as a note.
 
-    Nothing is cached: each report scans only its few columns, which costs less than keeping the rows.
+    The publications are scanned four times, each time in other columns: for counts, words, authors and details.
     """
-    spark, base = publications.sparkSession, analysis_base(publications)
-    draft = Draft(open_version(spark, output))
-    folder = draft.new_part("reports")
-    actions = {name: partial(_write_report, draft, folder, name, base) for name in REPORTS}
-    actions[GLOBAL_DATA] = partial(_write_records, draft, GLOBAL_DATA, global_data(base))
-    stats = run_together(spark, {**actions, "stats": global_stats(publications).first})["stats"].asDict()
-    log.info("publishing the reports to %s: %s", output, stats)
+    draft, base = Draft(open_version(publications.sparkSession, output)), reports.analysis_base(publications)
+    totals = {name: F.expr(total) for name, total in reports.STATS_OF_CELLS.items()}
+    cells = stage(reports.count_cells(publications), "cells", **totals)
     draft.version.notes.clear()
-    draft.version.notes.update(notes or {}, stats=stats)
-    return draft.publish()
+    draft.version.notes.update(notes or {}, stats={name: cells.totals[name] for name in totals})
+    log.info("publishing the reports to %s: %s", output, draft.version.notes["stats"])
+    return _publish(draft, {**reports.all_reports(base, cells.df), GLOBAL_DATA: reports.global_data(base)})
 
 
 def publish_reports(spark: SparkSession, store: str, output: str) -> Version:
@@ -54,17 +73,14 @@ def publish_reports(spark: SparkSession, store: str, output: str) -> Version:
 
 def export_global_data(spark: SparkSession, store: str, output: str) -> Version:
     """Publish only the publication details, as ``global_data``."""
-    draft = Draft(open_version(spark, output))
-    _write_records(draft, GLOBAL_DATA, global_data(analysis_base(read_publications(spark, store))))
-    return draft.publish()
+    details = reports.global_data(reports.analysis_base(read_publications(spark, store)))
+    return _publish(Draft(open_version(spark, output)), {GLOBAL_DATA: details})
 
 
 def export_slim_data(spark: SparkSession, collection: str, output: str, keyword: str | None = None) -> Version:
     """Publish the dashboard's filter columns as ``global_data_slim``, from a store or an older Parquet collection."""
     rows = read_publications(spark, collection) if is_versioned(spark, collection) else spark.read.parquet(collection)
-    draft = Draft(open_version(spark, output))
-    _write_records(draft, SLIM_DATA, global_data_slim(rows, keyword))
-    return draft.publish()
+    return _publish(Draft(open_version(spark, output)), {SLIM_DATA: reports.global_data_slim(rows, keyword)})
 
 
 def register_datasets(spark: SparkSession, output: str) -> list[str]:

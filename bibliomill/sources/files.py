@@ -1,7 +1,6 @@
 """Small file operations through Hadoop's file system layer, so that they work wherever Spark can read and write."""
 
 import uuid
-from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +41,14 @@ def reads_few_small_files(scan: DataFrame, fewer_than: int, smaller_than: int) -
     return 0 < len(inputs) < fewer_than and all(size(spark, unquote(uri)) < smaller_than for uri in inputs)
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``file_name`` of each file that a scan lists, empty ones too. The list never leaves the JVM."""
+    spark = scan.sparkSession
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("file_name")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Make a folder and its parents."""
     system, path = _resolve(spark, folder)
@@ -84,15 +91,14 @@ def read_text(spark: SparkSession, file: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, file: str, pieces: Iterable[str]) -> None:
+def write_text(spark: SparkSession, file: str, text: str) -> None:
     """Write a new UTF-8 file that appears whole or not at all. An existing file is never replaced."""
     folder, slash, _ = file.rpartition("/")
     unfinished = f"{folder}{slash}_unfinished-{uuid.uuid4().hex}"
     system, path = _resolve(spark, unfinished)
     stream = system.create(path, False)
     try:
-        for piece in pieces:
-            stream.write(piece.encode())
+        stream.write(text.encode())
     finally:
         stream.close()
     move(spark, unfinished, file)

@@ -1,8 +1,5 @@
 """JSON files: one array for a small report, one document per line for anything that grows with the store."""
 
-from collections.abc import Iterator
-from itertools import batched
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,7 +14,8 @@ JSON_LINES = {
 }
 JSON_ARRAY = {**JSON_LINES, "multiLine": "true"}
 
-_RECORDS_PER_WRITE = 10_000
+# A report is one file with one writer, and a browser has to load it.
+MAX_REPORT_ROWS = 100_000
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -25,21 +23,16 @@ def read_json_records(spark: SparkSession, path: str, schema: StructType | str)
     return spark.read.load(path, "json", schema, **JSON_ARRAY)
 
 
-def write_json_records(report: DataFrame, path: str) -> None:
+def write_json_records(report: DataFrame, path: str, max_rows: int = MAX_REPORT_ROWS) -> None:
     """Write a report as one new file with one JSON array, in row order and with explicit nulls.
 
-    One file has one writer, which takes the sorted partitions in turn. That suits aggregates that a browser will
-    load; rows that grow with the store go through ``export_jsonl``.
+    More than ``max_rows`` are an error and nothing is written. Rows that grow with the store are for ``export_jsonl``.
     """
-    documents = report.select(F.to_json(F.struct("*"), JSON_LINES))
-
-    def pieces() -> Iterator[str]:
-        yield "["
-        for index, rows in enumerate(batched(documents.toLocalIterator(), _RECORDS_PER_WRITE)):
-            yield ("," if index else "") + ",".join(row[0] for row in rows)
-        yield "]\n"
-
-    files.write_text(report.sparkSession, path, pieces())
+    documents = F.collect_list(F.to_json(F.struct("*"), JSON_LINES))
+    [(rows, text)] = report.limit(max_rows + 1).agg(F.count("*"), F.array_join(documents, ",")).collect()
+    if rows > max_rows:
+        raise ValueError(f"{path} would hold over {max_rows} records; export them as JSON lines")
+    files.write_text(report.sparkSession, path, f"[{text}]\n")
 
 
 def export_jsonl(rows: DataFrame, folder: str) -> None:

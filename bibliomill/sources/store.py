@@ -1,7 +1,6 @@
 """The append-only publication store, laid out for lookups by year and keyword."""
 
 from collections.abc import Iterable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,10 +8,13 @@ from pyspark.sql.types import StructType
 from bibliomill.schemas import PUBLICATION_FIELDS, TABLES
 from bibliomill.sources import files
 from bibliomill.sources.tables import format_options, scan
-from bibliomill.sources.versions import Draft, Table, Version, open_version
+from bibliomill.sources.versions import Draft, Table, Version, appended, open_version
 
 PUBLICATIONS = "publications"
 
+# The store's note of the last version that changed stored values, which those who follow its appends must know.
+REVISED_IN = "revised_in"
+
 
 def create_store(spark: SparkSession, location: str, format: str = "parquet", adopt: str | None = None) -> Version:
     """Start a store. With ``adopt`` it begins with the publications in those files, which stay where they are."""
@@ -38,15 +40,7 @@ def stored_publications(store: Version) -> DataFrame:
 
 def appended_publications(spark: SparkSession, location: str, versions: Iterable[int]) -> DataFrame:
     """The publications that the numbered versions added to the store. A version that only rewrote rows added none."""
-    added = None
-    for number in sorted(versions):
-        before, after = (open_version(spark, location, n).tables.get(PUBLICATIONS) for n in (number - 1, number))
-        if before is None:
-            added = after
-        elif (before.adopted, before.parts) == (after.adopted, after.parts[: len(before.parts)]):
-            added = added or replace(after, parts=[], adopted=None)
-            added = replace(added, parts=[*added.parts, *after.parts[len(before.parts) :]])
-    return stored_publications(Version(spark, location.rstrip("/"), tables={PUBLICATIONS: added} if added else {}))
+    return stored_publications(appended(spark, location, PUBLICATIONS, versions))
 
 
 def read_publications(spark: SparkSession, location: str | None, format: str = "parquet", **options: str) -> DataFrame:

@@ -12,7 +12,7 @@ There is one writer at a time; one that finds that another has published first f
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 from itertools import count
@@ -108,7 +108,7 @@ class Draft:
         """Make all that was written visible at once."""
         version = self.version
         listing = {"tables": {name: asdict(table) for name, table in version.tables.items()}, "notes": version.notes}
-        files.write_text(version.spark, _listing_file(version.root, version.number), [json.dumps(listing)])
+        files.write_text(version.spark, _listing_file(version.root, version.number), json.dumps(listing))
         return version
 
 
@@ -143,6 +143,19 @@ def open_version(spark: SparkSession, root: str, number: int | None = None) -> V
     return Version(spark, root, number, tables, listing["notes"])
 
 
+def appended(spark: SparkSession, root: str, name: str, numbers: Iterable[int]) -> Version:
+    """A view of what the numbered versions added to a table. One that only rewrote rows added none."""
+    added = None
+    for number in sorted(numbers):
+        before, after = (open_version(spark, root, n).tables.get(name) for n in (number - 1, number))
+        if before is None:
+            added = after
+        elif (before.adopted, before.parts) == (after.adopted, after.parts[: len(before.parts)]):
+            added = added or replace(after, parts=[], adopted=None)
+            added = replace(added, parts=[*added.parts, *after.parts[len(before.parts) :]])
+    return Version(spark, root.rstrip("/"), tables={name: added} if added else {})
+
+
 def replace_tables(spark: SparkSession, root: str, tables: Mapping[str, DataFrame]) -> Version:
     """Publish Parquet tables in place of any earlier ones of their names."""
     draft = Draft(open_version(spark, root))

@@ -10,15 +10,14 @@ from bibliomill.operators.reports import REPORTS, analysis_base, publications_by
 from bibliomill.plans import publish
 from bibliomill.queries import sql_statements
 from bibliomill.sources.json_files import read_json_records, write_json_records
-from tests.tables import assert_rows, publication, run_sql, write_table
+from tests.tables import assert_rows, counting_reads, frame, publication, run_sql, write_table
 
 
 def test_reports_are_ordered_arrays_and_a_rerun_replaces_them(spark, odd_folder, tmp_path):
     output = str(tmp_path / "reports")
     published = publish.publish_reports(spark, f"{odd_folder}/publications.parquet", output)
     for name in REPORTS:
-        [file] = map(Path, published.paths(name))
-        assert file.name == f"{name}.json"
+        file = Path(output, f"{name}.json")
         assert json.loads(file.read_text("utf-8")) == run_sql(odd_folder, sql_statements()[name]).to_pylist()
     assert [published.notes["stats"]] == run_sql(odd_folder, sql_statements()["global_stats"]).to_pylist()
 
@@ -30,6 +29,21 @@ def test_reports_are_ordered_arrays_and_a_rerun_replaces_them(spark, odd_folder,
     assert_rows(publish.dataset_totals(emptied), [{"dataset": name, "row_count": 0, "total": 0} for name in names])
 
 
+def test_plain_readers_see_one_whole_run_made_from_four_scans(spark, tmp_path, monkeypatch):
+    def seen():
+        [year] = json.loads((tmp_path / "publications_by_year.json").read_text())
+        return year["count"], spark.read.json(str(tmp_path / "global_data"), recursiveFileLookup=True).count()
+
+    for size in (3, 2):
+        rows, read = counting_reads(frame(spark, "publications", map(publication, range(size))))
+        publish.write_reports(rows, str(tmp_path))
+        assert seen() == (size, size) and read.value == 4 * size
+    monkeypatch.setattr(publish, "export_jsonl", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        publish.write_reports(rows.limit(1), str(tmp_path))
+    assert seen() == (2, 2) and not list(tmp_path.glob("_unpublished*"))
+
+
 def test_slim_export_filters_by_keyword_and_leaves_the_full_export(spark, tmp_path):
     rows = [publication(1, keyword="it's"), publication(2, keyword="other"), publication(3)]
     store, output = write_table(tmp_path / "store.parquet", "publications", rows), str(tmp_path / "exports")
@@ -53,6 +67,12 @@ def test_long_report_keeps_its_order(spark, tmp_path, settings):
     assert json.loads(file.read_text()) == [{"id": number} for number in reversed(range(25_000))]
 
 
+def test_too_many_rows_for_one_array_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="JSON lines"):
+        write_json_records(spark.range(11), str(tmp_path / "report.json"), max_rows=10)
+    assert not list(tmp_path.iterdir())
+
+
 def test_missing_array_file_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_json_records(spark, str(tmp_path / "missing.json"), "id bigint")
