@@ -8,6 +8,9 @@ which keeps their JSON type, and are then read with the ``json_*`` functions, wh
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Without this setting, an object that repeats a key makes not just its field but the whole text unreadable.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 _SPACE = r"[ \t\n\r]*+"
@@ -55,11 +58,21 @@ def json_number(value: Column | str) -> Column:
     return _typed(value, "BIGINT|DECIMAL|DOUBLE", "double")
 
 
+def json_boolean(value: Column | str) -> Column:
+    """A JSON true or false."""
+    return _typed(value, "BOOLEAN", "boolean")
+
+
 def json_texts(value: Column | str) -> Column:
     """A JSON array as a list of texts. Null entries stay."""
     return _typed(value, "ARRAY", "array<string>")
 
 
+def json_strings(value: Column | str) -> Column:
+    """A JSON array that holds nothing but strings and nulls."""
+    return _typed(value, "ARRAY<(?:STRING|VOID)>", "array<string>")
+
+
 def json_member(value: Column | str, name: str) -> Column:
     """A member of a JSON object, again as a variant."""
     return F.try_variant_get(value, f"$['{name}']", "variant")

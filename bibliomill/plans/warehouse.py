@@ -2,22 +2,21 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bibliomill.functions.records import scraped_since
-from bibliomill.operators.numbering import number_entries, number_rows
-from bibliomill.sources.exports import export_bodies, export_records, parse_exports, unusable_exports
+from bibliomill.operators.numbering import number_entries
+from bibliomill.schemas import WORK_FIELDS
+from bibliomill.sources.exports import read_exports
 from bibliomill.sources.jdbc import copy_to_database
-from bibliomill.sources.scratch import Staged, scratch_scope, stage
+from bibliomill.sources.scratch import scratch_scope, stage
 from bibliomill.sources.store import read_publications
-from bibliomill.sources.tables import scan, spread
 from bibliomill.sources.versions import Draft, Version, open_version
 from bibliomill.warehouse.integrity import IntegrityError, check_integrity, offending_rows
-from bibliomill.warehouse.star import BRIDGE, DIMENSIONS, FACT, Star, build_warehouse, fill_defaults, star_rows
+from bibliomill.warehouse.star import BRIDGE, DIMENSIONS, FACT, METRICS, Star, build_warehouse, fill_defaults, star_rows
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +28,9 @@ OFFENDING_ROWS = "offending_rows"
 UNUSABLE_FILES = "unusable_files"
 WITHOUT_YEAR = "records_without_year"
 
+# Facts from exports are numbered from here, so that publications merged in later can keep their ingest_seq.
+_FIRST_EXPORTED_ID = -(2**62)
+
 
 def read_star(warehouse: Version) -> dict[str, DataFrame]:
     """The star's tables in one version of the warehouse, dimensions first."""
@@ -86,49 +88,43 @@ def load_star(spark: SparkSession, store: str, warehouse: str) -> Version:
     return write_warehouse(read_publications(spark, store), warehouse)
 
 
-def read_exports(spark: SparkSession, exports: Sequence[str], format: str = "parquet") -> Staged:
-    """Parse tables of export files or, with the format 'json', the files themselves in the order of their names."""
-    if format == "json":
-        bodies = number_rows(export_bodies(spark, exports), ["file_name"], "file_id", start=1)
-    else:
-        tables = (scan(spark, "export_files", location, format) for location in exports)
-        bodies = spread(reduce(DataFrame.union, tables), "file_id")
-    parsed = stage(
-        parse_exports(bodies),
-        "exports",
-        unusable=F.count("problem"),
-        most_records=F.expr("coalesce(max(array_size(records)), 0)"),
-    )
-    if parsed.totals["unusable"]:
-        log.warning("%d of %d export files are missing or unreadable", parsed.totals["unusable"], parsed.rows)
-    return parsed
-
-
 @scratch_scope()
 def load_star_from_exports(
-    spark: SparkSession, exports: Sequence[str], warehouse: str, format: str = "parquet"
+    spark: SparkSession, exports: Sequence[str], warehouse: str, format: str = "parquet", authors: bool = False
 ) -> Version:
-    """Rebuild the five-table star from JSON exports. Unusable files and records without a year are listed beside it.
+    """Rebuild the star from JSON exports. Unusable files and records without a year are listed beside it.
 
-    If not one file is usable, as after a mistyped path, an earlier star is not replaced by an empty one.
+    The format 'jsonl' reads the folder that ``export-details`` writes, and 'json' files that each hold an array.
+    With ``authors`` the star has all seven tables, with empty metrics, and a store can be merged into it later.
+    If not one file is usable, as after a mistyped path or format, nothing is published.
     """
     draft, parsed = _replacement(spark, warehouse), read_exports(spark, exports, format)
-    if draft.version.number > 1 and parsed.totals["unusable"] == parsed.rows:
-        raise FileNotFoundError(f"no usable export file in {list(exports)}")
-    records = export_records(parsed.df)
-    dated = fill_defaults(records.where("year IS NOT NULL"))
-    rows = number_entries(dated, parsed.df, "file_id", parsed.totals["most_records"], "pub_id").drop("authors")
-    draft.write_all({UNUSABLE_FILES: unusable_exports(parsed.df), WITHOUT_YEAR: records.where("year IS NULL")})
-    write_star(draft, stage(rows, "records").df, authors=False)
+    if unusable := parsed.files.totals["unusable"]:
+        log.warning("%d of %d export files are missing or unreadable", unusable, parsed.files.rows)
+    if unusable == parsed.files.rows and (unusable or draft.version.number > 1):
+        raise FileNotFoundError(f"no usable export file of the format {format!r} in {list(exports)}")
+    dated, positions = fill_defaults(parsed.records.where("year IS NOT NULL")), parsed.files.totals["last_position"]
+    rows = number_entries(dated, parsed.files.df, "file_id", positions, "pub_id", _FIRST_EXPORTED_ID)
+    no_metrics = {name: F.lit(None).cast(WORK_FIELDS[name]) for name in METRICS}
+    draft.write_all({UNUSABLE_FILES: parsed.unusable, WITHOUT_YEAR: parsed.records.where("year IS NULL")})
+    write_star(draft, stage(rows.withColumns(no_metrics) if authors else rows.drop("authors"), "records").df, authors)
     return _publish_checked(draft)
 
 
+def refresh_metrics(draft: Draft, publications: DataFrame) -> None:
+    """Give the draft's facts the metrics that their publications have now. Facts without one stay as they are."""
+    facts = draft.version.read(FACT)
+    current = star_rows(publications).select("pub_id", F.struct(*METRICS).alias("current"))
+    metrics = {name: F.expr(f"if(current IS NULL, {name}, current.{name})") for name in METRICS}
+    draft.write(FACT, facts.join(current, "pub_id", "left").withColumns(metrics).select(facts.columns))
+
+
 def write_star_increment(draft: Draft, publications: DataFrame) -> None:
     """Add to the draft's star the publications that are not among its facts yet."""
     rows = star_rows(publications).dropDuplicates(["pub_id"])
     if FACT in draft.version.tables:
         if BRIDGE not in draft.version.tables:
-            raise ValueError(f"the star at {draft.version.root} was loaded from exports and cannot be merged into")
+            raise ValueError(f"the star at {draft.version.root} was loaded without authors and cannot be merged into")
         # New rows have recent ids, so this range lets the scan skip nearly all of the fact table.
         low, high = star_rows(publications).selectExpr("min(pub_id)", "max(pub_id)").first()
         rows = rows.join(draft.version.read(FACT).where(F.col("pub_id").between(low, high)), "pub_id", "left_anti")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliomill.functions.records import scraped_since
+from bibliomill.plans import publish
 from bibliomill.plans import warehouse as jobs
 from bibliomill.queries.inputs import INCREMENT_FROM, LAST_MONTH, publications
-from bibliomill.sources.exports import export_records, unusable_exports
+from bibliomill.sources.exports import read_exports
 from bibliomill.sources.scratch import new_folder
 from bibliomill.sources.store import PUBLICATIONS
 from bibliomill.sources.tables import table_path
@@ -23,6 +24,12 @@ def _rows(spark: SparkSession, folder: str) -> DataFrame:
     return star.star_rows(publications(spark, folder))
 
 
+def _facts_with_authors(tables: star.Star) -> DataFrame:
+    teams = questions.authorships(tables).groupBy("pub_id").agg(F.expr("sort_array(collect_list(author)) AS team"))
+    facts = questions.described_facts(tables).join(teams, "pub_id", "left")
+    return facts.withColumn("authors", F.expr("coalesce(team, array())"))
+
+
 def dim_time(spark: SparkSession, folder: str) -> DataFrame:
     """The star's years."""
     return star.dim_time(_rows(spark, folder))
@@ -63,9 +70,9 @@ def author_bridge(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the JSON export files, with the warehouse's defaults. Unusable files are listed by name."""
-    parsed = jobs.read_exports(spark, [table_path(folder, "export_files")]).df
-    replace_tables(spark, new_folder(spark, "exports"), {jobs.UNUSABLE_FILES: unusable_exports(parsed)})
-    return star.fill_defaults(export_records(parsed))
+    parsed = read_exports(spark, [table_path(folder, "export_files")])
+    replace_tables(spark, new_folder(spark, "exports"), {jobs.UNUSABLE_FILES: parsed.unusable})
+    return star.fill_defaults(parsed.records)
 
 
 def load_star_from_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,9 +84,15 @@ def load_star_from_exports(spark: SparkSession, folder: str) -> DataFrame:
 def load_star_with_authors(spark: SparkSession, folder: str) -> DataFrame:
     """The facts, with their members and authors, of the seven-table star loaded from the store."""
     tables = jobs.read_star(jobs.load_star(spark, table_path(folder, PUBLICATIONS), new_folder(spark, "warehouse")))
-    teams = questions.authorships(tables).groupBy("pub_id").agg(F.expr("sort_array(collect_list(author)) AS team"))
-    facts = questions.described_facts(tables).join(teams, "pub_id", "left")
-    return facts.selectExpr("pub_id", *_DESCRIBED, *star.METRICS, "coalesce(team, array()) AS authors")
+    return _facts_with_authors(tables).select("pub_id", *_DESCRIBED, *star.METRICS, "authors")
+
+
+def load_star_from_details(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts, with their members and authors, of the star loaded from the store's own detail export."""
+    exported = publish.export_global_data(spark, table_path(folder, PUBLICATIONS), new_folder(spark, "export"))
+    details, warehouse = exported.paths(publish.GLOBAL_DATA), new_folder(spark, "warehouse")
+    loaded = jobs.load_star_from_exports(spark, details, warehouse, "jsonl", authors=True)
+    return _facts_with_authors(jobs.read_star(loaded)).select(*_DESCRIBED, "authors")
 
 
 def merge_star_increment(spark: SparkSession, folder: str) -> DataFrame:

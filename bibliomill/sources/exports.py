@@ -1,13 +1,22 @@
-"""JSON-array exports of other collections, as they wait for the warehouse load."""
+"""JSON exports of this and other collections, as they wait for the warehouse load.
+
+An export is one JSON array of objects, or one object per line. A file with any damage gives no records at all, so a
+cut-off transfer is never loaded in part. A field that is absent or of the wrong JSON type is null.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliomill.functions.json_values import json_int, json_number, json_text, json_texts, parse_whole
-from bibliomill.sources import files
+from bibliomill.functions.json_values import REPEATED_KEYS, json_int, json_number, json_strings, json_text, parse_whole
+from bibliomill.operators.skew import lookup
+from bibliomill.session import switched_on
+from bibliomill.sources.scratch import Staged, stage
+from bibliomill.sources.tables import scan, spread
+from bibliomill.sources.text_files import read_text_files
 
 # The fields of an exported record that the warehouse uses, and how each is read.
 EXPORT_FIELDS = {
@@ -19,51 +28,85 @@ EXPORT_FIELDS = {
     "source": json_text,
     "latitude": json_number,
     "longitude": json_number,
-    "authors": json_texts,
+    "authors": json_strings,
 }
 
+_RECORD = f"struct<{', '.join(f'{name}: variant' for name in EXPORT_FIELDS)}>"
 
-def export_bodies(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """JSON files, or folders of them, as ``file_name`` and ``body``. A missing or empty file has a null body."""
-    present = [path for path in paths if files.exists(spark, path)]
-    texts = spark.read.text(present, wholetext=True, recursiveFileLookup=True)
-    # Spark gives no row for a file without content, so the names come from its listing and not from its rows.
-    listed = [*texts.inputFiles(), *set(paths).difference(present)]
-    names = spark.createDataFrame(pa.table({"file_name": pa.array(listed, pa.string())}))
-    bodies = texts.select(_comparable("_metadata.file_path").alias("path"), F.col("value").alias("body"))
-    return names.join(bodies, _comparable("file_name") == bodies["path"], "left").drop("path")
 
+@dataclass(frozen=True)
+class Exports:
+    """The ``files``, some with a ``problem``, and the ``records`` of the others by ``file_id`` and ``position``.
 
-def _comparable(uri: str) -> Column:
-    """One file's address may be spelled with one slash after the scheme or with three."""
-    return F.regexp_replace(uri, ":///", ":/")
+    The totals of ``files`` say how many are ``unusable``, and how high the ``last_position`` is.
+    """
 
+    files: Staged
+    records: DataFrame
 
-def parse_exports(exports: DataFrame) -> DataFrame:
-    """Replace each file's ``body`` by its ``records``, or by a ``problem``: 'missing' or 'unreadable'.
+    @property
+    def unusable(self) -> DataFrame:
+        """The files that are 'missing' or 'unreadable', by name."""
+        return self.files.df.where("problem IS NOT NULL").select("file_id", "file_name", "problem")
 
-    A file that is not a complete JSON array of objects gives no records at all, so a cut-off transfer is never
-    loaded in part. A field that is absent or of the wrong JSON type is null.
-    """
-    declared = ", ".join(f"{name}: variant" for name in EXPORT_FIELDS)
-    typed = F.transform(
-        "objects", lambda record: F.struct(*(read(record[name]).alias(name) for name, read in EXPORT_FIELDS.items()))
-    )
-    problem = """CASE WHEN body IS NULL THEN 'missing'
+
+def _typed(record: Column) -> Column:
+    return F.struct(*(read(record[name]).alias(name) for name, read in EXPORT_FIELDS.items()))
+
+
+def _stage_files(files: DataFrame, positions: str) -> Staged:
+    return stage(files, "exports", unusable=F.count("problem"), last_position=F.expr(f"coalesce(max({positions}), 0)"))
+
+
+def _parse_arrays(bodies: DataFrame) -> DataFrame:
+    problem = """CASE WHEN value IS NULL THEN 'missing'
                       WHEN objects IS NULL OR exists(objects, record -> record IS NULL) THEN 'unreadable' END"""
     return (
-        exports.withColumn("objects", parse_whole("body", f"array<struct<{declared}>>"))
+        bodies.withColumn("objects", parse_whole("value", f"array<{_RECORD}>"))
         .withColumn("problem", F.expr(problem))
-        .select("file_id", "file_name", "problem", F.when(F.isnull("problem"), typed).alias("records"))
+        .withColumn("records", F.when(F.isnull("problem"), F.transform("objects", _typed)))
+        .drop("value", "objects")
     )
 
 
-def export_records(parsed: DataFrame) -> DataFrame:
-    """One row per record of ``parse_exports``, with its ``position`` in its file."""
-    records = parsed.selectExpr("file_id", "posexplode(records) AS (index, record)")
+def _entries(arrays: DataFrame) -> DataFrame:
+    records = arrays.selectExpr("file_id", "posexplode(records) AS (index, record)")
     return records.selectExpr("file_id", "index + 1 AS position", "record.*")
 
 
-def unusable_exports(parsed: DataFrame) -> DataFrame:
-    """The files of ``parse_exports`` that are missing or unreadable, by name."""
-    return parsed.where("problem IS NOT NULL").select("file_id", "file_name", "problem")
+def _from_tables(spark: SparkSession, locations: Sequence[str], format: str) -> Exports:
+    bodies = reduce(DataFrame.union, (scan(spark, "export_files", location, format) for location in locations))
+    parsed = _parse_arrays(spread(bodies, "file_id").selectExpr("file_id", "file_name", "body AS value"))
+    files = _stage_files(parsed, "array_size(records)")
+    return Exports(files, _entries(files.df))
+
+
+def _from_array_files(spark: SparkSession, paths: Sequence[str]) -> Exports:
+    names, parsed = read_text_files(spark, paths, _parse_arrays, whole=True)
+    files = names.join(parsed.drop("file_name"), "file_id", "left").selectExpr(
+        *names.columns, "if(line IS NULL, 'missing', problem) AS problem", "array_size(records) AS size"
+    )
+    return Exports(_stage_files(files, "size"), _entries(parsed))
+
+
+def _from_line_files(spark: SparkSession, paths: Sequence[str]) -> Exports:
+    def parse(lines: DataFrame) -> DataFrame:
+        read = {
+            "record": F.when(F.isnotnull("object"), _typed(F.col("object"))),
+            "problem": F.when(F.isnull("object") & F.col("value").rlike(r"\S"), "unreadable"),
+        }
+        return lines.withColumn("object", parse_whole("value", _RECORD)).withColumns(read).drop("value", "object")
+
+    names, lines = read_text_files(spark, paths, parse)
+    findings = lines.groupBy("file_id").agg(F.max("problem").alias("problem"), F.max("line").alias("size"))
+    files = _stage_files(names.join(findings, "file_id", "left"), "size")
+    usable = lookup(lines.where("record IS NOT NULL"), files.df.where("problem IS NOT NULL"), ["file_id"], "left_anti")
+    return Exports(files, usable.selectExpr("file_id", "int(line) AS position", "record.*"))
+
+
+def read_exports(spark: SparkSession, exports: Sequence[str], format: str = "parquet") -> Exports:
+    """Parse files, or folders of them, of arrays ('json') or of lines ('jsonl'), or else tables of array files."""
+    with switched_on(spark, REPEATED_KEYS):
+        if format in ("json", "jsonl"):
+            return (_from_array_files if format == "json" else _from_line_files)(spark, exports)
+        return _from_tables(spark, exports, format)

@@ -68,25 +68,38 @@ def _with_parents(rows: DataFrame, star: Star, constraints: _Constraints) -> Dat
     return rows
 
 
-def _check_table(star: Star, name: str) -> dict[str, str | int]:
+def _judged(star: Star, name: str, as_text: bool) -> DataFrame:
+    """Each row's unique keys and broken rules. With the keys ``as_text``, different tables have the same columns."""
     constraints = _constraints(star, name)
-    distinct = ", ".join(f"count(DISTINCT struct({', '.join(key)}))" for key in constraints.unique)
-    counts = _with_parents(star[name], star, constraints).selectExpr(
-        "count(*) AS row_count",
-        f"count(*) - array_min(array({distinct})) AS duplicate_keys",
-        *(f"count_if({constraints.broken_if(rule)}) AS {rule}" for rule in RULES[1:]),
+    keys = [f"struct({', '.join(constraints.unique[which])})" for which in (0, -1)]
+    return _with_parents(star[name], star, constraints).selectExpr(
+        f"'{name}' AS table_name",
+        *(f"{f'to_json({key})' if as_text else key} AS key_{number}" for number, key in enumerate(keys)),
+        *(f"{constraints.broken_if(rule)} AS {rule}" for rule in RULES[1:]),
     )
-    return {"table_name": name, **counts.first().asDict()}
+
+
+def _check_tables(star: Star, names: Sequence[str]) -> list[Row]:
+    rows = reduce(DataFrame.union, (_judged(star, name, as_text=len(names) > 1) for name in names))
+    keys = max(len(_constraints(star, name).unique) for name in names)
+    distinct = ", ".join(f"count(DISTINCT key_{number})" for number in range(keys))
+    counts = ["count(*) AS row_count", f"count(*) - array_min(array({distinct})) AS duplicate_keys"]
+    counts += [f"count_if({rule}) AS {rule}" for rule in RULES[1:]]
+    return rows.groupBy("table_name").agg(*map(F.expr, counts)).collect()
 
 
 def check_integrity(star: Star) -> DataFrame:
     """Check all tables side by side. One row per table, with its ``row_count`` and its violations of each rule.
 
     ``duplicate_keys`` counts the rows beyond the first per key. A dimension must be unique both in its values and in
-    its ids, and the worse of the two is given.
+    its ids, and the worse of the two is given. The four small dimensions share one query.
     """
     spark = star[FACT].sparkSession
-    findings = run_together(spark, {name: partial(_check_table, star, name) for name in star})
+    small = [dimension.table for dimension in FACT_DIMENSIONS]
+    batches = [small, *([name] for name in star if name not in small)]
+    checked = run_together(spark, {names[0]: partial(_check_tables, star, names) for names in batches})
+    findings = {name: {"table_name": name, **dict.fromkeys(("row_count", *RULES), 0)} for name in star}
+    findings |= {row.table_name: row.asDict() for rows in checked.values() for row in rows}
     return spark.createDataFrame(pa.Table.from_pylist(list(findings.values())))
 
 

@@ -4,9 +4,10 @@ Rows come with a unique ``pub_id``. A member of the four fact dimensions takes t
 as its id, which needs no counter and can never clash with an id from an earlier load.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,14 +79,26 @@ def star_rows(publications: DataFrame) -> DataFrame:
     return fill_defaults(rows)
 
 
-def dimension_members(dimension: Dimension, rows: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """The members of a fact dimension that the rows use and ``existing`` lacks, each as its first row describes it."""
-    members = rows.groupBy(*dimension.key).agg(
-        F.min("pub_id").alias(dimension.id), *(F.min_by(name, "pub_id").alias(name) for name in dimension.attributes)
+def _first_uses(dimensions: Sequence[Dimension], rows: DataFrame) -> DataFrame:
+    """In one scan, the first ``pub_id`` and the attributes of every member of each of the dimensions."""
+    keys = [dimension.key for dimension in dimensions]
+    names = (F.when(F.grouping(dimension.key[0]) == 0, dimension.name) for dimension in dimensions)
+    attributes = (F.min_by(name, "pub_id").alias(name) for dimension in dimensions for name in dimension.attributes)
+    return rows.groupingSets(keys, *chain(*keys)).agg(
+        F.coalesce(*names).alias("dimension"), F.min("pub_id").alias("pub_id"), *attributes
     )
+
+
+def _absent_members(dimension: Dimension, first_uses: DataFrame, existing: DataFrame | None) -> DataFrame:
+    members = first_uses.where(F.col("dimension") == dimension.name)
     if existing is not None:
         members = members.join(existing, list(dimension.key), "left_anti")
-    return members.select(dimension.id, *dimension.key, *dimension.attributes)
+    return members.select(F.col("pub_id").alias(dimension.id), *dimension.key, *dimension.attributes)
+
+
+def dimension_members(dimension: Dimension, rows: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """The members of a fact dimension that the rows use and ``existing`` lacks, each as its first row describes it."""
+    return _absent_members(dimension, _first_uses([dimension], rows), existing)
 
 
 dim_time = partial(dimension_members, TIME)
@@ -145,14 +158,18 @@ def build_warehouse(
     ``save`` takes the members that a dimension of the ``existing`` star lacks and returns the whole dimension, as
     written. Spark then knows each dimension's true size and broadcasts the small ones, so the facts are not shuffled.
     """
-    builders = {TIME.table: dim_time, GEO.table: dim_geo, TOPIC.table: dim_topic, SOURCE.table: dim_source}
-    if authors:
-        builders[AUTHOR.table] = dim_author
+    spark, existing = rows.sparkSession, existing or {}
+
+    def fact_dimensions() -> dict[str, DataFrame]:
+        uses = stage(_first_uses(FACT_DIMENSIONS, rows), "members").df
+        absent = {d.table: _absent_members(d, uses, existing.get(d.table)) for d in FACT_DIMENSIONS}
+        return run_together(spark, {name: partial(save, name, members) for name, members in absent.items()})
 
-    def complete(name: str) -> DataFrame:
-        return save(name, builders[name](rows, (existing or {}).get(name)))
+    def author_dimension() -> dict[str, DataFrame]:
+        return {AUTHOR.table: save(AUTHOR.table, dim_author(rows, existing.get(AUTHOR.table)))} if authors else {}
 
-    tables = run_together(rows.sparkSession, {name: partial(complete, name) for name in builders})
+    built = run_together(spark, {"facts": fact_dimensions, "authors": author_dimension})
+    tables = built["facts"] | built["authors"]
     tables[FACT] = build_fact(rows, tables)
     if authors:
         names, mentions = tables[AUTHOR.table], _mentions(rows)

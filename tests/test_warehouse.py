@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from bibliomill.plans import warehouse as jobs
 from bibliomill.queries import warehouse as queries
+from bibliomill.sources.exports import read_exports
 from bibliomill.sources.scratch import stage
 from bibliomill.sources.store import create_store
 from bibliomill.sources.versions import open_version
@@ -17,7 +18,16 @@ from bibliomill.warehouse import star
 from bibliomill.warehouse.integrity import RULES, IntegrityError, check_integrity, offending_rows
 from bibliomill.warehouse.questions import described_facts, star_query
 from tests import plain
-from tests.tables import assert_ids_follow, assert_rows, frame, publication, read_rows, rows_of, write_table
+from tests.tables import (
+    assert_ids_follow,
+    assert_rows,
+    counting_reads,
+    frame,
+    publication,
+    read_rows,
+    rows_of,
+    write_table,
+)
 
 IDS = {"time_id": ["year"], "geo_id": ["country", "city"], "topic_id": ["keyword"], "source_id": ["source"]}
 
@@ -47,6 +57,8 @@ def exported(folder):
                 for name in ("latitude", "longitude"):
                     row[name] = float(entry[name]) if type(entry.get(name)) in (int, float) else 0.0
                 row["authors"] = entry["authors"] if type(entry.get("authors")) is list else []
+                if not all(isinstance(name, str | None) for name in row["authors"]):
+                    row["authors"] = []
                 records.append(file | row | {"position": position, "year": plain.int32(entry.get("year"))})
     return records
 
@@ -82,6 +94,50 @@ def test_star_from_json_files_reports_what_it_left_out(spark, tmp_path):
     assert open_version(spark, loaded.root).notes["facts"] == 1
 
 
+def test_first_load_of_only_unusable_files_publishes_nothing(spark, tmp_path):
+    (tmp_path / "lines.json").write_text('{"year": 2020}\n{"year": 2021}\n')
+    with pytest.raises(FileNotFoundError):
+        jobs.load_star_from_exports(spark, [str(tmp_path / "lines.json")], str(tmp_path / "warehouse"), "json")
+    assert open_version(spark, str(tmp_path / "warehouse")).number == 0
+
+
+def test_value_of_the_wrong_type_spoils_only_its_field(spark, tmp_path):
+    body = '[{"title":[{"a":1,"a":2}], "year":1, "authors":[1,{"a":2}]}, {"title":"b", "authors":[null,"A"]}]'
+    (tmp_path / "odd.json").write_text(body)
+    records = read_exports(spark, [str(tmp_path)], "json").records.orderBy("position").collect()
+    assert [(row.title, row.year, row.authors) for row in records] == [(None, 1, None), ("b", None, [None, "A"])]
+
+
+def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    (tmp_path / "a.json").write_text("\n" + "".join(f'{{"year": {line}}}\n' for line in range(2, 1000)))
+    # The cut-off file is made up for the test.
+    (tmp_path / "b.json").write_text('{"year": 1}\n{"year": 2')
+    exports = read_exports(spark, [str(tmp_path)], "jsonl")
+    assert_rows(exports.records.select("position", "year"), [{"position": n, "year": n} for n in range(2, 1000)])
+    assert [(row.file_id, row.problem) for row in exports.unusable.collect()] == [(2, "unreadable")]
+
+
+@pytest.mark.query("load_star_from_details")
+def test_detail_export_loads_one_fact_per_base_row_with_its_authors(facts, result):
+    assert_facts(result.drop("latitude", "longitude"), facts)
+
+
+def test_store_merges_into_a_star_from_exports(spark, tmp_path):
+    (tmp_path / "export.json").write_text('{"title": "Theirs", "year": 2020, "authors": ["Ana"]}')
+    warehouse = str(tmp_path / "warehouse")
+    jobs.load_star_from_exports(spark, [str(tmp_path / "export.json")], warehouse, "jsonl", authors=True)
+    store = write_table(tmp_path / "store.parquet", "publications", [publication(1, authors=["Ana"], citations=4)])
+    merged = jobs.read_star(jobs.merge_star(spark, store, warehouse))
+    assert list(map(tuple, star_query(merged, ["author"], ["publications", "citations"]).collect())) == [("Ana", 2, 4)]
+
+
+def test_star_takes_four_scans(spark, tmp_path):
+    rows, read = counting_reads(frame(spark, "publications", [publication(1, authors=["Ana"])]))
+    jobs.write_warehouse(rows, str(tmp_path))
+    assert read.value == 4
+
+
 def test_star_is_not_loaded_over_a_store(spark, tmp_path):
     store = create_store(spark, str(tmp_path)).root
     with pytest.raises(FileExistsError):
