@@ -55,6 +55,7 @@ COMMANDS: dict[str, Callable] = {
     "refresh": refresh.refresh,
     "backup": maintenance.backup_store,
     "restore-dump": maintenance.restore_dump,
+    "restore-store": maintenance.restore_store,
     "merge-citations": maintenance.merge_citation_updates,
     "report-quality": maintenance.report_quality,
     "compact": maintenance.compact,
@@ -79,7 +80,9 @@ def listing_site(text: str) -> ListingSite:
 
 
 _OPTION_KINDS = {
+    bool: {"action": "store_true"},
     int: {"type": int},
+    int | None: {"type": int},
     Sequence[str]: {"nargs": "+"},
     ListingSite: {"type": listing_site, "help": "JSON with url, doi_prefix, source, journal and any limits"},
 }

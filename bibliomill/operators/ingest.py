@@ -70,8 +70,8 @@ def ingest_progress(daily_stats: DataFrame) -> DataFrame:
     )
 
 
-def apply_citation_updates(store: DataFrame, raw: DataFrame) -> DataFrame:
-    """Give stored rows the citation count of the last sighting of their DOI; adds ``old_citations`` and ``changed``.
+def citation_changes(store: DataFrame, raw: DataFrame) -> DataFrame:
+    """The stored rows whose citation count is not that of the last sighting of their DOI, which is added as ``latest``.
 
     The ingest discards such sightings as duplicates, but their counts are newer than the stored ones.
     """
@@ -81,9 +81,4 @@ def apply_citation_updates(store: DataFrame, raw: DataFrame) -> DataFrame:
         .groupBy("doi")
         .agg(F.expr("max_by(citations, ingest_seq) AS latest"))
     )
-    merged = {
-        "old_citations": F.col("citations"),
-        "citations": F.coalesce("latest", "citations"),
-        "changed": F.expr("latest IS NOT NULL AND latest IS DISTINCT FROM citations"),
-    }
-    return lookup(store, updates, ["doi"]).withColumns(merged).drop("latest")
+    return lookup(store, updates, ["doi"], "inner").where("latest IS DISTINCT FROM citations")

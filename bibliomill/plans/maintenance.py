@@ -1,18 +1,23 @@
 """Jobs that look after the store: backup, restore, citation updates, compaction and quality checks."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bibliomill.operators.ingest import apply_citation_updates
+from bibliomill.operators.cleaning import fill_local_id
+from bibliomill.operators.ingest import citation_changes
+from bibliomill.operators.numbering import number_rows
 from bibliomill.operators.validation import quality_flags, quality_totals
 from bibliomill.plans.ingest import FEED
 from bibliomill.session import run_together
+from bibliomill.sources import files
 from bibliomill.sources.compaction import SMALL_PART_MB, merge_small_parts
-from bibliomill.sources.dumps import latest_documents, parse_dump, unusable_lines
+from bibliomill.sources.dumps import ALL_FIELDS, MAIN_FIELDS, latest_documents, read_dump, unusable_lines
 from bibliomill.sources.json_files import export_jsonl
 from bibliomill.sources.scratch import scratch_scope, stage
-from bibliomill.sources.store import PUBLICATIONS, read_publications, write_publications
+from bibliomill.sources.store import PUBLICATIONS, REVISED_IN, read_publications, write_publications
 from bibliomill.sources.tables import scan, spread
 from bibliomill.sources.versions import Draft, Version, open_version, replace_tables
 
@@ -23,6 +28,12 @@ class BackupError(RuntimeError):
     """A dump does not read back as the store that it was taken from."""
 
 
+def _existing(spark: SparkSession, location: str) -> str:
+    if not files.exists(spark, location):
+        raise FileNotFoundError(location)
+    return location
+
+
 def backup_store(spark: SparkSession, store: str, backup: str) -> DataFrame:
     """Dump the store into a new folder as JSON lines, and check by count and checksum that the dump restores it."""
     stored = read_publications(spark, store)
@@ -38,18 +49,55 @@ def backup_store(spark: SparkSession, store: str, backup: str) -> DataFrame:
 
 
 @scratch_scope()
-def restore_dump(spark: SparkSession, dump: str, output: str) -> Version:
-    """Publish the last version of each dumped document as ``documents``, and the other lines as ``unusable_lines``."""
-    parsed = stage(parse_dump(spread(scan(spark, "store_dump", dump), "line_id")), "dump").df
+def restore_dump(spark: SparkSession, dump: str, output: str, format: str = "parquet") -> Version:
+    """Publish the last version of each dumped document as ``documents``, and the other lines as ``unusable_lines``.
+
+    ``dump`` is a table of lines or, with the format 'jsonl', a dump file or a folder of them.
+    """
+    parsed = read_dump(spark, _existing(spark, dump), format, MAIN_FIELDS)
     tables = {"documents": latest_documents(parsed), "unusable_lines": unusable_lines(parsed)}
     return replace_tables(spark, output, tables)
 
 
+@scratch_scope()
+def restore_store(spark: SparkSession, dump: str, store: str, format: str = "jsonl") -> Version:
+    """Start a store with all fields of the last version of each dumped document, and keep the ``unusable_lines``.
+
+    Documents are numbered from 1 in the order in which they were scraped. One without a DOI gets the usual stand-in.
+    """
+    current = open_version(spark, store)
+    if current.number:
+        raise FileExistsError(f"there already is a store at {store}")
+    draft, parsed = Draft(current), read_dump(spark, _existing(spark, dump), format, ALL_FIELDS)
+    documents = fill_local_id(stage(latest_documents(parsed), "documents").df)
+    write_publications(draft, number_rows(documents, ["scraped_at", "doc_id"], "ingest_seq", start=1))
+    draft.write("unusable_lines", unusable_lines(parsed))
+    return draft.publish()
+
+
+@scratch_scope()
 def merge_citation_updates(spark: SparkSession, feed: str, store: str) -> Version:
-    """Rewrite the store with the citation counts of later sightings. All other columns stay as they are."""
-    draft = Draft(open_version(spark, store))
-    merged = apply_citation_updates(draft.version.read(PUBLICATIONS), scan(spark, FEED, feed))
-    write_publications(draft, merged, append=False)
+    """Give stored rows the citation counts of later sightings. All other columns stay as they are.
+
+    The changes are found from three narrow columns, and only the parts of the store that hold one are written anew.
+    Without any change, nothing is published.
+    """
+    current = open_version(spark, store)
+    part = F.regexp_extract(F.input_file_name(), f".*/({PUBLICATIONS}/load=[^/]+)/", 1).alias("part")
+    stored = current.read(PUBLICATIONS).select("ingest_seq", "doi", "citations", part)
+    found = citation_changes(stored, scan(spark, FEED, feed)).select("ingest_seq", "latest", "part")
+    changes = stage(found, "changes", parts=F.collect_set("part"))
+    if not changes.rows:
+        return current
+    draft, table, touched = Draft(current), current.tables[PUBLICATIONS], set(changes.totals["parts"])
+    adopted = table.adopted if touched.difference(table.parts) else None
+    outdated = replace(table, parts=[part for part in table.parts if part in touched], adopted=adopted)
+    untouched = [part for part in table.parts if part not in touched]
+    draft.version.tables[PUBLICATIONS] = replace(table, parts=untouched, adopted=None if adopted else table.adopted)
+    rows = replace(current, tables={PUBLICATIONS: outdated}).read(PUBLICATIONS).join(changes.df, "ingest_seq", "left")
+    write_publications(draft, rows.withColumn("citations", F.coalesce("latest", "citations")))
+    draft.version.notes[REVISED_IN] = draft.version.number
+    log.info("changing %d citation counts in %d parts of %s", changes.rows, len(touched), store)
     return draft.publish()
 
 

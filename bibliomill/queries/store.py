@@ -48,6 +48,12 @@ def restore_store_dump(spark: SparkSession, folder: str) -> DataFrame:
     return restored.read("documents")
 
 
+def restore_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The publications, with all fields and new arrival numbers, of a store started from the schemaless one's dumps."""
+    restored = maintenance.restore_store(spark, table_path(folder, "store_dump"), new_folder(spark, "store"), "parquet")
+    return restored.read(PUBLICATIONS)
+
+
 def merge_citation_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Each publication's citations before and after the counts of later sightings were merged into the store."""
     merged = maintenance.merge_citation_updates(spark, table_path(folder, FEED), scratch_store(spark, folder))

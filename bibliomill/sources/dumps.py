@@ -1,10 +1,34 @@
 """Line-by-line JSON dumps of a schemaless document store."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliomill.functions.json_values import iso_time_in_utc, json_int, json_member, json_text, json_texts, parse_whole
+from bibliomill.functions.json_values import (
+    REPEATED_KEYS,
+    iso_time_in_utc,
+    json_boolean,
+    json_int,
+    json_member,
+    json_number,
+    json_text,
+    json_texts,
+    parse_whole,
+)
 from bibliomill.functions.numbers import INTEGER
+from bibliomill.schemas import PUBLICATION_FIELDS
+from bibliomill.session import switched_on
+from bibliomill.sources.scratch import stage
+from bibliomill.sources.tables import scan, spread
+from bibliomill.sources.text_files import read_text_files
+
+ALL_FIELDS = tuple(name for name in PUBLICATION_FIELDS if name != "ingest_seq")
+MAIN_FIELDS = ("title", "doi", "source", "keyword", "country", "city", "year", "citations", "authors", "scraped_at")
+
+# What collectors called three of the store's fields.
+_OLDER_NAMES = {"cited_dois": "references", "page_count": "pages", "lang": "language"}
 
 
 def _number_or_digits(value: Column) -> Column:
@@ -20,50 +44,61 @@ def _date(value: Column) -> Column:
     return iso_time_in_utc(json_text(json_member(value, "$date")))
 
 
-# The fields that are restored, and how each is read. Their JSON types varied over the life of the dumped store.
-DUMP_FIELDS = {
-    **dict.fromkeys(("title", "doi", "source", "keyword", "country", "city"), json_text),
-    "year": _number_or_digits,
-    "citations": _number_or_digits,
-    "authors": _list_or_text,
-    "scraped_at": _date,
+# How a field of each type is read. The JSON types of numbers and lists varied over the life of the dumped store.
+_READERS = {
+    "string": json_text,
+    "int": _number_or_digits,
+    "double": json_number,
+    "boolean": json_boolean,
+    "array<string>": _list_or_text,
+    "timestamp_ntz": _date,
 }
 
 
-def parse_dump(lines: DataFrame) -> DataFrame:
-    """Read each line into a ``doc_id`` and typed fields.
+def _parse(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    keys = {name: [name, _OLDER_NAMES[name]] if name in _OLDER_NAMES else [name] for name in fields}
+    declared = ", ".join(f"`{key}`: variant" for spellings in keys.values() for key in spellings)
+
+    def read(name: str) -> Column:
+        return F.coalesce(*(_READERS[PUBLICATION_FIELDS[name]](F.col("document")[key]) for key in keys[name]))
 
-    A line that is not one complete JSON object with an id has a null doc_id, and only such a line keeps its
-    ``doc_json``.
-    """
-    declared = ", ".join(f"{name}: variant" for name in ("_id", *DUMP_FIELDS))
     return (
-        lines.withColumn("document", parse_whole("doc_json", f"struct<{declared}>"))
+        lines.withColumn("document", parse_whole("value", f"struct<_id: variant, {declared}>"))
         .withColumn("doc_id", json_text(json_member("document._id", "$oid")))
-        .select(
-            "dump_name",
-            "line_id",
-            "doc_id",
-            F.expr("if(doc_id IS NULL, doc_json, NULL) AS doc_json"),
-            *(read(F.col(f"document.{name}")).alias(name) for name, read in DUMP_FIELDS.items()),
-        )
+        .withColumns({"doc_json": F.expr("if(doc_id IS NULL, value, NULL)"), **{name: read(name) for name in fields}})
+        .drop("value", "document")
     )
 
 
+def read_dump(spark: SparkSession, dump: str, format: str, fields: Sequence[str]) -> DataFrame:
+    """Read each line of dump files ('jsonl'), or of a table of such lines, into a ``doc_id`` and typed fields.
+
+    A line that is not one complete JSON object with an id has a null doc_id, and only such a line keeps its
+    ``doc_json``. Files count as later in the order of their names.
+    """
+    with switched_on(spark, REPEATED_KEYS):
+        if format != "jsonl":
+            lines = spread(scan(spark, "store_dump", dump, format), "line_id").withColumnRenamed("doc_json", "value")
+            return stage(_parse(lines, fields), "dump").df
+        _, lines = read_text_files(spark, [dump], partial(_parse, fields=fields))
+    return lines.withColumns({"dump_name": F.col("file_name"), "line_id": F.expr("shiftleft(file_id - 1, 40) + line")})
+
+
 def latest_documents(parsed: DataFrame) -> DataFrame:
-    """Each document of ``parse_dump`` wholly as in its last usable line, with the number of its ``versions``."""
+    """Each document of ``read_dump`` wholly as in its last usable line, with the number of its ``versions``."""
+    fields = [name for name in parsed.columns if name in ALL_FIELDS]
     return (
         parsed.where("doc_id IS NOT NULL")
         .groupBy("doc_id")
         .agg(
             F.expr("max(line_id) AS line_id"),
             F.expr("count(*) AS versions"),
-            F.expr(f"max_by(struct({', '.join(DUMP_FIELDS)}), line_id) AS latest"),
+            F.expr(f"max_by(struct({', '.join(fields)}), line_id) AS latest"),
         )
         .select("doc_id", "line_id", "versions", "latest.*")
     )
 
 
 def unusable_lines(parsed: DataFrame) -> DataFrame:
-    """The lines of ``parse_dump`` that give no document, unchanged."""
+    """The lines of ``read_dump`` that give no document, unchanged."""
     return parsed.where("doc_id IS NULL").select("dump_name", "line_id", "doc_json")

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from bibliomill.plans import maintenance
+from bibliomill.plans.publish import publish_reports
 from bibliomill.sources.compaction import merge_small_parts
 from bibliomill.sources.json_files import export_jsonl
 from bibliomill.sources.scratch import new_folder, scratch_scope, stage
@@ -57,7 +58,23 @@ def test_citation_merge_and_compaction_change_nothing_else(spark, odd_folder, tm
         expected = [row | {"citations": 4} if row["doi"] == "10.5555/S.1" else row for row in rows]
         assert_rows(read_publications(spark, store), expected)
     assert_rows(open_version(spark, store, 2).read("publications"), rows)
-    assert appended_publications(spark, store, [3, 4, 5]).isEmpty()
+    assert appended_publications(spark, store, [3, 4]).isEmpty() and open_version(spark, store).number == 4
+
+
+def test_citation_merge_rewrites_only_parts_that_change(spark, tmp_path):
+    history = write_table(tmp_path / "history.parquet", "publications", [publication(1)])
+    store = create_store(spark, str(tmp_path / "store"), adopt=history)
+    for seq in (2, 3):
+        store = append_publications(frame(spark, "publications", [publication(seq, citations=5)]), store.root)
+    sightings = [record(10 + seq, doi=f"10.5555/s.{seq}", citations=seen) for seq, seen in [(2, "5"), (3, "6")]]
+    feed = write_table(tmp_path / "feed.parquet", "raw_publications", sightings)
+    before = store.tables["publications"]
+    after = maintenance.merge_citation_updates(spark, feed, store.root).tables["publications"]
+    assert (after.adopted, after.parts[0]) == (before.adopted, before.parts[0]) and after.parts[1] != before.parts[1]
+    written = contents(store.root)
+    merged = maintenance.merge_citation_updates(spark, feed, store.root).read("publications")
+    assert contents(store.root) == written
+    assert dict(merged.select("ingest_seq", "citations").collect()) == {1: None, 2: 5, 3: 6}
 
 
 def test_compaction_leaves_large_parts_and_adopted_files_alone(spark, odd_folder, tmp_path):
@@ -123,6 +140,34 @@ def test_restore_dump(spark, folder, tmp_path, result):
     assert_rows(output.read("unusable_lines"), unusable)
 
 
+@pytest.mark.query("restore_store")
+def test_restored_store_has_every_document_once(folder, result):
+    lines = sorted(read_rows(folder, "store_dump"), key=itemgetter("line_id"))
+    documents = {row["doc_id"]: row for row in map(restored, lines) if row["doc_id"] is not None}
+    assert_rows(result.select("title", "year", "country", "authors", "scraped_at"), documents.values())
+    assert sorted(row["ingest_seq"] for row in rows_of(result)) == list(range(1, len(documents) + 1))
+
+
+def test_dump_files_become_a_store_with_all_fields(spark, tmp_path):
+    def line(doc_id, day, **fields):
+        stamps = {"_id": {"$oid": doc_id}, "scraped_at": {"$date": f"2025-11-{day}T00:00:00Z"}}
+        return json.dumps({**stamps, "title": f"Work {doc_id}", "year": 2020, "country": "Aland", **fields}) + "\n"
+
+    details = {"references": ["10.1/x"], "pages": 12, "language": "fr", "open_access": True, "latitude": 1.5}
+    (dumps := tmp_path / "dumps").mkdir()
+    # The cut-off line is made up for the test.
+    (dumps / "1.jsonl").write_text(line("a", 20, citations=1) + line("b", 10, doi="10.1/b") + '{"_id": {"$o')
+    (dumps / "2.jsonl").write_text(line("a", 20, citations="7", **details))
+    store = maintenance.restore_store(spark, str(dumps), str(tmp_path / "store"))
+    b, a = read_publications(spark, store.root).orderBy("ingest_seq").collect()
+    assert (b.ingest_seq, b.doi, a.ingest_seq, a.doi[:6], a.citations) == (1, "10.1/b", 2, "local:", 7)
+    assert [a.cited_dois, a.page_count, a.lang, a.open_access, a.latitude] == list(details.values())
+    assert [row.line_id for row in store.read("unusable_lines").collect()] == [3]
+    assert publish_reports(spark, store.root, str(tmp_path / "reports")).notes["stats"]["total"] == 2
+    with pytest.raises(FileExistsError):
+        maintenance.restore_store(spark, str(dumps), store.root)
+
+
 def test_draft_is_invisible_and_the_slower_of_two_writers_fails(spark, tmp_path):
     root = str(tmp_path)
     first = replace_tables(spark, root, {"numbers": spark.range(1)})
