@@ -13,7 +13,7 @@ from bibliomill.plans.ingest import FEED, Ingested, ingest_records, next_ingest_
 from bibliomill.schemas import RAW_FIELDS
 from bibliomill.sources.scratch import Staged, scratch_scope, stage
 from bibliomill.sources.tables import scan, spread
-from bibliomill.sources.versions import Draft, Version, open_version, replace_tables
+from bibliomill.sources.versions import Draft, Version, open_version
 
 log = logging.getLogger(__name__)
 
@@ -35,16 +35,28 @@ def _as_feed(listings: Staged, site: ListingSite, first_seq: int) -> DataFrame:
 
 
 @scratch_scope()
-def extract_to_landing(spark: SparkSession, pages: str, landing: str, site: ListingSite, first_seq: int = 1) -> Version:
-    """Extract the records of stored listing pages into a landing folder that ``ingest_batch`` can read.
-
-    The folder also gets a ``page_yield`` table with the found, valid and skipped results of every page.
+def extract_to_landing(
+    spark: SparkSession,
+    pages: str,
+    landing: str,
+    site: ListingSite,
+    store: str | None = None,
+    first_seq: int | None = None,
+) -> Version:
+    """Add the records of stored listing pages to a landing folder that the batch and the streaming ingest can read.
+
+    Give the ``store`` that they are meant for, or the ``first_seq`` that is free. They are numbered from there, and in
+    any case after the folder's earlier records. Its ``page_yield`` table gets the results of every page.
     """
-    listings = _read_pages(spark, pages, site)
-    tables = {FEED: _as_feed(listings, site, first_seq), "page_yield": listings.df.drop("results")}
-    landed = replace_tables(spark, landing, tables)
-    log.info("extracted the records of %d pages into %s", listings.rows, landing)
-    return landed
+    if store is None and first_seq is None:
+        raise ValueError("give the store or first_seq, or the records might get numbers that are taken")
+    first_seq = next_ingest_seq(open_version(spark, store)) if first_seq is None else first_seq
+    draft, listings = Draft(open_version(spark, landing)), _read_pages(spark, pages, site)
+    first_seq = max(first_seq, draft.version.notes.get("next_seq", first_seq))
+    draft.version.notes["next_seq"] = first_seq + listings.rows * listings.totals["most_results"]
+    draft.write_all({FEED: _as_feed(listings, site, first_seq), "page_yield": listings.df.drop("results")}, append=True)
+    log.info("extracted the records of %d pages into %s, numbered from %d", listings.rows, landing, first_seq)
+    return draft.publish()
 
 
 def crawl_to_store(spark: SparkSession, pages: str, store: str, site: ListingSite) -> Ingested:

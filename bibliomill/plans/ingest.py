@@ -7,14 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliomill.operators.ingest import (
-    COUNTERS,
-    ingest_progress,
-    ingest_stats,
-    to_publications,
-    verdicts,
-    with_verdicts,
-)
+from bibliomill.operators.ingest import COUNTERS, ingest, ingest_progress, ingest_stats, to_publications
 from bibliomill.operators.validation import validate
 from bibliomill.schemas import RAW_FIELDS
 from bibliomill.session import run_together
@@ -33,6 +26,10 @@ BATCH_COUNTS = "batch_counts"
 PROGRESS = "progress"
 
 
+class NumberingError(ValueError):
+    """A new record has the ``ingest_seq`` of a stored one, which would make the two one fact in the warehouse."""
+
+
 @dataclass(frozen=True)
 class Ingested:
     """Every record of a batch with its ``status`` and ``reason``, the ``counts`` by status, and the new ``store``."""
@@ -42,12 +39,25 @@ class Ingested:
     store: Version
 
 
+def _refuse_stored_numbers(accepted: DataFrame, store: Version, lowest: int | None) -> None:
+    # A well-numbered feed starts above all that is stored, so the files' statistics answer this without a scan.
+    recent = stored_publications(store).where(F.col("ingest_seq") >= F.lit(lowest)).select("ingest_seq")
+    if not recent.isEmpty() and (clash := recent.join(accepted, "ingest_seq", "left_semi").first()):
+        free = next_ingest_seq(store)
+        raise NumberingError(f"{store.root} already has ingest_seq {clash.ingest_seq}; number the feed from {free}")
+
+
 def write_ingest(draft: Draft, raw: DataFrame) -> Ingested:
-    """Judge the records against a draft of the store and write the result into it."""
+    """Judge the records against a draft of the store and write the result into it.
+
+    The wide records meet their verdicts once. Everything else is derived from that outcome, split by status.
+    """
     store = draft.version
     counters = {name: F.expr(f"count_if(status = '{status}')") for status, name in COUNTERS.items()}
-    judged = stage(verdicts(raw, stored_publications(store)), "verdicts", **counters)
-    outcomes = with_verdicts(raw, judged.df)
+    lowest = F.expr("min(if(status = 'inserted', ingest_seq, NULL))")
+    judged = stage(ingest(raw, stored_publications(store)), "outcomes", ["status"], lowest=lowest, **counters)
+    outcomes = judged.df
+    _refuse_stored_numbers(outcomes.where("status = 'inserted'"), store, judged.totals["lowest"])
     rejected = outcomes.where("status != 'inserted'").selectExpr(*RAW_FIELDS, "status", "reason")
     daily = ingest_stats(judged.df, ["collector", F.expr("date(received_at) AS received_on")])
     so_far = daily.unionByName(store.read(PROGRESS), allowMissingColumns=True) if PROGRESS in store.tables else daily
@@ -74,7 +84,8 @@ def ingest_records(raw: DataFrame, store: Version) -> Ingested:
 def ingest_batch(spark: SparkSession, feed: str, store: str, feed_format: str = "parquet") -> Ingested:
     """Validate, clean and de-duplicate collected records, append the new ones to the store and quarantine the rest.
 
-    A run that stops publishes nothing, and a run that is repeated finds all its records known.
+    A run that stops publishes nothing, and a run that is repeated finds all its records known. A feed that would
+    store an ``ingest_seq`` a second time is refused.
     """
     return ingest_records(scan(spark, FEED, feed, feed_format), open_version(spark, store))
 

@@ -72,7 +72,7 @@ def resume_crawl_frontier(spark: SparkSession, folder: str) -> DataFrame:
 def extract_publications(spark: SparkSession, folder: str) -> DataFrame:
     """The publication records on the listing pages in scope, as written to a landing folder."""
     pages = table_path(folder, "listing_pages")
-    landed = collect.extract_to_landing(spark, pages, new_folder(spark, "landing"), PREPRINT_SITE)
+    landed = collect.extract_to_landing(spark, pages, new_folder(spark, "landing"), PREPRINT_SITE, first_seq=1)
     return landed.read(FEED).selectExpr(
         "page_id", "position", "title", "int(year) AS year", "from_json(authors, 'array<string>') AS authors",
         "abstract", "doi", "url", "keyword", "source", "journal", "quartile", "int(citations) AS citations",

@@ -12,31 +12,52 @@ from bibliomill.operators.listing import ListingSite, listing_records, read_list
 from bibliomill.operators.reports import analysis_base
 from bibliomill.operators.skew import lookup, narrow_to
 from bibliomill.plans.ingest import FEED, write_ingest
-from bibliomill.plans.warehouse import write_star_increment
+from bibliomill.plans.warehouse import refresh_metrics, write_star_increment
 from bibliomill.sources.scratch import stage
+from bibliomill.sources.store import PUBLICATIONS
 from bibliomill.sources.versions import Draft, Version
 from bibliomill.streaming.sinks import latest_rows, read_current, upsert, write_batches
-from bibliomill.streaming.sources import follow_publications, read_arrivals
+from bibliomill.streaming.sources import follow, read_arrivals
+from bibliomill.warehouse.star import BRIDGE
 
 WORKS = "works"
 DASHBOARD_COUNTS = "dashboard_counts"
 
 
 def ingest_stream(
-    spark: SparkSession, landing: str, store: str, checkpoint: str, every: str | None = None, format: str = "parquet"
+    spark: SparkSession,
+    landing: str,
+    store: str,
+    checkpoint: str,
+    every: str | None = None,
+    format: str = "parquet",
+    batch_size: int | None = None,
 ) -> StreamingQuery:
-    """Ingest collected records as they arrive, keeping the quarantine, the batch counts and the progress current."""
-    return write_batches(read_arrivals(spark, FEED, landing, format), store, checkpoint, write_ingest, every)
+    """Ingest collected records as they arrive, keeping the quarantine, the batch counts and the progress current.
+
+    With a ``batch_size``, a backlog is worked off so many files or published deliveries at a time, oldest first.
+    """
+    stream, news = follow(spark, FEED, landing, format, batch_size)
+
+    def write(draft: Draft, batch: DataFrame) -> None:
+        write_ingest(draft, news(draft, batch).rows)
+
+    return write_batches(stream, store, checkpoint, write, every)
 
 
 def stream_star_load(
     spark: SparkSession, store: str, warehouse: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Load the star as rows reach the store, adding members as they first appear."""
-    stream, publications = follow_publications(spark, store)
-    return write_batches(
-        stream, warehouse, checkpoint, lambda draft, batch: write_star_increment(draft, publications(batch)), every
-    )
+    """Load the star as rows reach the store, adding members as they first appear and updating changed metrics."""
+    stream, news = follow(spark, PUBLICATIONS, store)
+
+    def write(draft: Draft, batch: DataFrame) -> None:
+        arrived = news(draft, batch)
+        if arrived.complete and BRIDGE in draft.version.tables:
+            refresh_metrics(draft, arrived.rows)
+        write_star_increment(draft, arrived.rows)
+
+    return write_batches(stream, warehouse, checkpoint, write, every)
 
 
 def _accumulate(draft: Draft, name: str, rows: DataFrame, key: list[str], combine: dict[str, str]) -> None:
@@ -57,12 +78,15 @@ def stream_dashboard_counts(
     spark: SparkSession, store: str, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the counts by year, country and topic current as rows reach the store; see ``dashboard_counts``."""
-    stream, publications = follow_publications(spark, store)
+    stream, news = follow(spark, PUBLICATIONS, store)
     key = ["year", "country", "keyword"]
     combine = {"count": "sum(count)", "cited": "sum(cited)", "citations": "sum(citations)", "latest": "max(latest)"}
 
     def write(draft: Draft, batch: DataFrame) -> None:
-        rows = analysis_base(publications(batch)).selectExpr(
+        arrived = news(draft, batch)
+        if arrived.complete:
+            draft.version.tables.pop(DASHBOARD_COUNTS, None)
+        rows = analysis_base(arrived.rows).selectExpr(
             *key, "1 AS count", "int(citations IS NOT NULL) AS cited", "citations", "scraped_at AS latest"
         )
         _accumulate(draft, DASHBOARD_COUNTS, rows, key, combine)

@@ -1,36 +1,59 @@
-"""Streams of arriving files."""
+"""Streams of arriving files, and of the versions that jobs publish."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bibliomill.schemas import TABLES
-from bibliomill.sources.store import PUBLICATIONS, appended_publications
+from bibliomill.sources.store import REVISED_IN
 from bibliomill.sources.tables import format_options
-from bibliomill.sources.versions import is_versioned
+from bibliomill.sources.versions import Draft, appended, is_versioned, open_version
 
-_VERSIONS_PER_BATCH = 100
 
+@dataclass(frozen=True)
+class News:
+    """What a batch brings: ``rows`` that were added or, if ``complete``, all rows in place of any that came before."""
 
-def read_arrivals(spark: SparkSession, table: str, landing: str, format: str = "parquet") -> DataFrame:
+    rows: DataFrame
+    complete: bool = False
+
+
+def read_arrivals(
+    spark: SparkSession, table: str, landing: str, format: str = "parquet", batch_size: int | None = None
+) -> DataFrame:
     """The rows of the files that appear in a landing folder, at any depth, with the table's declared schema.
 
     A batch takes all files that have appeared since the last, so a delivery that is moved in whole stays together.
+    With a ``batch_size`` it takes only so many, oldest first, and leaves the others to the next batches.
     """
-    return spark.readStream.load(landing, format, TABLES[table], recursiveFileLookup="true", **format_options(format))
+    folder = f"{landing}/{table}" if is_versioned(spark, landing) else landing
+    options = format_options(format) | ({"maxFilesPerTrigger": batch_size} if batch_size else {})
+    return spark.readStream.load(folder, format, TABLES[table], recursiveFileLookup="true", **options)
 
 
-def follow_publications(spark: SparkSession, location: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """A stream of what reaches a store or a plain folder, and the function that turns its batch into publications.
+def follow(
+    spark: SparkSession, table: str, location: str, format: str = "parquet", batch_size: int | None = None
+) -> tuple[DataFrame, Callable[[Draft, DataFrame], News]]:
+    """A stream of what reaches a location, and the function that turns its batch into news for a draft of the output.
 
-    A store is followed by its versions and not by its data files, since those include loads that were never published
-    and rewrites of rows that the stream has already seen.
+    Where a job publishes versions, these are followed and not the data files, since those include loads that were
+    never published and rewrites of rows that the stream has seen. The output notes the version that it shows. A new
+    output starts from the latest version's complete table, and so does one whose source has had values changed.
+    ``batch_size`` then counts versions.
     """
     if not is_versioned(spark, location):
-        return read_arrivals(spark, PUBLICATIONS, location), lambda batch: batch
-
-    def publications(batch: DataFrame) -> DataFrame:
-        return appended_publications(spark, location, (row.number for row in batch.collect()))
-
-    listings = spark.readStream.option("maxFilesPerTrigger", _VERSIONS_PER_BATCH).text(f"{location}/_versions")
-    return listings.selectExpr("bigint(split_part(_metadata.file_name, '.', 1)) AS number"), publications
+        return read_arrivals(spark, table, location, format, batch_size), lambda draft, batch: News(batch)
+    note = f"follows {location.rstrip('/')}"
+
+    def news(draft: Draft, listings: DataFrame) -> News:
+        shown = draft.version.notes.get(note, 0)
+        listed = listings.selectExpr("max(bigint(split_part(name, '.', 1)))").first()[0]
+        source = open_version(spark, location, max(shown, listed) if batch_size else None)
+        draft.version.notes[note] = source.number
+        complete = not shown or source.notes.get(REVISED_IN, 0) > shown
+        new = source if complete else appended(spark, location, table, range(shown + 1, source.number + 1))
+        return News(new.read(table) if table in new.tables else spark.createDataFrame([], TABLES[table]), complete)
+
+    reader = spark.readStream.options(**{"maxFilesPerTrigger": batch_size} if batch_size else {})
+    return reader.text(f"{location}/_versions").selectExpr("_metadata.file_name AS name"), news

@@ -117,7 +117,7 @@ def test_landing_folder_and_direct_crawl_fill_a_store_alike(spark, odd_folder, t
         if row["status"] == "inserted"
     ]
 
-    landed = collect.extract_to_landing(spark, pages, str(tmp_path / "landing"), PREPRINT_SITE)
+    landed = collect.extract_to_landing(spark, pages, str(tmp_path / "landing"), PREPRINT_SITE, store)
     assert_rows(landed.read("page_yield"), listings)
     assert ingest_batch(spark, landed.root, store).counts == plain.status_counts(outcomes)
 

@@ -2,13 +2,16 @@
 
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from bibliomill.plans.ingest import PROGRESS, QUARANTINE
-from bibliomill.plans.maintenance import compact
+from bibliomill.plans.maintenance import compact, merge_citation_updates
+from bibliomill.plans.warehouse import read_star
+from bibliomill.queries.inputs import PREPRINT_SITE
 from bibliomill.sources.store import append_publications, create_store, read_publications, write_publications
 from bibliomill.sources.versions import Draft, open_version
 from bibliomill.streaming import loads, monitors, sinks
@@ -72,8 +75,8 @@ class Feed:
         self.spark, self.folder, self.job, self.monkeypatch = spark, folder, job, monkeypatch
         self.output = str(folder / "output")
 
-    def deliver(self, *records):
-        write_table(self.folder / "landing" / f"{records[0]['ingest_seq']}.parquet", "raw_publications", records)
+    def deliver(self, *rows, table="raw_publications"):
+        write_table(self.folder / "landing" / f"{len(list(self.folder.glob('landing/*')))}.parquet", table, rows)
 
     def run(self):
         landing, checkpoint = str(self.folder / "landing"), str(self.folder / "checkpoint")
@@ -124,6 +127,66 @@ def test_late_record_joins_two_runs_across_a_replay(spark, tmp_path, monkeypatch
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def listing_page(page_id):
+    html = "<li class=arxiv-result><p class=list-title><a href=/abs/2001.0001></a><p class='title is-5'>A work"
+    return {"page_id": page_id, "crawl_id": 1, "keyword": "k", "page_offset": 0, "fetched_at": JULY, "html": html}
+
+
+REPLAYED_JOBS = {
+    "dashboard": (loads.stream_dashboard_counts, "publications", publication, loads.dashboard_counts, "sum(count)"),
+    "star": (
+        loads.stream_star_load,
+        "publications",
+        partial(publication, authors=["Ana"]),
+        lambda output: output.read("bridge_author").join(output.read("fact_publication"), "pub_id"),
+        "count(*)",
+    ),
+    "sightings": (
+        partial(loads.stream_listing_sightings, site=PREPRINT_SITE),
+        "listing_pages",
+        listing_page,
+        loads.works_seen,
+        "sum(sightings)",
+    ),
+    "quality": (
+        monitors.stream_quality_windows,
+        "raw_publications",
+        record,
+        partial(read_current, name=monitors.QUALITY_WINDOWS),
+        "sum(records)",
+    ),
+}
+
+
+@pytest.mark.parametrize("name", REPLAYED_JOBS)
+def test_replayed_batch_counts_once(spark, tmp_path, monkeypatch, name):
+    job, table, row, read, total = REPLAYED_JOBS[name]
+    feed = Feed(spark, tmp_path, job, monkeypatch)
+    feed.deliver(row(1), row(2), table=table)
+    feed.crash(after_publishing=False)
+    feed.crash(after_publishing=True)
+    feed.deliver(row(3), table=table)
+    assert read(feed.run()).selectExpr(total).first()[0] == 3
+
+
+def test_running_and_new_streams_show_merged_citations(spark, tmp_path):
+    store = append_publications(frame(spark, "publications", [publication(1, citations=1)]), f"{tmp_path}/store").root
+
+    def citations(name):
+        for job in (loads.stream_dashboard_counts, loads.stream_star_load):
+            output = f"{tmp_path}/{name}/{job.__name__}"
+            job(spark, store, output, f"{output}-checkpoint").awaitTermination()
+        [counts] = loads.dashboard_counts(open_version(spark, f"{tmp_path}/{name}/stream_dashboard_counts")).collect()
+        facts = read_star(open_version(spark, output))["fact_publication"]
+        return counts["count"], counts.avg_citations, sorted(row.citations for row in facts.collect())
+
+    assert citations("running") == (1, 1, [1])
+    sighting = record(9, doi="10.5555/s.1", citations="99")
+    merge_citation_updates(spark, write_table(tmp_path / "feed.parquet", "raw_publications", [sighting]), store)
+    append_publications(frame(spark, "publications", [publication(2, citations=3)]), store)
+    assert citations("running") == citations("new") == (2, 51, [3, 99])
+
+
 def test_following_a_store_skips_rewrites_and_unpublished_loads(spark, tmp_path):
     history = write_table(tmp_path / "history.parquet", "publications", [publication(1, citations=1)])
     store, output = create_store(spark, str(tmp_path / "store"), adopt=history).root, str(tmp_path / "counts")
