@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliomill.llm.arrays import slices_by_weight
+from bibliomill.session import switched_on
 from bibliomill.sources.scratch import Staged, stage
 from bibliomill.sources.tables import spread, table_path
 
@@ -79,14 +80,8 @@ def settle(df: DataFrame, label: str, **totals: Column) -> Staged:
     Spark would keep them until it happens to collect its garbage, and a job of several steps would need the sum of
     their disk space instead of the largest.
     """
-    settings = df.sparkSession.conf
-    if settings.get(_SHUFFLE_CLEANUP) == "true":
+    with switched_on(df.sparkSession, _SHUFFLE_CLEANUP):
         return stage(df, label, **totals)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return stage(df, label, **totals)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, "false")
 
 
 def fit_on_sample(examples: DataFrame, max_examples: int, fit: Callable[[pa.Table], dict], model: str) -> dict | None:

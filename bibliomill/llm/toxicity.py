@@ -2,10 +2,11 @@
 
 A text is the set of its lower-case words and their stems, each hashed to 32 bits. Its log-odds of being toxic are
 
-    bias + sum of weight[i] + sum over pairs i < j of <factors[i], factors[j]> / (number of terms)
+    bias + sum of weight[i] + sum over pairs i < j of <factors[i], factors[j]> / n - log(1 + n / 32)
 
-The pairs let two terms that are harmless apart, such as an insult and the name of a group, be toxic together. The
-weights are not divided by the length, so one slur counts in a book as it does in a sentence.
+for its n known terms. The pairs let two terms that are harmless apart, such as an insult and the name of a group, be
+toxic together. The weights are neither negative nor divided by n, so no amount of harmless text outweighs a slur. The
+last term only allows for the weak evidence that any long text gathers by chance.
 """
 
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ from bibliomill.llm.words import hash_strings, split_terms
 THRESHOLD = 0.7
 
 _STEM_LETTERS = 5
+_SHORT_TEXT = 32
 
 
 @dataclass(frozen=True)
@@ -31,7 +33,8 @@ class ToxicityTraining:
     """How a model is fitted.
 
     ``max_examples`` bounds the sample of labelled documents, which is drawn by a hash of their ids. ``max_terms``
-    bounds the model, which knows the terms that occur in the most examples, and in two at least.
+    bounds the model, which knows the terms that occur in the most examples, and in two at least. Each step hides
+    a share ``dropout`` of an example's terms, so that every telling term learns to be enough without the others.
     """
 
     max_examples: int = 20_000
@@ -40,10 +43,11 @@ class ToxicityTraining:
     steps: int = 900
     batch_size: int = 32
     rate: float = 3.0
-    l1: float = 0.1
+    l1: float = 0.3
     l2: float = 0.01
     factor_rate: float = 0.05
     factor_decay: float = 0.01
+    dropout: float = 0.2
     seed: int = 0
 
 
@@ -61,16 +65,11 @@ class ToxicityModel:
 
         def toxicity(texts: pa.StringArray) -> pa.Array:
             features, bounds = _term_sets(texts, self.terms)
-            pairs, _ = _interactions(self.factors[:, features], bounds)
-            return pa.array(_sigmoid(self.bias + row_sums(self.weights[features], bounds) + pairs), pa.float64())
+            return pa.array(_predict(self.bias, self.weights[features], self.factors[:, features], bounds)[0])
 
         return of_texts(toxicity, "double", text)
 
 
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(log_odds, -35, 35)))
-
-
 def _places(hashes: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """The place of each hash among the sorted terms, or -1."""
     places = np.searchsorted(terms, hashes, side="right") - 1
@@ -90,10 +89,12 @@ def _term_sets(texts: pa.StringArray, terms: np.ndarray | None = None) -> tuple[
     return keys.astype(np.uint32), np.searchsorted(keys, np.arange(len(texts) + 1) << 32)
 
 
-def _interactions(factors: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's pairwise term, found in linear time as (square of sums - sum of squares) / 2, and those sums."""
-    sums = row_sums(factors, bounds)
-    return (sums**2 - row_sums(factors**2, bounds)).sum(axis=0) / (2 * np.maximum(np.diff(bounds), 1)), sums
+def _predict(bias: float, weights: np.ndarray, factors: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each text's probability, and the sums of its factors. The pairs are (square of sums - sum of squares) / 2."""
+    sizes, sums = np.diff(bounds), row_sums(factors, bounds)
+    pairs = (sums**2 - row_sums(factors**2, bounds)).sum(axis=0) / (2 * np.maximum(sizes, 1))
+    log_odds = bias + row_sums(weights, bounds) + pairs - np.log1p(sizes / _SHORT_TEXT)
+    return 1 / (1 + np.exp(-np.clip(log_odds, -35, 35))), sums
 
 
 def _common_terms(sample: pa.ChunkedArray, max_terms: int) -> np.ndarray:
@@ -130,17 +131,20 @@ def _fit(sample: pa.Table, training: ToxicityTraining) -> dict[str, np.ndarray]:
     scale = _evidence(to_lists(features, bounds), toxic, len(terms))
 
     linear = FollowTheRegularisedLeader((len(terms),), training.rate, training.l1, training.l2)
-    factors = np.random.default_rng(training.seed).normal(0, 0.02, (training.rank, len(terms))).astype(np.float32)
+    random = np.random.default_rng(training.seed)
+    factors = random.normal(0, 0.02, (training.rank, len(terms))).astype(np.float32)
     factor_squares = np.full(len(terms), 1e-3, np.float32)
     bias, bias_squares = np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1)), 1.0
     for rows in mini_batches(len(toxic), training.batch_size, training.steps, training.seed):
-        sizes = bounds[rows + 1] - bounds[rows]
-        batch = bounds_of(sizes)
-        active, places = np.unique(features[ranges(bounds[rows], sizes)], return_inverse=True)
-        weights, own = linear.weights(active), factors.take(active, axis=1)
+        whole = bounds[rows + 1] - bounds[rows]
+        shown = np.flatnonzero(random.random(whole.sum()) >= training.dropout)
+        batch = np.searchsorted(shown, bounds_of(whole))
+        sizes = np.diff(batch)
+        active, places = np.unique(features[ranges(bounds[rows], whole)[shown]], return_inverse=True)
+        weights, own = linear.weights(active).clip(0), factors.take(active, axis=1)
         present = own.take(places, axis=1)
-        pairs, sums = _interactions(present, batch)
-        errors = _sigmoid(bias + row_sums((weights * scale[active])[places], batch) + pairs) - toxic[rows]
+        chances, sums = _predict(bias, (weights * scale[active])[places], present, batch)
+        errors = chances - toxic[rows]
 
         linear.update(active, weights, np.bincount(places, errors.repeat(sizes), len(active)) * scale[active])
         pulls = (sums.repeat(sizes, axis=1) - present) * (errors / np.maximum(sizes, 1)).repeat(sizes)
@@ -151,7 +155,7 @@ def _fit(sample: pa.Table, training: ToxicityTraining) -> dict[str, np.ndarray]:
         bias -= training.rate * errors.sum() / np.sqrt(bias_squares)
     return {
         "terms": terms.astype(np.int64),
-        "weights": (linear.weights() * scale).astype(np.float32),
+        "weights": (linear.weights().clip(0) * scale).astype(np.float32),
         "factors": factors.ravel(),
         "bias": np.array([bias]),
     }
