@@ -7,13 +7,14 @@ elastic-net penalties, and a part of that sample that they have not seen then se
 al., "On calibration of modern neural networks", ICML 2017).
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from bibliomill.llm.arrays import bounds_of, from_binary, owners, ranges, row_sums, run_bounds
@@ -36,11 +37,12 @@ _SPACE = ord(" ")
 class LanguageTraining:
     """How a model is fitted.
 
-    ``max_examples`` bounds the sample of labelled documents. It is drawn by a hash of their ids, with the same share
-    for each language. Every ``calibrate_every``-th example is kept back for the temperature.
+    ``max_examples`` bounds the sample of labelled documents, and ``max_bytes`` roughly their text. It is drawn by
+    hash, with the same share for each language. Every ``calibrate_every``-th example is kept back for the temperature.
     """
 
     max_examples: int = 8_000
+    max_bytes: int = 64 * 2**20
     calibrate_every: int = 5
     steps: int = 300
     batch_size: int = 32
@@ -185,29 +187,41 @@ def _inverse_document_frequencies(texts: DataFrame, documents: int) -> np.ndarra
     return (1 + np.log((1 + documents) / (1 + frequencies))).astype(np.float32)
 
 
+def _quota(sizes: list[Row], training: LanguageTraining) -> int:
+    """How many examples each language may give. What a rare language lacks goes to the others."""
+
+    def is_enough(quota: int) -> bool:
+        rows = np.minimum([size.rows for size in sizes], quota)
+        return rows.sum() >= training.max_examples or rows @ [size.mean_bytes for size in sizes] >= training.max_bytes
+
+    return bisect_left(range(training.max_examples), True, key=is_enough)
+
+
 def train_language_model(docs: DataFrame, training: LanguageTraining = LanguageTraining()) -> LanguageModel:
     """Fit a model on ``text`` and ``lang``. Rows with a null in either, or without a letter, teach nothing."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        F.xxhash64(F.lit(training.seed), "doc_id").alias("draw"), "lang", text_or_empty().alias("text")
+        F.xxhash64(F.lit(training.seed), "doc_id", "text").alias("draw"), "lang", text_or_empty().alias("text")
     )
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
+    measures = F.expr("count(*) AS rows"), F.expr("avg(octet_length(text)) AS mean_bytes")
+    sizes = labelled.groupBy("lang").agg(*measures).orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"a model can tell at most {MAX_LANGUAGES} languages apart")
     if not sizes:
         return LanguageModel([UNDETERMINED], np.ones(_BUCKETS, np.float32), np.empty(0, int), np.empty((1, 0)), 1.0)
-    languages = list(sizes)
-    idf = _inverse_document_frequencies(labelled.select("text"), sum(sizes.values()))
+    languages = [size.lang for size in sizes]
+    idf = _inverse_document_frequencies(labelled.select("text"), sum(size.rows for size in sizes))
 
     # A draw from 0 to 1, times the size of its language, is about the row's rank among that language's rows.
     label = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
-    rank = (F.col("draw") / 2.0**64 + 0.5) * F.get(F.lit([float(size) for size in sizes.values()]), label)
+    rank = (F.col("draw") / 2.0**64 + 0.5) * F.get(F.lit([float(size.rows) for size in sizes]), label)
     examples = labelled.select(rank.alias("draw"), label.alias("label"), "text")
-    fitted = fit_on_sample(
-        examples.where(F.col("draw") <= training.max_examples),
-        training.max_examples,
-        lambda sample: _fit(sample, idf, len(languages), training),
-        "buckets array<bigint>, weights array<float>, temperature array<double>",
-    )
+    model = "buckets array<bigint>, weights array<float>, temperature array<double>"
+
+    def fit(rows: DataFrame) -> dict | None:
+        return fit_on_sample(rows, training.max_examples, lambda some: _fit(some, idf, len(languages), training), model)
+
+    # Repeated rows share a draw, so a corpus of few distinct rows may have none within the quota.
+    fitted = fit(examples.where(F.col("draw") <= _quota(sizes, training))) or fit(examples)
     weights = fitted["weights"].reshape(len(languages), len(fitted["buckets"]))
     return LanguageModel(languages, idf, fitted["buckets"], weights, float(fitted["temperature"][0]))
 
