@@ -7,25 +7,28 @@ weighted Jaccard similarity of the item and the document's shingles decides. Cas
 Items of similar length share a window size, up to a fifth below their own, and are indexed by their first and their
 last window. So a benchmark needs a handful of window sizes and not one for each length.
 
-The corpus is only scanned, never shuffled. The benchmark goes to the executors in blocks of bounded size.
+The benchmark goes to the executors in blocks of bounded size, and the corpus is scanned once for each. With one block,
+which holds some thousands of items, nothing of the corpus is shuffled.
 """
 
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliomill.llm.arrays import bounds_of, from_lists, ranges, to_lists
-from bibliomill.llm.corpus import of_texts, settle
+from bibliomill.llm.corpus import of_texts, row_key, settle
 from bibliomill.llm.hamming import HammingIndex
 from bibliomill.llm.simhash import majority_bits
 from bibliomill.llm.words import SequenceHasher, split_terms, window_starts
 from bibliomill.operators.skew import lookup
+from bibliomill.sources.scratch import read_together
 
 LEAKS = "array<struct<similarity: double, item_id: bigint, start: bigint, stop: bigint>>"
 
@@ -180,46 +183,55 @@ def _item_blocks(benchmark: DataFrame, rule: LeakRule) -> Iterator[tuple[pa.Tabl
     entries = items.df.selectExpr("item_id", "xxhash64(*) AS key", "posexplode(shingles) AS (place, shingle)")
     weights = entries.groupBy("shingle").agg(F.log1p(items.totals["items"] / F.count_distinct("key")).alias("weight"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "shingle", "weight"))).alias("entries")
-    weighted = lookup(entries, weights, ["shingle"]).groupBy("item_id", "key").agg(in_order)
+    weighted = settle(lookup(entries, weights, ["shingle"]).groupBy("item_id", "key").agg(in_order), "weighted-items")
+    items.discard()
     blocks = -(-(items.totals["size"] or 0) // rule.block_shingles)
     for block in range(blocks):
-        chosen = weighted.where(F.pmod("key", F.lit(blocks)) == block)
+        chosen = weighted.df.where(F.pmod("key", F.lit(blocks)) == block)
         if table := chosen.selectExpr("item_id", "entries.shingle AS shingles", "entries.weight AS weights").toArrow():
             yield table, math.log1p(items.totals["items"])
-    items.discard()
-
+    weighted.discard()
 
-def leaks(benchmark: DataFrame, text: Column | str = "text", rule: LeakRule = LeakRule()) -> Column:
-    """The items of ``benchmark`` (item_id, text) that a text leaks, the most similar first.
 
-    Each has its ``similarity``, its ``item_id``, and where the passage ``start``s and ``stop``s, counted in runs of
-    letters and digits. A text or item with fewer words than a shingle, also a null one, matches nothing. Repeated
-    benchmark rows count once; items with null or equal ids are searched like any other.
-    """
-    context = benchmark.sparkSession.sparkContext
+def _leaks_of_block(spark: SparkSession, items: pa.Table, unknown_weight: float, rule: LeakRule) -> Column:
     leak_type = pa.struct({"similarity": pa.float64(), **dict.fromkeys(["item_id", "start", "stop"], pa.int64())})
+    # Each worker unpacks a broadcast once, so the empty list keeps its index for the tasks that follow.
+    shared = spark.sparkContext.broadcast((items, []))
 
-    def in_block(items: pa.Table, unknown_weight: float) -> Column:
-        # Each worker unpacks a broadcast once, so the empty list keeps its index for the tasks that follow.
-        shared = context.broadcast((items, []))
+    def search_block(texts: pa.StringArray) -> pa.Array:
+        block, built = shared.value
+        if not built:
+            built.append(_ItemIndex(block, unknown_weight, rule))
+        return pa.array(built[0].search(texts), pa.list_(leak_type))
 
-        def search_block(texts: pa.StringArray) -> pa.Array:
-            block, built = shared.value
-            if not built:
-                built.append(_ItemIndex(block, unknown_weight, rule))
-            return pa.array(built[0].search(texts), pa.list_(leak_type))
+    return of_texts(search_block, LEAKS, "text").alias("leaks")
 
-        return of_texts(search_block, LEAKS, text)
 
-    found = [in_block(*block) for block in _item_blocks(benchmark, rule)]
-    return F.sort_array(F.concat(F.array().cast(LEAKS), *found), asc=False)
+def _with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each whole ``row`` with its ``leaks``."""
+    row, none = F.struct("*").alias("row"), F.array().cast(LEAKS).alias("leaks")
+    searches = (_leaks_of_block(docs.sparkSession, *block, rule) for block in _item_blocks(benchmark, rule))
+    if len(first := list(islice(searches, 2))) < 2:
+        return docs.select(row, *first or [none])
+    # One scan per block, so that no executor holds more than one.
+    scans = (docs.select(*row_key(), search) for search in chain(first, searches))
+    found = [settle(scan.withColumn("leaks", F.explode("leaks")), "leaks") for scan in scans]
+    by_text = read_together(found).groupBy("doc_id", "text_key").agg(F.collect_set("leaks").alias("leaks"))
+    rows = lookup(docs.select(*row_key(), row), by_text, ["doc_id", "text_key"], nulls_match=True)
+    return rows.select("row", F.coalesce("leaks", none).alias("leaks"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """For each row its ``doc_id`` and its ``leaks``, which are empty for a clean text; see ``leaks``."""
-    return docs.select("doc_id", leaks(benchmark, "text", rule).alias("leaks"))
+    """For each row its ``doc_id`` and its ``leaks`` of items of ``benchmark`` (item_id, text), the most similar first.
+
+    Each has its ``similarity``, its ``item_id``, and where the passage ``start``s and ``stop``s, counted in runs of
+    letters and digits. A text or item with fewer words than a shingle, also a null one, matches nothing. Repeated
+    benchmark rows count once; items with null or equal ids are searched like any other.
+    """
+    rows = _with_leaks(docs.select("doc_id", "text"), benchmark, rule)
+    return rows.select("row.doc_id", F.sort_array("leaks", asc=False).alias("leaks"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The rows that leak no item, with all their columns as they are."""
-    return docs.where(F.size(leaks(benchmark, "text", rule)) == 0)
+    """The rows in which ``find_leaks`` finds nothing, with all their columns as they are."""
+    return _with_leaks(docs, benchmark, rule).where("size(leaks) = 0").select("row.*")

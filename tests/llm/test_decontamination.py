@@ -84,10 +84,11 @@ def test_template_that_all_items_share_is_no_leak(spark):
     assert found[1] == [] and [leak["item_id"] for leak in found[2]] == [7]
 
 
-def test_odd_rows_and_items(spark):
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(block_shingles=4)], ids=["one block", "several blocks"])
+def test_odd_rows_and_items(spark, rule):
     rows = [*odd_rows(), (11, "He said:“WHAT is-the capital,\nof Atlantis?”Nobody knew.")]
     ending = " ".join(rows[-2][1].split()[-20:])
     items = [(None, "What is the capital of Atlantis"), (1, ending), (1, ending), (2, None), (3, ""), (4, "two words")]
-    kept = drop_contaminated(documents(spark, rows, clashing=True), benchmark(spark, items))
+    kept = drop_contaminated(documents(spark, rows, clashing=True), benchmark(spark, items), rule)
     assert same_rows(tuples(kept), [(*row, *CLASHING) for row in rows[:-2]])
     assert drop_contaminated(documents(spark, rows), benchmark(spark, [])).count() == len(rows)
