@@ -5,6 +5,7 @@ import re
 import subprocess
 import sys
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from bibliomill.operators.skew import lookup, tiled_join
 from bibliomill.queries import named_queries, sql_statements
 from bibliomill.sources.tables import read_table
 from bibliomill.tasks import chains, markup, vectors
-from tests.tables import assert_rows, publication, run_sql, write_folder
+from tests.tables import arrow_table, assert_rows, publication, run_sql, write_folder
 
 QUERIES = named_queries()
 
@@ -52,25 +53,54 @@ def test_hot_key_is_split_when_joined_to_its_own_aggregate(spark, settings, plan
 
 @pytest.fixture(scope="module")
 def hot_folder(tmp_path_factory):
-    """A third of the rows share an author, a cited work and most of their title."""
+    """A third of the rows share an author, a cited work and their title."""
     rng = random.Random(7)
 
     def row(seq):
         own = [f"w{rng.getrandbits(40):x}" for _ in range(6)]
         if seq % 3:
-            return publication(seq, title=" ".join(own), authors=own[:1], cited_dois=[f"10.5555/s.{seq - 1}"])
-        title = f"notes from the editors {own[0]} {own[1]}" if seq > 300 else "a word from the editors"
-        return publication(seq, title=title, authors=["Ana"], cited_dois=["10.5555/s.0"])
+            return publication(seq, title=" ".join(own), authors=own[:1], cited_dois=[f"10.5555/s.{seq + 1}"])
+        return publication(seq, title="A word from the editors", authors=["Ana"], cited_dois=["10.5555/s.0"])
 
-    return write_folder(tmp_path_factory.mktemp("hot"), publications=map(row, range(9_000)))
+    folder = write_folder(tmp_path_factory.mktemp("hot"))
+    pq.write_table(arrow_table("publications", map(row, range(9_000))), f"{folder}/publications.parquet", 500)
+    return folder
 
 
-def test_named_queries_stay_whole_with_hot_keys(spark, settings, hot_folder):
-    settings(AS_IF_LARGE | {"spark.sql.shuffle.partitions": "16"})
-    classic = QUERIES["resolve_citations"](spark, hot_folder).where("ingest_seq = 0").first()
-    assert (classic.cited_by, classic.self_cited_by) == (3_000, 2_999)
-    assert QUERIES["author_bridge"](spark, hot_folder).where("author = 'Ana'").count() == 3_000
-    assert QUERIES["similar_titles"](spark, hot_folder).count() == 101 * 100 // 2
+def largest_share(rows, task):
+    """The share of the rows that the busiest task had."""
+    return rows.groupBy(task).count().selectExpr("max(count) / sum(count)").first()[0]
+
+
+def written(result, table):
+    """A table that a query wrote on its way. Each of its files is the work of one task."""
+    rows = result.sparkSession.read.parquet(*(file for file in result.inputFiles() if f"/{table}" in file))
+    return rows.withColumn("file", F.col("_metadata.file_name"))
+
+
+@pytest.fixture
+def with_hot_keys(spark, settings, hot_folder):
+    settings(AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "64KB"})
+    return lambda name: QUERIES[name](spark, hot_folder)
+
+
+def test_citations_of_a_classic_are_resolved_by_many_tasks(with_hot_keys):
+    result = with_hot_keys("resolve_citations")
+    classic = result.where("ingest_seq = 0").first()
+    assert (classic.cited_by, classic.self_cited_by) == (2_999, 2_999)
+    assert largest_share(written(result, "cited").where("target = 0"), "file") < 0.3
+
+
+def test_links_of_a_prolific_author_are_written_by_many_tasks(with_hot_keys):
+    result = with_hot_keys("author_bridge")
+    [(author_id, links)] = result.where("author = 'Ana'").groupBy("author_id").count().collect()
+    assert links == 3_000
+    assert largest_share(written(result, "bridge_author").where(F.col("author_id") == author_id), "file") < 0.3
+
+
+def test_pairs_of_a_stock_title_are_listed_by_many_tasks(with_hot_keys):
+    pairs = with_hot_keys("similar_titles").withColumn("task", F.spark_partition_id())
+    assert pairs.count() == 3_000 * 2_999 // 2 and largest_share(pairs, "task") < 0.3
 
 
 def test_keys_of_different_types_are_refused(spark):
