@@ -19,7 +19,8 @@ from bibliomill.llm.arrays import owners, run_bounds
 from bibliomill.llm.corpus import keyed_texts, row_key, settle, sliced
 from bibliomill.llm.suffix_trees import GROUP_LEAVES, maximal_repeat_ends
 from bibliomill.llm.words import BLANKS, SequenceHasher, split_words, window_starts
-from bibliomill.operators.skew import lookup
+from bibliomill.operators.skew import lookup, narrow_to, split_by_batch
+from bibliomill.sources.scratch import Staged
 
 MIN_WORDS = 50
 
@@ -69,20 +70,24 @@ def _stretches(text: Column, starts: Column, stops: Column) -> Column:
     return F.transform(F.array(F.regexp_extract_all(text, F.lit(f"[^{BLANKS}]+[{BLANKS}]*"), 0)), cut)[0]
 
 
-def _candidate_passages(texts: DataFrame, anchors: DataFrame, min_words: int) -> DataFrame:
-    """The longest passages in which every window has an anchor that another document has too."""
+def _candidate_regions(anchors: DataFrame, min_words: int) -> DataFrame:
+    """Per document, the longest stretches in which every window has an anchor that another document has too."""
     shared = anchors.groupBy("anchor").agg(F.expr("min(doc_id) < max(doc_id) AS shared")).where("shared")
     runs = lookup(anchors, shared, ["anchor"], "left_semi").groupBy(*_KEY)
     # Where one run ends and the next begins, the two bounds cancel.
     firsts, lasts = F.collect_set("first"), F.collect_set("last")
     stops = F.transform(F.sort_array(F.array_except(lasts, firsts)), lambda last: last + min_words - 1)
-    regions = runs.agg(F.sort_array(F.array_except(firsts, lasts)).alias("start"), stops.alias("stop"))
+    return runs.agg(F.sort_array(F.array_except(firsts, lasts)).alias("start"), stops.alias("stop"))
+
+
+def _cut_out(texts: DataFrame, regions: Staged) -> DataFrame:
     contents = _stretches(F.col("text"), F.col("start"), F.col("stop")).alias("text")
-    passages = lookup(texts, regions, _KEY, "inner").select(*_KEY, F.inline(F.arrays_zip("start", "stop", contents)))
+    concerned = lookup(narrow_to(texts, regions.df, _KEY, regions.rows), regions.df, _KEY, "inner")
+    passages = concerned.select(*_KEY, F.inline(F.arrays_zip("start", "stop", contents)))
     return passages.withColumn("digest", F.unhex(F.md5("text")))
 
 
-def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, group_leaves: int = GROUP_LEAVES) -> DataFrame:
+def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, group_leaves: int = GROUP_LEAVES) -> Staged:
     """For each ``doc_id`` and ``text_key`` with repeats, the sorted word numbers at which they start and stop.
 
     ``starts`` and ``stops`` pair up, and no two spans touch. Rows with the same id do not count as earlier than each
@@ -90,8 +95,10 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, group_leaves: in
     """
     texts = keyed_texts(docs).where("doc_id IS NOT NULL")
     anchors = settle(_winnow(texts, min_words), "anchors")
-    passages = settle(_candidate_passages(texts, anchors.df, min_words), "passages")
+    regions = settle(_candidate_regions(anchors.df, min_words), "regions")
     anchors.discard()
+    passages = settle(_cut_out(texts, regions), "passages")
+    regions.discard()
 
     earliest = passages.df.groupBy("digest").agg(F.min("doc_id").alias("earliest"))
     # Only the earliest copy of a passage keeps its text. The others are repeats from start to stop.
@@ -110,7 +117,7 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, group_leaves: in
         "filter(starts, (start, i) -> coalesce(start > get(stops, i - 1), true)) AS starts",
         "filter(stops, (stop, i) -> coalesce(stop < get(starts, i + 1), true)) AS stops",
     )
-    found = settle(merged, "repeated-spans").df
+    found = settle(merged, "repeated-spans")
     distinct.discard()
     return found
 
@@ -118,7 +125,8 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, group_leaves: in
 def _with_repeats_cut(docs: DataFrame, min_words: int, group_leaves: int) -> DataFrame:
     """Each whole ``row``, with its ``kept`` text, the ``removed`` spans and their number of words."""
     spans = repeated_spans(docs, min_words, group_leaves)
-    rows = lookup(docs.select(*row_key(), F.struct("*").alias("row")), spans, _KEY)
+    concerned, clean = split_by_batch(docs.select(*row_key(), F.struct("*").alias("row")), spans.df, _KEY, spans.rows)
+    rows = lookup(concerned, spans.df, _KEY).unionByName(clean, allowMissingColumns=True)
     between = _stretches(F.col("row.text"), F.array_prepend("stops", F.lit(0).cast("bigint")), F.col("starts"))
     kept = F.btrim(F.array_join(between, ""), F.lit(" \t\n\v\f\r"))
     return rows.select(

@@ -54,7 +54,7 @@ class Partitioning:
     @property
     def leaf(self) -> np.dtype:
         """Edges above the last only order the leaves, so a short label is enough for them."""
-        path = [("upper_edges", "<u2", (len(self.depths) - 1,)), ("last_edge", "<u8")]
+        path = [("upper_edges", "u1", (len(self.depths) - 1,)), ("last_edge", "<u8")]
         place = [("doc_id", "<i8"), ("text_key", "<i8"), ("start", "<i4")]
         return np.dtype([*path, ("before", "<u8"), ("after", "<u8"), *place])
 
@@ -141,7 +141,7 @@ def _run_minimum(values: np.ndarray, runs: np.ndarray) -> np.ndarray:
     return np.minimum.reduceat(values, runs[:-1]).repeat(np.diff(runs))
 
 
-def _repeat_ends(leaves: np.ndarray, partitioning: Partitioning) -> pa.Table:
+def _repeat_ends(leaves: np.ndarray, partitioning: Partitioning) -> pa.RecordBatch:
     """Walk the deep nodes of one group's subtrees, and report where maximal repeats begin and end."""
     path = [*leaves["upper_edges"].T, leaves["last_edge"]]
     leaves = leaves.take(np.lexsort(path[::-1]))
@@ -163,7 +163,7 @@ def _repeat_ends(leaves: np.ndarray, partitioning: Partitioning) -> pa.Table:
     start = found["start"].astype(np.int64)
     stop = start + partitioning.depths[-1]
     places = {"start": pa.array(start, mask=~begins[either]), "stop": pa.array(stop, mask=~ends[either])}
-    return pa.table({"doc_id": found["doc_id"].copy(), "text_key": found["text_key"].copy(), **places})
+    return pa.record_batch({"doc_id": found["doc_id"].copy(), "text_key": found["text_key"].copy(), **places})
 
 
 def maximal_repeat_ends(
@@ -181,8 +181,10 @@ def maximal_repeat_ends(
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (deal_leaves(batch, partitioning, groups) for batch in sliced(batches))
 
-    def walk_subtrees(group: pa.Table) -> pa.Table:
-        return _repeat_ends(from_binary(group["leaves"].combine_chunks(), partitioning.leaf)[0], partitioning)
+    def walk_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := [from_binary(batch["leaves"])[0] for batch in batches if batch.num_rows]:
+            yield _repeat_ends(np.concatenate(parts).view(partitioning.leaf), partitioning)
 
     leaves = passages.select("doc_id", "text_key", "start", "text").mapInArrow(deal, "group int, leaves binary")
-    return leaves.repartition(groups, "group").groupBy("group").applyInArrow(walk_subtrees, ENDS)
+    # Hashing the groups' numbers would give some tasks several groups and others none.
+    return leaves.repartitionById(groups, "group").mapInArrow(walk_subtrees, ENDS)
