@@ -48,8 +48,8 @@ def follow(
 
     def news(draft: Draft, listings: DataFrame) -> News:
         shown = draft.version.notes.get(note, 0)
-        listed = listings.selectExpr("max(bigint(split_part(name, '.', 1)))").first()[0]
-        source = open_version(spark, location, max(shown, listed) if batch_size else None)
+        last_listed = listings.selectExpr(f"greatest(max(bigint(split_part(name, '.', 1))), {shown:d})")
+        source = open_version(spark, location, last_listed.first()[0] if batch_size else None)
         draft.version.notes[note] = source.number
         complete = not shown or source.notes.get(REVISED_IN, 0) > shown
         new = source if complete else appended(spark, location, table, range(shown + 1, source.number + 1))
