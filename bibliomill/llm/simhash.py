@@ -5,8 +5,9 @@ segment that differs in at most one bit (Zhang et al., "HmSearch", SSDBM 2013).
 under its variants with one bit replaced by a wildcard, and an equality join of the variants finds the values that are
 one bit apart. The fingerprints behind equal or neighbouring values are then verified.
 
-Nothing here grows with the square of a group. Copies share one fingerprint before any search, a variant belongs to at
-most two values, fingerprints are verified in blocks of bounded size, and only a spanning forest of the links is kept.
+No group meets in one task or is listed pair by pair. Copies share one fingerprint before any search, a variant belongs
+to at most two values, distinct fingerprints are verified in blocks of bounded size, and only a spanning forest of the
+links is kept.
 """
 
 from collections.abc import Iterator
