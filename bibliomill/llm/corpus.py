@@ -56,11 +56,12 @@ def text_slices(texts: pa.StringArray, limit: int = SLICE_BYTES) -> Iterator[sli
     return slices_by_weight(pc.binary_length(texts).to_numpy() + ROW_BYTES, limit)
 
 
-def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Batches with a ``text`` column, cut to bounded size."""
     for batch in batches:
-        for rows in text_slices(batch["text"]):
+        for rows in text_slices(batch["text"], limit):
             yield batch[rows]
+        pa.default_memory_pool().release_unused()
 
 
 def of_texts(compute: Callable[..., pa.Array], returns: str, *texts: Column | str, limit: int = SLICE_BYTES) -> Column:
@@ -68,12 +69,19 @@ def of_texts(compute: Callable[..., pa.Array], returns: str, *texts: Column | st
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         columns = [column.cast(pa.string()) for column in columns]
-        return pa.concat_arrays([compute(*(c[rows] for c in columns)) for rows in text_slices(columns[0], limit)])
+        results = [compute(*(column[rows] for column in columns)) for rows in text_slices(columns[0], limit)]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     in_slices.__name__ = compute.__name__
     return F.arrow_udf(in_slices, returns)(*map(text_or_empty, texts))
 
 
+def tasks_for(df: DataFrame, units: int) -> int:
+    """One task per unit of work, but no more than the session's shuffle partitions; a task then takes several."""
+    return min(units, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def settle(df: DataFrame, label: str, **totals: Column) -> Staged:
     """Write an intermediate table to shared storage, and free the shuffle files that led to it at once.
 

@@ -9,14 +9,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliomill.llm.arrays import bounds_of, from_binary, owners, ranges, to_binary
+from bibliomill.llm.arrays import bounds_of, owners, ranges, to_binary
 from bibliomill.llm.bin_completion import pack
-from bibliomill.llm.corpus import ROW_BYTES
-from bibliomill.llm.tokenization import END_ID, ID_TYPE, token_ids
+from bibliomill.llm.corpus import ROW_BYTES, sliced, text_or_empty
+from bibliomill.llm.tokenization import ENCODING_SLICE_BYTES, END_ID, text_encoder
 
 SEQUENCE_LENGTH = 1024
 
@@ -26,16 +25,15 @@ POOL_BYTES = 24 * 2**20
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary, sequence_id bigint, offset bigint"
 
 
-def _cut(documents: pa.RecordBatch, capacity: int) -> pa.RecordBatch:
+def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int) -> pa.RecordBatch:
     """A row per piece. A document's first piece takes what is left over after its full ones."""
-    ids, bounds = from_binary(documents["token_ids"], ID_TYPE)
     lengths = np.diff(bounds)
     pieces = -(-lengths // capacity)
     row, piece = owners(bounds_of(pieces)), ranges(0, pieces)
     start = np.maximum(lengths[row] - (pieces[row] - piece) * capacity, 0)
     cuts = np.append(bounds[row] + start, len(ids))
     places = {"piece": piece.astype(np.int32), "start": start, "length": np.diff(cuts)}
-    return pa.record_batch({"doc_id": documents["doc_id"].take(row), **places, "token_ids": to_binary(ids, cuts)})
+    return pa.record_batch({"doc_id": doc_ids.take(row), **places, "token_ids": to_binary(ids, cuts)})
 
 
 def place_pieces(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,16 +69,20 @@ def pack_documents(
     # The scan's partition spreads a row that is repeated very often.
     salted = rows.withColumn("salt", F.xxhash64("doc_id", "text", F.spark_partition_id()))
     pools = salted.repartition(size // pool_bytes + 1, "salt").sortWithinPartitions("salt", "doc_id")
-    ids = token_ids(docs.sparkSession, "text", tokenizer_file, end_id, packed=True)
+    encode = text_encoder(docs.sparkSession, tokenizer_file, end_id)
 
     def pack_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if pieces := [_cut(batch, sequence_length) for batch in batches if batch.num_rows]:
+        pieces = []
+        for batch in sliced(batches, ENCODING_SLICE_BYTES):
+            pieces.append(_cut(batch["doc_id"], *encode(batch["text"]), sequence_length))
+        if pieces:
             pool = pa.Table.from_batches(pieces)
             sequences, offsets = place_pieces(pool["length"].to_numpy(), sequence_length)
-            pool = pool.append_column("sequence_id", [sequences + (TaskContext.get().partitionId() << 32)])
-            yield from pool.append_column("offset", [offsets]).to_batches(2048)
+            pool = pool.append_column("sequence_id", [sequences + (batch["pool"][0].as_py() << 32)])
+            yield from pool.append_column("offset", [offsets]).to_batches()
 
-    return pools.select("doc_id", ids.alias("token_ids")).mapInArrow(pack_pool, PIECES)
+    texts = pools.select("doc_id", text_or_empty().alias("text"), F.spark_partition_id().alias("pool"))
+    return texts.mapInArrow(pack_pool, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -7,16 +7,19 @@ Tokens are dictionary-encoded, which packs each into as many bits as its row gro
 """
 
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 from typing import Literal
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bibliomill.llm.arrays import from_lists
-from bibliomill.llm.tokenization import END_ID, ID_TYPE, token_ids
+from bibliomill.llm.arrays import from_lists, to_lists
+from bibliomill.llm.corpus import sliced, text_or_empty
+from bibliomill.llm.tokenization import ENCODING_SLICE_BYTES, END_ID, ID_TYPE, text_encoder
 
 SCHEMA = "doc_id bigint, n_tokens bigint, token_ids array<int>"
 
@@ -59,12 +62,18 @@ def write_token_files(
     A null or empty text is the end id alone. Null ids come first, and rows with the same id all stay, in the order of
     their texts' hashes. The texts are sorted before they are encoded, because they are smaller than their ids.
     """
+    encode = text_encoder(docs.sparkSession, tokenizer_file, end_id)
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, ENCODING_SLICE_BYTES):
+            ids, bounds = encode(batch["text"])
+            lists = to_lists(ids.view(np.int32), bounds)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "token_ids": lists})
+
     # The scan's partition comes last in the order only to spread a row that is repeated very often over many tasks.
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "xxhash64(text) AS tie", "spark_partition_id() AS salt")
-    ids = token_ids(docs.sparkSession, "text", tokenizer_file, end_id)
-    encoded = rows.orderBy("doc_id", "tie", "salt").select("doc_id", ids.alias("token_ids"))
-    table = encoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids")
-    table.write.options(**layout.options()).parquet(location)
+    in_order = rows.orderBy("doc_id", "tie", "salt").select("doc_id", text_or_empty().alias("text"))
+    in_order.mapInArrow(tokenize, SCHEMA).write.options(**layout.options()).parquet(location)
 
 
 def read_token_files(spark: SparkSession, location: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 import os
 import re
+from collections.abc import Callable
 from itertools import batched
 from pathlib import Path
 
@@ -22,7 +23,10 @@ END_ID = 2
 ID_TYPE = np.dtype("<u4")
 
 # A Python worker remembers words and their ids until they take this much memory.
-_REMEMBERED_BYTES = 64 * 2**20
+_REMEMBERED_BYTES = 48 * 2**20
+
+# Larger slices have fewer distinct words to look up for their size.
+ENCODING_SLICE_BYTES = 3 * SLICE_BYTES
 
 _WORDS_PER_RUN = 128
 
@@ -111,17 +115,12 @@ def _encode_by_word(
     return all_ids, word_bounds[np.searchsorted(cuts, bounds)]
 
 
-def token_ids(
-    spark: SparkSession,
-    text: Column | str = "text",
-    tokenizer_file: str | None = None,
-    end_id: int = END_ID,
-    packed: bool = False,
-) -> Column:
-    """The ids of a whole text, without added special tokens but followed by ``end_id``. A null text has only that.
+def text_encoder(
+    spark: SparkSession, tokenizer_file: str | None = None, end_id: int = END_ID
+) -> Callable[[pa.StringArray], tuple[np.ndarray, np.ndarray]]:
+    """A function for tasks that gives the ids of whole texts, each followed by ``end_id``, and the texts' bounds.
 
-    The result is an array or, if ``packed``, the ids as little-endian unsigned 32-bit numbers in one binary value.
-    The tokenizer file is read where the job is submitted and broadcast, so executors need no copy.
+    No special tokens are added. The file is read where the job is submitted and broadcast, so executors need no copy.
     """
     definition = Path(tokenizer_file or default_tokenizer()).read_text(encoding="utf-8")
     by_word = _splits_into_words(json.loads(definition))
@@ -135,10 +134,23 @@ def token_ids(
     # Each worker unpacks a broadcast once, so the empty list becomes its own memory across tasks.
     shared = spark.sparkContext.broadcast((tokenizer, token_bytes, []))
 
-    def encode(texts: pa.StringArray) -> pa.Array:
+    def encode(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         ids, bounds = _encode_by_word(texts, *shared.value) if by_word else _encode_whole(texts, shared.value[0])
-        ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-        return to_binary(ids, bounds) if packed else to_lists(ids.astype(np.int32), bounds)
+        pa.default_memory_pool().release_unused()
+        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+    return encode
+
+
+def token_ids(
+    spark: SparkSession, text: Column | str = "text", tokenizer_file: str | None = None, end_id: int = END_ID
+) -> Column:
+    """The ids of a text as an array; see ``text_encoder``. A null text has only the end id."""
+    encode = text_encoder(spark, tokenizer_file, end_id)
+
+    def tokenize(texts: pa.StringArray) -> pa.Array:
+        ids, bounds = encode(texts)
+        return to_lists(ids.astype(np.int32), bounds)
 
-    return of_texts(encode, "binary" if packed else "array<int>", text, limit=6 * SLICE_BYTES)
+    return of_texts(tokenize, "array<int>", text, limit=ENCODING_SLICE_BYTES)
