@@ -1,8 +1,8 @@
 """Packing tokenised documents into training sequences of a fixed length, cutting only those that are longer.
 
 Documents are dealt at random into pools of bounded size, so that each pool has the corpus's mix of lengths however
-the input was ordered. One task encodes a pool and packs it by bin completion. A pool fills thousands of sequences and
-leaves about one partly empty, which is all that packing pool by pool costs.
+the input was ordered. A task encodes one pool at a time and packs it by bin completion. A pool fills thousands of
+sequences, so packing pool by pool costs only about a thousandth more of them.
 """
 
 from collections.abc import Iterator
@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from bibliomill.llm.arrays import bounds_of, owners, ranges, to_binary
 from bibliomill.llm.bin_completion import pack
-from bibliomill.llm.corpus import ROW_BYTES, sliced, text_or_empty
+from bibliomill.llm.corpus import ROW_BYTES, sliced, tasks_for, text_or_empty
 from bibliomill.llm.tokenization import ENCODING_SLICE_BYTES, END_ID, text_encoder
 
 SEQUENCE_LENGTH = 1024
 
-# The text in one pool. Its task holds the ids, which take about twice as much.
+# The text in one pool, which may be exceeded by a quarter. Its ids take about twice as much memory.
 POOL_BYTES = 24 * 2**20
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary, sequence_id bigint, offset bigint"
@@ -49,6 +49,17 @@ def place_pieces(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     return sequences[taken], (before[:-1] - before[bounds[sequences]])[taken]
 
 
+def _pools(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    pool = []
+    for batch in sliced(batches, min(max_bytes, ENCODING_SLICE_BYTES)):
+        if sum(part["text"].nbytes + ROW_BYTES * len(part) for part in pool) >= max_bytes:
+            yield pool
+            pool = []
+        pool.append(batch)
+    if pool:
+        yield pool
+
+
 def pack_documents(
     docs: DataFrame,
     sequence_length: int = SEQUENCE_LENGTH,
@@ -61,28 +72,28 @@ def pack_documents(
     A row is a ``piece`` (from 0) of a document: where it ``start``s in it, its ``length`` and its ``token_ids`` as
     little-endian unsigned 32-bit numbers, and the ``sequence_id`` and gapless ``offset`` that it is placed at.
 
-    A null or empty text is the end id alone. Rows with null or repeated ids are all packed. A pool is sorted before it
-    is packed, so a task that has to run again places every piece where it did before.
+    A null or empty text is the end id alone. Rows with null or repeated ids are all packed. A task sorts its rows
+    first, so one that has to run again places every piece where it did before.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
     size = rows.select(F.sum(F.zeroifnull(F.octet_length("text")).cast("bigint") + ROW_BYTES)).first()[0] or 0
     # The scan's partition spreads a row that is repeated very often.
     salted = rows.withColumn("salt", F.xxhash64("doc_id", "text", F.spark_partition_id()))
-    pools = salted.repartition(size // pool_bytes + 1, "salt").sortWithinPartitions("salt", "doc_id")
+    dealt = salted.repartition(tasks_for(docs, size // pool_bytes + 1), "salt").sortWithinPartitions("salt", "doc_id")
     encode = text_encoder(docs.sparkSession, tokenizer_file, end_id)
 
-    def pack_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = []
-        for batch in sliced(batches, ENCODING_SLICE_BYTES):
-            pieces.append(_cut(batch["doc_id"], *encode(batch["text"]), sequence_length))
-        if pieces:
-            pool = pa.Table.from_batches(pieces)
-            sequences, offsets = place_pieces(pool["length"].to_numpy(), sequence_length)
-            pool = pool.append_column("sequence_id", [sequences + (batch["pool"][0].as_py() << 32)])
-            yield from pool.append_column("offset", [offsets]).to_batches()
-
-    texts = pools.select("doc_id", text_or_empty().alias("text"), F.spark_partition_id().alias("pool"))
-    return texts.mapInArrow(pack_pool, PIECES)
+    def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used = 0
+        for pool in _pools(batches, pool_bytes * 5 // 4):
+            pieces = pa.Table.from_batches(_cut(b["doc_id"], *encode(b["text"]), sequence_length) for b in pool)
+            sequences, offsets = place_pieces(pieces["length"].to_numpy(), sequence_length)
+            first = (pool[0]["task"][0].as_py() << 32) + used
+            used += int(sequences.max()) + 1
+            placed = pieces.append_column("sequence_id", [first + sequences]).append_column("offset", [offsets])
+            yield from placed.to_batches()
+
+    texts = dealt.select("doc_id", text_or_empty().alias("text"), F.spark_partition_id().alias("task"))
+    return texts.mapInArrow(pack_pools, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -77,10 +77,11 @@ def test_sample_corpus_is_packed_tightly(spark, sample_folder):
     assert sequences <= 1.005 * sum(row[3] for row in found) / 1024 + 1
 
 
-def test_odd_rows_in_several_pools(spark):
+def test_odd_rows_in_several_pools_per_task(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "2"})
     rng = random.Random(10)
     rows = odd_rows() + [(number, prose(rng, rng.randrange(90))) for number in range(100, 400)] + [(7, "")] * 500
-    pieces = pack_documents(documents(spark, rows, clashing=True), sequence_length=128, pool_bytes=2**20).cache()
+    pieces = pack_documents(documents(spark, rows, clashing=True), sequence_length=128, pool_bytes=2**15).cache()
     expected = [(*piece[:4], plain.as_bytes(piece[4])) for row in rows for piece in cut(*row, 128)]
     assert same_rows(tuples(pieces, "doc_id", "piece", "start", "length", "token_ids"), expected)
     count_gapless_sequences(tuples(pieces, "sequence_id", "offset", "length"), 128)
