@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bibliomill.llm.arrays import bounds_of, from_lists, owners, ranges, row_sums, run_bounds, to_lists
-from bibliomill.llm.corpus import fit_on_sample, of_texts
+from bibliomill.llm.corpus import fit_on_sample, of_texts, settle
 from bibliomill.llm.learning import FollowTheRegularisedLeader, mini_batches, sum_by_feature
 from bibliomill.llm.words import hash_strings, split_terms
 
@@ -176,7 +176,10 @@ def train_toxicity(
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
         .withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id"))
     )
-    drawn = F.broadcast(verdicts.orderBy("draw").limit(training.max_examples))
+    # Only about twice the sample takes part in the sort, however many labels there are.
+    labelled = settle(verdicts, "labels")
+    likely = labelled.df.where((F.col("draw") / 2.0**64 + 0.5) * labelled.rows <= 2 * training.max_examples + 100)
+    drawn = F.broadcast(likely.orderBy("draw").limit(training.max_examples))
 
     def hashed_terms(texts: pa.StringArray) -> pa.Array:
         hashes, bounds = _term_sets(texts)
@@ -189,6 +192,7 @@ def train_toxicity(
         lambda sample: _fit(sample, training),
         "terms array<bigint>, weights array<float>, factors array<float>, bias array<double>",
     )
+    labelled.discard()
     if fitted is None:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.empty((training.rank, 0)), 0.0)
     factors = fitted["factors"].reshape(training.rank, len(fitted["terms"]))
