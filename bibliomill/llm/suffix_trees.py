@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bibliomill.llm.arrays import from_binary, owners, run_bounds, scramble, to_binary
-from bibliomill.llm.corpus import sliced
+from bibliomill.llm.corpus import sliced, tasks_for
 from bibliomill.llm.words import SequenceHasher, split_words, window_starts
 
 # The mean number of leaves in a group. Its task needs some 200 bytes for each.
@@ -141,7 +141,7 @@ def _run_minimum(values: np.ndarray, runs: np.ndarray) -> np.ndarray:
     return np.minimum.reduceat(values, runs[:-1]).repeat(np.diff(runs))
 
 
-def _repeat_ends(leaves: np.ndarray, partitioning: Partitioning) -> pa.RecordBatch:
+def _repeat_ends(leaves: np.ndarray, partitioning: Partitioning) -> pa.Table:
     """Walk the deep nodes of one group's subtrees, and report where maximal repeats begin and end."""
     path = [*leaves["upper_edges"].T, leaves["last_edge"]]
     leaves = leaves.take(np.lexsort(path[::-1]))
@@ -163,7 +163,7 @@ def _repeat_ends(leaves: np.ndarray, partitioning: Partitioning) -> pa.RecordBat
     start = found["start"].astype(np.int64)
     stop = start + partitioning.depths[-1]
     places = {"start": pa.array(start, mask=~begins[either]), "stop": pa.array(stop, mask=~ends[either])}
-    return pa.record_batch({"doc_id": found["doc_id"].copy(), "text_key": found["text_key"].copy(), **places})
+    return pa.table({"doc_id": found["doc_id"].copy(), "text_key": found["text_key"].copy(), **places})
 
 
 def maximal_repeat_ends(
@@ -181,10 +181,10 @@ def maximal_repeat_ends(
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (deal_leaves(batch, partitioning, groups) for batch in sliced(batches))
 
-    def walk_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if parts := [from_binary(batch["leaves"])[0] for batch in batches if batch.num_rows]:
-            yield _repeat_ends(np.concatenate(parts).view(partitioning.leaf), partitioning)
+    def walk_subtrees(group: pa.Table) -> pa.Table:
+        packed = np.concatenate([from_binary(chunk)[0] for chunk in group["leaves"].chunks])
+        return _repeat_ends(packed.view(partitioning.leaf), partitioning)
 
     leaves = passages.select("doc_id", "text_key", "start", "text").mapInArrow(deal, "group int, leaves binary")
-    # Hashing the groups' numbers would give some tasks several groups and others none.
-    return leaves.repartitionById(groups, "group").mapInArrow(walk_subtrees, ENDS)
+    # Hashing the groups' numbers would give some tasks several groups more than others.
+    return leaves.repartitionById(tasks_for(leaves, groups), "group").groupBy("group").applyInArrow(walk_subtrees, ENDS)
