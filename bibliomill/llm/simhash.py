@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from bibliomill.graph.components import connected_components
 from bibliomill.llm.arrays import bounds_of, from_binary, from_lists, owners, ranges, row_sums, slices_by_weight
 from bibliomill.llm.corpus import of_texts, row_key, settle
-from bibliomill.operators.skew import across_all_tasks, lookup, top_per_group
+from bibliomill.operators.skew import across_all_tasks, lookup, split_by_batch, top_per_group
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -147,7 +147,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, block_size:
     links = link_fingerprints(rows.select("fingerprint").distinct(), max_distance, block_size)
     groups = connected_components(links).selectExpr("node AS fingerprint", "component")
     grouped = lookup(rows, groups, ["fingerprint"])
-    return grouped.select(*rows.columns, F.coalesce("component", "fingerprint").alias("group"))
+    return settle(grouped.select(*rows.columns, F.coalesce("component", "fingerprint").alias("group")), "groups").df
 
 
 def near_duplicate_groups(
@@ -158,7 +158,7 @@ def near_duplicate_groups(
     Texts without words have fingerprint zero and are linked like any other. Repeated rows each get a row. A row with
     a null id links others too, and its ``component_id`` is null only if its whole group has no id.
     """
-    rows = settle(_grouped(docs, shingle_words, max_distance, block_size), "groups").df
+    rows = _grouped(docs, shingle_words, max_distance, block_size)
     smallest = rows.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return lookup(rows, smallest, ["group"]).select("doc_id", "fingerprint", "component_id")
 
@@ -171,8 +171,15 @@ def drop_near_duplicates(
     Hashes of the text and of the other columns decide between rows with the same id.
     """
     rows = _grouped(docs, shingle_words, max_distance, block_size)
-    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key")
-    kept = rows.groupBy("group").agg(F.min(key).alias("key")).select("key")
-    whole = docs.select(*row_key(), F.struct("*").alias("row")).select(key.alias("key"), "row")
-    distinct = top_per_group(whole, ["key"], [F.xxhash64(F.to_json(F.col("row").dropFields("text")))], 1)
-    return distinct.join(kept, "key", "left_semi").select("row.*")
+    order = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key")
+    firsts = rows.groupBy("group").agg(F.min(order).alias("first"), F.count("*").alias("size")).where("size > 1")
+    # A key without nulls lets the window and the join below share one shuffle.
+    key = [F.zeroifnull("doc_id").alias("id"), F.xxhash64(F.isnull("doc_id"), "text_key").alias("content")]
+    verdicts = lookup(rows, firsts, ["group"], "inner").select(*key, (order == F.col("first")).alias("stays"))
+    verdicts, on = settle(verdicts.distinct(), "near-duplicates"), ["id", "content"]
+
+    whole = docs.select(*row_key(), F.struct("*").alias("row")).select(*key, "row")
+    concerned, unique = split_by_batch(whole, verdicts.df, on, verdicts.rows)
+    distinct = top_per_group(concerned, on, [F.xxhash64(F.to_json(F.col("row").dropFields("text")))], 1)
+    kept = distinct.join(verdicts.df, on, "left").where("coalesce(stays, true)")
+    return kept.select("row").union(unique.select("row")).select("row.*")
