@@ -6,7 +6,8 @@ A text is the set of its lower-case words and their stems, each hashed to 32 bit
 
 for its n known terms. The pairs let two terms that are harmless apart, such as an insult and the name of a group, be
 toxic together. The weights are neither negative nor divided by n, so no amount of harmless text outweighs a slur. The
-last term only allows for the weak evidence that any long text gathers by chance.
+last term only allows for the weak evidence that any long text gathers by chance. That holds for lengths that the
+model has seen, so a text beyond its longest example is scored passage by passage, and the worst passage counts.
 """
 
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from bibliomill.llm.arrays import bounds_of, from_lists, owners, ranges, row_sums, run_bounds, to_lists
 from bibliomill.llm.corpus import fit_on_sample, of_texts, settle
 from bibliomill.llm.learning import FollowTheRegularisedLeader, mini_batches, sum_by_feature
-from bibliomill.llm.words import hash_strings, split_terms
+from bibliomill.llm.words import Words, hash_strings, split_terms
 
 THRESHOLD = 0.7
 
@@ -59,13 +60,18 @@ class ToxicityModel:
     weights: np.ndarray
     factors: np.ndarray
     bias: float
+    passage_words: int
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a text is toxic. A null or empty text has no terms and is scored by the bias alone."""
 
         def toxicity(texts: pa.StringArray) -> pa.Array:
-            features, bounds = _term_sets(texts, self.terms)
-            return pa.array(_predict(self.bias, self.weights[features], self.factors[:, features], bounds)[0])
+            words = split_terms(texts)
+            passages = np.maximum(-(-np.diff(words.bounds) // self.passage_words), 1)
+            starts = words.bounds[:-1].repeat(passages) + ranges(0, passages) * self.passage_words
+            features, bounds = _term_sets(words._replace(bounds=np.append(starts, len(words.codes))), self.terms)
+            chances, _ = _predict(self.bias, self.weights[features], self.factors[:, features], bounds)
+            return pa.array(np.maximum.reduceat(chances, bounds_of(passages)[:-1]))
 
         return of_texts(toxicity, "double", text)
 
@@ -76,17 +82,16 @@ def _places(hashes: np.ndarray, terms: np.ndarray) -> np.ndarray:
     return np.where(terms[places] == hashes, places, -1) if len(terms) else places
 
 
-def _term_sets(texts: pa.StringArray, terms: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _term_sets(words: Words, terms: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashed terms of each text or, if ``terms`` are given, its places among those."""
-    words = split_terms(texts)
     stems = pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS)
-    features = (np.stack([hash_strings(words.vocabulary), ~hash_strings(stems)]) >> 32).astype(np.int64)
+    features = (np.stack([hash_strings(words.vocabulary), hash_strings(stems)]) >> 32).astype(np.int64)
     if terms is not None:
         features = _places(features, terms)
     keys = (owners(words.bounds) << 32 | features[:, words.codes]).ravel()
     keys = np.sort(keys[keys >= 0])
     keys = keys[run_bounds(keys)[:-1]]
-    return keys.astype(np.uint32), np.searchsorted(keys, np.arange(len(texts) + 1) << 32)
+    return keys.astype(np.uint32), np.searchsorted(keys, np.arange(len(words.bounds)) << 32)
 
 
 def _predict(bias: float, weights: np.ndarray, factors: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -118,7 +123,9 @@ def _evidence(features: pa.ListArray, toxic: np.ndarray, terms: int) -> np.ndarr
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
     smoothed = counts + shares
     log_ratio = np.log(smoothed[1] / shares[1]) - np.log(smoothed[0] / shares[0])
-    return np.clip((log_ratio - 2 / np.sqrt(smoothed[1])) / 4, 0.15, 1) ** 2
+    # The more terms there are, the more standard errors some of them stray by chance.
+    doubt = np.sqrt(np.log(terms + 1) / smoothed[1])
+    return np.clip((log_ratio - doubt) / 4, 0.15, 1) ** 2
 
 
 def _fit(sample: pa.Table, training: ToxicityTraining) -> dict[str, np.ndarray]:
@@ -158,6 +165,7 @@ def _fit(sample: pa.Table, training: ToxicityTraining) -> dict[str, np.ndarray]:
         "weights": (linear.weights().clip(0) * scale).astype(np.float32),
         "factors": factors.ravel(),
         "bias": np.array([bias]),
+        "longest": np.diff(bounds).max(initial=_SHORT_TEXT, keepdims=True),
     }
 
 
@@ -182,7 +190,7 @@ def train_toxicity(
     drawn = F.broadcast(likely.orderBy("draw").limit(training.max_examples))
 
     def hashed_terms(texts: pa.StringArray) -> pa.Array:
-        hashes, bounds = _term_sets(texts)
+        hashes, bounds = _term_sets(split_terms(texts))
         return to_lists(hashes.view(np.int32), bounds)
 
     examples = docs.select("doc_id", "text").join(drawn, "doc_id")
@@ -190,13 +198,13 @@ def train_toxicity(
         examples.select("draw", "toxic", of_texts(hashed_terms, "array<int>", "text").alias("terms")),
         training.max_examples,
         lambda sample: _fit(sample, training),
-        "terms array<bigint>, weights array<float>, factors array<float>, bias array<double>",
+        "terms array<bigint>, weights array<float>, factors array<float>, bias array<double>, longest array<bigint>",
     )
     labelled.discard()
     if fitted is None:
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.empty((training.rank, 0)), 0.0)
+        return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.empty((training.rank, 0)), 0.0, _SHORT_TEXT)
     factors = fitted["factors"].reshape(training.rank, len(fitted["terms"]))
-    return ToxicityModel(fitted["terms"], fitted["weights"], factors, float(fitted["bias"][0]))
+    return ToxicityModel(fitted["terms"], fitted["weights"], factors, fitted["bias"].item(), fitted["longest"].item())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
