@@ -18,11 +18,18 @@ SLICE_BYTES = 2**20
 # What a row weighs beside its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 256
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``NAME.parquet`` from a folder of input tables."""
+    """Read ``NAME.parquet`` from a folder of input tables, and prepare the session for work on long texts.
+
+    Unless the session says otherwise, texts then reach Python in small batches. Each is held several times over, on
+    both sides, so Spark's usual 64 MB would cost an executor hundreds of megabytes outside its heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(3 * SLICE_BYTES))
     return spark.read.parquet(table_path(folder, name))
 
 

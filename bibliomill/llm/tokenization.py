@@ -26,7 +26,7 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED_BYTES = 48 * 2**20
 
 # Larger slices have fewer distinct words to look up for their size.
-ENCODING_SLICE_BYTES = 3 * SLICE_BYTES
+ENCODING_SLICE_BYTES = 4 * SLICE_BYTES
 
 _WORDS_PER_RUN = 128
 
