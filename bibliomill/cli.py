@@ -10,7 +10,20 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bibliomill.operators.listing import ListingSite
-from bibliomill.plans import collect, ingest, learning, maintenance, publish, refresh, summaries, warehouse
+from bibliomill.plans import (
+    collect,
+    compact,
+    enrich,
+    ingest,
+    learning,
+    maintenance,
+    publish,
+    purge,
+    refresh,
+    search,
+    summaries,
+    warehouse,
+)
 from bibliomill.queries import named_queries
 from bibliomill.session import build_session
 from bibliomill.sources.store import create_store
@@ -45,10 +58,14 @@ COMMANDS: dict[str, Callable] = {
     "validate": ingest.validate_feed,
     "ingest": ingest.ingest_batch,
     "publish-reports": publish.publish_reports,
+    "republish-dashboard": publish.republish_dashboard,
     "export-details": publish.export_global_data,
     "export-slim": publish.export_slim_data,
     "load-star": warehouse.load_star,
     "load-star-from-exports": warehouse.load_star_from_exports,
+    "load-details": warehouse.load_details,
+    "export-to-star": warehouse.export_to_star,
+    "consolidate-star": warehouse.consolidate_star,
     "merge-star": warehouse.merge_star,
     "audit-star": warehouse.audit_star,
     "copy-star": warehouse.copy_star,
@@ -59,6 +76,11 @@ COMMANDS: dict[str, Callable] = {
     "merge-citations": maintenance.merge_citation_updates,
     "report-quality": maintenance.report_quality,
     "compact": maintenance.compact,
+    "compact-store": compact.compact_store,
+    "purge-duplicates": purge.purge_duplicates,
+    "backfill": enrich.backfill_store,
+    "index": search.build_search_index,
+    "search": search.search_publications,
     "update-author-sketches": summaries.update_author_sketches,
     "train-topics": learning.train_topic_model,
     "train-quartiles": learning.train_quartile_model,
@@ -82,6 +104,7 @@ def listing_site(text: str) -> ListingSite:
 _OPTION_KINDS = {
     bool: {"action": "store_true"},
     int: {"type": int},
+    float: {"type": float},
     int | None: {"type": int},
     Sequence[str]: {"nargs": "+"},
     ListingSite: {"type": listing_site, "help": "JSON with url, doi_prefix, source, journal and any limits"},

@@ -1,7 +1,7 @@
 """Filling attributes that publications lack.
 
-No job applies these by itself. They never overwrite a stored value, and they flag what they fill. The placeholder
-draws depend only on a row's key, so a row gets the same value in every run.
+No job applies these unless asked to. They never overwrite a stored value, and they flag what they fill. The
+placeholder draws depend only on a row's key, so a row gets the same value in every run.
 """
 
 from collections.abc import Mapping
@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bibliomill.functions.numbers import uniform_draw
+from bibliomill.operators.geocoding import locate_by_coordinates
 from bibliomill.operators.numbering import number_rows
 from bibliomill.operators.skew import lookup
 
 LOCATION_COLUMNS = ("country", "city", "latitude", "longitude", "affiliation", "institution")
+ORIGIN_COLUMNS = ("location_origin", "quartile_origin", "impact_factor_origin", "citations_origin")
 
 
 @dataclass(frozen=True)
@@ -116,3 +118,38 @@ def fill_journal_ranks(publications: DataFrame, ranks: DataFrame) -> DataFrame:
     # As in ``lookup``, the hash lets Spark split a busy journal should the rankings be too large to broadcast.
     ranked = publications.join(periods, F.expr(f"xxhash64(issn) = xxhash64(ranked_issn) AND {applies}"), "left")
     return ranked.withColumns(filled).drop("ranked_issn", "next_rank_year", "ranking")
+
+
+def _credit(rows: DataFrame, origin: str) -> DataFrame:
+    """Name the origin of each value that is there and has none yet. The country stands for the location."""
+    values = dict(zip(ORIGIN_COLUMNS, ("country", "quartile", "impact_factor", "citations")))
+    return rows.withColumns({name: F.coalesce(name, F.when(F.isnotnull(values[name]), origin)) for name in values})
+
+
+def fill_all(publications: DataFrame, locations: DataFrame, ranks: DataFrame, placeholders: bool = False) -> DataFrame:
+    """Complete locations and metrics from evidence, and then with ``placeholders``, and add the ``ORIGIN_COLUMNS``.
+
+    An origin is 'stored', 'coordinates', 'ranking' or 'placeholder', and null for a value that is still missing.
+    Only the rows without a country take part in the joins that find one.
+    """
+    stored = _credit(publications.withColumns(dict.fromkeys(ORIGIN_COLUMNS, F.lit(None).cast("string"))), "stored")
+    nearby = locate_by_coordinates(publications, locations).where("country IS NOT NULL")
+    located = (
+        stored.where("country IS NULL")
+        .join(nearby.selectExpr("ingest_seq", "struct(country, city) AS nearby"), "ingest_seq", "left")
+        .withColumns({name: F.expr(f"if(nearby IS NULL, {name}, nearby.{name})") for name in ("country", "city")})
+        .transform(_credit, "coordinates")
+    )
+    if placeholders:
+        located = _credit(fill_location(located, locations), "placeholder")
+    rows = stored.where("country IS NOT NULL").union(located.select(stored.columns))
+    rows = _credit(fill_journal_ranks(rows, ranks), "ranking")
+    if placeholders:
+        rows = _credit(fill_metrics(fill_category(rows, "quartile", REPORT_QUARTILE_WEIGHTS)), "placeholder")
+    return rows.select(stored.columns)
+
+
+def count_origins(filled: DataFrame) -> DataFrame:
+    """The ``count`` of values per ``field`` and ``origin`` in the rows of ``fill_all``."""
+    origins = filled.select(*(F.col(name).alias(name.removesuffix("_origin")) for name in ORIGIN_COLUMNS))
+    return origins.unpivot([], origins.columns, "field", "origin").groupBy("field", "origin").count()

@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from bibliomill.operators.validation import validate
 from bibliomill.schemas import RAW_FIELDS
 from bibliomill.session import run_together
 from bibliomill.sources.scratch import stage
-from bibliomill.sources.store import PUBLICATIONS, stored_publications, write_publications
+from bibliomill.sources.store import PUBLICATIONS, PURGED, stored_publications, write_publications
 from bibliomill.sources.tables import scan
 from bibliomill.sources.versions import Draft, Version, open_version, replace_tables
 
@@ -39,9 +39,14 @@ class Ingested:
     store: Version
 
 
+def _numbers_in(store: Version, *side_tables: str) -> DataFrame:
+    others = (store.read(name).select("ingest_seq") for name in side_tables if name in store.tables)
+    return reduce(DataFrame.union, others, stored_publications(store).select("ingest_seq"))
+
+
 def _refuse_stored_numbers(accepted: DataFrame, store: Version, lowest: int | None) -> None:
     # A well-numbered feed starts above all that is stored, so the files' statistics answer this without a scan.
-    recent = stored_publications(store).where(F.col("ingest_seq") >= F.lit(lowest)).select("ingest_seq")
+    recent = _numbers_in(store, PURGED).where(F.col("ingest_seq") >= F.lit(lowest))
     if not recent.isEmpty() and (clash := recent.join(accepted, "ingest_seq", "left_semi").first()):
         free = next_ingest_seq(store)
         raise NumberingError(f"{store.root} already has ingest_seq {clash.ingest_seq}; number the feed from {free}")
@@ -98,8 +103,5 @@ def validate_feed(spark: SparkSession, feed: str, output: str, feed_format: str
 
 
 def next_ingest_seq(store: Version) -> int:
-    """The first arrival number after all that the store has accepted or rejected."""
-    seen = stored_publications(store).select("ingest_seq")
-    if QUARANTINE in store.tables:
-        seen = seen.union(store.read(QUARANTINE).select("ingest_seq"))
-    return seen.selectExpr("coalesce(max(ingest_seq), 0) + 1").first()[0]
+    """The first arrival number after all that the store has accepted, rejected or purged."""
+    return _numbers_in(store, QUARANTINE, PURGED).selectExpr("coalesce(max(ingest_seq), 0) + 1").first()[0]

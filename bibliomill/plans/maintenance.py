@@ -1,7 +1,7 @@
 """Jobs that look after the store: backup, restore, citation updates, compaction and quality checks."""
 
 import logging
-from dataclasses import replace
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,28 +12,29 @@ from bibliomill.operators.numbering import number_rows
 from bibliomill.operators.validation import quality_flags, quality_totals
 from bibliomill.plans.ingest import FEED
 from bibliomill.session import run_together
-from bibliomill.sources import files
 from bibliomill.sources.compaction import SMALL_PART_MB, merge_small_parts
 from bibliomill.sources.dumps import ALL_FIELDS, MAIN_FIELDS, latest_documents, read_dump, unusable_lines
 from bibliomill.sources.json_files import export_jsonl
 from bibliomill.sources.scratch import scratch_scope, stage
-from bibliomill.sources.store import PUBLICATIONS, REVISED_IN, read_publications, write_publications
+from bibliomill.sources.store import (
+    PUBLICATIONS,
+    folder_of_row,
+    read_publications,
+    take_for_revision,
+    write_publications,
+)
 from bibliomill.sources.tables import scan, spread
 from bibliomill.sources.versions import Draft, Version, open_version, replace_tables
 
 log = logging.getLogger(__name__)
 
+DOCUMENT_NUMBERS = "document_numbers"
+
 
 class BackupError(RuntimeError):
     """A dump does not read back as the store that it was taken from."""
 
 
-def _existing(spark: SparkSession, location: str) -> str:
-    if not files.exists(spark, location):
-        raise FileNotFoundError(location)
-    return location
-
-
 def backup_store(spark: SparkSession, store: str, backup: str) -> DataFrame:
     """Dump the store into a new folder as JSON lines, and check by count and checksum that the dump restores it."""
     stored = read_publications(spark, store)
@@ -54,24 +55,33 @@ def restore_dump(spark: SparkSession, dump: str, output: str, format: str = "par
 
     ``dump`` is a table of lines or, with the format 'jsonl', a dump file or a folder of them.
     """
-    parsed = read_dump(spark, _existing(spark, dump), format, MAIN_FIELDS)
-    tables = {"documents": latest_documents(parsed), "unusable_lines": unusable_lines(parsed)}
+    parsed = read_dump(spark, dump, format, MAIN_FIELDS)
+    tables = {"documents": latest_documents(parsed).drop("first_line_id"), "unusable_lines": unusable_lines(parsed)}
     return replace_tables(spark, output, tables)
 
 
 @scratch_scope()
-def restore_store(spark: SparkSession, dump: str, store: str, format: str = "jsonl") -> Version:
-    """Start a store with all fields of the last version of each dumped document, and keep the ``unusable_lines``.
+def restore_store(spark: SparkSession, dumps: Sequence[str], store: str, format: str = "jsonl") -> Version:
+    """Start a store with all fields of the last version of each document in JSON-lines dumps, given oldest first.
 
-    Documents are numbered from 1 in the order in which they were scraped. One without a DOI gets the usual stand-in.
+    Documents are numbered from 1 in the order of their first lines, and ``document_numbers`` tells which got which.
+    One without a DOI gets the usual stand-in; nothing else is cleaned. Beside the store stay the ``unusable_lines``
+    and the ``incomplete_documents``, which lack a title or source. A run that stops has stored nothing.
     """
     current = open_version(spark, store)
-    if current.number:
+    if any(table.parts or table.adopted for table in current.tables.values()):
         raise FileExistsError(f"there already is a store at {store}")
-    draft, parsed = Draft(current), read_dump(spark, _existing(spark, dump), format, ALL_FIELDS)
-    documents = fill_local_id(stage(latest_documents(parsed), "documents").df)
-    write_publications(draft, number_rows(documents, ["scraped_at", "doc_id"], "ingest_seq", start=1))
-    draft.write("unusable_lines", unusable_lines(parsed))
+    draft, parsed = Draft(current), read_dump(spark, dumps, format, ALL_FIELDS)
+    documents, complete = stage(latest_documents(parsed), "documents").df, "title IS NOT NULL AND source IS NOT NULL"
+    numbered = number_rows(fill_local_id(documents.where(complete)), ["first_line_id"], "ingest_seq", start=1)
+    write_publications(draft, numbered)
+    draft.write_all(
+        {
+            DOCUMENT_NUMBERS: numbered.select("doc_id", "ingest_seq"),
+            "unusable_lines": unusable_lines(parsed),
+            "incomplete_documents": documents.where(f"NOT ({complete})"),
+        }
+    )
     return draft.publish()
 
 
@@ -83,21 +93,15 @@ def merge_citation_updates(spark: SparkSession, feed: str, store: str) -> Versio
     Without any change, nothing is published.
     """
     current = open_version(spark, store)
-    part = F.regexp_extract(F.input_file_name(), f".*/({PUBLICATIONS}/load=[^/]+)/", 1).alias("part")
-    stored = current.read(PUBLICATIONS).select("ingest_seq", "doi", "citations", part)
-    found = citation_changes(stored, scan(spark, FEED, feed)).select("ingest_seq", "latest", "part")
-    changes = stage(found, "changes", parts=F.collect_set("part"))
+    stored = current.read(PUBLICATIONS).select("ingest_seq", "doi", "citations", folder_of_row().alias("folder"))
+    found = citation_changes(stored, scan(spark, FEED, feed)).select("ingest_seq", "latest", "folder")
+    changes = stage(found, "changes", folders=F.collect_set("folder"))
     if not changes.rows:
         return current
-    draft, table, touched = Draft(current), current.tables[PUBLICATIONS], set(changes.totals["parts"])
-    adopted = table.adopted if touched.difference(table.parts) else None
-    outdated = replace(table, parts=[part for part in table.parts if part in touched], adopted=adopted)
-    untouched = [part for part in table.parts if part not in touched]
-    draft.version.tables[PUBLICATIONS] = replace(table, parts=untouched, adopted=None if adopted else table.adopted)
-    rows = replace(current, tables={PUBLICATIONS: outdated}).read(PUBLICATIONS).join(changes.df, "ingest_seq", "left")
+    draft = Draft(current)
+    rows = take_for_revision(draft, changes.totals["folders"]).join(changes.df, "ingest_seq", "left")
     write_publications(draft, rows.withColumn("citations", F.coalesce("latest", "citations")))
-    draft.version.notes[REVISED_IN] = draft.version.number
-    log.info("changing %d citation counts in %d parts of %s", changes.rows, len(touched), store)
+    log.info("changing %d citation counts in %s", changes.rows, store)
     return draft.publish()
 
 

@@ -9,7 +9,7 @@ or two runs' worth. What they replace is kept under ``_superseded``.
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 from typing import Any
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliomill.operators import reports
+from bibliomill.operators.editions import GLOBAL_DATA, edition_changes, read_edition
 from bibliomill.session import run_together
 from bibliomill.sources import files
 from bibliomill.sources.json_files import JSON_ARRAY, JSON_LINES, export_jsonl, write_json_records
@@ -26,22 +27,26 @@ from bibliomill.sources.versions import Draft, Table, Version, is_versioned, ope
 
 log = logging.getLogger(__name__)
 
-GLOBAL_DATA = "global_data"
 SLIM_DATA = "global_data_slim"
+CHANGES = "changes"
 
 
-def _publish(draft: Draft, datasets: Mapping[str, DataFrame]) -> Version:
+def _publish(draft: Draft, datasets: Mapping[str, DataFrame], changes: bool = False) -> Version:
     spark, root, run = draft.version.spark, draft.version.root, f"{draft.version.number:010d}-{uuid.uuid4().hex[:8]}"
-    unpublished, writes = files.OwnFolder(spark, root, "_unpublished"), {}
-    for name, rows in datasets.items():
+    unpublished, parts = files.OwnFolder(spark, root, "_unpublished"), []
+
+    def writer(name: str, rows: DataFrame) -> Callable[[], None]:
         is_report = name in reports.REPORTS
         part, options = (f"{name}.json", JSON_ARRAY) if is_report else (name, JSON_LINES)
-        write = write_json_records if is_report else export_jsonl
-        writes[part] = partial(write, rows, f"{unpublished.location}/{part}")
         draft.version.tables[name] = Table(rows.schema.jsonValue(), "json", options, parts=[part])
+        parts.append(part)
+        return partial(write_json_records if is_report else export_jsonl, rows, f"{unpublished.location}/{part}")
+
     try:
-        run_together(spark, writes)
-        for part in writes:
+        run_together(spark, {name: writer(name, rows) for name, rows in datasets.items()})
+        if changes:
+            writer(CHANGES, edition_changes(read_edition(spark, unpublished.location), read_edition(spark, root)))()
+        for part in parts:
             if files.exists(spark, f"{root}/{part}"):
                 files.make_folder(spark, f"{root}/_superseded/{run}")
                 files.move(spark, f"{root}/{part}", f"{root}/_superseded/{run}/{part}")
@@ -52,10 +57,13 @@ def _publish(draft: Draft, datasets: Mapping[str, DataFrame]) -> Version:
 
 
 @scratch_scope()
-def write_reports(publications: DataFrame, output: str, notes: Mapping[str, Any] | None = None) -> Version:
+def write_reports(
+    publications: DataFrame, output: str, notes: Mapping[str, Any] | None = None, changes: bool = False
+) -> Version:
     """Publish the ten reports and the detail export of the given publications, with their ``stats`` as a note.
 
     The publications are scanned four times, each time in other columns: for counts, words, authors and details.
+    A folder that has once been given the ``changes`` against the edition before gets them with every edition.
     """
     draft, base = Draft(open_version(publications.sparkSession, output)), reports.analysis_base(publications)
     totals = {name: F.expr(total) for name, total in reports.STATS_OF_CELLS.items()}
@@ -63,7 +71,8 @@ def write_reports(publications: DataFrame, output: str, notes: Mapping[str, Any]
     draft.version.notes.clear()
     draft.version.notes.update(notes or {}, stats={name: cells.totals[name] for name in totals})
     log.info("publishing the reports to %s: %s", output, draft.version.notes["stats"])
-    return _publish(draft, {**reports.all_reports(base, cells.df), GLOBAL_DATA: reports.global_data(base)})
+    datasets = {**reports.all_reports(base, cells.df), GLOBAL_DATA: reports.global_data(base)}
+    return _publish(draft, datasets, changes or CHANGES in draft.version.tables)
 
 
 def publish_reports(spark: SparkSession, store: str, output: str) -> Version:
@@ -71,6 +80,11 @@ def publish_reports(spark: SparkSession, store: str, output: str) -> Version:
     return write_reports(read_publications(spark, store), output)
 
 
+def republish_dashboard(spark: SparkSession, store: str, output: str) -> Version:
+    """Replace the dashboard's datasets, and publish with them, as ``changes``, how each entry has moved."""
+    return write_reports(read_publications(spark, store), output, changes=True)
+
+
 def export_global_data(spark: SparkSession, store: str, output: str) -> Version:
     """Publish only the publication details, as ``global_data``."""
     details = reports.global_data(reports.analysis_base(read_publications(spark, store)))

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bibliomill.functions.records import scraped_since
-from bibliomill.operators.numbering import number_entries
+from bibliomill.operators.backfill import WAREHOUSE_QUARTILE_WEIGHTS, fill_category, fill_metrics
+from bibliomill.operators.editions import GLOBAL_DATA
+from bibliomill.operators.numbering import number_entries, number_rows
+from bibliomill.plans.publish import export_global_data
 from bibliomill.schemas import WORK_FIELDS
-from bibliomill.sources.exports import read_exports
+from bibliomill.sources.exports import EXPORT_FIELDS, read_exports
 from bibliomill.sources.jdbc import copy_to_database
 from bibliomill.sources.scratch import scratch_scope, stage
 from bibliomill.sources.store import read_publications
@@ -31,6 +34,13 @@ WITHOUT_YEAR = "records_without_year"
 # Facts from exports are numbered from here, so that publications merged in later can keep their ingest_seq.
 _FIRST_EXPORTED_ID = -(2**62)
 
+# The flag on facts whose metrics are placeholders.
+METRICS_IMPUTED = "metrics_imputed"
+
+
+class ExportError(ValueError):
+    """The store's own export cannot be loaded in full."""
+
 
 def read_star(warehouse: Version) -> dict[str, DataFrame]:
     """The star's tables in one version of the warehouse, dimensions first."""
@@ -63,14 +73,18 @@ def _replacement(spark: SparkSession, warehouse: str) -> Draft:
     return Draft(current, start_empty=True)
 
 
-def _publish_checked(draft: Draft) -> Version:
-    """Long names are only reported, since files hold them whole. A broken key leaves the earlier star in place."""
+def check_draft(draft: Draft) -> None:
+    """Refuse a draft's star if a key or reference is broken. Long names are only reported; files hold them whole."""
     findings = write_audit(draft, read_star(draft.version))
     if broken := [row for row in findings if row.duplicate_keys or row.null_keys or row.orphans]:
         raise IntegrityError(f"{broken}; the rows are in {draft.version.paths(OFFENDING_ROWS)[0]}")
     if too_long := {row.table_name: row.too_long for row in findings if row.too_long}:
         log.warning("names too long for a database column, listed in %s: %s", OFFENDING_ROWS, too_long)
     draft.version.notes["facts"] = next(row.row_count for row in findings if row.table_name == FACT)
+
+
+def _publish_checked(draft: Draft) -> Version:
+    check_draft(draft)
     log.info("loaded %d facts into %s", draft.version.notes["facts"], draft.version.root)
     return draft.publish()
 
@@ -88,6 +102,22 @@ def load_star(spark: SparkSession, store: str, warehouse: str) -> Version:
     return write_warehouse(read_publications(spark, store), warehouse)
 
 
+def _without_metrics(records: DataFrame) -> DataFrame:
+    return records.withColumns({name: F.lit(None).cast(WORK_FIELDS[name]) for name in METRICS})
+
+
+def _write_exported_star(draft: Draft, exports: Sequence[str], format: str, authors: bool) -> None:
+    parsed = read_exports(draft.version.spark, exports, format)
+    if unusable := parsed.files.totals["unusable"]:
+        log.warning("%d of %d export files are missing or unreadable", unusable, parsed.files.rows)
+    if unusable == parsed.files.rows and (unusable or draft.version.number > 1):
+        raise FileNotFoundError(f"no usable export file of the format {format!r} in {list(exports)}")
+    dated, positions = fill_defaults(parsed.records.where("year IS NOT NULL")), parsed.files.totals["last_position"]
+    rows = number_entries(dated, parsed.files.df, "file_id", positions, "pub_id", _FIRST_EXPORTED_ID)
+    draft.write_all({UNUSABLE_FILES: parsed.unusable, WITHOUT_YEAR: parsed.records.where("year IS NULL")})
+    write_star(draft, stage(_without_metrics(rows) if authors else rows.drop("authors"), "records").df, authors)
+
+
 @scratch_scope()
 def load_star_from_exports(
     spark: SparkSession, exports: Sequence[str], warehouse: str, format: str = "parquet", authors: bool = False
@@ -98,19 +128,59 @@ def load_star_from_exports(
     With ``authors`` the star has all seven tables, with empty metrics, and a store can be merged into it later.
     If not one file is usable, as after a mistyped path or format, nothing is published.
     """
-    draft, parsed = _replacement(spark, warehouse), read_exports(spark, exports, format)
-    if unusable := parsed.files.totals["unusable"]:
-        log.warning("%d of %d export files are missing or unreadable", unusable, parsed.files.rows)
-    if unusable == parsed.files.rows and (unusable or draft.version.number > 1):
-        raise FileNotFoundError(f"no usable export file of the format {format!r} in {list(exports)}")
-    dated, positions = fill_defaults(parsed.records.where("year IS NOT NULL")), parsed.files.totals["last_position"]
-    rows = number_entries(dated, parsed.files.df, "file_id", positions, "pub_id", _FIRST_EXPORTED_ID)
-    no_metrics = {name: F.lit(None).cast(WORK_FIELDS[name]) for name in METRICS}
-    draft.write_all({UNUSABLE_FILES: parsed.unusable, WITHOUT_YEAR: parsed.records.where("year IS NULL")})
-    write_star(draft, stage(rows.withColumns(no_metrics) if authors else rows.drop("authors"), "records").df, authors)
+    draft = _replacement(spark, warehouse)
+    _write_exported_star(draft, exports, format, authors)
+    return _publish_checked(draft)
+
+
+@scratch_scope()
+def consolidate_star(
+    spark: SparkSession, exports: Sequence[str], store: str, warehouse: str, format: str = "parquet"
+) -> Version:
+    """Rebuild the seven-table star from other collections' exports, and merge the store into it.
+
+    Both kinds of facts share their members; exported ones have a ``file_id`` and ``position``. The two steps are
+    published as one, so the earlier star stays until both are done. ``merge-star`` then keeps it current.
+    """
+    draft = _replacement(spark, warehouse)
+    _write_exported_star(draft, exports, format, authors=True)
+    write_star_increment(draft, read_publications(spark, store))
     return _publish_checked(draft)
 
 
+@scratch_scope()
+def load_details(spark: SparkSession, export: str, warehouse: str, placeholders: bool = False) -> Version:
+    """Rebuild the seven-table star from the details in a dashboard folder. Any damage to them fails the load.
+
+    The details have no metrics. With ``placeholders`` they are drawn and flagged as ``metrics_imputed``. Facts are
+    numbered by their content, so neither ids nor draws depend on how the export was cut into files.
+    """
+    draft, parsed = _replacement(spark, warehouse), read_exports(spark, [f"{export}/{GLOBAL_DATA}"], "jsonl")
+    if parsed.files.totals["unusable"] or not parsed.files.rows:
+        raise ExportError(f"the details in {export} are missing or unreadable: {parsed.unusable.take(3)}")
+    records = fill_defaults(parsed.records).withColumn("content", F.xxhash64(*EXPORT_FIELDS))
+    numbered = number_rows(records, ["content", "file_id", "position"], "pub_id", _FIRST_EXPORTED_ID)
+    exported, dated = numbered.selectExpr("count(*)", "count(year)").first()
+    if dated < exported:
+        raise ExportError(f"{exported - dated} of the {exported} records in {export} have no year")
+    rows = _without_metrics(numbered.drop("content")).withColumn(METRICS_IMPUTED, F.lit(placeholders))
+    if placeholders:
+        drawn = fill_category(rows, "quartile", WAREHOUSE_QUARTILE_WEIGHTS, key="pub_id")
+        rows = fill_metrics(drawn, key="pub_id").select(rows.columns)
+    write_star(draft, rows)
+    draft.version.notes["exported"] = exported
+    log.info("%s holds %d exported records", export, exported)
+    return _publish_checked(draft)
+
+
+def export_to_star(spark: SparkSession, store: str, export: str, warehouse: str, placeholders: bool = False) -> Version:
+    """Publish the store's details for the dashboard, and rebuild the star from exactly those files.
+
+    The warehouse's notes tell how many records were ``exported`` and how many ``facts`` were loaded.
+    """
+    return load_details(spark, export_global_data(spark, store, export).root, warehouse, placeholders)
+
+
 def refresh_metrics(draft: Draft, publications: DataFrame) -> None:
     """Give the draft's facts the metrics that their publications have now. Facts without one stay as they are."""
     facts = draft.version.read(FACT)
@@ -119,8 +189,8 @@ def refresh_metrics(draft: Draft, publications: DataFrame) -> None:
     draft.write(FACT, facts.join(current, "pub_id", "left").withColumns(metrics).select(facts.columns))
 
 
-def write_star_increment(draft: Draft, publications: DataFrame) -> None:
-    """Add to the draft's star the publications that are not among its facts yet."""
+def write_star_increment(draft: Draft, publications: DataFrame) -> int:
+    """Add to the draft's star the publications that are not among its facts yet, and return their number."""
     rows = star_rows(publications).dropDuplicates(["pub_id"])
     if FACT in draft.version.tables:
         if BRIDGE not in draft.version.tables:
@@ -128,12 +198,17 @@ def write_star_increment(draft: Draft, publications: DataFrame) -> None:
         # New rows have recent ids, so this range lets the scan skip nearly all of the fact table.
         low, high = star_rows(publications).selectExpr("min(pub_id)", "max(pub_id)").first()
         rows = rows.join(draft.version.read(FACT).where(F.col("pub_id").between(low, high)), "pub_id", "left_anti")
+        if METRICS_IMPUTED in draft.version.read(FACT).columns:
+            rows = rows.withColumn(METRICS_IMPUTED, F.lit(False))
+    absent = stage(rows, "increment")
+    if not absent.rows and FACT in draft.version.tables:
+        return 0
     for outdated in (INTEGRITY, OFFENDING_ROWS):
         draft.version.tables.pop(outdated, None)
-    absent = stage(rows, "increment")
     write_star(draft, absent.df)
     draft.version.notes["facts"] = draft.version.notes.get("facts", 0) + absent.rows
     log.info("merging %d new facts into %s", absent.rows, draft.version.root)
+    return absent.rows
 
 
 @scratch_scope()
@@ -142,9 +217,9 @@ def merge_star(spark: SparkSession, store: str, warehouse: str, scraped_from: st
     publications = read_publications(spark, store)
     if scraped_from is not None:
         publications = publications.where(scraped_since(scraped_from))
-    draft = Draft(open_version(spark, warehouse))
-    write_star_increment(draft, publications)
-    return draft.publish()
+    current = open_version(spark, warehouse)
+    draft = Draft(current)
+    return draft.publish() if write_star_increment(draft, publications) or FACT not in current.tables else current
 
 
 def audit_star(spark: SparkSession, warehouse: str, output: str) -> Version:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bibliomill.analytics import authors, citations, related, sketches, topics
 from bibliomill.analytics import similar_titles as titles
+from bibliomill.plans import search
 from bibliomill.plans.summaries import SKETCHES, update_author_sketches
 from bibliomill.queries.inputs import base_rows, publications
 from bibliomill.sources.scratch import new_folder
@@ -110,3 +111,9 @@ def similar_titles(spark: SparkSession, folder: str) -> DataFrame:
 def related_publications(spark: SparkSession, folder: str) -> DataFrame:
     """Up to five publications with similar text for each publication."""
     return related.related_publications(spread(publications(spark, folder), "ingest_seq"))
+
+
+def search_publications(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best hits, from a written index of titles and abstracts, for each of the articles' own keywords."""
+    index = search.build_search_index(spark, table_path(folder, PUBLICATIONS), new_folder(spark, "index"))
+    return search.answer_searches(index, publications(spark, folder).selectExpr("explode(keywords) AS search"))

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bibliomill.operators import backfill, geocoding
+from bibliomill.plans import enrich
 from bibliomill.queries.inputs import publications
-from bibliomill.sources.tables import read_table
+from bibliomill.sources.scratch import new_folder
+from bibliomill.sources.store import PUBLICATIONS
+from bibliomill.sources.tables import read_table, table_path
 
 
 def fill_location(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,3 +42,11 @@ def fill_journal_ranks(spark: SparkSession, folder: str) -> DataFrame:
 def locate_by_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """The country and city of publications that have only coordinates."""
     return geocoding.locate_by_coordinates(publications(spark, folder), read_table(spark, folder, "locations"))
+
+
+def backfill_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Each publication's location and metrics in the enriched copy of the store, and where each value came from."""
+    inputs = (table_path(folder, name) for name in (PUBLICATIONS, "locations", "journal_ranks"))
+    copy = enrich.backfill_store(spark, *inputs, new_folder(spark, "enriched"), placeholders=True)
+    filled = (*backfill.LOCATION_COLUMNS, "quartile", "impact_factor", "citations")
+    return copy.read(PUBLICATIONS).select("ingest_seq", *filled, *backfill.ORIGIN_COLUMNS)

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bibliomill.operators import reports
+from bibliomill.functions.records import scraped_since
+from bibliomill.operators import editions, reports
 from bibliomill.plans import publish
-from bibliomill.queries.inputs import base_rows, publications
+from bibliomill.queries.inputs import LAST_MONTH, base_rows, publications
 from bibliomill.session import run_together
 from bibliomill.sources import json_files
-from bibliomill.sources.scratch import new_folder
+from bibliomill.sources.scratch import new_folder, stage
 from bibliomill.sources.store import PUBLICATIONS
 from bibliomill.sources.tables import read_table, table_path
 
@@ -85,6 +86,15 @@ def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     return publish.dataset_totals(published)
 
 
+def republish_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """How each entry that the dashboard reads has moved since the edition that lacked the last month."""
+    output = new_folder(spark, "dashboard")
+    publish.write_reports(publications(spark, folder).where(~scraped_since(LAST_MONTH)), output)
+    earlier = stage(editions.read_edition(spark, output), "edition").df
+    publish.republish_dashboard(spark, table_path(folder, PUBLICATIONS), output)
+    return editions.edition_changes(editions.read_edition(spark, output), earlier)
+
+
 def write_json_records(spark: SparkSession, folder: str) -> DataFrame:
     """The report by year and keyword, as read back from the one JSON array that the dashboard loads."""
     report, path = temporal_evolution(spark, folder), f"{new_folder(spark, 'report')}/temporal_evolution.json"

@@ -1,18 +1,23 @@
 """Queries that write, copy, update and check the store."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliomill.functions.records import scraped_since
 from bibliomill.operators import audit
+from bibliomill.operators.skew import lookup
 from bibliomill.operators.validation import QUALITY_FLAGS
-from bibliomill.plans import maintenance
+from bibliomill.plans import compact, maintenance, purge
 from bibliomill.plans.ingest import FEED
+from bibliomill.plans.warehouse import load_star
 from bibliomill.queries.inputs import LAST_MONTH, publications, scratch_store
 from bibliomill.sources import store
 from bibliomill.sources.scratch import new_folder
 from bibliomill.sources.store import PUBLICATIONS
 from bibliomill.sources.tables import table_path
+from bibliomill.warehouse.star import AUTHOR, BRIDGE, FACT
 
 
 def read_publications(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +59,50 @@ def restore_store(spark: SparkSession, folder: str) -> DataFrame:
     return restored.read(PUBLICATIONS)
 
 
+def start_store_from_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dumped document's id beside the publication that it became in a store started from the dumps."""
+    started = maintenance.restore_store(spark, table_path(folder, "store_dump"), new_folder(spark, "store"), "parquet")
+    stored = started.read(PUBLICATIONS)
+    return stored.join(started.read(maintenance.DOCUMENT_NUMBERS), "ingest_seq").select("doc_id", *stored.columns)
+
+
+def compact_store(spark: SparkSession, folder: str) -> DataFrame:
+    """A store of weekly appends after its compaction, with the number of files of each row's year before and after."""
+    weekly = store.create_weekly_store(publications(spark, folder), new_folder(spark, "store"))
+    compacted = compact.compact_store(spark, weekly.root)
+    rows = compacted.store.read(PUBLICATIONS)
+    counted = lookup(rows, compacted.report, ["year"], nulls_match=True)
+    return counted.select(*rows.columns, "files_before", "files_after")
+
+
+def purge_store_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each publication in the store and its star after the duplicates were purged from both."""
+    location = scratch_store(spark, folder)
+    before = load_star(spark, location, new_folder(spark, "warehouse"))
+    after = purge.purge_duplicates(spark, location, before.root)
+    dropped = before.read(AUTHOR.table).join(after.warehouse.read(AUTHOR.table), AUTHOR.id, "left_anti")
+    lost_links = lookup(before.read(BRIDGE), dropped.select(AUTHOR.id), [AUTHOR.id], "left_semi")
+    traces = [
+        after.store.read(PUBLICATIONS).selectExpr("ingest_seq", "true AS stored", "bigint(NULL) AS duplicate_of"),
+        after.warehouse.read(FACT).selectExpr("pub_id AS ingest_seq", "true AS fact"),
+        after.warehouse.read(BRIDGE).selectExpr("pub_id AS ingest_seq", "true AS link"),
+        lost_links.selectExpr("pub_id AS ingest_seq", "true AS lost_link"),
+    ]
+    if store.PURGED in after.store.tables:
+        traces.append(after.store.read(store.PURGED).select("ingest_seq", "duplicate_of"))
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), traces)
+        .groupBy("ingest_seq")
+        .agg(
+            F.expr("max(duplicate_of) AS duplicate_of"),
+            F.expr("count(stored) > 0 AS in_store"),
+            F.expr("count(fact) > 0 AS in_star"),
+            F.expr("count(link) AS author_links"),
+            F.expr("count(lost_link) AS authors_dropped"),
+        )
+    )
+
+
 def merge_citation_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Each publication's citations before and after the counts of later sightings were merged into the store."""
     merged = maintenance.merge_citation_updates(spark, table_path(folder, FEED), scratch_store(spark, folder))

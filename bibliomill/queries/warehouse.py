@@ -14,10 +14,8 @@ from bibliomill.sources.tables import table_path
 from bibliomill.sources.versions import Draft, open_version, replace_tables
 from bibliomill.warehouse import questions, star
 
-_DESCRIBED = (
-    "title", "time_id", "geo_id", "topic_id", "source_id", "year", "country", "city", "latitude", "longitude",
-    "keyword", "source", "publication_count",
-)
+_MEMBERS = ("year", "country", "city", "latitude", "longitude", "keyword", "source")
+_DESCRIBED = ("title", "time_id", "geo_id", "topic_id", "source_id", *_MEMBERS, "publication_count")
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,6 +93,26 @@ def load_star_from_details(spark: SparkSession, folder: str) -> DataFrame:
     return _facts_with_authors(jobs.read_star(loaded)).select(*_DESCRIBED, "authors")
 
 
+def export_to_star(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts, with members, authors and flagged placeholder metrics, of the star rebuilt from the detail export."""
+    locations = table_path(folder, PUBLICATIONS), new_folder(spark, "export"), new_folder(spark, "warehouse")
+    facts = _facts_with_authors(jobs.read_star(jobs.export_to_star(spark, *locations, placeholders=True)))
+    measures = ("publication_count", *star.METRICS, jobs.METRICS_IMPUTED)
+    return facts.select("pub_id", "title", *_MEMBERS, *measures, "authors")
+
+
+def consolidate_star(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts, with origin, members and authors, of one star for the export files and the store together."""
+    inputs = [table_path(folder, "export_files")], table_path(folder, PUBLICATIONS)
+    facts = _facts_with_authors(jobs.read_star(jobs.consolidate_star(spark, *inputs, new_folder(spark, "warehouse"))))
+    origin = (
+        "if(file_id IS NULL, 'store', 'export') AS origin",
+        "coalesce(file_id, pub_id) AS origin_id",
+        "coalesce(position, 0) AS position",
+    )
+    return facts.selectExpr(*origin, "pub_id", "geo_id", "title", *_MEMBERS, *star.METRICS, "authors")
+
+
 def merge_star_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Every member of the star after its history was loaded and the latest weeks were merged in."""
     warehouse = new_folder(spark, "warehouse")

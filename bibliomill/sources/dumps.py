@@ -13,6 +13,7 @@ from bibliomill.functions.json_values import (
     json_int,
     json_member,
     json_number,
+    json_strings,
     json_text,
     json_texts,
     parse_whole,
@@ -20,6 +21,7 @@ from bibliomill.functions.json_values import (
 from bibliomill.functions.numbers import INTEGER
 from bibliomill.schemas import PUBLICATION_FIELDS
 from bibliomill.session import switched_on
+from bibliomill.sources import files
 from bibliomill.sources.scratch import stage
 from bibliomill.sources.tables import scan, spread
 from bibliomill.sources.text_files import read_text_files
@@ -44,23 +46,24 @@ def _date(value: Column) -> Column:
     return iso_time_in_utc(json_text(json_member(value, "$date")))
 
 
-# How a field of each type is read. The JSON types of numbers and lists varied over the life of the dumped store.
+# How a field of each type is read, and the fields whose JSON type varied over the life of the dumped store.
 _READERS = {
     "string": json_text,
-    "int": _number_or_digits,
+    "int": json_int,
     "double": json_number,
     "boolean": json_boolean,
-    "array<string>": _list_or_text,
+    "array<string>": json_strings,
     "timestamp_ntz": _date,
 }
+_LENIENT_READERS = {"year": _number_or_digits, "citations": _number_or_digits, "authors": _list_or_text}
 
 
 def _parse(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    keys = {name: [name, _OLDER_NAMES[name]] if name in _OLDER_NAMES else [name] for name in fields}
-    declared = ", ".join(f"`{key}`: variant" for spellings in keys.values() for key in spellings)
+    keys = {name: _OLDER_NAMES.get(name, name) for name in fields}
+    declared = ", ".join(f"`{key}`: variant" for key in keys.values())
 
     def read(name: str) -> Column:
-        return F.coalesce(*(_READERS[PUBLICATION_FIELDS[name]](F.col("document")[key]) for key in keys[name]))
+        return _LENIENT_READERS.get(name, _READERS[PUBLICATION_FIELDS[name]])(F.col("document")[keys[name]])
 
     return (
         lines.withColumn("document", parse_whole("value", f"struct<_id: variant, {declared}>"))
@@ -70,17 +73,22 @@ def _parse(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def read_dump(spark: SparkSession, dump: str, format: str, fields: Sequence[str]) -> DataFrame:
-    """Read each line of dump files ('jsonl'), or of a table of such lines, into a ``doc_id`` and typed fields.
+def read_dump(spark: SparkSession, dumps: Sequence[str] | str, format: str, fields: Sequence[str]) -> DataFrame:
+    """Read each line of dump files ('jsonl'), or of one table of such lines, into a ``doc_id`` and typed fields.
 
     A line that is not one complete JSON object with an id has a null doc_id, and only such a line keeps its
-    ``doc_json``. Files count as later in the order of their names.
+    ``doc_json``. Files count as later in the order given, and within a folder in the order of their names.
     """
+    paths = [dumps] if isinstance(dumps, str) else list(dumps)
+    if missing := [path for path in paths if not files.exists(spark, path)]:
+        raise FileNotFoundError(", ".join(missing))
+    if format != "jsonl" and len(paths) != 1:
+        raise ValueError("give exactly one table of lines, since line ids order only the lines of one table")
     with switched_on(spark, REPEATED_KEYS):
         if format != "jsonl":
-            lines = spread(scan(spark, "store_dump", dump, format), "line_id").withColumnRenamed("doc_json", "value")
-            return stage(_parse(lines, fields), "dump").df
-        _, lines = read_text_files(spark, [dump], partial(_parse, fields=fields))
+            lines = spread(scan(spark, "store_dump", paths[0], format), "line_id")
+            return stage(_parse(lines.withColumnRenamed("doc_json", "value"), fields), "dump").df
+        _, lines = read_text_files(spark, paths, partial(_parse, fields=fields), as_given=True)
     return lines.withColumns({"dump_name": F.col("file_name"), "line_id": F.expr("shiftleft(file_id - 1, 40) + line")})
 
 
@@ -92,10 +100,11 @@ def latest_documents(parsed: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(
             F.expr("max(line_id) AS line_id"),
+            F.expr("min(line_id) AS first_line_id"),
             F.expr("count(*) AS versions"),
             F.expr(f"max_by(struct({', '.join(fields)}), line_id) AS latest"),
         )
-        .select("doc_id", "line_id", "versions", "latest.*")
+        .select("doc_id", "line_id", "first_line_id", "versions", "latest.*")
     )
 
 

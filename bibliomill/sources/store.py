@@ -1,8 +1,10 @@
 """The append-only publication store, laid out for lookups by year and keyword."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bibliomill.schemas import PUBLICATION_FIELDS, TABLES
@@ -12,9 +14,14 @@ from bibliomill.sources.versions import Draft, Table, Version, appended, open_ve
 
 PUBLICATIONS = "publications"
 
+# The rows that were removed as duplicates. Their arrival numbers are never given out again.
+PURGED = "purged"
+
 # The store's note of the last version that changed stored values, which those who follow its appends must know.
 REVISED_IN = "revised_in"
 
+_ROW_ORDER = ("year", "keyword", "ingest_seq")
+
 
 def create_store(spark: SparkSession, location: str, format: str = "parquet", adopt: str | None = None) -> Version:
     """Start a store. With ``adopt`` it begins with the publications in those files, which stay where they are."""
@@ -52,23 +59,60 @@ def read_publications(spark: SparkSession, location: str | None, format: str = "
     return scan(spark, PUBLICATIONS, location, format, **options)
 
 
-def write_publications(draft: Draft, publications: DataFrame, append: bool = True) -> None:
+def write_publications(
+    draft: Draft, publications: DataFrame, append: bool = True, extra: Sequence[str] = (), rebalance: bool = True
+) -> None:
     """Write publications into a draft of the store, one folder per year and sorted by keyword.
 
-    Rebalancing splits a busy year over many tasks and gathers quiet ones, so files come out evenly sized.
+    Rebalancing splits a busy year over many tasks and gathers quiet ones, so files come out evenly sized. Beyond the
+    declared fields, the rows keep only the ``extra`` columns and those that this store already has.
     """
     existing = draft.version.tables.get(PUBLICATIONS)
-    format = existing.format if existing else "parquet"
-    laid_out = (
-        publications.selectExpr(*PUBLICATION_FIELDS)
-        .hint("rebalance", "year")
-        .sortWithinPartitions("year", "keyword", "ingest_seq")
-    )
+    format, known = (existing.format, StructType.fromJson(existing.schema).names) if existing else ("parquet", [])
+    columns = dict.fromkeys([*PUBLICATION_FIELDS, *extra, *(name for name in known if name in publications.columns)])
+    rows = publications.selectExpr(*columns)
+    laid_out = (rows.hint("rebalance", "year") if rebalance else rows).sortWithinPartitions(*_ROW_ORDER)
     draft.write(PUBLICATIONS, laid_out, append, format, format_options(format), partition_by=["year"])
 
 
+def folder_of_row() -> Column:
+    """In a scan of the store, the folder of one load and year that a row lies in. Empty for adopted files."""
+    return F.regexp_extract(F.input_file_name(), f"/({PUBLICATIONS}/load=[^/]+/year=[^/]+)/[^/]+$", 1)
+
+
+def take_for_revision(draft: Draft, folders: Iterable[str]) -> DataFrame:
+    """Take the parts with the given ``folder_of_row`` values out of a draft, and return their rows to write anew."""
+    store, table = draft.version, draft.version.tables[PUBLICATIONS]
+    # A part is a whole load or, after a compaction, one year of it.
+    parts = set(table.parts)
+    touched = {folder if folder in parts else folder.rpartition("/")[0] for folder in folders}
+    adopted = table.adopted if touched - parts else None
+    outdated = replace(table, parts=[part for part in table.parts if part in touched], adopted=adopted)
+    untouched = [part for part in table.parts if part not in touched]
+    store.tables[PUBLICATIONS] = replace(table, parts=untouched, adopted=None if adopted else table.adopted)
+    store.notes[REVISED_IN] = store.number
+    return replace(store, tables={PUBLICATIONS: outdated}).read(PUBLICATIONS)
+
+
 def append_publications(publications: DataFrame, location: str) -> Version:
     """Append the rows to the store as they are. Stored rows are never updated, merged or dropped."""
     draft = Draft(open_version(publications.sparkSession, location))
     write_publications(draft, publications)
     return draft.publish()
+
+
+def create_weekly_store(publications: DataFrame, location: str) -> Version:
+    """Start a store with one append for each week, Monday to Sunday, in which the publications were scraped.
+
+    All weeks are written in one pass, each into files of its own, and are then published in order.
+    """
+    store = create_store(publications.sparkSession, location)
+    prefix = Draft(store).new_part(PUBLICATIONS).partition("=")[2]
+    rows = publications.selectExpr(*PUBLICATION_FIELDS, f"'{prefix}-' || string(trunc(date(scraped_at), 'week')) load")
+    laid_out = rows.hint("rebalance", "load", "year").sortWithinPartitions("load", *_ROW_ORDER)
+    laid_out.write.parquet(f"{store.root}/{PUBLICATIONS}", partitionBy=["load", "year"])
+    for (load,) in sorted(rows.select("load").distinct().collect()):
+        draft, table = Draft(store), store.tables[PUBLICATIONS]
+        draft.version.tables[PUBLICATIONS] = replace(table, parts=[*table.parts, f"{PUBLICATIONS}/load={load}"])
+        store = draft.publish()
+    return store

@@ -1,6 +1,7 @@
 """Text files, numbered in the order of their names. Their content is parsed in the scan and never shuffled as text."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,20 +17,35 @@ def _comparable(uri: str) -> Column:
     return F.regexp_replace(uri, ":///", ":/").alias("file_name")
 
 
+def _first_mentions(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """For each ``file_name``, the place of the first of the paths that covers it, as ``mention``."""
+    listings = (files.input_files(spark.read.text(path, recursiveFileLookup=True)) for path in paths)
+    placed = (names.select(_comparable("file_name"), F.lit(n).alias("mention")) for n, names in enumerate(listings))
+    return reduce(DataFrame.union, placed).groupBy("file_name").agg(F.min("mention").alias("mention"))
+
+
 def read_text_files(
-    spark: SparkSession, paths: Sequence[str], parse: Callable[[DataFrame], DataFrame], whole: bool = False
+    spark: SparkSession,
+    paths: Sequence[str],
+    parse: Callable[[DataFrame], DataFrame],
+    whole: bool = False,
+    as_given: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """The ``file_id`` and ``file_name`` of the files at the paths, missing and empty ones too, and their parsed lines.
 
     ``parse`` replaces the column ``value``, which is a line or the ``whole`` file, and keeps the others. Each of its
     rows then gets the ``file_id`` and the number of its ``line``. Unless it is read whole, a large file is split.
+    With ``as_given`` the order of the paths counts before that of the names.
     """
     present = [path for path in paths if files.exists(spark, path)]
     texts = spark.read.text(present, wholetext=whole, recursiveFileLookup=True)
     missing = spark.range(1).select(F.explode(F.lit(sorted({*paths} - {*present})).cast("array<string>")))
     # Spark gives no row for a file without content, so the names come from its listing and not from its rows.
     listed = files.input_files(texts).select(_comparable("file_name")).union(missing)
-    names = number_rows(listed, ["file_name"], "file_id", start=1)
+    order = ["file_name"]
+    if as_given and len(present) > 1:
+        listed, order = listed.join(_first_mentions(spark, present), "file_name", "left"), ["mention", *order]
+    names = number_rows(listed, order, "file_id", start=1).drop("mention")
 
     place = [F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_place")]
     parsed = stage(parse(texts.select("value", _comparable("_metadata.file_path"), *place)), "lines").df

@@ -147,6 +147,15 @@ def build_author_bridge(rows: DataFrame, authors: DataFrame) -> DataFrame:
     return lookup(_mentions(rows), authors, ["author"]).select("pub_id", "author_id")
 
 
+def members_in_use(star: Star) -> dict[str, DataFrame]:
+    """The star's dimensions without the members that no fact or author link refers to."""
+    users = {dimension: BRIDGE if dimension is AUTHOR else FACT for dimension in DIMENSIONS if dimension.table in star}
+    return {
+        dimension.table: star[dimension.table].join(star[user].select(dimension.id).distinct(), dimension.id, "semi")
+        for dimension, user in users.items()
+    }
+
+
 def build_warehouse(
     rows: DataFrame,
     authors: bool = True,

@@ -23,4 +23,5 @@ def test_empty_tables_give_only_summaries(spark, tmp_path):
     with ThreadPoolExecutor(4) as pool:
         sizes = dict(zip(queries, pool.map(lambda query: len(query(spark, folder).collect()), queries.values())))
     summaries = {"row_counts": 1, "global_stats": 1, "publish_reports": 11, "check_integrity": 7}
+    summaries |= {"republish_dashboard": 1}
     assert {name: size for name, size in sizes.items() if size} == summaries

@@ -1,5 +1,6 @@
 """The store, its dumps, and publishing tables as one step."""
 
+import hashlib
 import json
 import re
 from datetime import UTC, datetime
@@ -13,6 +14,7 @@ from pyspark.errors import AnalysisException
 
 from bibliomill.plans import maintenance
 from bibliomill.plans.publish import publish_reports
+from bibliomill.schemas import PUBLICATION_FIELDS
 from bibliomill.sources.compaction import merge_small_parts
 from bibliomill.sources.json_files import export_jsonl
 from bibliomill.sources.scratch import new_folder, scratch_scope, stage
@@ -144,13 +146,53 @@ def test_restore_dump(spark, folder, tmp_path, result):
 def test_restored_store_has_every_document_once(folder, result):
     lines = sorted(read_rows(folder, "store_dump"), key=itemgetter("line_id"))
     documents = {row["doc_id"]: row for row in map(restored, lines) if row["doc_id"] is not None}
-    assert_rows(result.select("title", "year", "country", "authors", "scraped_at"), documents.values())
-    assert sorted(row["ingest_seq"] for row in rows_of(result)) == list(range(1, len(documents) + 1))
+    complete = [row for row in documents.values() if None not in (row["title"], row["source"])]
+    assert_rows(result.select("title", "year", "country", "authors", "scraped_at"), complete)
+    assert sorted(row["ingest_seq"] for row in rows_of(result)) == list(range(1, len(complete) + 1))
+
+
+def strictly_typed(value, kind):
+    if kind == "array<string>":
+        return value if type(value) is list and all(isinstance(entry, str | None) for entry in value) else None
+    if kind == "double":
+        return float(value) if type(value) in (int, float) else None
+    if kind == "int":
+        return plain.int32(value)
+    return value if type(value) is {"string": str, "boolean": bool}.get(kind) else None
+
+
+@pytest.mark.query("start_store_from_dump")
+def test_started_store_has_the_last_versions_in_the_order_of_the_first(folder, result):
+    lines = sorted(read_rows(folder, "store_dump"), key=itemgetter("line_id"))
+    documents = {row["doc_id"]: row for row in map(restored, lines) if row["doc_id"] is not None}
+    keys, expected = {"cited_dois": "references", "page_count": "pages", "lang": "language"}, []
+    for row in (row for row in documents.values() if None not in (row["title"], row["source"])):
+        dumped = json.loads(row["doc_json"])
+        typed = {n: strictly_typed(dumped.get(keys.get(n, n)), kind) for n, kind in PUBLICATION_FIELDS.items()}
+        doi = row["doi"] or f"local:{hashlib.md5(row['title'].encode()).hexdigest()}"
+        expected.append(typed | row | {"doi": doi, "ingest_seq": len(expected) + 1})
+    assert result.columns == ["doc_id", *PUBLICATION_FIELDS]
+    assert_rows(result, expected)
+
+
+def test_dump_files_count_in_the_order_given(spark, tmp_path):
+    def dump(name, **documents):
+        lines = (json.dumps({"_id": {"$oid": key}, "title": key, **fields}) for key, fields in documents.items())
+        (tmp_path / name).write_text("\n".join(lines))
+        return str(tmp_path / name)
+
+    older = dump("october.jsonl", b={"source": "Old"}, c={"source": "Old"})
+    newer = dump("november.jsonl", a={"source": "New"}, b={"source": "New", "pages": "12", "keywords": [1]}, c={})
+    store = maintenance.restore_store(spark, [older, newer], create_store(spark, f"{tmp_path}/store").root)
+    stored = store.read("publications").select("ingest_seq", "title", "source", "page_count", "keywords")
+    assert sorted(stored.collect()) == [(1, "b", "New", None, None), (2, "a", "New", None, None)]
+    assert sorted(store.read(maintenance.DOCUMENT_NUMBERS).collect()) == [("a", 2), ("b", 1)]
+    assert [row.doc_id for row in store.read("incomplete_documents").collect()] == ["c"]
 
 
 def test_dump_files_become_a_store_with_all_fields(spark, tmp_path):
     def line(doc_id, day, **fields):
-        stamps = {"_id": {"$oid": doc_id}, "scraped_at": {"$date": f"2025-11-{day}T00:00:00Z"}}
+        stamps = {"_id": {"$oid": doc_id}, "scraped_at": {"$date": f"2025-11-{day}T00:00:00Z"}, "source": "Index"}
         return json.dumps({**stamps, "title": f"Work {doc_id}", "year": 2020, "country": "Aland", **fields}) + "\n"
 
     details = {"references": ["10.1/x"], "pages": 12, "language": "fr", "open_access": True, "latitude": 1.5}
@@ -159,8 +201,8 @@ def test_dump_files_become_a_store_with_all_fields(spark, tmp_path):
     (dumps / "1.jsonl").write_text(line("a", 20, citations=1) + line("b", 10, doi="10.1/b") + '{"_id": {"$o')
     (dumps / "2.jsonl").write_text(line("a", 20, citations="7", **details))
     store = maintenance.restore_store(spark, str(dumps), str(tmp_path / "store"))
-    b, a = read_publications(spark, store.root).orderBy("ingest_seq").collect()
-    assert (b.ingest_seq, b.doi, a.ingest_seq, a.doi[:6], a.citations) == (1, "10.1/b", 2, "local:", 7)
+    a, b = read_publications(spark, store.root).orderBy("ingest_seq").collect()
+    assert (b.ingest_seq, b.doi, a.ingest_seq, a.doi[:6], a.citations) == (2, "10.1/b", 1, "local:", 7)
     assert [a.cited_dois, a.page_count, a.lang, a.open_access, a.latitude] == list(details.values())
     assert [row.line_id for row in store.read("unusable_lines").collect()] == [3]
     assert publish_reports(spark, store.root, str(tmp_path / "reports")).notes["stats"]["total"] == 2
