@@ -74,6 +74,61 @@ def test_star_from_exports(exported, result):
     assert_facts(result, expected)
 
 
+@pytest.mark.query("consolidate_star")
+def test_exports_and_store_share_one_star(exported, facts, result):
+    from_exports = [
+        row
+        | dict.fromkeys(star.METRICS)
+        | {"origin": "export", "origin_id": row["file_id"], "authors": sorted(plain.named_authors(row))}
+        for row in exported
+        if row["year"] is not None
+    ]
+    from_store = [row | {"origin": "store", "origin_id": row["ingest_seq"], "position": 0} for row in facts]
+    assert_rows(result.drop("pub_id", "geo_id"), plain.with_first_coordinates(from_exports + from_store))
+    rows = rows_of(result)
+    assert_ids_follow(rows, "geo_id", "country", "city")
+    assert_ids_follow(rows, "pub_id", "origin", "origin_id", "position")
+
+
+def test_consolidated_star_has_each_author_once_and_takes_no_row_twice(spark, tmp_path):
+    (tmp_path / "export.json").write_text('[{"year": 2020, "authors": ["Both"]}]')
+    store = write_table(tmp_path / "store.parquet", "publications", [publication(1, authors=["Both"])])
+    loaded = jobs.consolidate_star(spark, [f"{tmp_path}/export.json"], store, f"{tmp_path}/star", "json")
+    assert (loaded.notes["facts"], loaded.read("dim_author").count(), loaded.read(star.BRIDGE).count()) == (2, 1, 2)
+    assert jobs.merge_star(spark, store, loaded.root).number == loaded.number
+
+
+@pytest.mark.query("export_to_star")
+def test_star_from_the_detail_export_has_flagged_placeholders(facts, result):
+    flagged = {"latitude": 0.0, "longitude": 0.0, "metrics_imputed": True}
+    assert_rows(result.drop("pub_id", *star.METRICS), [fact | flagged for fact in facts])
+    rows = rows_of(result)
+    assert len({row["pub_id"] for row in rows}) == len(rows)
+    ranges = {"Q1": (50, 500, 3, 10), "Q2": (20, 100, 1.5, 4), "Q3": (0, 30, 0.1, 2), "Q4": (0, 30, 0.1, 2)}
+    for quartile, drawn in plain.grouped(rows, itemgetter("quartile")).items():
+        fewest, most, lowest, highest = ranges[quartile]
+        assert all(fewest <= row["citations"] <= most and lowest <= row["impact_factor"] <= highest for row in drawn)
+        assert len(drawn) / len(rows) == pytest.approx(1 / 3 if quartile < "Q3" else 1 / 6, abs=2 / len(rows) ** 0.5)
+
+
+def test_details_load_alike_however_they_are_cut_and_not_at_all_when_damaged(spark, tmp_path):
+    def load(name, *parts):
+        (tmp_path / name / "global_data").mkdir(parents=True)
+        for number, lines in enumerate(parts):
+            (tmp_path / name / "global_data" / f"{number}.json").write_text("\n".join(lines))
+        loaded = jobs.load_details(spark, f"{tmp_path}/{name}", f"{tmp_path}/star", placeholders=True)
+        assert loaded.notes["exported"] == loaded.notes["facts"] == 4
+        return sorted(loaded.read(star.FACT).drop("file_id", "position").collect())
+
+    lines = [json.dumps({"title": title, "year": 2020}) for title in "abca"]
+    assert load("whole", lines) == load("cut", lines[2:], lines[:2])
+    # The cut-off line and the undated record are made up for the test.
+    for name, parts in {"damaged": [lines, ['{"title": "d']], "undated": [lines, ["{}"]], "lost": []}.items():
+        with pytest.raises(jobs.ExportError):
+            load(name, *parts)
+    assert open_version(spark, f"{tmp_path}/star").number == 2
+
+
 def test_star_from_json_files_reports_what_it_left_out(spark, tmp_path):
     # The cut-off file is made up for the test.
     good = '[{"title": "Tïtle", "year": 2020},\n {"title": "Undated"}]'
