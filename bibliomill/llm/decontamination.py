@@ -7,6 +7,10 @@ weighted Jaccard similarity of the item and the document's shingles decides. Cas
 Items of similar length share a window size, up to a fifth below their own, and are indexed by their first and their
 last window. So a benchmark needs a handful of window sizes and not one for each length.
 
+A fingerprint ignores the weights and is near only by likelihood, so each place of an item's anchors is a candidate too.
+The anchors are its heaviest shingles, as many as no leak can do without (the prefix filter of Chaudhuri, Ganti and
+Kaushik, ICDE 2006). Thus every passage that meets the rule is verified.
+
 The benchmark goes to the executors in blocks of bounded size, and the corpus is scanned once for each. With one block,
 which holds some thousands of items, nothing of the corpus is shuffled.
 """
@@ -15,7 +19,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +40,12 @@ LEAKS = "array<struct<similarity: double, item_id: bigint, start: bigint, stop:
 _PLACES_AT_ONCE = 4_096
 _QUERIES_AT_ONCE = 2**15
 
+# A table of this many leading bits of the anchors spares nearly all shingles the binary search.
+_ANCHOR_BITS = 20
+
+# Similarities are rounded to nine digits, so every bound on them allows this much.
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -43,8 +53,9 @@ class LeakRule:
 
     A passage leaks an item if their shingles of ``shingle_words`` have a weighted Jaccard similarity of at least
     ``min_similarity``. A shingle weighs log(1 + items / items that have it), so a template that items share counts
-    little. Only passages near a window within ``radius`` bits of the item are examined: an unchanged copy is at
-    distance 0, and one at similarity 0.8 at about 10. A block of the benchmark has about ``block_shingles``.
+    little; one that the item lacks weighs log(1 + items). Passages are examined around the item's anchors and around
+    windows within ``radius`` bits of it, and none that leaks is missed at any radius. A block of the benchmark has
+    about ``block_shingles``.
     """
 
     shingle_words: int = 5
@@ -87,6 +98,28 @@ def window_fingerprints(shingles: np.ndarray, sizes: list[int]) -> list[np.ndarr
     return fingerprints
 
 
+class _AnchorIndex:
+    """Each item's heaviest shingles, so many that the others hold less than ``min_similarity`` of its weight."""
+
+    def __init__(self, shingles: np.ndarray, weights: np.ndarray, bounds: np.ndarray, min_similarity: float):
+        chosen = []
+        for start, stop in pairwise(bounds.tolist()):
+            lightest_first = start + np.argsort(weights[start:stop], kind="stable")
+            held = weights[lightest_first].cumsum()
+            chosen.append(lightest_first[held >= (min_similarity - _ROUNDING) * held[-1]])
+        places = np.concatenate(chosen)
+        places = places[np.argsort(shingles[places])]
+        self._anchors, self._items = shingles[places], np.searchsorted(bounds, places, "right") - 1
+        self._occupied = np.zeros(2**_ANCHOR_BITS, bool)
+        self._occupied[self._anchors >> (64 - _ANCHOR_BITS)] = True
+
+    def search(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of a shingle and the number of an item, for every item that the shingle is an anchor of."""
+        places = np.flatnonzero(self._occupied[shingles >> (64 - _ANCHOR_BITS)])
+        first, stop = (np.searchsorted(self._anchors, shingles[places], side) for side in ("left", "right"))
+        return places.repeat(stop - first), self._items[ranges(first, stop - first)]
+
+
 class _ItemIndex:
     """One block of the benchmark, ready to be searched."""
 
@@ -103,10 +136,15 @@ class _ItemIndex:
             fingerprints = majority_bits(self._shingles[ranges(starts, lengths)], bounds_of(lengths))
             owner = np.searchsorted(self._bounds, starts, "right") - 1
             self._by_size[size] = HammingIndex(fingerprints, rule.radius), owner
+        self._anchors = _AnchorIndex(self._shingles, self._weights, self._bounds, rule.min_similarity)
 
     def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], set[int]]:
-        """For a text and an item, the places of the windows that are near. A text below a window's size is one."""
+        """For a text and an item, the places of anchors and of near windows. A text below a window's size is one."""
         lengths, near = np.diff(bounds), defaultdict(set)
+        places, items = self._anchors.search(shingles)
+        rows = np.searchsorted(bounds, places, "right") - 1
+        for row, item, place in zip(rows.tolist(), items.tolist(), places.tolist()):
+            near[row, item].add(place)
         short = np.flatnonzero((lengths > 0) & (lengths < max(self._by_size)))
         wholes = majority_bits(shingles[ranges(bounds[short], lengths[short])], bounds_of(lengths[short]))
         for size, (index, owner) in self._by_size.items():
@@ -125,9 +163,19 @@ class _ItemIndex:
                         near[row, item].add(place)
         return near
 
+    def _longest_leak(self, item: int) -> int:
+        """The most shingles that a leak can have: the item's own, and as many of its lightest as may be surplus."""
+        weights = self._weights[slice(*self._bounds[item : item + 2])]
+        surplus = weights.sum() * (1 / max(self._rule.min_similarity - _ROUNDING, _ROUNDING) - 1)
+        return len(weights) + int(surplus / weights.min())
+
     def _best_passage(self, item: int, region: np.ndarray) -> tuple[float, int, int]:
-        """The highest exact similarity of the item and a stretch of the region, and where that starts and stops."""
+        """The exact similarity, start and stop of the region's best leak; without one, a similarity below the rule."""
         own = slice(*self._bounds[item : item + 2])
+        in_order = np.sort(region)
+        occurs = in_order.take(np.searchsorted(in_order, self._shingles[own]), mode="clip") == self._shingles[own]
+        if self._weights[own] @ occurs < (self._rule.min_similarity - _ROUNDING) * self._weights[own].sum():
+            return 0.0, 0, 0
         wanted = Counter(self._shingles[own].tolist())
         weight = dict(zip(self._shingles[own].tolist(), self._weights[own].tolist()))
         shingles, total, best = region.tolist(), float(self._weights[own].sum()), (0.0, 0, 0)
@@ -145,7 +193,7 @@ class _ItemIndex:
                         best = similarity, start, stop
                 else:
                     surplus += weight.get(shingle, self._unknown_weight)
-                    if total / (total + surplus) < self._rule.min_similarity - 1e-9:
+                    if total / (total + surplus) < self._rule.min_similarity - _ROUNDING:
                         break
             if best[0] == 1:
                 break
@@ -156,11 +204,11 @@ class _ItemIndex:
         shingles, bounds = _shingles(texts, self._rule.shingle_words)
         leaks = [[] for _ in range(len(texts))]
         for (row, item), places in self._candidates(shingles, bounds).items():
-            length, best, examined = self._bounds[item + 1] - self._bounds[item], (0.0,), -1
+            length, best, examined = self._longest_leak(item), (0.0,), -1
             for place in sorted(places):
                 if place >= examined and best[0] < 1:
                     low, examined = max(place - length, bounds[row]), place + length
-                    region = shingles[low : min(place + 3 * length, bounds[row + 1])]
+                    region = shingles[low : min(place + 2 * length, bounds[row + 1])]
                     similarity, start, stop = self._best_passage(item, region)
                     if similarity > best[0]:
                         before = low - bounds[row]

@@ -1,6 +1,8 @@
 """Benchmark decontamination against exhaustive search."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -20,6 +22,33 @@ def jaccard(a, b):
     return len(a & b) / len(a | b)
 
 
+def exhaustive_leaks(texts, items):
+    """The best weighted similarity of each text and item, over all stretches of the text, where it reaches 0.8."""
+    texts, items = ([list(zip(*(text[n:] for n in range(5)))) for text in group] for group in (texts, items))
+    having, leaks = Counter(shingle for item in items for shingle in set(item)), {}
+    for item_id, wanted in enumerate(map(Counter, items)):
+        weight = {shingle: math.log1p(len(items) / having[shingle]) for shingle in wanted}
+        total = sum(map(weight.get, wanted.elements()))
+        for doc_id, text in enumerate(texts):
+            for start in (place for place, shingle in enumerate(text) if shingle in wanted):
+                seen, shared, union = Counter(), 0, total
+                for shingle in text[start:]:
+                    seen[shingle] += 1
+                    if seen[shingle] <= wanted[shingle]:
+                        shared += weight[shingle]
+                    else:
+                        union += weight.get(shingle, math.log1p(len(items)))
+                    if round(shared / union, 9) >= 0.8:
+                        leaks[doc_id, item_id] = max(leaks.get((doc_id, item_id), 0), shared / union)
+    return leaks
+
+
+def found_leaks(spark, texts, items):
+    rows, listed = (list(enumerate(map(" ".join, group))) for group in (texts, items))
+    found = tuples(find_leaks(documents(spark, rows), benchmark(spark, listed)))
+    return {(doc_id, leak["item_id"]): leak["similarity"] for doc_id, leaks in found for leak in leaks}
+
+
 @pytest.mark.parametrize("radius", [0, 3, 7, 11])
 def test_index_returns_exactly_the_fingerprints_within_the_radius(radius):
     rng = random.Random(radius)
@@ -84,6 +113,16 @@ def test_template_that_all_items_share_is_no_leak(spark):
     assert found[1] == [] and [leak["item_id"] for leak in found[2]] == [7]
 
 
+def test_questions_quoted_without_their_template_leak(spark):
+    # The benchmark and the documents that quote it are made up for the test.
+    rng = random.Random(6)
+    template, questions = words(rng, 25), [words(rng, 40) for _ in range(200)]
+    items = [template + question for question in questions]
+    texts = [words(rng, rng.choice([0, 60])) + question + words(rng, rng.choice([0, 60])) for question in questions]
+    found, expected = found_leaks(spark, texts, items), exhaustive_leaks(texts, items)
+    assert len(found) == len(expected) == 200 and found == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("rule", [LeakRule(), LeakRule(block_shingles=4)], ids=["one block", "several blocks"])
 def test_odd_rows_and_items(spark, rule):
     rows = [*odd_rows(), (11, "He said:“WHAT is-the capital,\nof Atlantis?”Nobody knew.")]
