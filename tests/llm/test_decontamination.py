@@ -101,7 +101,7 @@ def test_edited_items_are_found_with_their_exact_similarity(spark, block_shingle
             assert exact >= max(0.8, due[doc_id]) - 1e-9
     assert all(found[doc_id] for doc_id, similarity in due.items() if similarity == 1)
     edited = [bool(found[doc_id]) for doc_id, similarity in due.items() if 0.8 <= similarity < 1]
-    assert len(edited) > 50 and np.mean(edited) >= 0.95
+    assert len(edited) > 50 and all(edited)
 
 
 def test_template_that_all_items_share_is_no_leak(spark):
@@ -123,6 +123,19 @@ def test_questions_quoted_without_their_template_leak(spark):
     assert len(found) == len(expected) == 200 and found == pytest.approx(expected)
 
 
+def test_no_copy_near_the_threshold_is_missed(spark):
+    # The items and their shortened or altered copies are made up for the test.
+    rng = random.Random(7)
+    items = [words(rng, count) for count in (15, 17, 21, 25, 31, 37, 45, 55) * 25]
+    copies = [item[: 4 + math.ceil(0.8 * (len(item) - 4))] for item in items]
+    for item in items:
+        place = rng.randrange(len(item))
+        copies.append(item[:place] + words(rng, 1) + item[place + 1 :])
+    texts = [words(rng, 30) + copy + words(rng, 30) for copy in copies]
+    found, expected = found_leaks(spark, texts, items), exhaustive_leaks(texts, items)
+    assert len(found) == len(expected) > 250 and found == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("rule", [LeakRule(), LeakRule(block_shingles=4)], ids=["one block", "several blocks"])
 def test_odd_rows_and_items(spark, rule):
     rows = [*odd_rows(), (11, "He said:“WHAT is-the capital,\nof Atlantis?”Nobody knew.")]
