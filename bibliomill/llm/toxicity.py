@@ -2,12 +2,15 @@
 
 A text is the set of its lower-case words and their stems, each hashed to 32 bits. Its log-odds of being toxic are
 
-    bias + sum of weight[i] + sum over pairs i < j of <factors[i], factors[j]> / n - log(1 + n / 32)
+    bias + sum of weight[i] + sum over pairs i < j of <factors[i], factors[j]> / n + near - log(1 + n / 32)
 
 for its n known terms. The pairs let two terms that are harmless apart, such as an insult and the name of a group, be
-toxic together. The weights are neither negative nor divided by n, so no amount of harmless text outweighs a slur. The
-last term only allows for the weak evidence that any long text gathers by chance. That holds for lengths that the
-model has seen, so a text beyond its longest example is scored passage by passage, and the worst passage counts.
+toxic together. Divided by n, one pair fades in a long text. So the pairs are also summed, undivided, within each of its
+short overlapping phrases, and ``near`` is the log of the mean of exp(sum), which the worst phrase dominates.
+
+The weights are neither negative nor divided by n, so no amount of harmless text outweighs a slur. The last term only
+allows for the weak evidence that any long text gathers by chance. That holds for lengths that the model has seen, so
+a text beyond its longest example is scored in overlapping passages, and the worst passage counts.
 """
 
 from dataclasses import dataclass
@@ -28,6 +31,9 @@ THRESHOLD = 0.7
 _STEM_LETTERS = 5
 _SHORT_TEXT = 32
 
+# Two words that are at most half this far apart always share a phrase.
+_PHRASE_WORDS = 16
+
 
 @dataclass(frozen=True)
 class ToxicityTraining:
@@ -67,11 +73,13 @@ class ToxicityModel:
 
         def toxicity(texts: pa.StringArray) -> pa.Array:
             words = split_terms(texts)
-            passages = np.maximum(-(-np.diff(words.bounds) // self.passage_words), 1)
-            starts = words.bounds[:-1].repeat(passages) + ranges(0, passages) * self.passage_words
-            features, bounds = _term_sets(words._replace(bounds=np.append(starts, len(words.codes))), self.terms)
-            chances, _ = _predict(self.bias, self.weights[features], self.factors[:, features], bounds)
-            return pa.array(np.maximum.reduceat(chances, bounds_of(passages)[:-1]))
+            within, word_bounds, passages = _overlapping(words.bounds, self.passage_words)
+            in_order = _places(_term_hashes(words), self.terms).take(words.codes[within], axis=0)
+            features, bounds = _term_sets(in_order, word_bounds)
+            phrase_features, phrase_bounds, phrases = _phrase_sets(in_order, word_bounds)
+            near, *_ = _near_pairs(self.factors.take(phrase_features, axis=1), phrase_bounds, phrases)
+            chances, _ = _predict(self.bias + near, self.weights[features], self.factors.take(features, axis=1), bounds)
+            return pa.array(np.maximum.reduceat(chances, passages[:-1]))
 
         return of_texts(toxicity, "double", text)
 
@@ -82,23 +90,54 @@ def _places(hashes: np.ndarray, terms: np.ndarray) -> np.ndarray:
     return np.where(terms[places] == hashes, places, -1) if len(terms) else places
 
 
-def _term_sets(words: Words, terms: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashed terms of each text or, if ``terms`` are given, its places among those."""
+def _term_hashes(words: Words) -> np.ndarray:
+    """A row for each word of the vocabulary, with its hash and that of its stem."""
     stems = pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS)
-    features = (np.stack([hash_strings(words.vocabulary), hash_strings(stems)]) >> 32).astype(np.int64)
-    if terms is not None:
-        features = _places(features, terms)
-    keys = (owners(words.bounds) << 32 | features[:, words.codes]).ravel()
+    return (np.stack([hash_strings(words.vocabulary), hash_strings(stems)], axis=1) >> 32).astype(np.int64)
+
+
+def _overlapping(bounds: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Cut texts into pieces that overlap by half: their words' places, their bounds, and the texts' among them."""
+    step = size // 2
+    counts = np.maximum(-(-(np.diff(bounds) - size) // step), 0) + 1
+    starts = bounds[:-1].repeat(counts) + ranges(0, counts) * step
+    lengths = np.minimum(bounds[1:].repeat(counts) - starts, size)
+    return ranges(starts, lengths), bounds_of(lengths), bounds_of(counts)
+
+
+def _term_sets(in_order: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms of each text, from a row of terms for each of its words. Negative ones are left out."""
+    keys = (owners(bounds)[:, None] << 32 | in_order).ravel()
     keys = np.sort(keys[keys >= 0])
     keys = keys[run_bounds(keys)[:-1]]
-    return keys.astype(np.uint32), np.searchsorted(keys, np.arange(len(words.bounds)) << 32)
+    return keys.astype(np.uint32), np.searchsorted(keys, np.arange(len(bounds)) << 32)
+
+
+def _phrase_sets(in_order: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct terms of each phrase, the bounds of the phrases, and those of the texts among the phrases."""
+    within, word_bounds, phrases = _overlapping(bounds, _PHRASE_WORDS)
+    return *_term_sets(in_order.take(within, axis=0), word_bounds), phrases
+
 
+def _pairs(factors: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each set's sum over pairs, which is (square of sums - sum of squares) / 2, and the sums of its factors."""
+    sums = row_sums(factors, bounds)
+    return ((sums**2).sum(axis=0) - row_sums((factors**2).sum(axis=0), bounds)) / 2, sums
 
-def _predict(bias: float, weights: np.ndarray, factors: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each text's probability, and the sums of its factors. The pairs are (square of sums - sum of squares) / 2."""
-    sizes, sums = np.diff(bounds), row_sums(factors, bounds)
-    pairs = (sums**2 - row_sums(factors**2, bounds)).sum(axis=0) / (2 * np.maximum(sizes, 1))
-    log_odds = bias + row_sums(weights, bounds) + pairs - np.log1p(sizes / _SHORT_TEXT)
+
+def _near_pairs(factors: np.ndarray, bounds: np.ndarray, phrases: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each text's soft maximum of its phrases' pairs, and for each phrase its share in that and its sums of factors."""
+    pairs, sums = _pairs(factors, bounds)
+    counts, worst = np.diff(phrases), np.maximum.reduceat(pairs, phrases[:-1])
+    odds = np.exp(pairs - worst.repeat(counts))
+    totals = row_sums(odds, phrases)
+    return worst + np.log(totals / counts), odds / totals.repeat(counts), sums
+
+
+def _predict(base: np.ndarray, weights: np.ndarray, factors: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each text's probability, once its terms are added to the log-odds ``base``, and the sums of its factors."""
+    sizes, (pairs, sums) = np.diff(bounds), _pairs(factors, bounds)
+    log_odds = base + row_sums(weights, bounds) + pairs / np.maximum(sizes, 1) - np.log1p(sizes / _SHORT_TEXT)
     return 1 / (1 + np.exp(-np.clip(log_odds, -35, 35))), sums
 
 
@@ -128,14 +167,26 @@ def _evidence(features: pa.ListArray, toxic: np.ndarray, terms: int) -> np.ndarr
     return np.clip((log_ratio - doubt) / 4, 0.15, 1) ** 2
 
 
+def _examples(texts: pa.StringArray) -> pa.StructArray:
+    """Each text's distinct hashed ``terms``, and ``in_order`` the places of each word and its stem among those."""
+    words = split_terms(texts)
+    keys = (owners(words.bounds)[:, None] << 32 | _term_hashes(words).take(words.codes, axis=0)).ravel()
+    distinct, places = np.unique(keys, return_inverse=True)
+    bounds = np.searchsorted(distinct, np.arange(len(words.bounds)) << 32)
+    in_order = to_lists((places - bounds[keys >> 32]).astype(np.int32), 2 * words.bounds)
+    return pa.StructArray.from_arrays([to_lists(distinct.astype(np.int32), bounds), in_order], ["terms", "in_order"])
+
+
 def _fit(sample: pa.Table, training: ToxicityTraining) -> dict[str, np.ndarray]:
     toxic = sample["toxic"].to_numpy()
     terms = _common_terms(sample["terms"], training.max_terms)
     places = pc.index_in(pc.list_flatten(sample["terms"]), pa.array(terms.view(np.int32)))
     unknown = pc.indices_nonzero(places.is_null()).to_numpy().astype(np.int64) if len(places) else []
     bounds = bounds_of(pc.list_value_length(sample["terms"]).to_numpy())
-    features, bounds = places.drop_null().to_numpy(), bounds - np.searchsorted(unknown, bounds)
-    scale = _evidence(to_lists(features, bounds), toxic, len(terms))
+    scale = _evidence(
+        to_lists(places.drop_null().to_numpy(), bounds - np.searchsorted(unknown, bounds)), toxic, len(terms)
+    )
+    features, orders = places.fill_null(-1).to_numpy(), [row.values.to_numpy() for row in sample["in_order"]]
 
     linear = FollowTheRegularisedLeader((len(terms),), training.rate, training.l1, training.l2)
     random = np.random.default_rng(training.seed)
@@ -144,18 +195,30 @@ def _fit(sample: pa.Table, training: ToxicityTraining) -> dict[str, np.ndarray]:
     bias, bias_squares = np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1)), 1.0
     for rows in mini_batches(len(toxic), training.batch_size, training.steps, training.seed):
         whole = bounds[rows + 1] - bounds[rows]
-        shown = np.flatnonzero(random.random(whole.sum()) >= training.dropout)
+        listed = features[ranges(bounds[rows], whole)]
+        known = np.flatnonzero(listed >= 0)
+        shown = known[random.random(len(known)) >= training.dropout]
         batch = np.searchsorted(shown, bounds_of(whole))
         sizes = np.diff(batch)
-        active, places = np.unique(features[ranges(bounds[rows], whole)[shown]], return_inverse=True)
+        active, places = np.unique(listed[shown], return_inverse=True)
+        visible = np.full(len(listed), -1)
+        visible[shown] = places
+        in_order = [visible[start:].take(orders[row]).reshape(-1, 2) for row, start in zip(rows, bounds_of(whole))]
+        word_bounds = bounds_of([len(text) for text in in_order])
+        phrase_places, phrase_bounds, phrases = _phrase_sets(np.concatenate(in_order), word_bounds)
+
         weights, own = linear.weights(active).clip(0), factors.take(active, axis=1)
         present = own.take(places, axis=1)
-        chances, sums = _predict(bias, (weights * scale[active])[places], present, batch)
+        near, shares, phrase_sums = _near_pairs(own.take(phrase_places, axis=1), phrase_bounds, phrases)
+        chances, sums = _predict(bias + near, (weights * scale[active])[places], present, batch)
         errors = chances - toxic[rows]
 
         linear.update(active, weights, np.bincount(places, errors.repeat(sizes), len(active)) * scale[active])
         pulls = (sums.repeat(sizes, axis=1) - present) * (errors / np.maximum(sizes, 1)).repeat(sizes)
         gradient = sum_by_feature(places, pulls, len(active)) + training.factor_decay * own
+        blame, phrase_sizes = shares * errors.repeat(np.diff(phrases)), np.diff(phrase_bounds)
+        gradient += sum_by_feature(phrase_places, (phrase_sums * blame).repeat(phrase_sizes, axis=1), len(active))
+        gradient -= own * np.bincount(phrase_places, blame.repeat(phrase_sizes), len(active))
         factor_squares[active] += (gradient**2).mean(axis=0)
         factors[:, active] = own - training.factor_rate * gradient / np.sqrt(factor_squares[active])
         bias_squares += errors.sum() ** 2
@@ -189,13 +252,10 @@ def train_toxicity(
     likely = labelled.df.where((F.col("draw") / 2.0**64 + 0.5) * labelled.rows <= 2 * training.max_examples + 100)
     drawn = F.broadcast(likely.orderBy("draw").limit(training.max_examples))
 
-    def hashed_terms(texts: pa.StringArray) -> pa.Array:
-        hashes, bounds = _term_sets(split_terms(texts))
-        return to_lists(hashes.view(np.int32), bounds)
-
+    hashed = of_texts(_examples, "struct<terms: array<int>, in_order: array<int>>", "text").alias("hashed")
     examples = docs.select("doc_id", "text").join(drawn, "doc_id")
     fitted = fit_on_sample(
-        examples.select("draw", "toxic", of_texts(hashed_terms, "array<int>", "text").alias("terms")),
+        examples.select("draw", "toxic", hashed).select("draw", "toxic", "hashed.*"),
         training.max_examples,
         lambda sample: _fit(sample, training),
         "terms array<bigint>, weights array<float>, factors array<float>, bias array<double>, longest array<bigint>",

@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,8 @@ from bibliomill.llm import queries
 from bibliomill.llm.corpus import read_table
 from bibliomill.llm.language_id import LanguageTraining, best_temperature, identify_languages, train_language_model
 from bibliomill.llm.learning import FollowTheRegularisedLeader
-from bibliomill.llm.toxicity import ToxicityTraining, drop_toxic, score_toxicity, train_toxicity
+from bibliomill.llm.toxicity import ToxicityModel, ToxicityTraining, drop_toxic, score_toxicity, train_toxicity
+from bibliomill.llm.words import hash_strings
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose, read_pairs, same_rows, tuples, words
 
 LABELS = "doc_id bigint, toxic int"
@@ -98,6 +100,31 @@ def test_pairs_learn_what_no_sum_of_weights_can(spark):
     assert accuracy(ToxicityTraining()) > 0.97 and accuracy(ToxicityTraining(factor_rate=0)) < 0.7
 
 
+@pytest.mark.parametrize("filler, vocabulary", [(250, 5_000), (500, 200)])
+def test_pairs_are_learnt_from_long_texts(spark, filler, vocabulary):
+    # The insults are made up for the test, and each of their words is as common in toxic texts as in clean ones.
+    rng, rows, labels = random.Random(17), [], []
+    for doc_id in range(2_400):
+        insult, group = rng.randrange(2), rng.randrange(2)
+        text, place = words(rng, filler, vocabulary), rng.randrange(filler)
+        text.insert(place, ["soggy", "dim"][insult])
+        text.insert(place + rng.randint(1, 8), ["trolls", "gnomes"][group])
+        rows.append((doc_id, " ".join(text)))
+        labels.append((doc_id, int(insult == group)))
+    docs = documents(spark, rows)
+    model = train_toxicity(docs, spark.createDataFrame(labels[:2_000], LABELS))
+    found = dict(tuples(score_toxicity(docs, model), "doc_id", "predicted"))
+    assert np.mean([found[doc_id] == toxic for doc_id, toxic in labels[2_000:]]) > 0.9
+
+
+def test_pair_counts_wherever_it_stands_in_a_long_text(spark):
+    # The insult and the model that knows only its two words are made up for the test.
+    terms = np.sort(hash_strings(pa.array(["soggy", "elves"])) >> 32).astype(np.int64)
+    model = ToxicityModel(terms, np.zeros(2), np.full((1, 2), 5.0), bias=-5.0, passage_words=100)
+    rows = [(n, "so " * n + "soggy " + "so " * 7 + "elves" + " so" * (300 - n)) for n in range(301)]
+    assert tuples(drop_toxic(documents(spark, [*rows, (-1, "soggy " * 300)]), model), "doc_id") == [(-1,)]
+
+
 def test_toxicity_of_odd_rows_and_whole_texts(spark):
     rng = random.Random(16)
     taught = [(n, prose(rng, rng.randrange(300)) + " Snollygoster!" * (n % 5 == 0)) for n in range(100, 700)]
