@@ -115,6 +115,11 @@ def parse_turns(formatted: Column) -> Column:
     return F.flatten(F.transform(F.array_remove(F.split(formatted, CLOSE), ""), turns_of))
 
 
+def reopening_chars(formatted: Column) -> Column:
+    """The markup that is saved if a part is merged with a preceding one that ends in the role that it begins with."""
+    return len(CLOSE) + F.instr(formatted, "\n") - len(ALSO)
+
+
 def masked_text(formatted: Column, loss_spans: Column) -> Column:
     """All that the loss mask covers, unescaped, with nothing in between."""
     texts = F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span.start + 1, span.length)))

@@ -5,8 +5,16 @@ The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), an
 scratch space, never to the folder. The statements are in DuckDB's dialect, and the tests compare the queries with them.
 """
 
+import hashlib
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from bibliomill.llm import (
     chat,
@@ -21,7 +29,8 @@ from bibliomill.llm import (
 )
 from bibliomill.llm.corpus import fold, read_documents, read_table, text_or_empty
 from bibliomill.llm.words import BLANKS
-from bibliomill.sources.scratch import new_folder
+from bibliomill.operators.skew import lookup
+from bibliomill.sources.scratch import new_folder, stage
 
 SHARDS = 64
 
@@ -79,24 +88,60 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
+def _digest_parts(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Feed parts, sorted by conversation and number, one at a time to their conversation's digests."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for conv_id, parts in groupby(rows, itemgetter("conv_id")):
+        turns, loss, role = hashlib.sha256(), hashlib.sha256(), None
+        n_turns = loss_chars = formatted_chars = 0
+        for part in parts:
+            turns.update(part["turns"])
+            loss.update(part["masked"])
+            n_turns += part["n_turns"]
+            loss_chars += part["loss_chars"]
+            formatted_chars += part["formatted_chars"] - (part["reopening_chars"] if part["first_role"] == role else 0)
+            role = part["last_role"]
+        values = conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+        yield pa.record_batch([[value] for value in values], schema=schema)
+
+
 def chat_digests(formatted: DataFrame) -> DataFrame:
     """Digests of each conversation's turns and of the text under its loss mask, as parsed from its formatted parts.
 
-    One digest covers a whole conversation, so unlike the formatting this audit needs each to fit a row.
+    ``formatted_chars`` is the conversation's length as one text, with a role's turns merged across parts too, so no
+    column depends on where it was split. No row holds more than a part. SHA-256 is sequential and Spark's cannot be
+    resumed, so the parts of a split conversation stream through one Python task; all others need no Python.
     """
     turns = chat.parse_turns(F.col("text")).alias("turns")
     masked = chat.masked_text(F.col("text"), F.col("loss_spans")).alias("masked")
-    parts = F.sort_array(F.collect_list(F.struct("part", turns, masked))).alias("parts")
-    whole = formatted.groupBy("conv_id").agg(parts, F.sum(F.length("text")).alias("formatted_chars"))
-    whole = whole.selectExpr("*", "flatten(parts.turns) AS turns", "array_join(parts.masked, '') AS masked")
-    return whole.selectExpr(
+    reopening = chat.reopening_chars(F.col("text")).alias("reopening_chars")
+    parts = formatted.select("conv_id", "part", "text", turns, masked, reopening).selectExpr(
         "conv_id",
+        "part",
         "bigint(size(turns)) AS n_turns",
-        r"sha2(array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), ''), 256) AS turns_sha256",
+        "binary(turns[0].role) AS first_role",
+        "binary(element_at(turns, -1).role) AS last_role",
+        r"binary(array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')) AS turns",
         "bigint(length(masked)) AS loss_chars",
+        "binary(masked) AS masked",
+        "bigint(length(text)) AS formatted_chars",
+        "reopening_chars",
+    )
+    split = stage(formatted.where("part = 1").select("conv_id"), "split-conversations")
+    whole = lookup(parts, split.df, ["conv_id"], "left_anti", nulls_match=True) if split.rows else parts
+    digests = whole.selectExpr(
+        "conv_id",
+        "n_turns",
+        "sha2(turns, 256) AS turns_sha256",
+        "loss_chars",
         "sha2(masked, 256) AS loss_sha256",
         "formatted_chars",
     )
+    if not split.rows:
+        return digests
+    in_order = lookup(parts, split.df, ["conv_id"], "left_semi", nulls_match=True)
+    in_order = in_order.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return digests.union(in_order.mapInArrow(partial(_digest_parts, to_arrow_schema(digests.schema)), digests.schema))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,6 +50,25 @@ def test_odd_turns_round_trip(spark, max_turns):
     formatted.unpersist()
 
 
+def test_digests_do_not_depend_on_where_a_conversation_is_split(spark):
+    rows = [(1, turn, "assistant", f"answer {turn}") for turn in range(1_001)]
+    rows += [(None, turn, ["user", "a<\n", None][turn // 5 % 3], "😀 &") for turn in range(60)] + [(2, 0, "user", "")]
+    turns = spark.createDataFrame(rows, TURNS)
+    unsplit = tuples(chat_digests(format_conversations(turns, len(rows))))
+    for max_turns in (1_000, 7):
+        assert same_rows(tuples(chat_digests(format_conversations(turns, max_turns))), unsplit)
+
+
+def test_digests_gather_no_conversation_in_a_row(spark, settings, capsys):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    rows = [(turn % 2, turn, ["user", "assistant"][turn % 3 > 0], f"text {turn}") for turn in range(60)]
+    formatted = format_conversations(spark.createDataFrame(rows, TURNS), 4)
+    digests = chat_digests(spark.createDataFrame(formatted.collect()[::-1], formatted.schema))
+    assert same_rows(tuples(digests.drop("formatted_chars")), expected_digests(rows))
+    digests.explain()
+    assert "collect_list" not in capsys.readouterr().out
+
+
 def test_sample_conversations_round_trip_without_python(spark, sample_folder, capsys):
     digests = chat_digests(format_conversations(read_table(spark, sample_folder, "conversations")))
     rows = read_pairs(sample_folder, "conversations", ["conv_id", "turn", "role", "text"])
