@@ -8,6 +8,9 @@ one bit apart. The fingerprints behind equal or neighbouring values are then ver
 No group meets in one task or is listed pair by pair. Copies share one fingerprint before any search, a variant belongs
 to at most two values, distinct fingerprints are verified in blocks of bounded size, and only a spanning forest of the
 links is kept.
+
+Joins of tables that grow with the corpus are hinted to sort and merge. Spark judges a table by its compressed files and
+does not count the rows that ``explode`` adds, so it would gather millions of them in one process for a broadcast.
 """
 
 from collections.abc import Iterator
@@ -97,7 +100,8 @@ def _values_one_bit_apart(values: DataFrame, width: int) -> DataFrame:
     places = values.select("value", F.explode(F.lit(list(range(width)))).alias("place"))
     variant = "shiftleft(value & ~shiftleft(1L, place), 6) | place AS variant"
     unset, is_set = (places.where(f"getbit(value, place) = {bit}").selectExpr(variant) for bit in (0, 1))
-    shared = unset.join(is_set, "variant").selectExpr("shiftright(variant, 6) AS value", "int(variant & 63) AS place")
+    shared = unset.join(is_set.hint("merge"), "variant")
+    shared = shared.selectExpr("shiftright(variant, 6) AS value", "int(variant & 63) AS place")
     return shared.selectExpr("value", "value | shiftleft(1L, place) AS other")
 
 
@@ -123,7 +127,8 @@ def link_fingerprints(
     blocks = settle(_blocks(fingerprints, segments, block_size), "segment-blocks").df
     neighbours = _values_one_bit_apart(blocks.select("value").distinct(), -(-64 // count))
     shared = blocks.where("block > 0 OR size(members) > 1").selectExpr("value", "value AS other").distinct()
-    pairs = neighbours.union(shared).join(blocks, "value").join(blocks.toDF("other", "other_block", "others"), "other")
+    pairs = neighbours.union(shared).join(blocks.hint("merge"), "value")
+    pairs = pairs.join(blocks.toDF("other", "other_block", "others").hint("merge"), "other")
     pairs = pairs.where("value != other OR block <= other_block")
     pairs = across_all_tasks(pairs, "value", "other", "block", "other_block")
 

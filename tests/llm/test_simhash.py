@@ -46,3 +46,10 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert kept.columns == ["doc_id", "text", *CLASHING]
     expected = [rows[index] for index in (0, 3, 4, 5, 6, 7, 9, 10, 12, 14)]
     assert same_rows(tuples(kept), [(*row, *CLASHING) for row in expected])
+
+
+def test_variants_and_blocks_are_never_broadcast(spark, capsys):
+    """Their small files hide 64 variants of each fingerprint."""
+    link_fingerprints(spark.range(200).selectExpr("xxhash64(id) AS fingerprint")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
