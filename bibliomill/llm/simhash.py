@@ -165,7 +165,7 @@ def near_duplicate_groups(
     """
     rows = _grouped(docs, shingle_words, max_distance, block_size)
     smallest = rows.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return lookup(rows, smallest, ["group"]).select("doc_id", "fingerprint", "component_id")
+    return lookup(rows, smallest.hint("merge"), ["group"]).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

@@ -53,3 +53,9 @@ def test_variants_and_blocks_are_never_broadcast(spark, capsys):
     link_fingerprints(spark.range(200).selectExpr("xxhash64(id) AS fingerprint")).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_smallest_ids_of_all_groups_are_never_broadcast(spark, capsys):
+    near_duplicate_groups(spark.range(20).selectExpr("id AS doc_id", "string(id) AS text")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
