@@ -6,20 +6,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from bibliomill.session import prefer_small_batches
 from bibliomill.tasks.markup import WHOLE_PAGE, PageReader, Pick
 
+# A task hands on what it has picked after this many characters of markup. As Python objects it is several times larger.
+_CHARS_AT_ONCE = 2**20
+
 
 def read_items(pages: DataFrame, name: str, item: tuple[str, ...], picks: Mapping[str, Pick]) -> DataFrame:
     """Replace ``html`` by the column ``name``: for each ``item`` on the page, the list of values of each pick.
 
-    Each page is read once, in the task that scans it, and keeps its one row and its other columns.
+    Each page is read once, in the task that scans it, and keeps its one row and its other columns. Pages arrive and
+    leave a few megabytes at a time, so a task's memory does not depend on how many it reads.
     """
+    prefer_small_batches(pages.sparkSession)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, arrow_type = PageReader(picks, item), pa.list_(pa.struct(dict.fromkeys(picks, pa.list_(pa.string()))))
         for batch in batches:
-            items = pa.array([reader.read(html.as_py()) for html in batch["html"]], arrow_type)
-            yield batch.drop_columns(["html"]).append_column(name, items)
+            others, items, chars = batch.drop_columns(["html"]), [], 0
+            for stop, page in enumerate(batch["html"], 1):
+                html = page.as_py() or ""
+                items.append(reader.read(html))
+                chars += len(html)
+                if chars >= _CHARS_AT_ONCE or stop == len(batch):
+                    yield others[stop - len(items) : stop].append_column(name, pa.array(items, arrow_type))
+                    items, chars = [], 0
 
     items_type = ArrayType(StructType([StructField(field, ArrayType(StringType())) for field in picks]))
     return pages.mapInArrow(read_batches, StructType([*pages.drop("html").schema, StructField(name, items_type)]))
