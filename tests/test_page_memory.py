@@ -41,6 +41,7 @@ def test_large_batch_is_handed_on_in_slices(spark, crawl):
     "query",
     [
         collection.extract_publications,
+        collection.crawl_to_store,
     ],
 )
 def test_pages_reach_python_in_small_batches(spark, crawl, monkeypatch, query):
