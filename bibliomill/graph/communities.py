@@ -4,6 +4,9 @@ Two kinds of step take turns. A merge joins each community to the neighbour with
 single nodes move to a better community, which repairs hasty merges. Both act on the whole graph at once, and a step
 that does not raise the modularity is thrown away. Weights are integers and every choice is tied to a hash, so the same
 graph always gives the same communities. Labels spread only along edges and never reach another component.
+
+Edges are shuffled again and again, so nodes are numbered first, in the order of their names, and edges hold only those
+numbers. The hashes are of the names, so that no choice depends on the numbering.
 """
 
 from dataclasses import dataclass
@@ -13,7 +16,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliomill.operators.skew import lookup
+from bibliomill.operators.numbering import number_rows
+from bibliomill.operators.skew import slim_lookup
 from bibliomill.session import run_together
 from bibliomill.sources.scratch import Staged, stage
 
@@ -23,12 +27,13 @@ _WEIGHT_UNIT = 2**20
 @dataclass(frozen=True)
 class _Split:
     """``members`` gives each node's community, ``between`` the graph of the communities, and ``communities`` each
-    one's volume and the neighbour it would join.
+    one's volume and the neighbour it would join. A sweep also leaves its ``ties`` for the next one.
     """
 
     members: Staged
     between: Staged
     communities: Staged
+    ties: Staged | None = None
 
     @property
     def modularity(self) -> float:
@@ -36,78 +41,89 @@ class _Split:
         return sums["inside"] / sums["volume"] - int(sums["squares"]) / sums["volume"] ** 2
 
     def discard(self) -> None:
-        for table in (self.members, self.between, self.communities):
+        for table in filter(None, (self.members, self.between, self.communities, self.ties)):
             table.discard()
 
 
-def _rate(between: DataFrame, total: int, step: int) -> Staged:
-    """From the weights between communities, each one's volume, inner weight and best ``pick`` for a merge."""
-    volumes = between.groupBy("community").agg(F.sum("weight").alias("volume"))
-    scored = lookup(lookup(between, volumes, ["community"]), volumes.toDF("other", "other_volume"), ["other"])
+def _rate(between: DataFrame, names: DataFrame, total: int, step: int) -> Staged:
+    """From the weights between communities, each one's name, volume, inner weight and best ``pick`` for a merge."""
+    summed = between.groupBy("community").agg(F.sum("weight").alias("volume"))
+    volumes = stage(summed.join(names.toDF("community", "name"), "community"), "volumes")
+    scored = slim_lookup(between, volumes.df.toDF("other", "other_volume", "other_name"), ["other"])
+    scored = slim_lookup(scored, volumes.df, ["community"])
     gain = f"weight - double(volume) * other_volume / {total}"
     # Gains are discounted a little by size, or a hub would be picked by all its neighbours at once.
     appeal = f"({gain}) / sqrt(sqrt(double(volume) * other_volume))"
     # Both ends of an edge break ties alike, so picks can form no cycle but a mutual pair.
-    preference = f"struct({appeal}, xxhash64({step}, least(community, other), greatest(community, other)), other)"
-    communities = scored.groupBy("community", "volume").agg(
+    preference = f"struct({appeal}, xxhash64({step}, least(name, other_name), greatest(name, other_name)), other)"
+    communities = scored.groupBy("community", "name", "volume").agg(
         F.expr("sum(if(community = other, weight, 0)) AS inside"),
         F.expr(f"max(if(community != other AND {gain} > 0, {preference}, NULL)).other AS pick"),
     )
     squares = F.expr("sum(cast(volume AS decimal(19)) * volume)")
-    return stage(communities, "communities", inside=F.sum("inside"), volume=F.sum("volume"), squares=squares)
+    rated = stage(communities, "communities", inside=F.sum("inside"), volume=F.sum("volume"), squares=squares)
+    volumes.discard()
+    return rated
 
 
-def _contract(edges: DataFrame, labels: DataFrame) -> Staged:
-    """The summed weights between labels, from edges and from the new label of some or all of their ends."""
-    ends = edges.toDF("community", "other", "weight")
-    for end in ("community", "other"):
-        ends = lookup(ends, labels.toDF(end, "label"), [end]).withColumn(end, F.coalesce("label", end)).drop("label")
-    return stage(ends.groupBy("community", "other").agg(F.sum("weight").alias("weight")), "between")
+def _contract(edges: DataFrame, labels: DataFrame, *ends: str) -> DataFrame:
+    """Edges with the new label, where there is one, at the given ends, and summed where they then coincide."""
+    labelled = edges
+    for end in ends:
+        labelled = slim_lookup(labelled, labels.toDF(end, "label"), [end])
+        labelled = labelled.withColumn(end, F.coalesce("label", end)).drop("label")
+    return labelled.groupBy(edges.drop("weight").columns).agg(F.sum("weight").alias("weight"))
 
 
-def _merge(total: int, split: _Split, step: int) -> _Split:
+def _merge(names: DataFrame, total: int, split: _Split, step: int) -> _Split:
     """Communities that pick each other merge, with all that pick either. Elsewhere a coin says who joins whom.
 
     This works on the graph of the communities alone, and never reads the nodes' edges.
     """
-    picks = split.communities.df.where("pick IS NOT NULL").select("community", "pick")
-    chains = lookup(lookup(picks, picks.toDF("pick", "second"), ["pick"]), picks.toDF("second", "third"), ["second"])
+    picks = split.communities.df.selectExpr("community", "pick", f"xxhash64({step}, name) < 0 AS heads")
+    chains = slim_lookup(picks.where("pick IS NOT NULL"), picks.toDF("pick", "second", "pick_heads"), ["pick"])
+    chains = slim_lookup(chains, picks.drop("heads").toDF("second", "third"), ["second"])
     joins = chains.selectExpr(
         "community",
-        f"""CASE WHEN third = pick THEN least(pick, second)
-                 WHEN xxhash64({step}, community) < 0 AND xxhash64({step}, pick) >= 0 THEN pick END AS joined""",
+        "CASE WHEN third = pick THEN least(pick, second) WHEN heads AND NOT pick_heads THEN pick END AS joined",
     )
-    joins = lookup(joins, joins.toDF("joined", "onward"), ["joined"])
+    joins = slim_lookup(joins, joins.toDF("joined", "onward"), ["joined"])
     labels = stage(joins.where("joined IS NOT NULL").selectExpr("community", "coalesce(onward, joined) label"), "joins")
-    members = lookup(split.members.df, labels.df, ["community"]).selectExpr(
-        "node", "degree", "coalesce(label, community) AS community"
+    members = slim_lookup(split.members.df, labels.df, ["community"]).selectExpr(
+        "node", "coalesce(label, community) AS community"
     )
-    steps = {"members": partial(stage, members, "members"), "between": partial(_contract, split.between.df, labels.df)}
+    between = _contract(split.between.df, labels.df, "community", "other")
+    steps = {"members": partial(stage, members, "members"), "between": partial(stage, between, "between")}
     merged = run_together(members.sparkSession, steps)
     labels.discard()
-    return _Split(**merged, communities=_rate(merged["between"].df, total, step))
+    return _Split(**merged, communities=_rate(merged["between"].df, names, total, step))
+
 
+def _sweep(edges: DataFrame, nodes: DataFrame, total: int, split: _Split, step: int) -> _Split:
+    """Two nodes in three move to their best community. The others hold still, so that neighbours do not just swap.
 
-def _sweep(edges: DataFrame, total: int, split: _Split, step: int) -> _Split:
-    """Two nodes in three move to their best community. The others hold still, so that neighbours do not just swap."""
-    options = (
-        lookup(edges, split.members.df.selectExpr("node AS other", "community AS option"), ["other"])
-        .select("node", "option", "weight")
-        .union(split.members.df.selectExpr("node", "community", "0L"))
-        .groupBy("node", "option")
-        .agg(F.sum("weight").alias("weight"))
+    The ties are the weights from each node to each community. They give both the graph of the new communities and the
+    options of the next sweep, so a sweep that follows another reads the edges only once.
+    """
+    ties = split.ties.df if split.ties else _contract(edges, split.members.df, "other")
+    options = ties.toDF("node", "option", "weight").union(split.members.df.selectExpr("node", "community", "0L"))
+    volumes = split.communities.df.selectExpr("community AS option", "volume", "name AS option_name")
+    movers = nodes.join(split.members.df, "node").selectExpr(
+        "node", "degree", "community", f"pmod(xxhash64({step}, name), 3) > 0 AS moves"
     )
-    volumes = split.communities.df.selectExpr("community AS option", "volume")
     gain = f"weight - double(degree) * (volume - if(option = community, degree, 0)) / {total}"
+    # Staying may be listed twice, with a tie and with weight zero. The maximum takes the former.
+    preference = f"struct({gain}, option = community, xxhash64({step}, option_name), option)"
     moved = (
-        lookup(lookup(options, split.members.df, ["node"]), volumes, ["option"])
-        .where(f"option = community OR pmod(xxhash64({step}, node), 3) > 0")
-        .groupBy("node", "degree")
-        .agg(F.expr(f"max(struct({gain}, option = community, xxhash64({step}, option), option)).option AS community"))
+        slim_lookup(slim_lookup(options, volumes, ["option"]), movers, ["node"])
+        .where("option = community OR moves")
+        .groupBy("node")
+        .agg(F.expr(f"max({preference}).option AS community"))
     )
     members = stage(moved, "members")
-    between = _contract(edges, members.df.select("node", "community"))
-    return _Split(members, between, _rate(between.df, total, step))
+    new_ties = stage(_contract(edges, members.df, "other"), "ties")
+    between = stage(_contract(new_ties.df.withColumnRenamed("node", "community"), members.df, "community"), "between")
+    return _Split(members, between, _rate(between.df, nodes.select("node", "name"), total, step), new_ties)
 
 
 def communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
@@ -116,16 +132,22 @@ def communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
     A community is named after its smallest node. The search ends when neither kind of step gains ``min_gain``.
     """
     whole_weight = f"greatest(1L, bigint(rint(weight * {_WEIGHT_UNIT}))) AS weight"
-    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)", whole_weight)
-    graph = stage(both_ways, "edges", weight=F.sum("weight"))
-    total = graph.totals["weight"]
-    alone = graph.df.groupBy("node").agg(F.sum("weight").alias("degree"), F.col("node").alias("community"))
-    if not graph.rows:
-        return alone.selectExpr("node", "community", "1L AS community_size")
+    given = stage(edges.selectExpr("a", "b", whole_weight), "named-edges", weight=F.sum("weight"))
+    ends = given.df.selectExpr("explode(array(a, b)) AS name", "weight")
+    if not given.rows:
+        return ends.selectExpr("name AS node", "name AS community", "1L AS community_size")
+
+    nodes = number_rows(ends.groupBy("name").agg(F.sum("weight").alias("degree")), ["name"], "node")
+    names, total, numbered = nodes.select("node", "name"), 2 * given.totals["weight"], given.df
+    for end in ("a", "b"):
+        numbered = slim_lookup(numbered, names.toDF(f"node_{end}", end), [end])
+    graph = stage(numbered.selectExpr("stack(2, node_a, node_b, node_b, node_a) AS (node, other)", "weight"), "edges")
+    given.discard()
 
     between = stage(graph.df.withColumnRenamed("node", "community"), "between")
-    best = _Split(stage(alone, "members"), between, _rate(between.df, total, 0))
-    merge, sweep = partial(_merge, total), partial(_sweep, graph.df, total)
+    alone = stage(nodes.selectExpr("node", "node AS community"), "members")
+    best = _Split(alone, between, _rate(between.df, names, total, 0))
+    merge, sweep = partial(_merge, names, total), partial(_sweep, graph.df, nodes, total)
     steps, improving = count(1), True
     while improving:
         improving = False
@@ -140,6 +162,6 @@ def communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
                 # Merges have just run dry, so they are worth another try only if a sweep changed the picture.
                 improving = propose is sweep
 
-    members = best.members.df
-    named = members.groupBy("community").agg(F.min("node").alias("name"), F.count("*").alias("community_size"))
-    return lookup(members, named, ["community"]).selectExpr("node", "name AS community", "community_size")
+    members = best.members.df.join(names, "node")
+    named = members.groupBy("community").agg(F.min("name").alias("first"), F.count("*").alias("community_size"))
+    return slim_lookup(members, named, ["community"]).selectExpr("name AS node", "first AS community", "community_size")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliomill.operators.skew import lookup, tiled_join
+from bibliomill.operators.skew import slim_lookup, tiled_join
 from bibliomill.sources.scratch import stage
 
 # A list of up to this many members is paired where it lies, which gives under 500 pairs.
@@ -59,12 +59,12 @@ def repeated_pairs(lists: DataFrame, short_list: int = SHORT_LIST) -> DataFrame:
     found = _summed(short_pairs.unionByName(long_pairs.where("a < b").drop("list")), "a", "b")
 
     for side in ("a", "b"):
-        found = lookup(found, longest.toDF(side, f"longest_{side}"), [side])
+        found = slim_lookup(found, longest.toDF(side, f"longest_{side}"), [side])
     to_check = found.selectExpr(
         "*", "least(longest_a, longest_b) AS list", "if(longest_a <=> least(longest_a, longest_b), b, a) AS member"
     )
     credits = seats.df.selectExpr("list", "member", f"struct({', '.join(_SUMMED)}) AS credit")
-    credited = lookup(to_check, credits, ["list", "member"]).selectExpr(
+    credited = slim_lookup(to_check, credits, ["list", "member"]).selectExpr(
         "a",
         "b",
         "together + coalesce(credit.together, 0) AS together",
@@ -85,7 +85,7 @@ def repeated_partners(lists: DataFrame, short_list: int = SHORT_LIST) -> DataFra
     seats = stage(long_lists.selectExpr("ingest_seq", "explode(members) AS member"), "seats").df
     pairs = repeated_pairs(lists, short_list)
     for side in ("a", "b"):
-        pairs = lookup(pairs, seats.groupBy("member").count().toDF(side, f"seats_{side}"), [side], "inner")
+        pairs = slim_lookup(pairs, seats.groupBy("member").count().toDF(side, f"seats_{side}"), [side], "inner")
     rarer_first = pairs.selectExpr("if(seats_a <= seats_b, a, b) AS member", "if(seats_a <= seats_b, b, a) AS partner")
     possible = tiled_join(seats, stage(rarer_first, "pairs").df, "member")
     met = possible.join(seats.toDF("ingest_seq", "partner"), ["ingest_seq", "partner"], "left_semi")
