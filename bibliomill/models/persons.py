@@ -12,6 +12,10 @@ One person is spelled in several ways ('Ana Ruíz', 'RUIZ, ANA', 'A. Ruiz'), and
 
 Mentions are grouped by shared clues and never compared in pairs, so a very common name costs no more than its rows.
 Every co-author counts, however large the team.
+
+Only mentions with the same initial and family name can share a clue. They are brought together, and their clues, which
+are many times more, are matched there without a shuffle. The clues of a name too common for one task are joined across
+the cluster instead, with the same result.
 """
 
 import unicodedata
@@ -23,10 +27,15 @@ from pyspark.sql import functions as F
 from bibliomill.functions.records import named_authors
 from bibliomill.graph.components import connected_components
 from bibliomill.operators.pairs import SHORT_LIST, repeated_partners
-from bibliomill.operators.skew import lookup
+from bibliomill.operators.skew import slim_lookup
 from bibliomill.sources.scratch import stage
+from bibliomill.tasks import ROWS_PER_TASK
 
 CLUE_WEIGHTS = {"coauthors": 4, "institution": 3, "topic": 2, "name": 1}
+_STRONG_CLUES = ("coauthors", "institution")
+
+# About as many clues as a task can sort without spilling.
+_CLUES_PER_TASK = 1_000_000
 
 _LATIN = [chr(code) for code in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00))]
 _UNACCENTED = {letter: base for letter in _LATIN if (base := unicodedata.normalize("NFD", letter)[0]) != letter}
@@ -53,10 +62,13 @@ def _mentions(publications: DataFrame) -> DataFrame:
         .selectExpr("*", f"transform(names, name -> {short}) AS shorts"),
         "teams",
     ).df.withColumn("members", F.array_distinct("shorts"))
+    seats = teams.selectExpr(
+        "*", f"size(members) > {SHORT_LIST} AS is_large", "if(is_large, array(), members) AS small_team"
+    ).selectExpr("*", "inline(arrays_zip(authors, names, shorts)) AS (author, name, short)")
     return (
-        teams.selectExpr("*", f"if(size(members) <= {SHORT_LIST}, members, array()) AS small_team")
-        .selectExpr("*", "inline(arrays_zip(authors, names, shorts)) AS (author, name, short)")
+        seats.where("is_large")
         .join(repeated_partners(teams).withColumnRenamed("member", "short"), ["ingest_seq", "short"], "left")
+        .unionByName(seats.where("NOT is_large"), allowMissingColumns=True)
         .selectExpr(
             "xxhash64(ingest_seq, author) AS mention",
             "ingest_seq",
@@ -82,40 +94,82 @@ def _clues(mentions: DataFrame, form: str, kinds: Sequence[str], *columns: str)
     )
 
 
-def _established(mentions: DataFrame) -> DataFrame:
-    strong = _clues(mentions.where("NOT has_only_initial"), "name", ["coauthors", "institution"], "mention AS a")
+def _links_in_place(mentions: DataFrame, tasks: int) -> DataFrame:
+    """Links from each mention ``a`` to ``b``, the first with one of its strong clues."""
+    full = mentions.where("NOT has_only_initial").repartition(tasks, "short")
+    strong = _clues(full, "name", _STRONG_CLUES, "short", "mention AS a")
+    links = strong.selectExpr("short", "a", "min(a) OVER (PARTITION BY clue, short) AS b")
+    return links.where("a != b").distinct().drop("short")
+
+
+def _links_by_joins(mentions: DataFrame) -> DataFrame:
+    strong = _clues(mentions.where("NOT has_only_initial"), "name", _STRONG_CLUES, "mention AS a")
     shared = strong.groupBy("clue").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last")
-    links = lookup(strong, shared, ["clue"], "inner").where("a != b")
-    return connected_components(links).selectExpr("node AS mention", "component AS person_id")
+    return slim_lookup(strong, shared, ["clue"], "inner").where("a != b").select("a", "b")
+
 
+def _best_supported(votes: DataFrame, *within: str) -> DataFrame:
+    return (
+        votes.groupBy("mention", "person_id", *within)
+        .agg(F.sum("weight").alias("support"))
+        .groupBy("mention", *within)
+        .agg(F.expr("max(struct(support, person_id)).person_id AS attached_to"))
+        .select("mention", "attached_to")
+    )
 
-def _attached(mentions: DataFrame) -> DataFrame:
+
+def _attached_in_place(mentions: DataFrame, tasks: int) -> DataFrame:
+    """The established person that a ``mention`` without one is ``attached_to``, if its clues point to any."""
+    forms = "if(person_id IS NULL, array(if(has_only_initial, short, name)), array(name, short))"
+    sought = (
+        mentions.repartition(tasks, "short")
+        .selectExpr("*", f"explode({forms}) AS form")
+        .selectExpr("*", "bool_or(person_id IS NULL) OVER (PARTITION BY form, short) AS is_sought")
+        .where("is_sought")
+    )
+    owners = (f"{end}(person_id) OVER (PARTITION BY clue, short) AS {end}_owner" for end in ("min", "max"))
+    clues = _clues(sought, "form", list(CLUE_WEIGHTS), "short", "mention", "person_id").selectExpr("*", *owners)
+    votes = clues.where("person_id IS NULL AND min_owner = max_owner").withColumn("person_id", F.col("min_owner"))
+    return _best_supported(votes, "short")
+
+
+def _attached_by_joins(mentions: DataFrame) -> DataFrame:
     loose = mentions.where("person_id IS NULL").selectExpr("*", "if(has_only_initial, short, name) AS form")
     known = mentions.where("person_id IS NOT NULL").selectExpr("*", "explode(array(name, short)) AS form")
-    sought = lookup(known, loose.select("form").distinct(), ["form"], "left_semi")
+    sought = slim_lookup(known, loose.select("form").distinct(), ["form"], "left_semi")
     telling = (
         _clues(sought, "form", list(CLUE_WEIGHTS), "person_id")
         .groupBy("clue")
         .agg(F.min("person_id").alias("person_id"), F.max("person_id").alias("last"))
         .where("person_id = last")
     )
-    return (
-        lookup(_clues(loose, "form", list(CLUE_WEIGHTS), "mention"), telling, ["clue"], "inner")
-        .groupBy("mention", "person_id")
-        .agg(F.sum("weight").alias("support"))
-        .groupBy("mention")
-        .agg(F.expr("max(struct(support, person_id)).person_id AS attached_to"))
-    )
+    clues = _clues(loose, "form", list(CLUE_WEIGHTS), "mention")
+    return _best_supported(slim_lookup(clues, telling, ["clue"], "inner"))
 
 
-def disambiguate_authors(publications: DataFrame) -> DataFrame:
+def disambiguate_authors(publications: DataFrame, task_rows: int = ROWS_PER_TASK) -> DataFrame:
     """One row per publication and named ``author``, with the ``person_id``.
 
-    ``person`` is the person's commonest spelling and ``publications`` the number of their publications.
+    ``person`` is the person's commonest spelling and ``publications`` the number of their publications. A name with
+    more than ``task_rows`` clues is never brought together in one task.
     """
-    mentions = stage(_mentions(publications), "mentions").df
-    mentions = mentions.join(stage(_established(mentions), "established").df, "mention", "left")
-    resolved = mentions.join(_attached(mentions), "mention", "left").selectExpr(
+    clues = F.expr(f"sum(size(coauthors) + {len(CLUE_WEIGHTS) - 1})")
+    mentions = stage(_mentions(publications), "mentions", clues=clues)
+    partitions = int(publications.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, (mentions.totals["clues"] or 0) // _CLUES_PER_TASK)
+    sizes = mentions.df.groupBy("short").agg(clues.alias("clues"))
+    crowded = stage(sizes.where(f"clues > {task_rows:d}").select("short"), "common-names")
+    rare, common = (slim_lookup(mentions.df, crowded.df, ["short"], how) for how in ("left_anti", "left_semi"))
+
+    links = _links_in_place(rare, tasks)
+    if crowded.rows:
+        links = links.union(_links_by_joins(common))
+    groups = connected_components(links).selectExpr("node AS mention", "component AS person_id")
+    established = stage(groups, "established").df
+    attached = _attached_in_place(rare.join(established, "mention", "left"), tasks)
+    if crowded.rows:
+        attached = attached.union(_attached_by_joins(common.join(established, "mention", "left")))
+    resolved = mentions.df.join(established, "mention", "left").join(attached, "mention", "left").selectExpr(
         "ingest_seq", "author", "coalesce(person_id, attached_to, xxhash64(name, topic)) AS person_id"
     )
     resolved = stage(resolved, "persons").df
@@ -128,4 +182,4 @@ def disambiguate_authors(publications: DataFrame) -> DataFrame:
         .groupBy("person_id")
         .agg(F.expr("min(struct(-count, -length(author), author)).author AS person"), F.expr("sum(count) publications"))
     )
-    return lookup(resolved, persons, ["person_id"]).select(*resolved.columns, "person", "publications")
+    return slim_lookup(resolved, persons, ["person_id"]).select(*resolved.columns, "person", "publications")
