@@ -42,6 +42,7 @@ def test_large_batch_is_handed_on_in_slices(spark, crawl):
     [
         collection.extract_publications,
         collection.crawl_to_store,
+        collection.extract_listing,
     ],
 )
 def test_pages_reach_python_in_small_batches(spark, crawl, monkeypatch, query):
