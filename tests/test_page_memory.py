@@ -43,6 +43,7 @@ def test_large_batch_is_handed_on_in_slices(spark, crawl):
         collection.extract_publications,
         collection.crawl_to_store,
         collection.extract_listing,
+        collection.pages_in_scope,
     ],
 )
 def test_pages_reach_python_in_small_batches(spark, crawl, monkeypatch, query):
