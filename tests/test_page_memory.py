@@ -2,7 +2,6 @@
 
 from datetime import datetime
 
-import pyarrow as pa
 import pytest
 
 from bibliomill.operators.listing import read_listings
@@ -24,14 +23,22 @@ def crawl(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("crawl"), listing_pages=pages, publications=[publication(1)])
 
 
-def test_large_batch_is_handed_on_in_slices(spark, crawl):
-    def measure(batches):
-        return (pa.record_batch({"pages": [len(batch)]}) for batch in batches)
+def test_large_batch_is_handed_on_in_slices(spark, crawl, monkeypatch):
+    frames = type(spark.range(0))
+    original = frames.mapInArrow
+
+    def short(batch):
+        if len(batch) > 10:
+            raise ValueError(f"a slice of {len(batch)} pages")
+        return batch
 
+    def checked(rows, function, schema):
+        return original(rows, lambda batches: map(short, function(batches)), schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", checked)
     session = spark.newSession()
     session.conf.set(BATCH_BYTES, "64MB")
     listings = read_listings(read_table(session, crawl, "listing_pages"), PREPRINT_SITE)
-    assert max(row.pages for row in listings.mapInArrow(measure, "pages bigint").collect()) <= 10
     titles = dict(listings.selectExpr("page_id", "results[0].title_texts[0]").collect())
     assert titles == {n: f"Paper {n}" for n in range(PAGES)}
     assert session.conf.get(BATCH_BYTES) == "64MB"
