@@ -110,3 +110,8 @@ def test_pages_reach_python_in_small_batches(spark, crawl, monkeypatch, query):
 def test_storing_a_crawl_keeps_no_earlier_pages(frugal_session, illustrated_crawl):
     outcomes = collection.crawl_to_store(frugal_session, illustrated_crawl).select("page_id", "title", "status")
     assert sorted(outcomes.collect()) == [(n, f"Paper {n}", "inserted") for n in range(PAGES)]
+
+
+def test_extracting_results_keeps_no_earlier_pages(frugal_session, illustrated_crawl):
+    results = collection.extract_listing(frugal_session, illustrated_crawl).select("page_id", "position", "full_titles")
+    assert sorted(results.collect()) == [(n, 1, [f"Paper {n}"]) for n in range(PAGES)]
