@@ -115,3 +115,8 @@ def test_storing_a_crawl_keeps_no_earlier_pages(frugal_session, illustrated_craw
 def test_extracting_results_keeps_no_earlier_pages(frugal_session, illustrated_crawl):
     results = collection.extract_listing(frugal_session, illustrated_crawl).select("page_id", "position", "full_titles")
     assert sorted(results.collect()) == [(n, 1, [f"Paper {n}"]) for n in range(PAGES)]
+
+
+def test_paging_rule_keeps_no_earlier_pages(frugal_session, illustrated_crawl):
+    pages = collection.pages_in_scope(frugal_session, illustrated_crawl).select("page_id", "valid")
+    assert sorted(pages.collect()) == [(n, 1) for n in range(PAGES)]
