@@ -4,6 +4,7 @@ from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from bibliomill.session import prefer_small_batches
@@ -11,6 +12,19 @@ from bibliomill.tasks.markup import WHOLE_PAGE, PageReader, Pick
 
 # A task hands on what it has picked after this many characters of markup. As Python objects it is several times larger.
 _CHARS_AT_ONCE = 2**20
+# Markup travels to Python in rows of this many characters. Spark ends a batch at 10,000 rows by default, which keeps
+# it to a few megabytes whatever size in bytes the session allows by the time the plan runs.
+_PIECE_CHARS = 256
+
+
+def _in_pieces(pages: DataFrame) -> DataFrame:
+    """For each page, a row per ``piece`` of its markup, and a last one with its remaining columns as ``others``."""
+    pieces = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(f"(?s).{{1,{_PIECE_CHARS}}}"), 0)
+    return (
+        pages.selectExpr("html", "struct(* EXCEPT (html)) AS others")
+        .select(F.explode(F.array_append(pieces, None)).alias("piece"), "others")
+        .selectExpr("piece", "if(piece IS NULL, others, NULL) AS others")
+    )
 
 
 def read_items(pages: DataFrame, name: str, item: tuple[str, ...], picks: Mapping[str, Pick]) -> DataFrame:
@@ -23,18 +37,23 @@ def read_items(pages: DataFrame, name: str, item: tuple[str, ...], picks: Mappin
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, arrow_type = PageReader(picks, item), pa.list_(pa.struct(dict.fromkeys(picks, pa.list_(pa.string()))))
+        pieces = []
         for batch in batches:
-            others, items, chars = batch.drop_columns(["html"]), [], 0
-            for stop, page in enumerate(batch["html"], 1):
-                html = page.as_py() or ""
+            others, items, chars = pa.RecordBatch.from_struct_array(batch["others"].drop_null()), [], 0
+            for piece in batch["piece"].to_pylist():
+                if piece is not None:
+                    pieces.append(piece)
+                    continue
+                html, pieces = "".join(pieces), []
                 items.append(reader.read(html))
                 chars += len(html)
-                if chars >= _CHARS_AT_ONCE or stop == len(batch):
-                    yield others[stop - len(items) : stop].append_column(name, pa.array(items, arrow_type))
-                    items, chars = [], 0
+                if chars >= _CHARS_AT_ONCE or len(items) == len(others):
+                    yield others[: len(items)].append_column(name, pa.array(items, arrow_type))
+                    others, items, chars = others[len(items) :], [], 0
 
     items_type = ArrayType(StructType([StructField(field, ArrayType(StringType())) for field in picks]))
-    return pages.mapInArrow(read_batches, StructType([*pages.drop("html").schema, StructField(name, items_type)]))
+    schema = StructType([*pages.drop("html").schema, StructField(name, items_type)])
+    return _in_pieces(pages).mapInArrow(read_batches, schema)
 
 
 def read_pages(pages: DataFrame, picks: Mapping[str, Pick]) -> DataFrame:

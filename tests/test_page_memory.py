@@ -7,9 +7,11 @@ from itertools import islice
 import pytest
 
 from bibliomill.operators.listing import read_listings
+from bibliomill.operators.pages import read_pages
 from bibliomill.queries import collection
 from bibliomill.queries.inputs import PREPRINT_SITE
 from bibliomill.sources.tables import read_table
+from bibliomill.tasks.markup import Pick
 from tests.tables import publication, write_folder
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -60,6 +62,27 @@ def frugal_session(spark, monkeypatch):
     return spark.newSession()
 
 
+@pytest.fixture
+def generous_session(spark, monkeypatch):
+    """A session that allows large batches, and fails if one of over four megabytes reaches Python."""
+    frames = type(spark.range(0))
+    original = frames.mapInArrow
+
+    def small(batch):
+        if batch.nbytes > 4 * 2**20:
+            raise ValueError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def checked(rows, function, schema):
+        return original(rows, lambda batches: function(map(small, batches)), schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", checked)
+    monkeypatch.setattr("bibliomill.sources.files.reads_few_small_files", lambda *_: False)
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES, "256MB")
+    return session
+
+
 def test_large_batch_is_handed_on_in_slices(spark, crawl, monkeypatch):
     frames = type(spark.range(0))
     original = frames.mapInArrow
@@ -120,3 +143,24 @@ def test_extracting_results_keeps_no_earlier_pages(frugal_session, illustrated_c
 def test_paging_rule_keeps_no_earlier_pages(frugal_session, illustrated_crawl):
     pages = collection.pages_in_scope(frugal_session, illustrated_crawl).select("page_id", "valid")
     assert sorted(pages.collect()) == [(n, 1) for n in range(PAGES)]
+
+
+@pytest.mark.parametrize("reset", [False, True])
+def test_extracting_results_needs_no_session_setting(generous_session, crawl, reset):
+    results = collection.extract_listing(generous_session, crawl).select("page_id", "position", "full_titles")
+    if reset:
+        generous_session.conf.unset(BATCH_BYTES)
+    assert sorted(results.collect()) == [(n, 1, [f"Paper {n}"]) for n in range(PAGES)]
+
+
+@pytest.mark.parametrize("rows_per_batch", [1, 7, 10_000])
+def test_pages_arrive_whole_wherever_a_batch_ends(spark, settings, rows_per_batch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows_per_batch)})
+    # Texts made up for the test, with characters of every width and line ends of several kinds.
+    texts = [("a😀é\n语\u2028\0\x85" * 400)[:length] for length in (0, 1, 252, 253, 254, 509, 3_000)]
+    rows = [(None, None), ("empty", ""), *[(text, f"<p>{text}") for text in texts] * 2, (None, None)]
+    pages = spark.createDataFrame(rows, "`page.note` string, html string").coalesce(1).selectExpr("*", "1 AS always")
+    picks = {"texts": Pick("full_text", ("p",))}
+    expected = [(note, 1, [note] if html else []) for note, html in rows]
+    assert read_pages(pages, picks).collect() == expected
+    assert read_pages(pages.select("html"), picks).collect() == [row[2:] for row in expected]
